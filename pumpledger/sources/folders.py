@@ -1,0 +1,119 @@
+"""Folders on any Hadoop-compatible file system, and scratch space that all executors can reach."""
+
+import re
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+class FileSystem:
+    """The few operations that Spark's readers and writers lack, on the file system of ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._jvm = spark.sparkContext._jvm
+        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._path = self._java_class("org.apache.hadoop.fs.Path")
+        self._files = self._path(root).getFileSystem(self._settings)
+
+    def _java_class(self, name: str):
+        return getattr(self._jvm, name)
+
+    def exists(self, path: str) -> bool:
+        return self._files.exists(self._path(path))
+
+    def make_folder(self, path: str) -> None:
+        self._files.mkdirs(self._path(path))
+
+    def names_in(self, folder: str) -> list[str]:
+        """The sorted names of a folder's entries; none if the folder is missing."""
+        if not self.exists(folder):
+            return []
+        entries = self._files.listStatus(self._path(folder))
+        return sorted(entry.getPath().getName() for entry in entries)
+
+    def publish(self, finished: str, target: str) -> None:
+        """Give a finished folder its final name in one step, so nobody sees half of it."""
+        destination = self._path(target)
+        self._files.mkdirs(destination.getParent())
+        if self.exists(target) or not self._files.rename(self._path(finished), destination):
+            raise OSError(f"could not publish {target}; is another job writing this table?")
+
+    def lines(self, file: str) -> Iterator[str]:
+        """The lines of a UTF-8 file, possibly compressed, fetched only as they are asked for."""
+        path = self._path(file)
+        codecs = self._java_class("org.apache.hadoop.io.compress.CompressionCodecFactory")
+        codec = codecs(self._settings).getCodec(path)
+        stream = self._files.open(path)
+        try:
+            if codec is not None:
+                stream = codec.createInputStream(stream)
+            text = self._java_class("java.io.InputStreamReader")(stream, "UTF-8")
+            yield from iter(self._java_class("java.io.BufferedReader")(text).readLine, None)
+        finally:
+            stream.close()
+
+    def new_folder(self, parent: str, label: str) -> str:
+        """Make a folder with a name never used before; it goes when the application ends."""
+        folder = f"{parent.rstrip('/')}/pumpledger-{label}-{uuid.uuid4().hex}"
+        self.make_folder(folder)
+        self._files.deleteOnExit(self._path(folder))
+        return folder
+
+    @contextmanager
+    def passing_folder(self, parent: str, label: str) -> Iterator[str]:
+        """Like ``new_folder``, but the folder goes as soon as the block ends."""
+        folder = self.new_folder(parent, label)
+        try:
+            yield folder
+        finally:
+            self._files.delete(self._path(folder), True)
+
+
+def verbatim(path: str) -> str:
+    """A path with its wildcard characters escaped, as Spark's readers take paths for patterns."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the cluster names for intermediate data.
+
+    Only a local session, whose executors share this machine, may go without the setting.
+    """
+    context = spark.sparkContext
+    named = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if named:
+        return named
+    if context.master.startswith("local"):
+        return f"file://{tempfile.gettempdir()}"
+    raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new, empty, shared folder that lasts as long as the application."""
+    parent = shared_folder(spark)
+    return FileSystem(spark, parent).new_folder(parent, label)
+
+
+@contextmanager
+def passing_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new, empty, shared folder that lasts until the block ends."""
+    parent = shared_folder(spark)
+    with FileSystem(spark, parent).passing_folder(parent, label) as folder:
+        yield folder
+
+
+def materialize(rows: DataFrame, label: str) -> DataFrame:
+    """Compute rows once, into shared scratch space, and read them back.
+
+    This cuts the lineage in a way that survives the loss of any executor. Unlike a cache or a
+    checkpoint it also gives later steps column pruning and a true size to plan joins by.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, label)
+    rows.write.mode("append").parquet(folder)
+    return spark.read.schema(rows.schema).parquet(verbatim(folder))
