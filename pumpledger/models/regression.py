@@ -5,12 +5,15 @@ Both cope with having nothing to learn from, as happens on the first days of a n
 
 from collections.abc import Sequence
 
+from pyspark.ml import Model
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pumpledger.sources.folders import passing_folder
+
 
 def as_features(values: Sequence[Column | str]) -> Column:
     """Numeric columns as one feature vector."""
@@ -22,6 +25,17 @@ def _examples(rows: DataFrame, training: Column, features: Column, label: Column
     return labelled.select(features.alias("features"), label.cast("double").alias("label"))
 
 
+def _detached(model: Model, spark: SparkSession) -> Model:
+    """A saved and reloaded copy of a model, which can be sent to the executors.
+
+    A freshly fitted one holds its session, and that cannot be serialised once any job in it has
+    observed a metric.
+    """
+    with passing_folder(spark, "model") as folder:
+        model.save(f"{folder}/fitted")
+        return type(model).load(f"{folder}/fitted")
+
+
 def with_probability(
     rows: DataFrame, name: str, *, training: Column, features: Column, label: Column, penalty: float
 ) -> DataFrame:
@@ -31,7 +45,7 @@ def with_probability(
     if share in (None, 0.0, 1.0):
         return rows.withColumn(name, F.lit(0.5 if share is None else share))
     model = LogisticRegression(regParam=penalty, maxIter=50).fit(examples)
-    scored = model.transform(rows.withColumn("features", features))
+    scored = _detached(model, rows.sparkSession).transform(rows.withColumn("features", features))
     return scored.select(*rows.columns, vector_to_array("probability")[1].alias(name))
 
 
@@ -44,5 +58,5 @@ def with_estimate(
     if least == greatest:
         return rows.withColumn(name, F.lit(least or 0.0))
     model = LinearRegression(regParam=penalty, fitIntercept=False, solver="normal").fit(examples)
-    scored = model.transform(rows.withColumn("features", features))
+    scored = _detached(model, rows.sparkSession).transform(rows.withColumn("features", features))
     return scored.select(*rows.columns, F.col("prediction").alias(name))

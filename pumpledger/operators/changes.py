@@ -1,41 +1,53 @@
 """Change sets: what a batch does to a table with one row per key.
 
-A change is the row as it is afterwards, with two more columns. ``before`` is a struct of the
-non-key columns as they were, null for a new key. ``deleted`` says that the key is gone.
+A change is the row as it is afterwards, with two more columns. ``action`` says what happened, and
+``before`` is a struct of the non-key columns as they were, null for an insert.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BEFORE = "before"
-DELETED = "deleted"
+from pumpledger.functions.structs import struct_of
+
+ACTION, BEFORE = "action", "before"
+INSERT, UPDATE, DELETE = "insert", "update", "delete"
 
 
 def _side_by_side(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key, the greatest old row as ``before`` and the greatest new one as ``after``."""
-    values = F.struct(*(name for name in new.columns if name not in keys))
+    values = struct_of(name for name in new.columns if name not in keys)
     both = old.select(*keys, values.alias(BEFORE)).unionByName(
         new.select(*keys, values.alias("after")), allowMissingColumns=True
     )
     return both.groupBy(*keys).agg(F.max(BEFORE).alias(BEFORE), F.max("after").alias("after"))
 
 
+def _as_changes(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    action = F.when(F.isnull(BEFORE), INSERT).when(F.isnull("after"), DELETE).otherwise(UPDATE)
+    return pairs.select(*keys, "after.*", action.alias(ACTION), BEFORE)
+
+
 def differences(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The changes that turn the rows ``old`` into the rows ``new``."""
-    after = F.col("after")
-    changed = _side_by_side(old, new, keys).where(~after.eqNullSafe(F.col(BEFORE)))
-    return changed.select(*keys, "after.*", BEFORE, after.isNull().alias(DELETED))
+    changed = _side_by_side(old, new, keys).where(~F.col("after").eqNullSafe(F.col(BEFORE)))
+    return _as_changes(changed, keys)
 
 
 def improvements(old: DataFrame, offers: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The changes that keep each key's greatest row, compared in the column order of ``offers``."""
     better = F.col(BEFORE).isNull() | (F.col("after") > F.col(BEFORE))
     changed = _side_by_side(old, offers, keys).where(better)
-    return changed.select(*keys, "after.*", BEFORE, F.lit(False).alias(DELETED))
+    return _as_changes(changed, keys)
 
 
 def rows_before(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows that the changes replaced or deleted."""
     return changes.where(F.col(BEFORE).isNotNull()).select(*keys, f"{BEFORE}.*")
+
+
+def deleting_unless(changes: DataFrame, belongs: Column) -> DataFrame:
+    """The changes for a filtered copy of the table: a row that does not belong there is deleted."""
+    action = F.when(belongs, F.col(ACTION)).when(F.col(ACTION) != INSERT, DELETE)
+    return changes.drop(BEFORE).withColumn(ACTION, action).dropna(subset=[ACTION])

@@ -6,10 +6,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pumpledger.operators.changes import BEFORE, DELETED
+from pumpledger.functions.structs import struct_of
+from pumpledger.operators.changes import ACTION, BEFORE, DELETE, INSERT, UPDATE
 from pumpledger.operators.latest import greatest_per_key
 from pumpledger.operators.ordered import with_neighbours
-from pumpledger.schemas import INSTANT
+
+# The action of a change that keeps a version's values and only gives it another successor.
+CLOSE = "close"
 
 
 @dataclass(frozen=True)
@@ -53,11 +56,6 @@ class History:
         """The whole history of the records."""
         return self.linked(self.versions(records))
 
-    def open_versions(self, records: DataFrame) -> DataFrame:
-        """Just the newest version of each key, in a single aggregation."""
-        newest = greatest_per_key(self._dated(records, *self.values), self.keys, ["start_at"])
-        return newest.withColumn("end_at", F.lit(None).cast(INSTANT))
-
     def merge(
         self, stored: DataFrame, records: DataFrame, withdrawn: DataFrame | None = None
     ) -> DataFrame:
@@ -68,8 +66,8 @@ class History:
         it gives way to the best of ``records``, or is deleted if there is none.
         """
         image = [*self.values, *self._from_next_version]
-        entries = self._dated(records, F.struct(*self.values).alias("_offer")).unionByName(
-            stored.select(*self.version_key, F.struct(*image).alias(BEFORE)),
+        entries = self._dated(records, struct_of(self.values).alias("_offer")).unionByName(
+            stored.select(*self.version_key, struct_of(image).alias(BEFORE)),
             allowMissingColumns=True,
         )
         entries = entries.withColumn("_stands", F.lit(True))
@@ -82,30 +80,27 @@ class History:
             F.bool_and("_stands").alias("_stands"),
         )
 
-        was_stored = F.col(BEFORE).isNotNull()
-        holder = F.when(was_stored & F.col("_stands"), self._values_before())
-        settled = contests.withColumn("_winner", F.greatest("_offer", holder)).select(
-            *self.version_key, "_winner.*", BEFORE, F.col("_winner").isNull().alias(DELETED)
+        stored_values = F.when(F.isnotnull(BEFORE), struct_of(self.values, within=BEFORE))
+        winner = F.greatest("_offer", F.when(F.col("_stands"), stored_values))
+        settled = contests.withColumn("_winner", winner).select(
+            *self.version_key,
+            "_winner.*",
+            BEFORE,
+            F.isnull("_winner").alias("_gone"),
+            (~F.col("_winner").eqNullSafe(stored_values)).alias("_differs"),
         )
-        linked = with_neighbours(
-            settled, [*self.keys, DELETED], "start_at", self._from_next_version
+        linked = with_neighbours(settled, [*self.keys, "_gone"], "start_at", self._from_next_version)
+
+        links = list(self._from_next_version)
+        action = (
+            F.when(F.col("_gone"), F.when(F.col("_differs"), DELETE))
+            .when(F.isnull(BEFORE), INSERT)
+            .when(F.col("_differs"), UPDATE)
+            .when(struct_of(links) != struct_of(links, within=BEFORE), CLOSE)
         )
-        altered = ~F.struct(*image).eqNullSafe(F.col(BEFORE))
-        changes = linked.where(F.when(F.col(DELETED), was_stored).otherwise(altered))
-        end_at = F.when(F.col(DELETED), F.col(f"{BEFORE}.end_at")).otherwise(F.col("end_at"))
-        return changes.withColumn("end_at", end_at)
-
-    def merge_action(self) -> Column:
-        """What a change does: ``insert``, ``delete``, ``replace`` values or just ``close``."""
-        return (
-            F.when(F.col(BEFORE).isNull(), "insert")
-            .when(F.col(DELETED), "delete")
-            .when(F.struct(*self.values) != self._values_before(), "replace")
-            .otherwise("close")
-        )
-
-    def _values_before(self) -> Column:
-        return F.struct(*(f"{BEFORE}.{name}" for name in self.values))
+        end_at = F.when(F.col("_gone"), F.col(f"{BEFORE}.end_at")).otherwise(F.col("end_at"))
+        changes = linked.withColumns({ACTION: action, "end_at": end_at})
+        return changes.dropna(subset=[ACTION]).drop("_gone", "_differs")
 
     def _dated(self, records: DataFrame, *columns: Column | str) -> DataFrame:
         time = F.col(self.time)

@@ -2,11 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_on(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    only_if: Column | None = None,
+) -> DataFrame:
     """Join on equal keys, null equal to null, keeping the left side's key columns.
 
     There is no broadcast hint: Spark broadcasts a side only if its size is under the session's
@@ -15,6 +22,6 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     split a hot key over many tasks.
     """
     theirs = {key: f"_right_{key}" for key in keys}
-    renamed = right.toDF(*(theirs.get(name, name) for name in right.columns))
-    equal = " AND ".join(f"`{key}` <=> `{other}`" for key, other in theirs.items())
-    return left.join(renamed, F.expr(equal), how).drop(*theirs.values())
+    equal = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in theirs.items()))
+    matches = equal if only_if is None else equal & only_if
+    return left.join(right.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pumpledger.functions.structs import struct_of
 from pumpledger.operators.joins import join_on
 
 
@@ -17,8 +18,8 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], by: Sequence[str] = (
     Nulls are lowest. As every column takes part, the choice never depends on row order.
     """
     order = [*by, *(name for name in rows.columns if name not in (*keys, *by))]
-    winners = rows.groupBy(*keys).agg(F.max(F.struct(*order)).alias("_winner"))
-    return winners.select(*keys, "_winner.*").select(*rows.columns)
+    winners = rows.groupBy(*keys).agg(F.max(struct_of(order)).alias("_winner"))
+    return winners.select(*keys, "_winner.*").selectExpr(*(f"`{name}`" for name in rows.columns))
 
 
 def rows_at_maximum(rows: DataFrame, keys: Sequence[str], by: str) -> DataFrame:

@@ -39,10 +39,15 @@ class Rule:
     def enforce(self, rows: DataFrame) -> DataFrame:
         """All rows, in a plan that fails with the rule's name and the first row to break it.
 
-        The check is a filter, because the optimizer would drop an unused column. It may move later
-        filters in front of this one, so store or aggregate the result before narrowing it.
+        The check is a filter, because the optimizer would drop an unused column. Naming the
+        partition makes that filter non-deterministic, so no later one is moved in front of it.
         """
-        message = F.concat(F.lit(f"rule {self.name} is broken by "), F.to_json(F.struct("*")))
+        message = F.format_string(
+            "rule %s is broken in partition %d by %s",
+            F.lit(self.name),
+            F.spark_partition_id(),
+            F.to_json(F.struct("*")),
+        )
         return rows.where(F.assert_true(self.holds(), message).isNull())
 
     def _counters(self) -> tuple[Column, Column]:

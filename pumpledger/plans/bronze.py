@@ -40,6 +40,14 @@ def typed_prices(feed: DataFrame, *, strict: bool = False) -> DataFrame:
     )
 
 
+def typed_downloads(feed: DataFrame) -> DataFrame:
+    """As ``typed_prices`` for many downloads at once, which mostly repeat each other.
+
+    Typing costs more than a shuffle, so each distinct row of text is typed only once.
+    """
+    return typed_prices(feed.drop("landed_at").distinct())
+
+
 def stamped_postcodes(loads: DataFrame) -> DataFrame:
     """Every row of the postcode lookup as it was sent, with the time at which it came in."""
     return loads.select(

@@ -53,9 +53,9 @@ def active_forecourts(forecourts: DataFrame) -> DataFrame:
     return typed.select(*schemas.ACTIVE_FORECOURTS)
 
 
-def price_facts(price_history: DataFrame) -> DataFrame:
-    """Each station's newest price per fuel, both repaired and as sent, even if it is null."""
-    newest = price_history.where(F.col("end_at").isNull())
-    return newest.withColumnRenamed("price_timestamp", "last_update").select(
+def price_facts(newest_prices: DataFrame) -> DataFrame:
+    """Each station's newest dated price per fuel, both repaired and as sent, even if it is null."""
+    dated = newest_prices.where(F.col("price_timestamp").isNotNull())
+    return dated.withColumnRenamed("price_timestamp", "last_update").select(
         *(schemas.LATEST_PRICES | schemas.LATEST_ORIGINAL_PRICES)
     )

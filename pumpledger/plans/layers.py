@@ -20,22 +20,27 @@ class Layers:
     """The datasets that a refresh would store for these raw rows.
 
     Each takes the shortest way from its input. The gold tables need only the newest versions, so
-    they skip the deduplication of bronze and the linking of versions into intervals.
+    they skip the linking of versions into intervals. A caller who reads datasets of many layers
+    sets ``share_steps``, and the costly steps that they have in common are written out once.
     """
 
     price_feed: DataFrame
     postcode_loads: DataFrame
     fuel_types: DataFrame
     literal: bool = False
+    share_steps: bool = False
 
     @classmethod
-    def of_archive(cls, spark: SparkSession, folder: str, *, literal: bool = False) -> "Layers":
+    def of_archive(cls, spark: SparkSession, folder: str, **options: bool) -> "Layers":
         archive = Archive(spark, folder)
-        return cls(archive.price_feed, archive.postcode_loads, archive.fuel_types, literal)
+        return cls(archive.price_feed, archive.postcode_loads, archive.fuel_types, **options)
+
+    def _shared(self, rows: DataFrame, label: str) -> DataFrame:
+        return materialize(rows, label) if self.share_steps else rows
 
     @cached_property
     def typed_prices(self) -> DataFrame:
-        return bronze.typed_prices(self.price_feed)
+        return self._shared(bronze.typed_downloads(self.price_feed), "typed-prices")
 
     @cached_property
     def bronze_prices(self) -> DataFrame:
@@ -51,9 +56,8 @@ class Layers:
 
     @cached_property
     def station_versions(self) -> DataFrame:
-        """Both branches start here, so the feed is typed once and the versions are written out."""
         changes = silver.station_changes(self.typed_prices, literal=self.literal)
-        return materialize(silver.STATION_HISTORY.versions(changes), "station-versions")
+        return self._shared(silver.STATION_HISTORY.versions(changes), "station-versions")
 
     @cached_property
     def station_history(self) -> DataFrame:
@@ -80,9 +84,15 @@ class Layers:
         as_read = {name: blank_to_null(F.col(name)) for name in schemas.FUEL_TYPES}
         return gold.fuel_types(self.fuel_types.withColumns(as_read))
 
+    @cached_property
+    def current_stations(self) -> DataFrame:
+        """One row per station, from which both the facts and the station dimension are read."""
+        newest = silver.current_stations(self.station_versions, literal=self.literal)
+        return materialize(newest, "current-stations")
+
     @cached_property
     def current_forecourts(self) -> DataFrame:
-        return silver.forecourts(silver.STATION_HISTORY.open_versions(self.station_versions))
+        return silver.forecourts(self.current_stations)
 
     @cached_property
     def active_forecourts(self) -> DataFrame:
@@ -90,7 +100,7 @@ class Layers:
 
     @cached_property
     def price_facts(self) -> DataFrame:
-        return gold.price_facts(silver.PRICE_HISTORY.open_versions(self.long_prices))
+        return gold.price_facts(silver.long_prices(self.current_stations, literal=self.literal))
 
     @cached_property
     def latest_prices(self) -> DataFrame:

@@ -4,13 +4,16 @@
 so one history must never mix both.
 """
 
-from pyspark.sql import DataFrame, Observation
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from pumpledger import schemas
 from pumpledger.functions.postcodes import literal_postcode, normalise_postcode
 from pumpledger.functions.prices import is_believable, literal_repair_price, repair_price
 from pumpledger.functions.stations import PASSED, display_name, is_set, qa_outcome, station_key
+from pumpledger.functions.structs import struct_of
 from pumpledger.operators.history import History
 from pumpledger.operators.reshape import unpivot_groups
 from pumpledger.operators.rules import Rule
@@ -43,31 +46,29 @@ def station_changes(bronze_prices: DataFrame, *, literal: bool = False) -> DataF
 
 
 def filled_stations(versions: DataFrame) -> DataFrame:
-    """Station versions without their prices, and with missing names and closure flags filled.
+    """Station versions with missing names and closure flags filled.
 
     The name as sent stays as ``reported_name``, because it is part of the station's identity.
     """
-    filled = versions.withColumns(
+    renamed = {"latitude": "reported_latitude", "longitude": "reported_longitude"}
+    return versions.withColumnsRenamed(renamed).withColumns(
         {
             "reported_name": F.col("trading_name"),
             "trading_name": display_name(),
             "temporary_closure": is_set("temporary_closure"),
             "permanent_closure": is_set("permanent_closure"),
-            "reported_latitude": F.col("latitude"),
-            "reported_longitude": F.col("longitude"),
         }
     )
-    return filled.select(*schemas.FORECOURTS)
 
 
 def forecourts(versions: DataFrame, counts: Observation | None = None) -> DataFrame:
     """The filled versions that are no test entries. ``counts`` learns how many were dropped."""
-    return NO_QA_ENTRIES.drop(filled_stations(versions), counts)
+    return NO_QA_ENTRIES.drop(filled_stations(versions).select(*schemas.FORECOURTS), counts)
 
 
-def unchecked_long_prices(versions: DataFrame, *, literal: bool = False) -> DataFrame:
-    """One row per station version and fuel, sold or not, with the price as sent and in pence."""
-    per_fuel = unpivot_groups(
+def reported_prices(versions: DataFrame) -> DataFrame:
+    """One row per station version and fuel, sold or not, with the price as it was sent."""
+    return unpivot_groups(
         versions.withColumnRenamed("trading_name", "reported_name"),
         [*schemas.STATION, "entry_timestamp"],
         "fuel_type_code",
@@ -79,11 +80,34 @@ def unchecked_long_prices(versions: DataFrame, *, literal: bool = False) -> Data
             for fuel in schemas.FUELS
         },
     )
-    repair = literal_repair_price if literal else repair_price
-    repaired = per_fuel.withColumn("price", repair(F.col("original_price")))
-    return repaired.select(*schemas.LONG_PRICES)
 
 
 def long_prices(versions: DataFrame, *, literal: bool = False) -> DataFrame:
-    """As ``unchecked_long_prices``, but the job fails on a price that repair left impossible."""
-    return NO_OUTRAGEOUS_PRICES.enforce(unchecked_long_prices(versions, literal=literal))
+    """The reported prices, also in pence. The job fails on one that repair left impossible."""
+    repair = literal_repair_price if literal else repair_price
+    repaired = reported_prices(versions).withColumn("price", repair(F.col("original_price")))
+    return NO_OUTRAGEOUS_PRICES.enforce(repaired.select(*schemas.LONG_PRICES))
+
+
+def current_stations(versions: DataFrame, *, literal: bool = False) -> DataFrame:
+    """The open end of both histories in one aggregation, for readers that need no past.
+
+    A row is a station's newest version, but with each fuel's newest price, whichever version
+    brought it. The prices of all versions are checked, as they would be for the history.
+    """
+    repair = literal_repair_price if literal else repair_price
+
+    def all_believable() -> Column:
+        sent = F.array(*map(schemas.price_column, schemas.FUELS))
+        return F.coalesce(F.forall(F.transform(sent, repair), is_believable), F.lit(True))
+
+    checked = replace(NO_OUTRAGEOUS_PRICES, condition=all_believable).enforce(versions)
+    described = [name for name in STATION_HISTORY.values if name not in schemas.FUEL_COLUMNS]
+    parts = {"station": ["start_at", *described]} | {
+        fuel: [schemas.price_time_column(fuel), schemas.price_column(fuel)] for fuel in schemas.FUELS
+    }
+    newest = checked.groupBy(*STATION_HISTORY.keys).agg(
+        *(F.max(struct_of(columns)).alias(part) for part, columns in parts.items())
+    )
+    unpacked = newest.select(*STATION_HISTORY.keys, *(f"{part}.*" for part in parts))
+    return unpacked.withColumn("end_at", F.lit(None).cast(schemas.INSTANT))

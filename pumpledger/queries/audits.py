@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pumpledger import schemas
 from pumpledger.functions.times import instant
-from pumpledger.operators.changes import BEFORE
+from pumpledger.operators.changes import ACTION, BEFORE, UPDATE
 from pumpledger.operators.history import History
 from pumpledger.operators.latest import rows_at_maximum
 from pumpledger.plans import feed_audits, identity, price_audits, silver, station_audits
@@ -109,13 +109,13 @@ def price_history_merge(
     table.merge(reports.where(is_recent), batch=1)
     changes = table.changes(batch=1).select(
         *history.version_key,
-        history.merge_action().alias("merge_action"),
+        F.col(ACTION).alias("merge_action"),
         "price",
         "end_at",
         F.col(f"{BEFORE}.price").alias("old_price"),
         F.col(f"{BEFORE}.end_at").alias("old_end_at"),
     )
-    return changes.replace("replace", "reprice", ["merge_action"])
+    return changes.replace(UPDATE, "reprice", ["merge_action"])
 
 
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:

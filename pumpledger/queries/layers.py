@@ -22,7 +22,7 @@ from pumpledger.streaming.ingest import (
     ingest_postcodes,
     ingest_prices,
 )
-from pumpledger.streaming.runner import Follower, drain
+from pumpledger.streaming.runner import Follower
 from pumpledger.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -44,7 +44,7 @@ def _replay_bronze(
     """Fill bronze from the archive wave by wave, running ``follow`` anew after each."""
     warehouse = _new_warehouse(spark)
     for batch, wave in enumerate(in_waves(Archive(spark, data_dir).price_feed)):
-        append_unseen_rows(warehouse.bronze_prices, bronze.typed_prices(wave), batch)
+        append_unseen_rows(warehouse.bronze_prices, bronze.typed_downloads(wave), batch)
         follow(warehouse)
     return warehouse
 
@@ -80,19 +80,14 @@ def silver_station_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_station_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored type-2 history of every station, merged batch by batch from bronze."""
-
-    def follow(warehouse: Warehouse) -> None:
-        changes = refresh.follow_station_changes(warehouse)
-        merge = partial(refresh.merge_stations, warehouse)
-        drain(changes, warehouse.station_history.checkpoint, merge)
-
-    return _replay_bronze(spark, data_dir, follow).station_history.read().drop("forecourt_id")
+    warehouse = _replay_bronze(spark, data_dir, refresh.update_station_history)
+    return warehouse.station_history.read().drop("forecourt_id")
 
 
 def silver_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored type-2 history of each station's price per fuel, merged batch by batch."""
-    warehouse = _replay_bronze(spark, data_dir, refresh.update_histories)
-    return warehouse.price_history.read().drop("forecourt_id")
+    follow = partial(refresh.update_station_history, then=[refresh.merge_prices])
+    return _replay_bronze(spark, data_dir, follow).price_history.read().drop("forecourt_id")
 
 
 def silver_forecourts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,7 +172,7 @@ def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts from the archive through every layer, to show where rows merge or multiply."""
-    layers = Layers.of_archive(spark, data_dir)
+    layers = Layers.of_archive(spark, data_dir, share_steps=True)
     return inventory.reconcile(
         {
             "price_feed": layers.price_feed,

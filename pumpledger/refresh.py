@@ -6,13 +6,16 @@ is a full build.
 """
 
 import logging
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pumpledger import schemas
-from pumpledger.operators.changes import DELETED, rows_before
+from pumpledger.operators.changes import ACTION, UPDATE, deleting_unless, rows_before
+from pumpledger.operators.history import CLOSE
+from pumpledger.operators.joins import join_on
 from pumpledger.plans import gold, silver
 from pumpledger.session import run_together
 from pumpledger.sources.landing import Landing
@@ -23,6 +26,8 @@ from pumpledger.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
+BatchStep = Callable[[Warehouse, int], None]
+
 
 def refresh(landing: Landing, warehouse: Warehouse, *, strict: bool = False) -> None:
     """Bring every table up to date with the landed files.
@@ -52,70 +57,65 @@ def follow_station_changes(warehouse: Warehouse) -> DataFrame:
 
 def update_histories(warehouse: Warehouse) -> None:
     """Merge the new bronze rows into the station history, and what that changes into the rest."""
+    update_station_history(warehouse, then=[clean_stations, merge_prices])
 
-    def merge(changes: DataFrame, batch: int) -> None:
-        merge_stations(warehouse, changes, batch)
-        steps = (_merge_prices, _set_undated_prices_aside, _clean_stations, _count_dropped_stations)
-        run_together(warehouse.spark, *(partial(step, warehouse, batch) for step in steps))
-        logger.info("merged batch %d into the histories", batch)
-
-    drain(follow_station_changes(warehouse), warehouse.station_history.checkpoint, merge)
-
-
-def merge_stations(warehouse: Warehouse, changes: DataFrame, batch: int) -> None:
-    """Merge change records into the station history, and set those without a time aside."""
-    run_together(
-        warehouse.spark,
-        partial(warehouse.station_history.merge, changes, batch),
-        partial(warehouse.undated_stations.append, silver.STATION_HISTORY.undated(changes), batch),
-    )
 
+def update_station_history(warehouse: Warehouse, then: Sequence[BatchStep] = ()) -> None:
+    """Merge each new batch of change records, set those without a time aside, and run ``then``."""
+    history, undated = warehouse.station_history, warehouse.undated_stations
 
-def _changed_versions(warehouse: Warehouse, batch: int, *actions: str) -> DataFrame:
-    changes = warehouse.station_history.changes(batch)
-    return changes.where(silver.STATION_HISTORY.merge_action().isin(*actions))
+    def merge(changes: DataFrame, batch: int) -> None:
+        history.merge(changes, batch)
+        run_together(
+            warehouse.spark,
+            partial(undated.append, silver.STATION_HISTORY.undated(changes), batch),
+            *(partial(step, warehouse, batch) for step in then),
+        )
+        logger.info("merged batch %d of the station changes", batch)
 
+    drain(follow_station_changes(warehouse), history.checkpoint, merge)
 
-def _clean_stations(warehouse: Warehouse, batch: int) -> None:
-    """A version that breaks the rule becomes a delete, as it may replace one that passed."""
-    filled = silver.filled_stations(warehouse.station_history.changes(batch))
-    warehouse.forecourts.apply(filled.withColumn(DELETED, ~silver.NO_QA_ENTRIES.holds()), batch)
 
+def clean_stations(warehouse: Warehouse, batch: int) -> None:
+    """Apply a batch of the station history to the cleaned stations, and count what is dropped.
 
-def _count_dropped_stations(warehouse: Warehouse, batch: int) -> None:
-    versions = _changed_versions(warehouse, batch, "insert", "replace")
-    counts = silver.NO_QA_ENTRIES.counts(versions).withColumn("batch", F.lit(batch))
-    warehouse.rule_counts.append(counts, batch)
+    A version that breaks the rule becomes a delete, as it may replace one that passed.
+    """
+    rule, changes = silver.NO_QA_ENTRIES, warehouse.station_history.changes(batch)
+    warehouse.forecourts.apply(deleting_unless(silver.filled_stations(changes), rule.holds()), batch)
+    counts = rule.counts(changes.where(F.col(ACTION) != CLOSE))
+    warehouse.rule_counts.append(counts.withColumn("batch", F.lit(batch)), batch)
 
 
-def _set_undated_prices_aside(warehouse: Warehouse, batch: int) -> None:
-    """A fuel with neither price nor time is just not sold, and needs no looking into."""
-    versions = _changed_versions(warehouse, batch, "insert", "replace")
-    undated = silver.PRICE_HISTORY.undated(silver.long_prices(versions, literal=warehouse.literal))
-    warehouse.undated_prices.append(undated.where(F.col("original_price").isNotNull()), batch)
+def merge_prices(warehouse: Warehouse, batch: int) -> None:
+    """Merge the prices of a batch's station versions, and withdraw those of versions it replaced.
 
+    Prices without a time are set aside. A fuel with neither is just not sold.
+    """
+    changes, action = warehouse.station_history.changes(batch), F.col(ACTION)
+    prices = silver.long_prices(changes.where(action != CLOSE), literal=warehouse.literal)
+    undated = silver.PRICE_HISTORY.undated(prices).where(F.col("original_price").isNotNull())
 
-def _merge_prices(warehouse: Warehouse, batch: int) -> None:
-    """Merge the prices of new station versions, and withdraw those of versions that lost a tie."""
-    versions = _changed_versions(warehouse, batch, "insert", "replace")
-    replaced = _changed_versions(warehouse, batch, "replace")
+    losers = rows_before(changes.where(action == UPDATE), silver.STATION_HISTORY.version_key)
     withdrawn = None
-    if not replaced.isEmpty():
-        losers = rows_before(replaced, silver.STATION_HISTORY.version_key)
-        withdrawn = silver.unchecked_long_prices(losers)
-        versions = versions.select(*schemas.STATION_HISTORY).union(_heirs(warehouse, losers))
-    prices = silver.long_prices(versions, literal=warehouse.literal)
-    warehouse.price_history.merge(prices, batch, withdrawn)
+    if not losers.isEmpty():
+        withdrawn = silver.reported_prices(losers)
+        heirs = _heirs(warehouse.station_history.read(), losers)
+        prices = prices.union(silver.long_prices(heirs, literal=warehouse.literal))
+    run_together(
+        warehouse.spark,
+        partial(warehouse.price_history.merge, prices, batch, withdrawn),
+        partial(warehouse.undated_prices.append, undated, batch),
+    )
 
 
-def _heirs(warehouse: Warehouse, losers: DataFrame) -> DataFrame:
-    """The stored versions that may carry a price with the same effective time as a loser's."""
+def _heirs(versions: DataFrame, losers: DataFrame) -> DataFrame:
+    """The versions that may carry a price with the same effective time as a loser's."""
+    station = schemas.VERSION_STATION
     price_times = [schemas.price_time_column(fuel) for fuel in schemas.FUELS]
-    oldest = losers.groupBy(*schemas.VERSION_STATION).agg(
-        F.min(F.least(*price_times)).alias("_oldest")
-    )
+    oldest = losers.groupBy(*station).agg(F.min(F.least(*price_times)).alias("_oldest"))
     recent_enough = F.greatest(*price_times) >= F.col("_oldest")
-    return warehouse.station_history.read(where=recent_enough, among=oldest)
+    return join_on(versions, oldest, station, "left_semi", only_if=recent_enough)
 
 
 def publish_prices(warehouse: Warehouse) -> None:

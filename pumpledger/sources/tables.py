@@ -14,13 +14,12 @@ import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pumpledger.operators.changes import BEFORE, DELETED
+from pumpledger.operators.changes import ACTION, BEFORE, DELETE, INSERT, UPDATE
 from pumpledger.operators.joins import join_on
-from pumpledger.operators.latest import greatest_per_key
 from pumpledger.schemas import Schema, ddl, omit
 from pumpledger.sources.folders import FileSystem, scratch_folder, verbatim
 
@@ -129,8 +128,9 @@ class Table:
 
     def _publish(self, rows: DataFrame, folder: str) -> None:
         staging = f"{self.path}/staging/{uuid.uuid4().hex}"
-        declared = StructType.fromDDL(ddl(self.schema))
-        rows.select(*self.schema).to(declared).write.parquet(staging)
+        if missing := omit(self.schema, *rows.columns):
+            raise ValueError(f"the rows for {self.path} lack {', '.join(missing)}")
+        rows.to(StructType.fromDDL(ddl(self.schema))).write.parquet(staging)
         self._files.publish(staging, folder)
 
 
@@ -155,7 +155,7 @@ class KeyedTable:
         self.key = list(key)
         self._sort_by = list(sort_by or key)
         self._max_parts = max_parts
-        marks = {BEFORE: f"struct<{ddl(omit(schema, *key))}>", DELETED: "boolean", BATCH: "bigint"}
+        marks = {ACTION: "string", BEFORE: f"struct<{ddl(omit(schema, *key))}>", BATCH: "bigint"}
         self.log = Table(spark, path, self.schema | marks)
 
     @property
@@ -185,29 +185,28 @@ class KeyedTable:
         """What one batch changed."""
         return self.log.read_batch(batch).drop(BATCH)
 
-    def read(self, where: Column | None = None, among: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that match a row of ``among`` and satisfy ``where``.
+    def read(self) -> DataFrame:
+        """The current rows: every change that no later one revises, less the deletes.
 
-        ``among`` is unique in the key columns that it has, and ``where`` may use its other
-        columns. Both narrow the oldest and largest part before anything is merged.
+        Filters and column choices on the result reach the files, as they would for a plain table.
         """
         parts = self.log.live_parts()
-        wanted = F.lit(True) if where is None else where
-        rows = self.log.read_parts(parts).drop(BEFORE)
-        if among is not None:
-            rows = join_on(rows, among, [name for name in self.key if name in among.columns])
-        if len(parts) > 1:
-            # A later change may be what makes a row unwanted, so it has to reach the merge.
-            rows = rows.where(wanted | (F.col(BATCH) > parts[0].batch))
-            rows = greatest_per_key(rows, self.key, [BATCH])
-        return rows.where(wanted & ~F.col(DELETED)).select(*self.schema)
+        rows = self.log.read_parts(parts).where(F.col(ACTION) != DELETE)
+        revisions = self.log.read_parts(parts[1:]).where(F.col(ACTION) != INSERT)
+        later = revisions.select(*self.key, F.col(BATCH).alias("_revised_in"))
+        is_outdated = F.col(BATCH) < F.col("_revised_in")
+        current = join_on(rows, later, self.key, "left_anti", only_if=is_outdated)
+        return current.drop(ACTION, BEFORE, BATCH)
+
+    def read_matching(self, others: DataFrame) -> DataFrame:
+        """The current rows that equal one of ``others`` in the key columns that those have."""
+        shared = [name for name in self.key if name in others.columns]
+        return join_on(self.read(), others.select(*shared).distinct(), shared, "left_semi")
 
     @staticmethod
     def _marked(changes: DataFrame, batch: int) -> DataFrame:
-        defaults = {BEFORE: None, DELETED: False}
-        missing = {name: value for name, value in defaults.items() if name not in changes.columns}
-        marks = missing | {BATCH: batch}
-        return changes.withColumns({name: F.lit(value) for name, value in marks.items()})
+        marks = {ACTION: F.lit(UPDATE), BEFORE: F.lit(None), BATCH: F.lit(batch)}
+        return changes.withColumns(omit(marks, *changes.columns))
 
 
 def store(rows: DataFrame, label: str, path: str | None = None) -> DataFrame:

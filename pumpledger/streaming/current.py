@@ -7,7 +7,7 @@ from pumpledger import schemas
 from pumpledger.functions.prices import believable_or_null
 from pumpledger.functions.stations import display_name, forecourt_type, is_closed
 from pumpledger.functions.times import epoch_micros
-from pumpledger.operators.changes import DELETED, improvements, rows_before
+from pumpledger.operators.changes import ACTION, deleting_unless, improvements, rows_before
 from pumpledger.operators.joins import join_on
 from pumpledger.operators.medians import WEIGHT, count_and_median
 from pumpledger.plans import records
@@ -18,16 +18,6 @@ from pumpledger.sources.tables import KeyedTable, Table
 from pumpledger.streaming.runner import StreamJob
 
 
-def _stored_rivals(table: KeyedTable, offers: DataFrame) -> DataFrame:
-    """Every row ever stored under the offers' keys.
-
-    Rows are only ever replaced by greater ones, so superseded rows lose again and need not be
-    weeded out first.
-    """
-    keys = offers.select(*table.key).distinct()
-    return join_on(table.log.read(), keys, table.key, "left_semi")
-
-
 class LatestPrices(StreamJob):
     """The newest report of each series, and when it first landed. Older ones never replace it."""
 
@@ -51,7 +41,7 @@ class LatestPrices(StreamJob):
         offers = records.dated_reports(rows).withColumnsRenamed(
             {"price_timestamp": "last_update", "landed_at": "first_landed"}
         )
-        stored = _stored_rivals(self.result, offers)
+        stored = self.result.read_matching(offers)
         self.result.apply(improvements(by_precedence(stored), by_precedence(offers), SERIES), batch)
 
 
@@ -73,9 +63,10 @@ class ActiveForecourts(StreamJob):
 
     def handle(self, rows: DataFrame, batch: int) -> None:
         offers = records.dated_updates(rows, *schemas.STATION_ATTRIBUTES)
-        stored = _stored_rivals(self.states, offers)
+        stored = self.states.read_matching(offers)
         self.states.apply(improvements(stored, offers, self.states.key), batch)
-        changes = self.states.changes(batch).select(
+        is_active = ~is_closed() & NO_QA_ENTRIES.holds()
+        changes = deleting_unless(self.states.changes(batch), is_active).select(
             "forecourt_id",
             "entry_timestamp",
             display_name().alias("trading_name"),
@@ -84,7 +75,7 @@ class ActiveForecourts(StreamJob):
             "postcode",
             F.col("latitude").alias("reported_latitude"),
             F.col("longitude").alias("reported_longitude"),
-            (is_closed() | ~NO_QA_ENTRIES.holds()).alias(DELETED),
+            ACTION,
         )
         self.result.apply(changes, batch)
 

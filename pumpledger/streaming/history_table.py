@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pumpledger.operators.changes import BEFORE, DELETED
+from pumpledger.operators.changes import ACTION, BEFORE, DELETE, INSERT
 from pumpledger.operators.history import History
+from pumpledger.operators.joins import join_on
 from pumpledger.operators.latest import greatest_per_key
 from pumpledger.schemas import Schema
 from pumpledger.sources.tables import BATCH, KeyedTable
@@ -24,20 +25,21 @@ class HistoryTable(KeyedTable):
 
     def merge(self, records: DataFrame, batch: int, withdrawn: DataFrame | None = None) -> None:
         """Merge records as the given batch; see ``History.merge`` for ``withdrawn``."""
-        timed_keys = [*self.history.keys, self.history.time]
-        touched = records.select(*timed_keys)
-        if withdrawn is not None:
-            touched = touched.union(withdrawn.select(*timed_keys))
-        self.apply(self.history.merge(self._tails(touched), records, withdrawn), batch)
-
-    def _tails(self, touched: DataFrame) -> DataFrame:
         if self.last_batch() < 0:
-            return self.read()
-        time = self.history.time
-        dated = touched.where(F.col(time).isNotNull())
-        starts = dated.groupBy(*self.history.keys).agg(F.min(time).alias("_since"))
-        in_reach = _lasts_until(earliest(dated, time)) & _lasts_until(F.col("_since"))
-        return self.read(where=in_reach, among=starts)
+            self.apply(self.history.build(records).withColumn(ACTION, F.lit(INSERT)), batch)
+            return
+        keys, time = self.history.keys, self.history.time
+        touched = records.select(*keys, time)
+        if withdrawn is not None:
+            touched = touched.union(withdrawn.select(*keys, time))
+        starts = touched.dropna(subset=[time]).groupBy(*keys).agg(F.min(time).alias("_since"))
+        starts.persist()
+        try:
+            recent = self.read().where(_lasts_until(earliest(starts, "_since")))
+            tails = join_on(recent, starts, keys, only_if=_lasts_until(F.col("_since")))
+            self.apply(self.history.merge(tails, records, withdrawn), batch)
+        finally:
+            starts.unpersist()
 
 
 def _lasts_until(time: Column) -> Column:
@@ -52,7 +54,7 @@ def open_versions(table: KeyedTable) -> DataFrame:
     """
     keys = [name for name in table.key if name != "start_at"]
     endless = table.log.read().where(F.col("end_at").isNull())
-    ranked = endless.withColumn("_alive", ~F.col(DELETED)).drop(BEFORE, DELETED)
+    ranked = endless.withColumn("_alive", F.col(ACTION) != DELETE).drop(ACTION, BEFORE)
     if len(table.log.live_parts()) > 1:
         ranked = greatest_per_key(ranked, keys, [BATCH, "_alive"])
     return ranked.where("_alive").select(*table.schema)

@@ -36,7 +36,7 @@ def append_unseen_events(table: Table, events: DataFrame, time: str, batch: int)
     return table.read_batch(batch)
 
 
-def _for_new_files(folder: str, table: Table, write: Callable[[list[str], int], None]) -> None:
+def for_new_files(folder: str, table: Table, write: Callable[[list[str], int], None]) -> None:
     """Hand ``write`` the paths of each batch of files that the table has not yet taken in."""
 
     def handle(listing: DataFrame, batch: int) -> None:
@@ -52,7 +52,7 @@ def ingest_prices(landing: Landing, table: Table, *, strict: bool = False) -> No
         typed = bronze.typed_prices(landing.read_prices(table.spark, files), strict=strict)
         append_unseen_rows(table, typed, batch)
 
-    _for_new_files(landing.prices, table, write)
+    for_new_files(landing.prices, table, write)
 
 
 def ingest_postcodes(landing: Landing, table: Table) -> None:
@@ -61,7 +61,7 @@ def ingest_postcodes(landing: Landing, table: Table) -> None:
     def write(files: list[str], batch: int) -> None:
         table.append(bronze.stamped_postcodes(landing.read_postcodes(table.spark, files)), batch)
 
-    _for_new_files(landing.postcodes, table, write)
+    for_new_files(landing.postcodes, table, write)
 
 
 def ingest_fuel_types(landing: Landing, table: Table) -> None:

@@ -30,8 +30,8 @@ def drain(stream: DataFrame, checkpoint: str, handle: BatchHandler) -> None:
 
 def earliest(rows: DataFrame, time: str) -> Column:
     """The earliest time in a batch as a literal, which lets scans skip older stored data."""
-    text = rows.agg(F.min(time).cast("string")).first()[0]
-    return instant(text or "9999-12-31")
+    first = rows.select(time).dropna().orderBy(time).select(F.col(time).cast("string")).first()
+    return instant(first[0] if first else "9999-12-31")
 
 
 class StreamJob(ABC):

@@ -9,7 +9,7 @@ from pumpledger import schemas
 from pumpledger.functions import times
 from pumpledger.functions.prices import believable_or_null, is_believable
 from pumpledger.functions.stations import is_closed
-from pumpledger.operators.changes import BEFORE, DELETED, differences
+from pumpledger.operators.changes import ACTION, BEFORE, DELETE, UPDATE, differences
 from pumpledger.operators.history import History
 from pumpledger.operators.joins import join_on
 from pumpledger.operators.ordered import accumulate
@@ -65,7 +65,7 @@ class PriceJumpAlerts(StreamJob):
 
     def handle(self, rows: DataFrame, batch: int) -> None:
         def is_alarming(jump: Column) -> Column:
-            return jump.isNotNull() & (F.abs(jump) >= self._min_jump)
+            return F.abs(jump) >= self._min_jump
 
         self.points.merge(records.believable_reports(rows), batch)
         jump = F.col("next_price") - F.col("price")
@@ -78,7 +78,7 @@ class PriceJumpAlerts(StreamJob):
             F.col("start_at").alias("previous_timestamp"),
             F.col("price").alias("previous_price"),
             jump.alias("jump"),
-            (~is_alarming(jump)).alias(DELETED),
+            F.when(is_alarming(jump), UPDATE).otherwise(DELETE).alias(ACTION),
         )
         self.result.apply(alerts, batch)
 
@@ -108,7 +108,7 @@ class HourlyActivity(StreamJob):
             F.sum(sound).alias("price_sum"),
             F.max(sound).alias("max_price"),
         )
-        stored = self.result.read(among=additions.select(*self._HOUR))
+        stored = self.result.read_matching(by_hour)
         sums = (F.sum(name).alias(name) for name in (*self._COUNTS, "price_sum"))
         hours = (
             additions.unionByName(stored)
@@ -155,7 +155,7 @@ class ReportingSpells(StreamJob):
             F.max(_TIME).alias("last_report"),
             F.count("*").alias("messages"),
         )
-        stored = self.result.read(among=unseen.select("forecourt_id").distinct())
+        stored = self.result.read_matching(unseen)
         spells = self._joined(stored.union(days.select(*self.SCHEMA)))
         self.result.apply(differences(stored, spells, self.result.key), batch)
 
