@@ -19,7 +19,6 @@ from pumpledger.operators.joins import join_on
 from pumpledger.plans import gold, silver
 from pumpledger.session import run_together
 from pumpledger.sources.landing import Landing
-from pumpledger.streaming.history_table import open_versions
 from pumpledger.streaming.ingest import ingest_fuel_types, ingest_postcodes, ingest_prices
 from pumpledger.streaming.runner import drain
 from pumpledger.warehouse import Warehouse
@@ -124,14 +123,15 @@ def publish_prices(warehouse: Warehouse) -> None:
     Like all tables below, they take their source's batch number, and are left alone if they have it.
     """
     history = warehouse.price_history
-    facts, batch = gold.price_facts(open_versions(history)), history.last_batch()
+    facts = gold.price_facts(history.read().where(F.col("end_at").isNull()))
+    batch = history.last_batch()
     tables = (warehouse.latest_prices, warehouse.latest_original_prices)
     run_together(warehouse.spark, *(partial(table.replace, facts, batch) for table in tables))
 
 
 def publish_stations(warehouse: Warehouse) -> None:
     """Refresh the station dimension from the open versions of the cleaned stations."""
-    active = gold.active_forecourts(open_versions(warehouse.forecourts))
+    active = gold.active_forecourts(warehouse.forecourts.read())
     warehouse.active_forecourts.replace(active, warehouse.forecourts.last_batch())
 
 

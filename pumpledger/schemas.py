@@ -151,3 +151,10 @@ STATION_UPDATES = (
 PRICE_REPORTS = (
     omit(_STATION_FUEL, "reported_name") | {"price": PRICE, "price_timestamp": INSTANT} | _LANDED
 )
+ARCHIVE = {
+    "price_feed": PRICE_FEED,
+    "postcode_loads": POSTCODE_LOADS,
+    "fuel_types": FUEL_TYPES,
+    "station_updates": STATION_UPDATES,
+    "price_reports": PRICE_REPORTS,
+}

@@ -6,8 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pumpledger import schemas
 from pumpledger.functions.times import instant
+from pumpledger.schemas import ARCHIVE, ddl
 from pumpledger.sources.folders import verbatim
 
 WAVES = 3
@@ -20,34 +20,34 @@ class Archive:
     spark: SparkSession
     folder: str
 
-    def _read(self, name: str, schema: schemas.Schema) -> DataFrame:
-        reader = self.spark.read.schema(schemas.ddl(schema))
+    def _read(self, name: str) -> DataFrame:
+        reader = self.spark.read.schema(ddl(ARCHIVE[name]))
         return reader.parquet(verbatim(f"{self.folder}/{name}.parquet"))
 
     @property
     def price_feed(self) -> DataFrame:
         """The downloads of the price feed, as text."""
-        return self._read("price_feed", schemas.PRICE_FEED)
+        return self._read("price_feed")
 
     @property
     def postcode_loads(self) -> DataFrame:
         """Every load of the postcode lookup."""
-        return self._read("postcode_loads", schemas.POSTCODE_LOADS)
+        return self._read("postcode_loads")
 
     @property
     def fuel_types(self) -> DataFrame:
         """The fuel lookup."""
-        return self._read("fuel_types", schemas.FUEL_TYPES)
+        return self._read("fuel_types")
 
     @property
     def station_updates(self) -> DataFrame:
         """Typed and keyed station records, with repeats, in no order."""
-        return self._read("station_updates", schemas.STATION_UPDATES)
+        return self._read("station_updates")
 
     @property
     def price_reports(self) -> DataFrame:
         """Typed and keyed price records, with repeats, in no order."""
-        return self._read("price_reports", schemas.PRICE_REPORTS)
+        return self._read("price_reports")
 
 
 def in_waves(rows: DataFrame, waves: int = WAVES) -> Iterator[DataFrame]:

@@ -3,12 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pumpledger.operators.changes import ACTION, BEFORE, DELETE, INSERT
+from pumpledger.operators.changes import ACTION, INSERT
 from pumpledger.operators.history import History
 from pumpledger.operators.joins import join_on
-from pumpledger.operators.latest import greatest_per_key
 from pumpledger.schemas import Schema
-from pumpledger.sources.tables import BATCH, KeyedTable
+from pumpledger.sources.tables import KeyedTable
 from pumpledger.streaming.runner import earliest
 
 
@@ -44,17 +43,3 @@ class HistoryTable(KeyedTable):
 
 def _lasts_until(time: Column) -> Column:
     return F.col("end_at").isNull() | (F.col("end_at") >= time)
-
-
-def open_versions(table: KeyedTable) -> DataFrame:
-    """The open versions of a stored history, or of a table derived from one row by row.
-
-    A batch that closes or deletes a key's open version also writes what is open now, if anything
-    is. So the newest change without an end decides, and closed versions are never read.
-    """
-    keys = [name for name in table.key if name != "start_at"]
-    endless = table.log.read().where(F.col("end_at").isNull())
-    ranked = endless.withColumn("_alive", F.col(ACTION) != DELETE).drop(ACTION, BEFORE)
-    if len(table.log.live_parts()) > 1:
-        ranked = greatest_per_key(ranked, keys, [BATCH, "_alive"])
-    return ranked.where("_alive").select(*table.schema)

@@ -1,4 +1,4 @@
-"""Comparing Spark results with DuckDB's or with rows written out by hand, in any order."""
+"""Building small inputs, and comparing results with DuckDB's or with rows written by hand."""
 
 import math
 from collections.abc import Iterable, Sequence
@@ -6,17 +6,37 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-ARCHIVE_TABLES = ("price_feed", "postcode_loads", "fuel_types", "station_updates", "price_reports")
+from pumpledger.schemas import ARCHIVE, ddl
+
+
+def _arrow_table(schema: StructType, rows: Iterable[Sequence | dict]) -> pa.Table:
+    named = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, to_arrow_schema(schema))
+
+
+def frame(spark: SparkSession, columns: str, rows: Iterable[Sequence | dict]) -> DataFrame:
+    """A small DataFrame from tuples or dicts. Columns that a row leaves out are null."""
+    schema = StructType.fromDDL(columns)
+    return spark.createDataFrame(_arrow_table(schema, rows), schema)
+
+
+def write_archive(folder: Path, **tables: Iterable[dict]) -> None:
+    """Write an archive with the given rows. Tables that are not named are empty."""
+    for name, columns in ARCHIVE.items():
+        table = _arrow_table(StructType.fromDDL(ddl(columns)), tables.get(name, []))
+        pq.write_table(table, folder / f"{name}.parquet")
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """The result of DuckDB SQL over an archive folder."""
     with duckdb.connect() as database:
-        for name in ARCHIVE_TABLES:
-            path = Path(data_dir, f"{name}.parquet")
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for name in ARCHIVE:
+            database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         return database.sql(sql).to_arrow_table()
 
 

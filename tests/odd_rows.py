@@ -15,7 +15,7 @@ from pumpledger.schemas import FUELS
 
 NAMES = [
     *("Alpha", "alpha", " Alpha ", "Alpha!", "Alphas", "Al", "B", "---", "Café \"Ŷ\", Unit 2"),
-    *("Gamma PreProd", "Gamma-NEW", "Gamma-new ", "Gamma-Newport", "x" * 300, "😀", "￮"),
+    *("Gamma PreProd", "Gamma-NEW", "Gamma-new ", "Gamma-Newport", "x" * 300, "\U0001f600", "\uffee"),
     *("", None),
 ]
 BRANDS = ["Acme", "ACME", " acme ", "Bolt", "Pre-Prod Fuels", "PreProd", "", None]
