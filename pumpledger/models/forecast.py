@@ -93,7 +93,7 @@ def _cases(closes: DataFrame, origins: Column) -> DataFrame:
 
 
 def _market_at(daily_effects: DataFrame, origins: Column) -> DataFrame:
-    """Per origin, the ``market`` in the week before it, and its ``trend`` on the week before that."""
+    """Per origin, the ``market`` in the week before it, and its ``trend`` from week to week."""
     age = F.datediff("origin", "price_date")
 
     def mean(weeks_ago: int) -> Column:

@@ -15,7 +15,7 @@ _NEGLIGIBLE_SPREAD = 1e-12
 
 
 def pricing_profiles(reports: DataFrame) -> DataFrame:
-    """Per station, its number of ``report_days`` and its mean ``price_index`` against the market."""
+    """Each station's number of ``report_days`` and mean ``price_index`` against the market."""
     points = records.price_points(reports)
     return (
         records.with_market_index(points, points)

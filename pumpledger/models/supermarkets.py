@@ -18,7 +18,7 @@ _INDEX_RANGE = (0.9, 1.1)
 
 
 def supermarket_probabilities(updates: DataFrame, reports: DataFrame) -> DataFrame:
-    """Each station's chance of being a supermarket, learned from the flags of ``train`` stations."""
+    """Each station's chance of being a supermarket, learned from the ``train`` stations."""
     flag = F.col("supermarket_flag")
     split = F.when(flag.isNull(), "unlabelled").when(is_held_out(), "test").otherwise("train")
     lowest, highest = map(F.lit, _INDEX_RANGE)
@@ -34,7 +34,9 @@ def supermarket_probabilities(updates: DataFrame, reports: DataFrame) -> DataFra
         is_set("motorway_service_station_flag").alias("on_motorway"),
         price_index.alias("price_index"),
     )
-    hashing = HashingTF(inputCol="terms", outputCol="hashed", numFeatures=_TERM_BUCKETS, binary=True)
+    hashing = HashingTF(
+        inputCol="terms", outputCol="hashed", numFeatures=_TERM_BUCKETS, binary=True
+    )
     assembler = VectorAssembler(inputCols=["hashed", "on_motorway", "price_index"], outputCol="all")
     described = assembler.transform(hashing.transform(materialize(stations, "station-terms")))
     scored = with_probability(

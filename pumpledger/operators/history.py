@@ -89,18 +89,17 @@ class History:
             F.isnull("_winner").alias("_gone"),
             (~F.col("_winner").eqNullSafe(stored_values)).alias("_differs"),
         )
-        linked = with_neighbours(settled, [*self.keys, "_gone"], "start_at", self._from_next_version)
 
-        links = list(self._from_next_version)
+        # Deleted versions get a timeline of their own, so that they end no other version.
+        links = self._from_next_version
+        linked = with_neighbours(settled, [*self.keys, "_gone"], "start_at", links)
         action = (
             F.when(F.col("_gone"), F.when(F.col("_differs"), DELETE))
             .when(F.isnull(BEFORE), INSERT)
             .when(F.col("_differs"), UPDATE)
             .when(struct_of(links) != struct_of(links, within=BEFORE), CLOSE)
         )
-        end_at = F.when(F.col("_gone"), F.col(f"{BEFORE}.end_at")).otherwise(F.col("end_at"))
-        changes = linked.withColumns({ACTION: action, "end_at": end_at})
-        return changes.dropna(subset=[ACTION]).drop("_gone", "_differs")
+        return linked.withColumn(ACTION, action).dropna(subset=[ACTION]).drop("_gone", "_differs")
 
     def _dated(self, records: DataFrame, *columns: Column | str) -> DataFrame:
         time = F.col(self.time)

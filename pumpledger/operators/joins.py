@@ -1,4 +1,4 @@
-"""The equi-join used wherever a key may be null or may hold a large share of the rows."""
+"""Equi-joins in which a key may be null, hold a large share of the rows, or have many partners."""
 
 from collections.abc import Sequence
 
@@ -25,3 +25,12 @@ def join_on(
     equal = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in theirs.items()))
     matches = equal if only_if is None else equal & only_if
     return left.join(right.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())
+
+
+def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows spread by key over all shuffle partitions, ahead of a join that multiplies them.
+
+    Adaptive execution sizes tasks by the bytes that go in, and would give such rows to too few.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(partitions, *keys)

@@ -1,4 +1,4 @@
-"""Additive effects of categorical factors, fitted by alternating medians (Tukey's median polish)."""
+"""Tukey's median polish: additive effects of categorical factors, from alternating medians."""
 
 from collections.abc import Mapping, Sequence
 
@@ -12,6 +12,8 @@ from pumpledger.sources.folders import materialize
 Factor = tuple[str, ...]
 Effects = Mapping[Factor, DataFrame]
 
+_LONGEST_CHAIN = 4
+
 
 def fit_effects(
     cells: DataFrame,
@@ -27,17 +29,18 @@ def fit_effects(
     ``shrinkage`` pulls a factor's effects toward zero as if by that many more rows. ``cells`` is
     read once per entry, so it should be stored.
     """
+    # Two factors form a straight chain. With more, each result is read by several later steps.
+    steps_per_cut = _LONGEST_CHAIN if len(set(schedule)) <= 2 else 1
     effects: dict[Factor, DataFrame] = {}
-    for factor in schedule:
+    for step, factor in enumerate(schedule, start=1):
         others = {other: levels for other, levels in effects.items() if other != factor}
         effect, size = weighted_median(F.col(value) - F.col("fitted")), weighted_count()
         if shrinkage and factor in shrinkage:
             # Rounding keeps the residuals on a grid, and so the state of each median bounded.
             effect = F.round(effect * size / (size + shrinkage[factor]), 2)
         levels = with_fitted(cells, others).groupBy(*factor)
-        effects[factor] = materialize(
-            levels.agg(effect.alias("effect"), size.alias("size")), "effects"
-        )
+        levels = levels.agg(effect.alias("effect"), size.alias("size"))
+        effects[factor] = levels if step % steps_per_cut else materialize(levels, "effects")
     return effects
 
 

@@ -126,7 +126,9 @@ class MetricView:
             *(F.col(column).alias(f"_input_{column}") for column in inputs),
         )
 
-    def _measured(self, counted: DataFrame, by: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    def _measured(
+        self, counted: DataFrame, by: Sequence[str], measures: Sequence[str]
+    ) -> DataFrame:
         def aggregate(measure: Measure) -> Column:
             return measure.aggregate(*(F.col(f"_input_{column}") for column in measure.inputs))
 

@@ -118,7 +118,8 @@ def runs(
     ``following``, a struct of the next run's values. ``totals`` maps columns to an aggregate that
     can be applied to its own results, such as ``F.sum`` or ``F.max``.
     """
-    summaries = [combine(name).alias(name) for name, combine in (totals or {}).items()]
+    totals = totals or {}
+    summaries = [combine(name).alias(name) for name, combine in totals.items()]
     state = F.col("_state")
 
     def differs(window: WindowSpec) -> Column:
@@ -139,7 +140,7 @@ def runs(
     in_hour = Window.partitionBy(*keys, _HOUR).orderBy("start_at")
     in_lane = Window.partitionBy(*keys, _LANE).orderBy("start_at")
     pieces = _with_hour(rows, time).select(
-        *keys, _HOUR, F.col(time).alias("start_at"), F.struct(*values).alias("_state"), *totals or ()
+        *keys, _HOUR, F.col(time).alias("start_at"), F.struct(*values).alias("_state"), *totals
     )
     pieces = pieces.withColumns({"_opens": differs(in_hour), "_next": successor(in_hour)})
     pieces = collapse(pieces, _HOUR, in_hour).withColumns(
@@ -156,6 +157,6 @@ def runs(
         "start_at",
         F.col("_next.start_at").alias("end_at"),
         "_state.*",
-        *totals or (),
+        *totals,
         F.col("_next._state").alias("following"),
     )

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pumpledger.functions.geo import AXES, chord_of, surface_km, vector_length
-from pumpledger.operators.joins import join_on
+from pumpledger.operators.joins import join_on, spread
 from pumpledger.sources.folders import materialize
 
 Summaries = Mapping[str, Callable[[str], Column]]
@@ -40,6 +40,7 @@ def within_radius(
     radius_km: float,
     summaries: Summaries,
     *,
+    probe_key: Sequence[str],
     same: Sequence[str] = (),
     apart: Sequence[str] = (),
     find_nearest: bool = False,
@@ -47,9 +48,10 @@ def within_radius(
 ) -> DataFrame:
     """Each probe with groups of points that together are exactly the points within the radius.
 
-    Both sides have the columns of ``geo.to_point``, and match only if equal in ``same``. A result
-    row has the probe's columns, the group's ``summaries`` (columns of ``points`` and an aggregate
-    that can be applied to its own results), and the ``apart`` columns, in which its points agree.
+    Both sides have the columns of ``geo.to_point``, and match only if equal in ``same``.
+    ``probe_key`` tells probes apart. A result row has the probe's columns, the group's
+    ``summaries`` (columns of ``points`` and an aggregate that can be applied to its own results),
+    and the ``apart`` columns, in which the group's points agree.
 
     ``reach_km`` is a distance within which all of a group lies, exact for a single position. With
     ``find_nearest``, points at the probe's own position have a reach of 0, and the least positive
@@ -61,25 +63,25 @@ def within_radius(
     levels = list(_levels(materialize(sites, "sites"), side, same, apart, summaries, capacity))
 
     nearest, farthest = _distances_to_box()
-    frontier = probes
+    frontier = spread(probes, probe_key)
     for cube, axis in zip(_CUBE, AXES):
         first, last = (F.floor((F.col(axis) + shift) / side) for shift in (-radius, radius))
         frontier = frontier.withColumn(cube, F.explode(F.sequence(first, last)))
 
-    settled = []
+    settled, carried = [], [*probes.columns, *apart]
     for depth, (lookup, entries) in enumerate(levels, start=1):
         met = join_on(frontier, entries, lookup).where(nearest <= radius)
         is_settled = farthest <= radius
         if find_nearest and depth < len(levels):
-            of_probe = Window.partitionBy(*probes.columns)
+            of_probe = Window.partitionBy(*probe_key)
             surely_within = F.min(F.when(farthest > 0, farthest)).over(of_probe)
             is_settled &= (nearest == farthest) | (nearest >= surely_within)
         met = met.withColumns({"_settled": is_settled, "reach_km": surface_km(farthest)})
         if depth < len(levels):
             met = materialize(met, "near-blocks")
-        settled.append(met.where("_settled").select(*probes.columns, *apart, *summaries, "reach_km"))
+        settled.append(met.where("_settled").select(*carried, *summaries, "reach_km"))
         opened = (F.col(subcube).alias(cube) for subcube, cube in zip(_SUBCUBE, _CUBE))
-        frontier = met.where(~F.col("_settled")).select(*probes.columns, *apart, *opened)
+        frontier = met.where(~F.col("_settled")).select(*carried, *opened)
     return reduce(DataFrame.union, settled)
 
 

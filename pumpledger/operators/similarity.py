@@ -11,14 +11,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pumpledger.operators.joins import join_on
+from pumpledger.operators.joins import join_on, spread
 
 _CHUNK = 3
 
 
 def similar_pairs(rows: DataFrame, keys: Sequence[str], text: str, max_edits: int) -> DataFrame:
-    """Each pair of different texts with equal keys that at most ``max_edits`` edits turn into each
-    other, as ``first``, ``second`` (the greater) and ``edits``. No pair is missed.
+    """Every pair of different texts with equal keys that lie at most ``max_edits`` edits apart.
+
+    The result has the keys, the texts as ``first`` and ``second`` (the greater), and ``edits``.
     """
     needed = max_edits + 1
     texts = rows.select(*keys, F.col(text).alias("_text")).distinct()
@@ -39,6 +40,7 @@ def similar_pairs(rows: DataFrame, keys: Sequence[str], text: str, max_edits: in
         .select(*gram_key, F.col("_text").alias("first"), F.col("_at").alias("_expected_at"))
     )
 
+    searches = spread(searches, [*keys, "first"])
     found = join_on(searches, grams.withColumnRenamed("_text", "second"), gram_key)
     shift = F.col("_at") - F.col("_expected_at")
     growth = F.length("second") - F.length("first")

@@ -58,7 +58,8 @@ def totals_between(
     )
     timeline = timeline.withColumn("_is_event", F.col("_is_end").isNull())
     readings = accumulate(timeline, keys, time, then_by=["_is_event"], add_up=amounts)
-    signed = {name: F.when(F.col("_is_end"), F.col(name)).otherwise(-F.col(name)) for name in amounts}
+    is_end = F.col("_is_end")
+    signed = {name: F.when(is_end, F.col(name)).otherwise(-F.col(name)) for name in amounts}
     return (
         readings.where(~F.col("_is_event"))
         .select(*keys, "_span.*", "_is_end", *amounts)

@@ -18,13 +18,13 @@ def typed_value(field: FeedField) -> Column:
     return parse(F.col(field.raw_column), field.kind)
 
 
-def is_rejected(field: FeedField) -> Column:
+def _is_rejected(field: FeedField) -> Column:
     """Whether a raw feed column holds text that typing turns into null."""
     return blank_to_null(F.col(field.raw_column)).isNotNull() & typed_value(field).isNull()
 
 
 ALL_TEXT_READABLE = Rule(
-    "all_text_readable", lambda: reduce(and_, (~is_rejected(field) for field in TYPED_FIELDS))
+    "all_text_readable", lambda: reduce(and_, (~_is_rejected(field) for field in TYPED_FIELDS))
 )
 
 

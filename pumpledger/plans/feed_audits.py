@@ -13,10 +13,10 @@ from pumpledger.functions.prices import (
     reported_unit,
 )
 from pumpledger.operators.joins import join_on
-from pumpledger.operators.medians import tally, weighted_count, weighted_mean
+from pumpledger.operators.medians import WEIGHT, tally, weighted_count, weighted_mean
 from pumpledger.operators.ordered import with_neighbours
 from pumpledger.operators.reshape import unpivot_groups
-from pumpledger.plans.bronze import TYPED_FIELDS, is_rejected, typed_value
+from pumpledger.plans.bronze import TYPED_FIELDS, typed_value
 from pumpledger.plans.identity import FEED_STATION, with_station
 from pumpledger.sources.folders import materialize
 
@@ -41,25 +41,24 @@ def delivery_price_totals(feed: DataFrame) -> DataFrame:
 
 def typing_rejects(feed: DataFrame) -> DataFrame:
     """Per delivery and typed column, how many values are missing, unreadable and accepted."""
-    verdicts = {
-        field.raw_column: {
-            "is_missing": blank_to_null(F.col(field.raw_column)).isNull(),
-            "unreadable": F.when(is_rejected(field), F.col(field.raw_column)),
-        }
-        for field in TYPED_FIELDS
-    }
-    values = unpivot_groups(feed, ["landed_at"], "column_name", verdicts)
-    is_missing, unreadable = F.col("is_missing"), F.col("unreadable")
 
-    # Picking an example needs a sort. Counting first leaves it only the distinct bad texts.
+    def flaw_of(field: schemas.FeedField) -> Column:
+        """Empty if the value is missing, its text if it is unreadable, and null if it is fine."""
+        return F.when(typed_value(field).isNull(), F.coalesce(field.raw_column, F.lit("")))
+
+    # Most rows share their pattern of flaws, so patterns are counted before they are unpivoted.
+    flaws = {field.raw_column: flaw_of(field) for field in TYPED_FIELDS}
+    patterns = tally(feed.withColumns(flaws), "landed_at", *flaws)
+    each_column = {name: {"flaw": F.col(name)} for name in flaws}
+    flaw = F.col("flaw")
     return (
-        tally(values, *values.columns)
+        unpivot_groups(patterns, ["landed_at", WEIGHT], "column_name", each_column)
         .groupBy("landed_at", "column_name")
         .agg(
-            weighted_count(is_missing).alias("missing"),
-            weighted_count(unreadable.isNotNull()).alias("rejected"),
-            weighted_count(~is_missing & unreadable.isNull()).alias("accepted"),
-            F.min(unreadable).alias("rejected_example"),
+            weighted_count(flaw == "").alias("missing"),
+            weighted_count(flaw != "").alias("rejected"),
+            weighted_count(flaw.isNull()).alias("accepted"),
+            F.min(blank_to_null(flaw)).alias("rejected_example"),
         )
     )
 
@@ -91,7 +90,9 @@ def postcode_spacing_audit(feed: DataFrame, postcodes: DataFrame) -> DataFrame:
     raw = F.col("raw_postcode")
     texts = feed.select(F.col("postcode").alias("raw_postcode")).where(raw != "")
     audit = texts.groupBy(raw).agg(F.count("*").alias("row_count"))
-    audit = audit.withColumns({"repaired": normalise_postcode(raw), "literal": literal_postcode(raw)})
+    audit = audit.withColumns(
+        {"repaired": normalise_postcode(raw), "literal": literal_postcode(raw)}
+    )
     known = postcodes.select("postcode", F.lit(True))
     for rule in ("repaired", "literal"):
         audit = join_on(audit, known.toDF(rule, f"{rule}_known"), [rule], "left")

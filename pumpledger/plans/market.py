@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pumpledger.functions.postcodes import postcode_area
 from pumpledger.functions.stations import plain_brand
 from pumpledger.operators.joins import join_on
-from pumpledger.operators.median_polish import fit_effects, with_fitted
+from pumpledger.operators.median_polish import fit_effects
 from pumpledger.operators.medians import tally, weighted_count, weighted_median
 from pumpledger.plans import records
 from pumpledger.sources.folders import materialize
@@ -51,20 +51,22 @@ def brand_area_effects(reports: DataFrame, updates: DataFrame, sweeps: int = 10)
         F.col("brand_name").alias("brand"),
         postcode_area(F.col("postcode")).alias("area"),
     )
-    base, area, brand = (_FUEL,), (_FUEL, "area"), (_FUEL, "brand")
     cells = _price_cells(reports, stations.dropna())
-    effects = fit_effects(cells, "price", [base] + [area, brand] * sweeps)
+    bases = cells.groupBy(_FUEL).agg(weighted_median(F.col("price")).alias("base"))
+    excesses = join_on(cells, bases, [_FUEL]).withColumn("excess", F.col("price") - F.col("base"))
+    schedule = [(_FUEL, "area"), (_FUEL, "brand")] * sweeps
+    effects = fit_effects(materialize(excesses, "price-excesses"), "excess", schedule)
 
     def levels(factor: str) -> DataFrame:
         named = effects[_FUEL, factor].withColumnRenamed(factor, "factor_value")
-        return named.withColumn("factor", F.lit(factor)).withColumnRenamed("effect", "own")
+        return named.withColumn("factor", F.lit(factor))
 
-    return with_fitted(levels("area").union(levels("brand")), {base: effects[base]}).select(
+    return join_on(levels("area").union(levels("brand")), bases, [_FUEL]).select(
         _FUEL,
         "factor",
         "factor_value",
         F.col("size").alias("stations"),
-        (F.col("fitted") + F.col("own")).alias("adjusted_price"),
+        (F.col("base") + F.col("effect")).alias("adjusted_price"),
     )
 
 

@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from pumpledger.functions.prices import is_believable
 from pumpledger.operators.joins import join_on
-from pumpledger.operators.medians import WEIGHT, tally, weighted_count, weighted_mean, weighted_median
+from pumpledger.operators.medians import (
+    WEIGHT,
+    tally,
+    weighted_count,
+    weighted_mean,
+    weighted_median,
+)
 from pumpledger.operators.metric_view import Dimension, Lookup, Measure, MetricView
 from pumpledger.schemas import EXACT_PENCE, STATION
 

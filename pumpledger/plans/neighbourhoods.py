@@ -30,6 +30,7 @@ def local_competition(reports: DataFrame, updates: DataFrame, radius_km: float =
         rivals,
         radius_km,
         {WEIGHT: F.sum},
+        probe_key=SERIES,
         same=["fuel_type_code"],
         apart=["rival_price"],
         find_nearest=True,
@@ -62,8 +63,9 @@ def cheapest_near_postcode(
     )
     centres = _in_space(records.located(postcodes.select("postcode", *records.POSITION)))
     centres = materialize(centres, "postcode-centres")
+    summaries = {"stations": F.sum, "best": F.min}
     found = (
-        within_radius(centres, stations, radius_km, {"stations": F.sum, "best": F.min})
+        within_radius(centres, stations, radius_km, summaries, probe_key=["postcode"])
         .groupBy("postcode")
         .agg(F.sum("stations").alias("stations"), F.min("best").alias("best"))
     )
@@ -93,6 +95,7 @@ def local_markets(updates: DataFrame, link_km: float = 2.0) -> DataFrame:
         stations.select(F.col("cube").alias("near_cube"), *AXES, F.lit(1).alias(WEIGHT)),
         link_km,
         {WEIGHT: F.sum},
+        probe_key=AXES,
         apart=["near_cube"],
     )
     components = connected_components(links.select("cube", "near_cube"))

@@ -103,9 +103,9 @@ def current_stations(versions: DataFrame, *, literal: bool = False) -> DataFrame
 
     checked = replace(NO_OUTRAGEOUS_PRICES, condition=all_believable).enforce(versions)
     described = [name for name in STATION_HISTORY.values if name not in schemas.FUEL_COLUMNS]
-    parts = {"station": ["start_at", *described]} | {
-        fuel: [schemas.price_time_column(fuel), schemas.price_column(fuel)] for fuel in schemas.FUELS
-    }
+    parts = {"station": ["start_at", *described]}
+    for fuel in schemas.FUELS:
+        parts[fuel] = [schemas.price_time_column(fuel), schemas.price_column(fuel)]
     newest = checked.groupBy(*STATION_HISTORY.keys).agg(
         *(F.max(struct_of(columns)).alias(part) for part, columns in parts.items())
     )

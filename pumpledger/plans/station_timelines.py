@@ -58,8 +58,8 @@ def change_log(updates: DataFrame) -> DataFrame:
 def compacted_history(updates: DataFrame) -> DataFrame:
     """A type-2 dimension with a new row only when name, brand, type or opening state changes."""
     names = ["trading_name", "brand_name"]
-    versions = records.station_versions(updates, *names, *records.TYPE_FLAGS, *records.CLOSURE_FLAGS)
-    tracked = versions.withColumns(
+    flags = [*records.TYPE_FLAGS, *records.CLOSURE_FLAGS]
+    tracked = records.station_versions(updates, *names, *flags).withColumns(
         {"forecourt_type": forecourt_type(), "is_open": ~is_closed(), "versions": F.lit(1)}
     )
     values = [*names, "forecourt_type", "is_open"]

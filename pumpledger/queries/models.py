@@ -14,7 +14,9 @@ def fair_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return fair_price.expected_prices(archive.price_reports, archive.station_updates)
 
 
-def price_forecast(spark: SparkSession, data_dir: str, cutoff: date = date(2025, 2, 21)) -> DataFrame:
+def price_forecast(
+    spark: SparkSession, data_dir: str, cutoff: date = date(2025, 2, 21)
+) -> DataFrame:
     """Each series' price a week after the cutoff, as forecast and as it turned out."""
     return forecast.forecast_prices(Archive(spark, data_dir).price_reports, cutoff)
 

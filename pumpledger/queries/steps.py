@@ -41,7 +41,7 @@ def csv_stream_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_overwrite_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The postcode dimension exported as CSV, as a reader with declared types gets it back."""
-    export = f"{scratch_folder(spark, 'export')}/postcodes.csv"
+    export = scratch_folder(spark, "export")
     write_csv(Layers.of_archive(spark, data_dir).gold_postcodes, export)
     return read_by_position(spark, export, schemas.POSTCODES)
 
@@ -139,8 +139,9 @@ def fill_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type that each station record gives its station."""
-    updates = Archive(spark, data_dir).station_updates
-    return updates.select("forecourt_id", "entry_timestamp", forecourt_type().alias("forecourt_type"))
+    return Archive(spark, data_dir).station_updates.select(
+        "forecourt_id", "entry_timestamp", forecourt_type().alias("forecourt_type")
+    )
 
 
 def expect_drop(spark: SparkSession, data_dir: str) -> DataFrame:

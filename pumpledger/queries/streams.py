@@ -36,7 +36,8 @@ def stream_area_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and exact median price per area and fuel, brought up to date after each batch."""
     layers = Layers.of_archive(spark, data_dir)
     postcodes = materialize(layers.gold_postcodes, "postcodes")
-    job = current.AreaMedians(spark, scratch_folder(spark, "live"), postcodes, layers.gold_fuel_types)
+    folder = scratch_folder(spark, "live")
+    job = current.AreaMedians(spark, folder, postcodes, layers.gold_fuel_types)
     return _replayed(job, Archive(spark, data_dir).price_reports)
 
 

@@ -2,7 +2,8 @@
 
 Every step can be repeated without harm and picks up what the step before it has stored. A run
 that is stopped at any point is therefore finished by the next, and a first run on empty storage
-is a full build.
+is a full build. Tables that are replaced whole take their source's batch number, and are left
+alone if they have it already.
 """
 
 import logging
@@ -81,7 +82,8 @@ def clean_stations(warehouse: Warehouse, batch: int) -> None:
     A version that breaks the rule becomes a delete, as it may replace one that passed.
     """
     rule, changes = silver.NO_QA_ENTRIES, warehouse.station_history.changes(batch)
-    warehouse.forecourts.apply(deleting_unless(silver.filled_stations(changes), rule.holds()), batch)
+    cleaned = deleting_unless(silver.filled_stations(changes), rule.holds())
+    warehouse.forecourts.apply(cleaned, batch)
     counts = rule.counts(changes.where(F.col(ACTION) != CLOSE))
     warehouse.rule_counts.append(counts.withColumn("batch", F.lit(batch)), batch)
 
@@ -118,10 +120,7 @@ def _heirs(versions: DataFrame, losers: DataFrame) -> DataFrame:
 
 
 def publish_prices(warehouse: Warehouse) -> None:
-    """Refresh both fact tables from the open versions of the price history.
-
-    Like all tables below, they take their source's batch number, and are left alone if they have it.
-    """
+    """Refresh both fact tables from the open versions of the price history."""
     history = warehouse.price_history
     facts = gold.price_facts(history.read().where(F.col("end_at").isNull()))
     batch = history.last_batch()

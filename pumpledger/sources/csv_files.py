@@ -5,6 +5,7 @@ the wrong fuel. Here files are grouped by header, and each group is scanned with
 """
 
 import csv
+import time
 import uuid
 from collections import defaultdict
 from collections.abc import Sequence
@@ -40,9 +41,15 @@ _DELIVERY = "landed_micros"
 _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def write_csv(rows: DataFrame, folder: str) -> None:
-    """Write rows with a header, in place of the folder's earlier output."""
-    rows.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(folder)
+def write_csv(rows: DataFrame, folder: str) -> str:
+    """Write rows with a header as the folder's newest edition, and return that edition's path.
+
+    It takes the place of earlier ones for ``read_by_position`` in one step, and deletes nothing.
+    """
+    edition = f"edition-{time.time_ns()}"
+    rows.write.options(**_WRITE_OPTIONS).csv(f"{folder}/_{edition}")
+    FileSystem(rows.sparkSession, folder).publish(f"{folder}/_{edition}", f"{folder}/{edition}")
+    return f"{folder}/{edition}"
 
 
 def write_deliveries(rows: DataFrame, folder: str) -> None:
@@ -55,10 +62,11 @@ def write_deliveries(rows: DataFrame, folder: str) -> None:
     writer.csv(f"{folder}/{uuid.uuid4().hex}")
 
 
-def read_by_position(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
-    """Read a file or folder with declared names and types, whatever its header calls them."""
-    reader = spark.read.options(multiLine=True, recursiveFileLookup=True, **_DIALECT)
-    return reader.schema(ddl(schema)).csv(verbatim(path))
+def read_by_position(spark: SparkSession, folder: str, schema: Schema) -> DataFrame:
+    """A folder's newest file or edition with declared names and types, whatever its header says."""
+    newest = FileSystem(spark, folder).newest_in(folder)
+    reader = spark.read.options(multiLine=True, **_DIALECT).schema(ddl(schema))
+    return reader.csv(verbatim(f"{folder}/{newest}"))
 
 
 def file_names(spark: SparkSession, folder: str) -> list[str]:

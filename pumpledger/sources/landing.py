@@ -65,7 +65,7 @@ class Landing:
 
     @property
     def fuel_types(self) -> str:
-        return f"{self.root}/fuel_types/fuel_types.csv"
+        return f"{self.root}/fuel_types"
 
     def read_prices(self, spark: SparkSession, files: Sequence[str] | None = None) -> DataFrame:
         """The text of these price files, by default all, under plain names with ``landed_at``."""
@@ -80,7 +80,7 @@ class Landing:
         return read_by_header(spark, files, declared, multiline=self.multiline)
 
     def read_fuel_types(self, spark: SparkSession) -> DataFrame:
-        """The fuel lookup. Its two columns count by position, as their headers vary."""
+        """The newest fuel lookup. Its two columns count by position, as their headers vary."""
         return read_by_position(spark, self.fuel_types, FUEL_TYPES)
 
     def land_prices(self, feed: DataFrame) -> None:

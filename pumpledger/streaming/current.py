@@ -57,9 +57,9 @@ class ActiveForecourts(StreamJob):
     )
 
     def __init__(self, spark: SparkSession, folder: str):
-        state = schemas.omit(schemas.STATION_UPDATES, "landed_at")
-        self.states = KeyedTable(spark, f"{folder}/station_states", state, ["forecourt_id"])
-        self.result = KeyedTable(spark, f"{folder}/active_forecourts", self.SCHEMA, ["forecourt_id"])
+        state, key = schemas.omit(schemas.STATION_UPDATES, "landed_at"), ["forecourt_id"]
+        self.states = KeyedTable(spark, f"{folder}/station_states", state, key)
+        self.result = KeyedTable(spark, f"{folder}/active_forecourts", self.SCHEMA, key)
 
     def handle(self, rows: DataFrame, batch: int) -> None:
         offers = records.dated_updates(rows, *schemas.STATION_ATTRIBUTES)
@@ -95,7 +95,9 @@ class AreaMedians(StreamJob):
         self._fuel_types = fuel_types
         group = dict.fromkeys(AREA_AND_FUEL, TEXT)
         self.latest = LatestPrices(spark, folder)
-        self.tally = Table(spark, f"{folder}/price_tally", group | {"price": PRICE, WEIGHT: "bigint"})
+        self.tally = Table(
+            spark, f"{folder}/price_tally", group | {"price": PRICE, WEIGHT: "bigint"}
+        )
         self.result = Table(
             spark, f"{folder}/area_medians", group | {"count": "bigint", "median_price": "double"}
         )

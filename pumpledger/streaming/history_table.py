@@ -24,7 +24,10 @@ class HistoryTable(KeyedTable):
 
     def merge(self, records: DataFrame, batch: int, withdrawn: DataFrame | None = None) -> None:
         """Merge records as the given batch; see ``History.merge`` for ``withdrawn``."""
-        if self.last_batch() < 0:
+        last = self.last_batch()
+        if batch == last:
+            return
+        if last < 0:
             self.apply(self.history.build(records).withColumn(ACTION, F.lit(INSERT)), batch)
             return
         keys, time = self.history.keys, self.history.time

@@ -88,7 +88,8 @@ class HourlyActivity(StreamJob):
 
     _HOUR = {"hour_start": INSTANT, "fuel_type_code": TEXT}
     _COUNTS = dict.fromkeys(("reports", "withdrawn", "out_of_range"), "bigint")
-    SCHEMA = _HOUR | _COUNTS | {"min_price": PRICE, "price_sum": "decimal(28,4)", "max_price": PRICE}
+    _PRICES = {"min_price": PRICE, "price_sum": "decimal(28,4)", "max_price": PRICE}
+    SCHEMA = _HOUR | _COUNTS | _PRICES
 
     def __init__(self, spark: SparkSession, folder: str):
         self.reports = Table(spark, f"{folder}/distinct_reports", _REPORT)
@@ -110,11 +111,8 @@ class HourlyActivity(StreamJob):
         )
         stored = self.result.read_matching(by_hour)
         sums = (F.sum(name).alias(name) for name in (*self._COUNTS, "price_sum"))
-        hours = (
-            additions.unionByName(stored)
-            .groupBy(*self._HOUR)
-            .agg(*sums, F.min("min_price").alias("min_price"), F.max("max_price").alias("max_price"))
-        )
+        extremes = F.min("min_price").alias("min_price"), F.max("max_price").alias("max_price")
+        hours = additions.unionByName(stored).groupBy(*self._HOUR).agg(*sums, *extremes)
         self.result.apply(hours, batch)
 
     def read(self) -> DataFrame:
@@ -189,7 +187,7 @@ class PricesAfterClosure(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         self.notices = Table(spark, f"{folder}/closure_notices", self._NOTICE)
         self.reports = Table(spark, f"{folder}/priced_reports", _REPORT)
-        self.result = KeyedTable(spark, f"{folder}/prices_after_closure", self.SCHEMA, list(_REPORT))
+        self.result = KeyedTable(spark, f"{folder}/matched_reports", self.SCHEMA, list(_REPORT))
 
     @staticmethod
     def events(updates: DataFrame, reports: DataFrame) -> DataFrame:
@@ -225,15 +223,9 @@ class PricesAfterClosure(StreamJob):
     def _bounds(self, notices: DataFrame) -> DataFrame:
         """Two rows per notice: when it starts to count, and when it stops."""
         given = F.col("notice_at")
-        return unpivot_groups(
-            notices,
-            ["forecourt_id"],
-            "bound",
-            {
-                "start": {_TIME: given, "notices": F.lit(1), "notice_at": given},
-                "stop": {_TIME: given + self._WINDOW, "notices": F.lit(-1), "notice_at": F.lit(None)},
-            },
-        )
+        start = {_TIME: given, "notices": F.lit(1), "notice_at": given}
+        stop = {_TIME: given + self._WINDOW, "notices": F.lit(-1), "notice_at": F.lit(None)}
+        return unpivot_groups(notices, ["forecourt_id"], "bound", {"start": start, "stop": stop})
 
     @staticmethod
     def _station_days(events: DataFrame) -> DataFrame:

@@ -15,8 +15,8 @@ from pumpledger.schemas import FUELS
 
 NAMES = [
     *("Alpha", "alpha", " Alpha ", "Alpha!", "Alphas", "Al", "B", "---", "Café \"Ŷ\", Unit 2"),
-    *("Gamma PreProd", "Gamma-NEW", "Gamma-new ", "Gamma-Newport", "x" * 300, "\U0001f600", "\uffee"),
-    *("", None),
+    *("Gamma PreProd", "Gamma-NEW", "Gamma-new ", "Gamma-Newport", "x" * 300),
+    *("\U0001f600", "\uffee", "", None),
 ]
 BRANDS = ["Acme", "ACME", " acme ", "Bolt", "Pre-Prod Fuels", "PreProd", "", None]
 POSTCODES = [
@@ -32,9 +32,11 @@ FLAGS = ["true", "TRUE", "false", "False", "false", "false", "yes", "1", " true"
 PRICES = [
     *("138.7", "1.387", "13.87", "1387", "13870", "138700", "140.9", "1.409e2", " 142.9 ", "+150."),
     *("0", "-1", "0.4999", ".5", "2.4999", "5", "50", "500", "500.01", "1000", "1000.0001"),
-    *("139.89995", "0.49995", "123456.7891", "14190000", "1e7", "141,9", "NaN", "1d", " ", "", None),
+    *("139.89995", "0.49995", "123456.7891"),
+    *("14190000", "1e7", "141,9", "NaN", "1d", " ", "", None),
 ]
 COORDINATES = ["51.5", "-0.05", "0", "51.12345678905", "-1.00000000005", "1e5", "51°N", "", None]
+MOMENTS = ["Mar 09 2025 02:30", "Mar 09 2025 03:30", "MAR 10 2025 08:00", "jan 01 1970 00:00"]
 BAD_TIMES = [
     "Mon Mar 10 2025 08:00:00 GMT-0400",
     "Mon Mar 9 2025 08:00:00 GMT+0000",
@@ -51,7 +53,7 @@ POSITIONS = [
     *(("51.54", "-0.02"), ("-0.05", "51.5"), ("10", "179.995"), ("10", "-179.995"), ("90", "0")),
     *(("89.995", "120"), ("0", "0"), ("0", "0.01"), ("99.999999", "0"), (None, "1"), (None, None)),
 ]
-REPORTED_PRICES = ["50", "120", "120", "130", "130.0001", "135", "145", "500", "49.9999", "900", None]
+PENCE = ["50", "120", "120", "130", "130.0001", "135", "145", "500", "49.9999", "900", None]
 
 # Month ends, the dates that reports ask about, and an hour that New York's clocks skipped.
 ANCHORS = [
@@ -62,7 +64,7 @@ DELIVERIES = [
     *(datetime(2024, 11, 5, 4), datetime(2025, 1, 10, 1, 2, 3, 456789), datetime(2025, 2, 22)),
     *(datetime(2025, 3, 9, 2, 30), datetime(2025, 3, 15)),
 ]
-FEED_DELIVERIES = [*DELIVERIES[-2:], datetime(2025, 4, 1), datetime(2025, 4, 2), datetime(2025, 5, 1)]
+DOWNLOADS = [*DELIVERIES[-2:], datetime(2025, 4, 1), datetime(2025, 4, 2), datetime(2025, 5, 1)]
 
 
 def _decimal(text: str | None) -> Decimal | None:
@@ -80,7 +82,7 @@ def _instant(dice: random.Random) -> datetime | None:
 def _feed_time(dice: random.Random) -> str | None:
     if dice.random() < 0.15:
         return dice.choice(BAD_TIMES)
-    moment = dice.choice(["Mar 09 2025 02:30", "Mar 09 2025 03:30", "MAR 10 2025 08:00", "jan 01 1970 00:00"])
+    moment = dice.choice(MOMENTS)
     return f"Xyz {moment}:00 GMT+{dice.choice(['0000', '0100'])}{dice.choice(['', ' (Zone)', '7'])}"
 
 
@@ -96,7 +98,7 @@ def _feed_row(dice: random.Random) -> list:
         pick(POSTCODES[:3] + [None] if busy else POSTCODES),
         *(pick(pool) for pool in [TEXTS] * 5 + [COORDINATES] * 2),
         *(value for _ in FUELS for value in (pick(PRICES), _feed_time(dice))),
-        pick(FEED_DELIVERIES),
+        pick(DOWNLOADS),
     ]
 
 
@@ -126,7 +128,7 @@ def _update_row(dice: random.Random) -> list:
 def _report_row(dice: random.Random) -> list:
     pick = dice.choice
     fuel = pick(["E10", "E10", "B7S", "B7S", "HVO", "e10"])
-    price = _decimal(pick(REPORTED_PRICES))
+    price = _decimal(pick(PENCE))
     return [_station(dice), pick(KEYED_POSTCODES), fuel, price, _instant(dice), pick(DELIVERIES)]
 
 

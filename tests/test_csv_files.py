@@ -21,7 +21,8 @@ def test_awkward_text_survives_writing_and_reading(spark, tmp_path):
     landed = datetime(2025, 3, 9, 2, 30, 0, 1)
     texts = [*TEXTS, *NAMES, "\r", "\n\n", '""', '","', '\\"', "nul\0", "\ufeffmark", "y" * 100_000]
     sent = [(text, text, landed) for text in texts]
-    write_deliveries(frame(spark, "a string, b string, landed_at timestamp_ntz", sent), str(tmp_path))
+    rows = frame(spark, "a string, b string, landed_at timestamp_ntz", sent)
+    write_deliveries(rows, str(tmp_path))
     found = read_by_header(spark, file_names(spark, str(tmp_path)), {"a": "string", "b": "string"})
     assert_rows(found, [(text or None, text or None, landed) for text in texts])
 

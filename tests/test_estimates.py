@@ -38,7 +38,8 @@ def test_small_numbers_of_stations_are_counted_exactly(spark, odd_archive):
             FROM price_reports
             WHERE price_timestamp IS NOT NULL
         )
-        SELECT DISTINCT area, report_date, count(*) OVER (PARTITION BY area, report_date) AS reports,
+        SELECT DISTINCT area, report_date,
+            count(*) OVER (PARTITION BY area, report_date) AS reports,
             count(DISTINCT forecourt_id) OVER (PARTITION BY area ORDER BY report_date
                 RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW) AS stations_7d
         FROM dated
@@ -47,10 +48,11 @@ def test_small_numbers_of_stations_are_counted_exactly(spark, odd_archive):
 
 
 def test_large_numbers_of_stations_are_estimated_whatever_the_repeats(spark):
+    time = instant("2025-01-01") + F.lit(timedelta(days=1)) * (F.col("id") % 10)
     reports = spark.range(200_000).select(
         F.col("id").alias("forecourt_id"),
         F.lit("XQ1 1AA").alias("postcode"),
-        (instant("2025-01-01") + F.lit(timedelta(days=1)) * (F.col("id") % 10)).alias("price_timestamp"),
+        time.alias("price_timestamp"),
     )
     weekly = sketches.trailing_stations(sketches.daily_station_sketches(reports))
     for _, date, _, stations in rows_of(weekly):

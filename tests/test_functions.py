@@ -110,7 +110,8 @@ def test_price_repair(spark, repair, cases):
 
 
 def test_equal_amounts_in_any_unit_become_the_very_same_number(spark):
-    sent = frame(spark, f"sent {PRICE}", [(Decimal(text),) for text in ("1.1", "11", "110", "1100")])
+    amounts = [(Decimal(text),) for text in ("1.1", "11", "110", "1100")]
+    sent = frame(spark, f"sent {PRICE}", amounts)
     assert sent.select(prices.repair_price(F.col("sent"))).distinct().collect() == [(110.0,)]
 
 

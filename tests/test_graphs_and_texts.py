@@ -12,7 +12,8 @@ from tests.comparing import assert_rows, frame
 
 def test_components_span_long_chains_stars_and_cycles(spark):
     nodes = random.Random(2).sample(range(10_000), 700)
-    chain, star, cycle, pair, loner = nodes[:400], nodes[400:690], nodes[690:697], nodes[697:699], nodes[699]
+    chain, star, cycle = nodes[:400], nodes[400:690], nodes[690:697]
+    *pair, loner = nodes[697:]
     edges = [
         *zip(chain, chain[1:]),
         *((star[0], leaf) for leaf in star),

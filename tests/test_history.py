@@ -72,7 +72,8 @@ def test_a_merge_writes_only_what_changes(spark):
 
 def test_withdrawn_versions_give_way_or_vanish(spark):
     table = new_table(spark)
-    stored = [(1, at(0), 1), (1, at(10), 9), (1, at(20), 9), (2, at(0), 1), (2, at(9), 1), (3, at(0), 1)]
+    stored = [(1, at(0), 1), (1, at(10), 9), (1, at(20), 9)]
+    stored += [(2, at(0), 1), (2, at(9), 1), (3, at(0), 1)]
     withdrawn = [(1, at(10)), (1, at(20)), (2, at(9)), (3, at(0)), (4, at(0))]
     table.merge(frame(spark, RECORD, stored), 0)
     table.merge(frame(spark, RECORD, [(1, at(20), 2)]), 1, frame(spark, RECORD, withdrawn))

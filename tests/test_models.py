@@ -33,8 +33,9 @@ GIVEN_AND_LEARNED = {
         ("forecast_price", 50, 500),
     ),
     "supermarket_flag_model": (
-        """SELECT forecourt_id, supermarket_flag, CASE WHEN supermarket_flag IS NULL THEN 'unlabelled'
-            WHEN forecourt_id % 5 = 0 THEN 'test' ELSE 'train' END AS split
+        """SELECT forecourt_id, supermarket_flag,
+            CASE WHEN supermarket_flag IS NULL THEN 'unlabelled'
+                WHEN forecourt_id % 5 = 0 THEN 'test' ELSE 'train' END AS split
         FROM station_states""",
         ("probability", 0, 1),
     ),
@@ -78,7 +79,8 @@ def test_fair_prices_beat_each_fuels_median_without_seeing_held_out_prices(archi
     rows = fetched(fair_price.expected_prices(reports, updates))
     test, train = rows[rows.held_out], rows[~rows.held_out]
     guess = test.fuel_type_code.map(train.groupby("fuel_type_code").price.median())
-    assert (test.price - test.expected_price).abs().mean() < 0.75 * (test.price - guess).abs().mean()
+    error = (test.price - test.expected_price).abs().mean()
+    assert error < 0.75 * (test.price - guess).abs().mean()
 
     altered = with_prices_raised(reports, fair_price.is_held_out())
     assert fetched(fair_price.expected_prices(altered, updates)).expected_price.equals(
@@ -101,9 +103,8 @@ def test_supermarkets_are_recognised_without_seeing_held_out_flags(spark, data_r
     updates, reports = archive.station_updates, archive.price_reports
     rows = fetched(supermarkets.supermarket_probabilities(updates, reports))
     test = rows[rows.split == "test"].astype({"supermarket_flag": bool})
-    gaps = np.subtract.outer(
-        test.probability[test.supermarket_flag].values, test.probability[~test.supermarket_flag].values
-    )
+    chances = test.probability.values
+    gaps = np.subtract.outer(chances[test.supermarket_flag], chances[~test.supermarket_flag])
     assert (np.sign(gaps).mean() + 1) / 2 > 0.9
 
     flag = F.col("supermarket_flag")
@@ -137,8 +138,8 @@ def test_planted_typing_errors_are_flagged_and_little_else(archive):
 
 def test_every_odd_report_with_a_price_gets_a_score(spark, odd_archive):
     scored = models.price_anomaly_scores(spark, odd_archive)
-    given = scored.columns[:5]
+    reports, given = Archive(spark, odd_archive).price_reports, scored.columns[:5]
     assert_rows(
         scored.select(*given, (F.col("score") >= 0).alias("scored")),
-        Archive(spark, odd_archive).price_reports.select(*given, (F.abs("price") >= 0).alias("scored")),
+        reports.select(*given, (F.abs("price") >= 0).alias("scored")),
     )

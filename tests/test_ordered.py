@@ -99,10 +99,11 @@ def test_totals_between_include_the_start_and_exclude_the_end(spark, rows):
         for _ in range(4):
             start, end = sorted(dice.choice(line)[1] for _ in range(2))
             spans.add((key, start, dice.choice([end, end, None])))
-    expected = [
-        (key, start, end, sum(v or 0 for _, t, v in lines[key] if start <= t < (end or datetime.max)))
-        for key, start, end in spans
-    ]
+
+    def total(key, start, end):
+        return sum(v or 0 for _, time, v in lines[key] if start <= time < (end or datetime.max))
+
+    expected = [(*span, total(*span)) for span in spans]
     given = frame(spark, "key int, start_at timestamp_ntz, end_at timestamp_ntz", spans)
     assert_rows(totals_between(given, rows, ["key"], "time", ["value"]), expected)
 

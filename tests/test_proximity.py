@@ -17,7 +17,12 @@ from tests.comparing import assert_matches_sql, write_archive
 def crowded_archive(spark, tmp_path_factory):
     """A town, a dense cluster, a pile at one position, and lone stations at all their rims."""
     dice, now = random.Random(11), datetime(2025, 1, 1)
-    places = [(51.0, 0.0, 0.08, 4), (51.02, 0.03, 0.002, 3), (51.2, 0.0, 0.0, 2), (51.1, 0.0, 0.3, 1)]
+    places = [
+        (51.0, 0.0, 0.08, 4),
+        (51.02, 0.03, 0.002, 3),
+        (51.2, 0.0, 0.0, 2),
+        (51.1, 0.0, 0.3, 1),
+    ]
     positions = [
         {
             "latitude": Decimal(f"{north + dice.uniform(-spread, spread):.7f}"),

@@ -33,7 +33,8 @@ def test_change_records_match_their_statement_and_carry_the_station_key(spark, o
     changes = layers.silver_station_changes(spark, odd_archive).toArrow()
     unkeyed = plain_sql.statement("unkeyed_station_changes")
     assert_matches_sql(changes.drop_columns("forecourt_id"), odd_archive, unkeyed)
-    for key, postcode, name in rows_of(changes.select(["forecourt_id", "postcode", "trading_name"])):
+    stations = changes.select(["forecourt_id", "postcode", "trading_name"])
+    for key, postcode, name in rows_of(stations):
         assert key == expected_key(postcode, name)
 
 

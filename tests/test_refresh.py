@@ -35,6 +35,7 @@ def sent(on: int, name: str, postcode: str, price: str, priced_on: int = 0, **mo
     } | more
 
 
+UNDATED = {"price_change_effective_timestamp_e10": "Invalid Date"}
 FIRST_FILE = [
     sent(1, "Alpha", "XQ1 2CD", "140.9"),
     sent(3, "Alpha", "XQ1 2CD", "1.439"),
@@ -161,7 +162,7 @@ def test_a_row_that_later_loses_a_tie_leaves_no_trace(site):
     site.refresh(
         [
             sent(2, "Alpha", "XQ1 2CD", "141", brand_name="Pre-Prod"),
-            sent(2, "Beta", "XQ1 3EF", "131", city="Xton", price_change_effective_timestamp_e10="?"),
+            sent(2, "Beta", "XQ1 3EF", "131", city="Xton", **UNDATED),
             sent(2, "Delta", "XQ2 1GH", "120", priced_on=1, brand_name="Pre-Prod"),
             sent(2, "Nowhen", "XQ2 2JK", "150", forecourt_update_timestamp="Invalid Date"),
         ]
@@ -186,7 +187,7 @@ def test_an_impossible_price_fails_the_run_and_leaves_gold_alone(spark, site):
     site.refresh(FIRST_FILE)
     gold = set((site.tables / "gold").rglob("*"))
     site.load_postcodes("second", "XQ9 9ZZ,50,1")
-    undated = sent(2, "Alpha", "XQ1 2CD", "3", price_change_effective_timestamp_e10="")
+    undated = sent(2, "Alpha", "XQ1 2CD", "3", **UNDATED)
     with pytest.raises(PySparkException, match="no_outrageous_prices"):
         site.refresh([sent(4, "Beta", "XQ1 3EF", "139"), undated])
     assert set((site.tables / "gold").rglob("*")) == gold

@@ -61,7 +61,7 @@ def test_prices_after_closure(spark, tmp_path, odd_archive):
 def test_the_gate_publishes_each_sound_delivery_once(spark, tmp_path):
     def reports(*priced_days):
         rows = [
-            {"forecourt_id": 1, "price": price and Decimal(price), "landed_at": datetime(2025, 1, day)}
+            {"price": price and Decimal(price), "landed_at": datetime(2025, 1, day)}
             for day, price in priced_days
         ]
         return frame(spark, schemas.ddl(schemas.PRICE_REPORTS), rows)
