@@ -15,13 +15,9 @@ class FileSystem:
     """The few operations that Spark's readers and writers lack, on the file system of ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._jvm = spark.sparkContext._jvm
-        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._path = self._java_class("org.apache.hadoop.fs.Path")
-        self._files = self._path(root).getFileSystem(self._settings)
-
-    def _java_class(self, name: str):
-        return getattr(self._jvm, name)
+        settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._path = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
+        self._files = self._path(root).getFileSystem(settings)
 
     def exists(self, path: str) -> bool:
         return self._files.exists(self._path(path))
@@ -52,20 +48,6 @@ class FileSystem:
         if self.exists(target) or not self._files.rename(self._path(finished), destination):
             raise OSError(f"could not publish {target}; is another job writing this table?")
 
-    def lines(self, file: str) -> Iterator[str]:
-        """The lines of a UTF-8 file, possibly compressed, fetched only as they are asked for."""
-        path = self._path(file)
-        codecs = self._java_class("org.apache.hadoop.io.compress.CompressionCodecFactory")
-        codec = codecs(self._settings).getCodec(path)
-        stream = self._files.open(path)
-        try:
-            if codec is not None:
-                stream = codec.createInputStream(stream)
-            text = self._java_class("java.io.InputStreamReader")(stream, "UTF-8")
-            yield from iter(self._java_class("java.io.BufferedReader")(text).readLine, None)
-        finally:
-            stream.close()
-
     def new_folder(self, parent: str, label: str) -> str:
         """Make a folder with a name never used before; it goes when the application ends."""
         folder = f"{parent.rstrip('/')}/pumpledger-{label}-{uuid.uuid4().hex}"

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pumpledger.folders import materialize
 from pumpledger.functions.prices import clamped
 from pumpledger.functions.times import day
 from pumpledger.models.fair_price import station_traits
@@ -11,7 +12,6 @@ from pumpledger.operators.median_polish import fit_effects, with_fitted
 from pumpledger.operators.medians import WEIGHT
 from pumpledger.plans.price_trends import daily_closes
 from pumpledger.schemas import SERIES
-from pumpledger.sources.folders import materialize
 
 _FUEL, _DATE, _AREA, _BRAND = ("fuel_type_code",), ("price_date",), ("area",), ("brand",)
 _SCHEDULE = (_FUEL, _DATE, _AREA, _BRAND, SERIES, _DATE)

@@ -7,6 +7,7 @@ groups are shrunk, and an unknown brand or area simply adds nothing.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pumpledger.folders import materialize
 from pumpledger.functions.postcodes import postcode_area
 from pumpledger.functions.prices import clamped
 from pumpledger.functions.stations import forecourt_type, plain_brand
@@ -14,7 +15,6 @@ from pumpledger.operators.median_polish import fit_effects, with_fitted
 from pumpledger.operators.medians import tally
 from pumpledger.plans import records
 from pumpledger.schemas import SERIES
-from pumpledger.sources.folders import materialize
 
 _TRAITS = ("fuel_type_code", "forecourt_type", "area", "brand")
 _SCHEDULE = [()] + [(trait,) for trait in _TRAITS] * 2

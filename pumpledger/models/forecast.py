@@ -10,6 +10,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pumpledger.folders import materialize
 from pumpledger.functions.prices import clamped
 from pumpledger.models.regression import as_features, with_estimate, with_probability
 from pumpledger.operators.joins import join_on
@@ -17,7 +18,6 @@ from pumpledger.operators.median_polish import fit_effects
 from pumpledger.operators.medians import WEIGHT
 from pumpledger.plans.price_trends import daily_closes
 from pumpledger.schemas import SERIES
-from pumpledger.sources.folders import materialize
 
 _WEEK = 7
 _DATE = ("price_date",)

@@ -12,7 +12,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pumpledger.sources.folders import passing_folder
+from pumpledger.folders import passing_folder
 
 
 def as_features(values: Sequence[Column | str]) -> Column:

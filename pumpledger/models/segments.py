@@ -1,12 +1,15 @@
 """Pricing styles: stations clustered by how dear they are and how often they report."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pumpledger.folders import materialize
 from pumpledger.models.regression import as_features
 from pumpledger.plans import records
-from pumpledger.sources.folders import materialize
+from pumpledger.session import run_together
 
 _TRAITS = ("price_index", "report_days")
 
@@ -27,8 +30,11 @@ def pricing_profiles(reports: DataFrame) -> DataFrame:
     )
 
 
-def pricing_segments(reports: DataFrame, segments: int = 4, seed: int = 1) -> DataFrame:
-    """Each profile with its k-means ``segment``, numbered from the cheapest to the dearest."""
+def pricing_segments(reports: DataFrame, segments: int = 4, starts: int = 4) -> DataFrame:
+    """Each profile with its k-means ``segment``, numbered from the cheapest to the dearest.
+
+    A single start can waste its centres on a few outlying stations, so the best of several counts.
+    """
     profiles = materialize(pricing_profiles(reports), "pricing-profiles")
     moments = profiles.agg(*(F.array(F.avg(name), F.stddev_pop(name)) for name in _TRAITS)).first()
     if moments[0][0] is None:
@@ -38,7 +44,9 @@ def pricing_segments(reports: DataFrame, segments: int = 4, seed: int = 1) -> Da
         for name, (mean, spread) in zip(_TRAITS, moments)
     ]
     placed = profiles.withColumn("features", as_features(scaled))
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.005).fit(placed)
+    searches = (KMeans(k=segments, seed=seed, maxIter=100, tol=0.005) for seed in range(starts))
+    fitted = run_together(reports.sparkSession, *(partial(each.fit, placed) for each in searches))
+    model = min(fitted, key=lambda candidate: candidate.summary.trainingCost)
 
     centres = [tuple(centre) for centre in model.clusterCenters()]
     ranks = F.lit([sorted(centres).index(centre) for centre in centres])

@@ -4,12 +4,12 @@ from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pumpledger.folders import materialize
 from pumpledger.functions.stations import is_set, plain_brand
 from pumpledger.models.fair_price import is_held_out
 from pumpledger.models.regression import with_probability
 from pumpledger.models.segments import pricing_profiles
 from pumpledger.plans import records
-from pumpledger.sources.folders import materialize
 
 _TERM_BUCKETS = 2**14
 

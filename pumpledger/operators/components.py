@@ -9,8 +9,8 @@ chain of n links needs about log n passes, and finished components cost nothing
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pumpledger.folders import materialize
 from pumpledger.operators.joins import join_on
-from pumpledger.sources.folders import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

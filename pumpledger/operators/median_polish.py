@@ -5,9 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pumpledger.folders import materialize
 from pumpledger.operators.joins import join_on
 from pumpledger.operators.medians import weighted_count, weighted_median
-from pumpledger.sources.folders import materialize
 
 Factor = tuple[str, ...]
 Effects = Mapping[Factor, DataFrame]

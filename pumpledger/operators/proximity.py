@@ -13,9 +13,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pumpledger.folders import materialize
 from pumpledger.functions.geo import AXES, chord_of, surface_km, vector_length
 from pumpledger.operators.joins import join_on, spread
-from pumpledger.sources.folders import materialize
 
 Summaries = Mapping[str, Callable[[str], Column]]
 

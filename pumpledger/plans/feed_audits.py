@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pumpledger import schemas
+from pumpledger.folders import materialize
 from pumpledger.functions.parsing import blank_to_null
 from pumpledger.functions.postcodes import literal_postcode, normalise_postcode
 from pumpledger.functions.prices import (
@@ -18,7 +19,6 @@ from pumpledger.operators.ordered import with_neighbours
 from pumpledger.operators.reshape import unpivot_groups
 from pumpledger.plans.bronze import TYPED_FIELDS, typed_value
 from pumpledger.plans.identity import FEED_STATION, with_station
-from pumpledger.sources.folders import materialize
 
 _PRICE_FIELDS = dict(
     zip(schemas.FUELS, (field for field in TYPED_FIELDS if field.kind == schemas.PRICE))

@@ -7,12 +7,12 @@ a second key whenever its name is respelt. These reports show both effects.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pumpledger.folders import materialize
 from pumpledger.functions.parsing import blank_to_null
 from pumpledger.functions.postcodes import normalise_postcode
 from pumpledger.operators.components import connected_components, with_component
 from pumpledger.operators.joins import join_on
 from pumpledger.operators.similarity import similar_pairs
-from pumpledger.sources.folders import materialize
 
 FEED_STATION = ("postcode", "reported_name")
 

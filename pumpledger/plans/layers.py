@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pumpledger import schemas
+from pumpledger.folders import materialize
 from pumpledger.functions.parsing import blank_to_null
 from pumpledger.operators.metric_view import MetricView
 from pumpledger.plans import bronze, gold, silver
 from pumpledger.plans.metrics import StarSchema
 from pumpledger.sources.archive import Archive
-from pumpledger.sources.folders import materialize
 
 
 @dataclass(frozen=True)

@@ -5,13 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pumpledger.folders import materialize
 from pumpledger.functions.postcodes import postcode_area
 from pumpledger.functions.stations import plain_brand
 from pumpledger.operators.joins import join_on
 from pumpledger.operators.median_polish import fit_effects
 from pumpledger.operators.medians import tally, weighted_count, weighted_median
 from pumpledger.plans import records
-from pumpledger.sources.folders import materialize
 
 _FUEL = "fuel_type_code"
 

@@ -5,6 +5,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pumpledger.folders import materialize
 from pumpledger.functions.geo import AXES, chord_of, distance_km, to_point
 from pumpledger.functions.stations import plain_brand
 from pumpledger.operators.components import connected_components, with_component
@@ -14,7 +15,6 @@ from pumpledger.operators.proximity import cube_numbers, within_radius
 from pumpledger.plans import records
 from pumpledger.plans.price_trends import PETROL
 from pumpledger.schemas import SERIES
-from pumpledger.sources.folders import materialize
 
 
 def _in_space(rows: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pumpledger.folders import materialize
 from pumpledger.functions import times
 from pumpledger.functions.prices import believable_or_null
 from pumpledger.functions.stations import forecourt_type, is_closed
@@ -25,7 +26,6 @@ from pumpledger.operators.reshape import unpivot_groups
 from pumpledger.operators.temporal import as_of_join, snapshots
 from pumpledger.plans import records
 from pumpledger.schemas import INSTANT, PRICE, SERIES
-from pumpledger.sources.folders import materialize
 
 DIESEL, PETROL = "B7S", "E10"
 

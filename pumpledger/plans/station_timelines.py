@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pumpledger.folders import materialize
 from pumpledger.functions.stations import forecourt_type, is_closed, is_set, plain_brand
 from pumpledger.functions.times import hours_between
 from pumpledger.operators.joins import join_on
@@ -13,7 +14,6 @@ from pumpledger.operators.reshape import unpivot_groups
 from pumpledger.operators.temporal import totals_between
 from pumpledger.plans import records
 from pumpledger.schemas import SERIES
-from pumpledger.sources.folders import materialize
 
 AUDITED_ATTRIBUTES = (
     "trading_name",

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pumpledger import schemas
+from pumpledger.folders import scratch_folder
 from pumpledger.functions.times import instant
 from pumpledger.operators.changes import ACTION, BEFORE, UPDATE
 from pumpledger.operators.history import History
@@ -13,7 +14,6 @@ from pumpledger.operators.latest import rows_at_maximum
 from pumpledger.plans import feed_audits, identity, price_audits, silver, station_audits
 from pumpledger.plans.layers import Layers
 from pumpledger.sources.archive import Archive
-from pumpledger.sources.folders import scratch_folder
 from pumpledger.sources.tables import store
 from pumpledger.streaming.delivery_gate import DeliveryGate
 from pumpledger.streaming.history_table import HistoryTable

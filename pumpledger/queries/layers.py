@@ -8,12 +8,12 @@ from functools import partial
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from pumpledger import refresh, schemas
+from pumpledger.folders import passing_folder, scratch_folder
 from pumpledger.plans import bronze, gold, inventory, silver
 from pumpledger.plans.layers import Layers
 from pumpledger.plans.metrics import AREA_AND_FUEL
 from pumpledger.session import run_together
 from pumpledger.sources.archive import WAVES, Archive, in_waves
-from pumpledger.sources.folders import passing_folder, scratch_folder
 from pumpledger.sources.landing import Landing
 from pumpledger.sources.tables import Table, store
 from pumpledger.streaming.ingest import (

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pumpledger import schemas
+from pumpledger.folders import passing_folder, scratch_folder
 from pumpledger.functions.postcodes import literal_postcode, normalise_postcode
 from pumpledger.functions.prices import literal_repair_price, repair_price
 from pumpledger.functions.stations import forecourt_type
@@ -17,11 +18,10 @@ from pumpledger.operators.latest import greatest_per_key
 from pumpledger.plans import bronze, gold, silver
 from pumpledger.plans.layers import Layers
 from pumpledger.sources.archive import Archive
-from pumpledger.sources.csv_files import read_by_position, write_csv
-from pumpledger.sources.folders import passing_folder, scratch_folder
+from pumpledger.sources.csv_files import read_by_position, stream_landed_lines, write_csv
 from pumpledger.sources.landing import Landing
 from pumpledger.sources.tables import Table
-from pumpledger.streaming.ingest import DIGEST, append_unseen_rows, for_new_files
+from pumpledger.streaming.ingest import DIGEST, append_unseen_rows
 from pumpledger.streaming.runner import Follower, drain, replay
 
 
@@ -31,10 +31,10 @@ def csv_stream_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
     with passing_folder(spark, "landing") as folder:
         landing = Landing(folder)
         landing.land_prices(Archive(spark, data_dir).price_feed)
-        for_new_files(
-            landing.prices,
-            table,
-            lambda files, batch: table.append(landing.read_prices(spark, files), batch),
+        drain(
+            stream_landed_lines(spark, landing.prices),
+            table.checkpoint,
+            lambda lines, batch: table.append(landing.parse_prices(lines), batch),
         )
     return table.read()
 

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pumpledger.folders import materialize, scratch_folder
 from pumpledger.plans.layers import Layers
 from pumpledger.sources.archive import Archive
-from pumpledger.sources.folders import materialize, scratch_folder
 from pumpledger.streaming import current, timelines
 from pumpledger.streaming.runner import StreamJob, replay
 

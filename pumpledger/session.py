@@ -29,12 +29,11 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def run_together(spark: SparkSession, *steps: Callable[[], object]) -> None:
+def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Submit independent Spark jobs at once, so that one's last tasks leave no executor idle.
 
-    All steps end before this returns, even if one fails; the first failure is then raised.
+    Returns their results. All steps end first even if one fails; the failure is then raised.
     """
     with ThreadPoolExecutor(len(steps)) as pool:
         outcomes = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-    for outcome in outcomes:
-        outcome.result()
+    return [outcome.result() for outcome in outcomes]

@@ -6,9 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pumpledger.folders import verbatim
 from pumpledger.functions.times import instant
 from pumpledger.schemas import ARCHIVE, ddl
-from pumpledger.sources.folders import verbatim
 
 WAVES = 3
 

@@ -9,17 +9,16 @@ import time
 import uuid
 from collections import defaultdict
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import closing
 from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
+from pumpledger.folders import FileSystem, verbatim
 from pumpledger.functions.times import epoch_micros, from_epoch_micros, to_utc
 from pumpledger.schemas import INSTANT, TEXT, Schema, ddl
-from pumpledger.sources.folders import FileSystem, verbatim
 from pumpledger.sources.tables import ANY_FILE_AGE, empty_frame
 
 # RFC 4180: a quote is escaped by doubling it, and backslashes and outer spaces are plain text.
@@ -36,9 +35,7 @@ _WRITE_OPTIONS = _DIALECT | {"quoteAll": True, "maxRecordsPerFile": 200_000}
 # The most file names and headers that one batch has to hold in memory. The rest wait their turn.
 FILES_PER_BATCH = 20_000
 
-_HEADER_READERS = 16
 _DELIVERY = "landed_micros"
-_FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def write_csv(rows: DataFrame, folder: str) -> str:
@@ -69,63 +66,52 @@ def read_by_position(spark: SparkSession, folder: str, schema: Schema) -> DataFr
     return reader.csv(verbatim(f"{folder}/{newest}"))
 
 
-def file_names(spark: SparkSession, folder: str) -> list[str]:
-    """The paths of the files under a folder, hidden ones left out."""
-    if not FileSystem(spark, folder).exists(folder):
-        return []
-    reader = spark.read.format("binaryFile").schema(_FILE_LISTING)
-    listing = reader.option("recursiveFileLookup", True).load(verbatim(folder))
-    return [unquote(address) for address in listing.inputFiles()]
+def landed_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The opening lines of all files under a folder, for ``read_by_header``."""
+    return _opening_lines(spark, spark.read, folder)
 
 
-def stream_file_names(
+def stream_landed_lines(
     spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """A stream with the ``path`` of each file that lands under a folder. No content is read."""
-    FileSystem(spark, folder).make_folder(folder)
-    return (
-        spark.readStream.format("binaryFile")
-        .schema(_FILE_LISTING)
-        .options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, **ANY_FILE_AGE)
-        .load(verbatim(folder))
-        .select("path")
-    )
+    """As ``landed_lines``, but a stream whose batches are the files that have newly landed."""
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, **ANY_FILE_AGE)
+    return _opening_lines(spark, reader, folder)
 
 
-def read_by_header(
-    spark: SparkSession, files: Sequence[str], schema: Schema, *, multiline: bool = True
-) -> DataFrame:
-    """The columns of ``schema`` from files in any layout, and ``landed_at``.
+def read_by_header(lines: DataFrame, schema: Schema, *, multiline: bool = True) -> DataFrame:
+    """The columns of ``schema``, and ``landed_at``, from the files that the lines belong to.
 
     A column that a file lacks is null, and one that the schema lacks is ignored. ``landed_at``
     comes from the subfolder that ``write_deliveries`` made or, for other files, from the clock.
     If no value holds a line break, ``multiline=False`` lets many tasks share one large file.
     """
+    spark = lines.sparkSession
     scans = [
-        _read_layout(spark, header, group, schema, multiline)
-        for header, group in _group_by_header(spark, files).items()
+        _read_layout(spark, header, files, schema, multiline)
+        for header, files in _files_by_header(lines).items()
     ]
     if not scans:
         return empty_frame(spark, {**schema, "landed_at": INSTANT})
     return reduce(DataFrame.union, scans)
 
 
-def _group_by_header(spark: SparkSession, files: Sequence[str]) -> dict[tuple[str, ...], list[str]]:
-    if not files:
-        return {}
-    file_system = FileSystem(spark, files[0])
+def _opening_lines(
+    spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str
+) -> DataFrame:
+    """The lines in the first split of each file, which is where its header is."""
+    FileSystem(spark, folder).make_folder(folder)
+    lines = reader.option("recursiveFileLookup", True).text(verbatim(folder))
+    return lines.where("_metadata.file_block_start = 0").select("_metadata.file_path", "value")
 
-    def header_of(file: str) -> tuple[str, ...]:
-        with closing(file_system.lines(file)) as lines:
-            records = csv.reader(line.removeprefix("\ufeff") for line in lines)
-            return tuple(next(filter(None, records), ()))
 
-    groups = defaultdict(list)
-    with ThreadPoolExecutor(_HEADER_READERS) as pool:
-        for file, header in zip(files, pool.map(header_of, files)):
-            if header:
-                groups[header].append(file)
-    return groups
+def _files_by_header(lines: DataFrame) -> dict[tuple[str, ...], list[str]]:
+    """The executors find the headers. One row per file comes back, as for a file listing."""
+    numbered = lines.withColumn("line", F.monotonically_increasing_id()).where("trim(value) != ''")
+    files = defaultdict(list)
+    for address, header in numbered.groupBy("file_path").agg(F.min_by("value", "line")).collect():
+        files[tuple(next(csv.reader([header])))].append(unquote(address))
+    return files
 
 
 def _read_layout(

@@ -1,6 +1,5 @@
 """The three folders in which CSV files land, how to read them, and how to fill them from tables."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 from pumpledger.operators.joins import join_on
 from pumpledger.schemas import FEED_FIELDS, FUEL_TYPES, POSTCODE_LOADS, TEXT, ddl, omit
 from pumpledger.sources.csv_files import (
-    file_names,
+    landed_lines,
     read_by_header,
     read_by_position,
     write_csv,
@@ -67,17 +66,22 @@ class Landing:
     def fuel_types(self) -> str:
         return f"{self.root}/fuel_types"
 
-    def read_prices(self, spark: SparkSession, files: Sequence[str] | None = None) -> DataFrame:
-        """The text of these price files, by default all, under plain names with ``landed_at``."""
-        files = file_names(spark, self.prices) if files is None else files
+    def read_prices(self, spark: SparkSession) -> DataFrame:
+        """The text of all price files, under plain names and with ``landed_at``."""
+        return self.parse_prices(landed_lines(spark, self.prices))
+
+    def parse_prices(self, lines: DataFrame) -> DataFrame:
+        """As ``read_prices``, for the files of one batch of ``stream_landed_lines``."""
         headers = {field.header: TEXT for field in FEED_FIELDS}
-        return with_plain_names(read_by_header(spark, files, headers, multiline=self.multiline))
+        return with_plain_names(read_by_header(lines, headers, multiline=self.multiline))
+
+    def read_postcodes(self, spark: SparkSession) -> DataFrame:
+        """The typed rows of all postcode files, with ``landed_at``."""
+        return self.parse_postcodes(landed_lines(spark, self.postcodes))
 
-    def read_postcodes(self, spark: SparkSession, files: Sequence[str] | None = None) -> DataFrame:
-        """The typed rows of these postcode files, by default all, with ``landed_at``."""
-        files = file_names(spark, self.postcodes) if files is None else files
-        declared = omit(POSTCODE_LOADS, "landed_at")
-        return read_by_header(spark, files, declared, multiline=self.multiline)
+    def parse_postcodes(self, lines: DataFrame) -> DataFrame:
+        """As ``read_postcodes``, for the files of one batch of ``stream_landed_lines``."""
+        return read_by_header(lines, omit(POSTCODE_LOADS, "landed_at"), multiline=self.multiline)
 
     def read_fuel_types(self, spark: SparkSession) -> DataFrame:
         """The newest fuel lookup. Its two columns count by position, as their headers vary."""

@@ -18,10 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pumpledger.folders import FileSystem, scratch_folder, verbatim
 from pumpledger.operators.changes import ACTION, BEFORE, DELETE, INSERT, UPDATE
 from pumpledger.operators.joins import join_on
 from pumpledger.schemas import Schema, ddl, omit
-from pumpledger.sources.folders import FileSystem, scratch_folder, verbatim
 
 BATCH = "batch"
 
@@ -153,7 +153,7 @@ class KeyedTable:
     ):
         self.schema = dict(schema)
         self.key = list(key)
-        self._sort_by = list(sort_by or key)
+        self._sort_by = list(sort_by)
         self._max_parts = max_parts
         marks = {ACTION: "string", BEFORE: f"struct<{ddl(omit(schema, *key))}>", BATCH: "bigint"}
         self.log = Table(spark, path, self.schema | marks)
@@ -177,8 +177,8 @@ class KeyedTable:
             self.compact()
 
     def compact(self) -> None:
-        """Fold all changes into one snapshot, sorted so that filters can skip row groups."""
-        rows = self.read().sortWithinPartitions(*self._sort_by)
+        """Fold all changes into one snapshot, sorted so that filters can skip whole files."""
+        rows = self.read().orderBy(*self._sort_by, *self.key)
         self.log.replace(self._marked(rows, self.last_batch()))
 
     def changes(self, batch: int) -> DataFrame:
@@ -209,9 +209,9 @@ class KeyedTable:
         return changes.withColumns(omit(marks, *changes.columns))
 
 
-def store(rows: DataFrame, label: str, path: str | None = None) -> DataFrame:
-    """Replace the table at ``path``, by default one in scratch space, and read it back."""
+def store(rows: DataFrame, label: str) -> DataFrame:
+    """Publish rows as a table in scratch space, and read them back."""
     spark = rows.sparkSession
-    table = Table(spark, path or scratch_folder(spark, label), dict(rows.dtypes))
+    table = Table(spark, scratch_folder(spark, label), dict(rows.dtypes))
     table.replace(rows)
     return table.read()

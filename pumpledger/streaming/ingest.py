@@ -1,13 +1,11 @@
 """Landed CSV files into the bronze tables. Each run reads only the files that are new."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pumpledger.operators.joins import join_on
 from pumpledger.plans import bronze
-from pumpledger.sources.csv_files import stream_file_names
+from pumpledger.sources.csv_files import stream_landed_lines
 from pumpledger.sources.landing import Landing
 from pumpledger.sources.tables import Table
 from pumpledger.streaming.runner import drain, earliest
@@ -36,32 +34,23 @@ def append_unseen_events(table: Table, events: DataFrame, time: str, batch: int)
     return table.read_batch(batch)
 
 
-def for_new_files(folder: str, table: Table, write: Callable[[list[str], int], None]) -> None:
-    """Hand ``write`` the paths of each batch of files that the table has not yet taken in."""
-
-    def handle(listing: DataFrame, batch: int) -> None:
-        write([row.path for row in listing.collect()], batch)
-
-    drain(stream_file_names(table.spark, folder), table.checkpoint, handle)
-
-
 def ingest_prices(landing: Landing, table: Table, *, strict: bool = False) -> None:
     """Type the new price downloads and append the rows that were never seen before."""
 
-    def write(files: list[str], batch: int) -> None:
-        typed = bronze.typed_prices(landing.read_prices(table.spark, files), strict=strict)
+    def append(lines: DataFrame, batch: int) -> None:
+        typed = bronze.typed_prices(landing.parse_prices(lines), strict=strict)
         append_unseen_rows(table, typed, batch)
 
-    for_new_files(landing.prices, table, write)
+    drain(stream_landed_lines(table.spark, landing.prices), table.checkpoint, append)
 
 
 def ingest_postcodes(landing: Landing, table: Table) -> None:
     """Append every row of the new postcode files, stamped with the time at which it came in."""
 
-    def write(files: list[str], batch: int) -> None:
-        table.append(bronze.stamped_postcodes(landing.read_postcodes(table.spark, files)), batch)
+    def append(lines: DataFrame, batch: int) -> None:
+        table.append(bronze.stamped_postcodes(landing.parse_postcodes(lines)), batch)
 
-    for_new_files(landing.postcodes, table, write)
+    drain(stream_landed_lines(table.spark, landing.postcodes), table.checkpoint, append)
 
 
 def ingest_fuel_types(landing: Landing, table: Table) -> None:

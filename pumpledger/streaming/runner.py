@@ -6,9 +6,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pumpledger.folders import passing_folder
 from pumpledger.functions.times import instant
 from pumpledger.sources.archive import WAVES, in_waves
-from pumpledger.sources.folders import passing_folder
 from pumpledger.sources.tables import KeyedTable, Table
 
 BatchHandler = Callable[[DataFrame, int], None]

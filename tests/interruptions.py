@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from unittest.mock import patch
 
-from pumpledger.sources.folders import FileSystem
+from pumpledger.folders import FileSystem
 
 _STOP = "stopped by the test"
 

@@ -9,7 +9,7 @@ import pytest
 
 from pumpledger import schemas
 from pumpledger.sources.archive import in_waves
-from pumpledger.sources.csv_files import file_names, read_by_header, write_deliveries
+from pumpledger.sources.csv_files import landed_lines, read_by_header, write_deliveries
 from pumpledger.sources.landing import STANDARD_FUEL_TYPES, Landing, standard_fuel_types
 from pumpledger.sources.tables import Table
 from pumpledger.streaming.ingest import ingest_postcodes
@@ -23,7 +23,7 @@ def test_awkward_text_survives_writing_and_reading(spark, tmp_path):
     sent = [(text, text, landed) for text in texts]
     rows = frame(spark, "a string, b string, landed_at timestamp_ntz", sent)
     write_deliveries(rows, str(tmp_path))
-    found = read_by_header(spark, file_names(spark, str(tmp_path)), {"a": "string", "b": "string"})
+    found = read_by_header(landed_lines(spark, str(tmp_path)), {"a": "string", "b": "string"})
     assert_rows(found, [(text or None, text or None, landed) for text in texts])
 
 
@@ -40,7 +40,7 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path, multiline):
     for name, content in files.items():
         (tmp_path / name).write_bytes(content)
     schema = {"price.a": "int", "price.b": "int"}
-    found = read_by_header(spark, file_names(spark, str(tmp_path)), schema, multiline=multiline)
+    found = read_by_header(landed_lines(spark, str(tmp_path)), schema, multiline=multiline)
     assert_rows(found.drop("landed_at"), [(1, 2), (3, 4), (5, None), (7, 8)])
 
 

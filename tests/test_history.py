@@ -6,9 +6,9 @@ from datetime import datetime, timedelta
 from hypothesis import given, settings
 from hypothesis import strategies as some
 
+from pumpledger.folders import scratch_folder
 from pumpledger.operators.history import History
 from pumpledger.schemas import VALIDITY
-from pumpledger.sources.folders import scratch_folder
 from pumpledger.streaming.history_table import HistoryTable
 from tests.comparing import assert_rows, frame
 

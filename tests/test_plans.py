@@ -40,9 +40,10 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark, how):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
     }
     with settings(spark, too_large_to_broadcast):
-        joined = join_on(rows, rows.groupBy("key").count(), ["key"], how).agg(F.max("load"))
-        joined.collect()
-        assert "skew=true" in plan_of(joined)
+        joined = join_on(rows, rows.groupBy("key").count(), ["key"], how)
+        summary = joined.groupBy().max()
+        summary.collect()
+        assert "skew=true" in plan_of(summary)
 
 
 def test_price_points_filter_and_prune_in_the_scan(spark, odd_archive):

@@ -60,7 +60,8 @@ def test_a_cluster_inside_the_radius_is_met_as_a_few_blocks(spark):
     size = 3000
     position = to_point(51 + F.col("id") % 60 / 6000, F.floor(F.col("id") / 60) / 4000)
     cluster = spark.range(size).withColumns(position)
-    met = within_radius(cluster, cluster.withColumn("points", F.lit(1)), 5.0, {"points": F.sum})
+    counted = cluster.withColumn("points", F.lit(1))
+    met = within_radius(cluster, counted, 5.0, {"points": F.sum}, probe_key=["id"])
     rows, points = met.agg(F.count("*"), F.sum("points")).first()
     assert points == size * size
     assert rows <= 8 * size

@@ -7,8 +7,8 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from pumpledger.folders import materialize, passing_folder, shared_folder
 from pumpledger.operators.changes import differences
-from pumpledger.sources.folders import materialize, passing_folder, shared_folder
 from pumpledger.sources.tables import KeyedTable, Table
 from pumpledger.streaming.runner import Follower
 from tests.comparing import assert_rows, frame
