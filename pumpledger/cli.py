@@ -45,8 +45,7 @@ def _seed(options: argparse.Namespace) -> None:
 
 def _refresh(options: argparse.Namespace) -> None:
     """Take newly landed files through bronze, silver and gold."""
-    landing = Landing(options.landing, multiline=not options.single_line)
-    refresh(landing, _warehouse(options), strict=options.strict)
+    refresh(Landing(options.landing), _warehouse(options), strict=options.strict)
 
 
 def _metrics(options: argparse.Namespace) -> None:
@@ -97,9 +96,6 @@ def _parser() -> argparse.ArgumentParser:
     command(_seed, landing)
     refreshing = command(_refresh, landing, stored)
     refreshing.add_argument("--strict", action="store_true", help="fail on unreadable text")
-    refreshing.add_argument(
-        "--single-line", action="store_true", help="no value spans lines, so files can be split"
-    )
     asking = command(_metrics, stored, result)
     asking.add_argument("--original", action="store_true", help="prices as they were sent")
     asking.add_argument("--by", nargs="+", default=[], metavar="DIMENSION")

@@ -42,18 +42,26 @@ def anomaly_scores(reports: DataFrame, updates: DataFrame, review_above: float =
     closes = materialize(closes.withColumn(WEIGHT, F.lit(1)), "daily-closes")
     effects = fit_effects(closes, "price", _SCHEDULE, _SHRINKAGE)
 
-    expected = clamped(F.col("fitted"))
+    # All that is known of a series is gathered first, so that the reports need one large join.
+    market = {_DATE: effects.pop(_DATE)}
+    series = reports.select(*SERIES).distinct().join(traits, "forecourt_id", "left")
+    levels = with_fitted(series, effects).select(*SERIES, F.col("fitted").alias("level"))
+    levels = materialize(levels, "series-levels")
+
+    expected = clamped(F.col("level") + F.col("fitted"))
     miss = F.abs(F.col("price") - expected)
     excess = F.greatest(F.median(miss) * _NORMAL_CONSISTENCY - _LEAST_SCATTER, F.lit(0.0))
     trust = F.count("*") / (F.count("*") + _SCATTER_EVIDENCE)
-    scatters = with_fitted(closes, effects).groupBy("forecourt_id")
-    scatters = scatters.agg((_LEAST_SCATTER + trust * excess).alias("scatter"))
+    scatters = (
+        with_fitted(closes.join(levels, list(SERIES)), market)
+        .groupBy("forecourt_id")
+        .agg((_LEAST_SCATTER + trust * excess).alias("scatter"))
+    )
 
+    habits = levels.join(scatters, "forecourt_id", "left").fillna(_LEAST_SCATTER, ["scatter"])
     dated = reports.withColumn("price_date", day(F.coalesce("price_timestamp", "landed_at")))
-    for lookup in (traits, scatters):
-        dated = join_on(dated, lookup, ["forecourt_id"], "left")
-    score = miss / F.coalesce("scatter", F.lit(_LEAST_SCATTER))
-    return with_fitted(dated, effects).select(
+    score = miss / F.col("scatter")
+    return with_fitted(join_on(dated, habits, SERIES), market).select(
         *SERIES,
         "price_timestamp",
         "landed_at",

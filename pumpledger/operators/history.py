@@ -15,6 +15,17 @@ from pumpledger.operators.ordered import with_neighbours
 CLOSE = "close"
 
 
+@dataclass(frozen=True)
+class Withdrawal:
+    """Records that turned out to be void.
+
+    ``slots`` has their keys and times, and ``heirs`` all valid records with those keys and times.
+    """
+
+    slots: DataFrame
+    heirs: DataFrame
+
+
 @dataclass(frozen=True)
 class History:
     """How change records become versions, each valid in ``[start_at, end_at)``.
@@ -57,23 +68,25 @@ class History:
         return self.linked(self.versions(records))
 
     def merge(
-        self, stored: DataFrame, records: DataFrame, withdrawn: DataFrame | None = None
+        self, stored: DataFrame, records: DataFrame, withdrawal: Withdrawal | None = None
     ) -> DataFrame:
         """The change set by which more records alter a history.
 
         ``stored`` needs only the versions that end at or after their key's earliest new or
-        withdrawn time. A stored version whose key and time occur in ``withdrawn`` does not compete:
-        it gives way to the best of ``records``, or is deleted if there is none.
+        withdrawn time. A version in a withdrawn slot gives way to the best heir, or is deleted if
+        there is none.
         """
         image = [*self.values, *self._from_next_version]
-        entries = self._dated(records, struct_of(self.values).alias("_offer")).unionByName(
+        offer = struct_of(self.values).alias("_offer")
+        entries = self._dated(records, offer).unionByName(
             stored.select(*self.version_key, struct_of(image).alias(BEFORE)),
             allowMissingColumns=True,
         )
         entries = entries.withColumn("_stands", F.lit(True))
-        if withdrawn is not None:
-            withdrawals = self._dated(withdrawn, F.lit(False).alias("_stands"))
-            entries = entries.unionByName(withdrawals, allowMissingColumns=True)
+        if withdrawal is not None:
+            vacated = self._dated(withdrawal.slots, F.lit(False).alias("_stands"))
+            for more in (vacated, self._dated(withdrawal.heirs, offer)):
+                entries = entries.unionByName(more, allowMissingColumns=True)
         contests = entries.groupBy(*self.version_key).agg(
             F.max("_offer").alias("_offer"),
             F.first(BEFORE, ignorenulls=True).alias(BEFORE),

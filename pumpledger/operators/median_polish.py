@@ -10,7 +10,7 @@ from pumpledger.operators.joins import join_on
 from pumpledger.operators.medians import weighted_count, weighted_median
 
 Factor = tuple[str, ...]
-Effects = Mapping[Factor, DataFrame]
+Effects = dict[Factor, DataFrame]
 
 _LONGEST_CHAIN = 4
 
@@ -31,7 +31,7 @@ def fit_effects(
     """
     # Two factors form a straight chain. With more, each result is read by several later steps.
     steps_per_cut = _LONGEST_CHAIN if len(set(schedule)) <= 2 else 1
-    effects: dict[Factor, DataFrame] = {}
+    effects: Effects = {}
     for step, factor in enumerate(schedule, start=1):
         others = {other: levels for other, levels in effects.items() if other != factor}
         effect, size = weighted_median(F.col(value) - F.col("fitted")), weighted_count()

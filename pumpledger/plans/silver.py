@@ -82,13 +82,18 @@ def reported_prices(versions: DataFrame) -> DataFrame:
     )
 
 
-def long_prices(versions: DataFrame, *, literal: bool = False) -> DataFrame:
-    """The reported prices, also in pence. The job fails on one that repair left impossible."""
+def repaired_prices(reported: DataFrame, *, literal: bool = False) -> DataFrame:
+    """Reported prices, also in pence. The job fails on one that repair left impossible."""
     repair = literal_repair_price if literal else repair_price
-    repaired = reported_prices(versions).withColumn("price", repair(F.col("original_price")))
+    repaired = reported.withColumn("price", repair(F.col("original_price")))
     return NO_OUTRAGEOUS_PRICES.enforce(repaired.select(*schemas.LONG_PRICES))
 
 
+def long_prices(versions: DataFrame, *, literal: bool = False) -> DataFrame:
+    """The six repaired and checked prices of each station version."""
+    return repaired_prices(reported_prices(versions), literal=literal)
+
+
 def current_stations(versions: DataFrame, *, literal: bool = False) -> DataFrame:
     """The open end of both histories in one aggregation, for readers that need no past.
 

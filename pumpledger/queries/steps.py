@@ -19,7 +19,7 @@ from pumpledger.plans import bronze, gold, silver
 from pumpledger.plans.layers import Layers
 from pumpledger.sources.archive import Archive
 from pumpledger.sources.csv_files import read_by_position, stream_landed_lines, write_csv
-from pumpledger.sources.landing import Landing
+from pumpledger.sources.landing import Landing, parse_prices
 from pumpledger.sources.tables import Table
 from pumpledger.streaming.ingest import DIGEST, append_unseen_rows
 from pumpledger.streaming.runner import Follower, drain, replay
@@ -33,8 +33,8 @@ def csv_stream_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
         landing.land_prices(Archive(spark, data_dir).price_feed)
         drain(
             stream_landed_lines(spark, landing.prices),
-            table.checkpoint,
-            lambda lines, batch: table.append(landing.parse_prices(lines), batch),
+            table,
+            lambda lines, batch: table.append(parse_prices(lines), batch),
         )
     return table.read()
 
@@ -62,7 +62,7 @@ def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
         append_unseen_rows(table, rows.drop("landed_at"), batch)
 
     updates = Archive(spark, data_dir).station_updates
-    replay(lambda stream: drain(stream, table.checkpoint, append), updates)
+    replay(lambda stream: drain(stream, table, append), updates)
     return table.read().drop(DIGEST)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pumpledger import schemas
 from pumpledger.operators.changes import ACTION, UPDATE, deleting_unless, rows_before
-from pumpledger.operators.history import CLOSE
+from pumpledger.operators.history import CLOSE, Withdrawal
 from pumpledger.operators.joins import join_on
 from pumpledger.plans import gold, silver
 from pumpledger.session import run_together
@@ -73,7 +73,7 @@ def update_station_history(warehouse: Warehouse, then: Sequence[BatchStep] = ())
         )
         logger.info("merged batch %d of the station changes", batch)
 
-    drain(follow_station_changes(warehouse), history.checkpoint, merge)
+    drain(follow_station_changes(warehouse), history, merge)
 
 
 def clean_stations(warehouse: Warehouse, batch: int) -> None:
@@ -96,27 +96,24 @@ def merge_prices(warehouse: Warehouse, batch: int) -> None:
     changes, action = warehouse.station_history.changes(batch), F.col(ACTION)
     prices = silver.long_prices(changes.where(action != CLOSE), literal=warehouse.literal)
     undated = silver.PRICE_HISTORY.undated(prices).where(F.col("original_price").isNotNull())
-
     losers = rows_before(changes.where(action == UPDATE), silver.STATION_HISTORY.version_key)
-    withdrawn = None
-    if not losers.isEmpty():
-        withdrawn = silver.reported_prices(losers)
-        heirs = _heirs(warehouse.station_history.read(), losers)
-        prices = prices.union(silver.long_prices(heirs, literal=warehouse.literal))
+    withdrawal = None if losers.isEmpty() else _withdrawal(warehouse, losers)
     run_together(
         warehouse.spark,
-        partial(warehouse.price_history.merge, prices, batch, withdrawn),
+        partial(warehouse.price_history.merge, prices, batch, withdrawal),
         partial(warehouse.undated_prices.append, undated, batch),
     )
 
 
-def _heirs(versions: DataFrame, losers: DataFrame) -> DataFrame:
-    """The versions that may carry a price with the same effective time as a loser's."""
-    station = schemas.VERSION_STATION
-    price_times = [schemas.price_time_column(fuel) for fuel in schemas.FUELS]
-    oldest = losers.groupBy(*station).agg(F.min(F.least(*price_times)).alias("_oldest"))
-    recent_enough = F.greatest(*price_times) >= F.col("_oldest")
-    return join_on(versions, oldest, station, "left_semi", only_if=recent_enough)
+def _withdrawal(warehouse: Warehouse, losers: DataFrame) -> Withdrawal:
+    """The prices of versions that lost a tie, and what other versions say in their place."""
+    station, history = schemas.VERSION_STATION, silver.PRICE_HISTORY
+    slots = silver.reported_prices(losers).select(*history.keys, history.time)
+    slots = slots.dropna(subset=[history.time]).distinct()
+    affected = losers.select(*station).distinct()
+    remaining = join_on(warehouse.station_history.read(), affected, station, "left_semi")
+    heirs = join_on(silver.reported_prices(remaining), slots, slots.columns, "left_semi")
+    return Withdrawal(slots, silver.repaired_prices(heirs, literal=warehouse.literal))
 
 
 def publish_prices(warehouse: Warehouse) -> None:

@@ -1,15 +1,17 @@
 """CSV files that keep every character of their text, read by the names in their own headers.
 
 Spark binds one schema to all files by position, so a reordered download would put prices under
-the wrong fuel. Here files are grouped by header, and each group is scanned with its own layout.
+the wrong fuel. Here a quick pass over the lines finds each file's header, and whether any of its
+values holds a line break. Files are then scanned in groups of equal layout. A large file is shared
+among many tasks unless it has such line breaks.
 """
 
 import csv
 import time
 import uuid
 from collections import defaultdict
-from collections.abc import Sequence
 from functools import reduce
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -25,11 +27,12 @@ from pumpledger.sources.tables import ANY_FILE_AGE, empty_frame
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
 
-# A file whose values may span lines is read by one task, so written files are kept small.
+# A file whose values span lines is read by one task, so written files are kept small.
 _WRITE_OPTIONS = _DIALECT | {"quoteAll": True, "maxRecordsPerFile": 200_000}
 
 # The most file names and headers that one batch has to hold in memory. The rest wait their turn.
@@ -38,6 +41,11 @@ FILES_PER_BATCH = 20_000
 _DELIVERY = "landed_micros"
 
 
+class _Layout(NamedTuple):
+    header: tuple[str, ...]
+    multiline: bool
+
+
 def write_csv(rows: DataFrame, folder: str) -> str:
     """Write rows with a header as the folder's newest edition, and return that edition's path.
 
@@ -67,8 +75,8 @@ def read_by_position(spark: SparkSession, folder: str, schema: Schema) -> DataFr
 
 
 def landed_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The opening lines of all files under a folder, for ``read_by_header``."""
-    return _opening_lines(spark, spark.read, folder)
+    """The lines of all files under a folder, for ``read_by_header``."""
+    return _lines(spark, spark.read, folder)
 
 
 def stream_landed_lines(
@@ -76,51 +84,56 @@ def stream_landed_lines(
 ) -> DataFrame:
     """As ``landed_lines``, but a stream whose batches are the files that have newly landed."""
     reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, **ANY_FILE_AGE)
-    return _opening_lines(spark, reader, folder)
+    return _lines(spark, reader, folder)
 
 
-def read_by_header(lines: DataFrame, schema: Schema, *, multiline: bool = True) -> DataFrame:
+def read_by_header(lines: DataFrame, schema: Schema) -> DataFrame:
     """The columns of ``schema``, and ``landed_at``, from the files that the lines belong to.
 
     A column that a file lacks is null, and one that the schema lacks is ignored. ``landed_at``
     comes from the subfolder that ``write_deliveries`` made or, for other files, from the clock.
-    If no value holds a line break, ``multiline=False`` lets many tasks share one large file.
     """
     spark = lines.sparkSession
-    scans = [
-        _read_layout(spark, header, files, schema, multiline)
-        for header, files in _files_by_header(lines).items()
-    ]
+    scans = [_scan(spark, files, layout, schema) for layout, files in _by_layout(lines).items()]
     if not scans:
         return empty_frame(spark, {**schema, "landed_at": INSTANT})
     return reduce(DataFrame.union, scans)
 
 
-def _opening_lines(
+def _lines(
     spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str
 ) -> DataFrame:
-    """The lines in the first split of each file, which is where its header is."""
     FileSystem(spark, folder).make_folder(folder)
     lines = reader.option("recursiveFileLookup", True).text(verbatim(folder))
-    return lines.where("_metadata.file_block_start = 0").select("_metadata.file_path", "value")
-
-
-def _files_by_header(lines: DataFrame) -> dict[tuple[str, ...], list[str]]:
-    """The executors find the headers. One row per file comes back, as for a file listing."""
-    numbered = lines.withColumn("line", F.monotonically_increasing_id()).where("trim(value) != ''")
+    return lines.select("_metadata.file_path", "_metadata.file_block_start", "value")
+
+
+def _by_layout(lines: DataFrame) -> dict[_Layout, list[str]]:
+    """The executors inspect the files. One row per file comes back, as for a file listing."""
+    text = F.col("value")
+    may_be_header = (F.col("file_block_start") == 0) & (F.trim(text) != "")
+    quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
+
+    # Parsing line by line would cut a value whose quote is still open, and drop a final NUL.
+    needs_whole_file = (quotes % 2 == 1) | text.contains("\0")
+    inspected = lines.select(
+        "file_path",
+        F.when(may_be_header, F.struct(F.monotonically_increasing_id(), text)).alias("line"),
+        needs_whole_file.alias("multiline"),
+    )
+    per_file = inspected.groupBy("file_path").agg(F.min("line")["value"], F.bool_or("multiline"))
     files = defaultdict(list)
-    for address, header in numbered.groupBy("file_path").agg(F.min_by("value", "line")).collect():
-        files[tuple(next(csv.reader([header])))].append(unquote(address))
+    for address, header, multiline in per_file.collect():
+        files[_Layout(tuple(next(csv.reader([header]))), multiline)].append(unquote(address))
     return files
 
 
-def _read_layout(
-    spark: SparkSession, header: Sequence[str], files: list[str], schema: Schema, multiline: bool
-) -> DataFrame:
+def _scan(spark: SparkSession, files: list[str], layout: _Layout, schema: Schema) -> DataFrame:
+    header, multiline = layout
     unplaced = {name.lower(): name for name in schema}
     names = [unplaced.pop(title.lower(), f"ignored_{at}") for at, title in enumerate(header)]
-    layout = {name: schema.get(name, TEXT) for name in names}
-    reader = spark.read.options(multiLine=multiline, **_DIALECT).schema(ddl(layout))
+    columns = {name: schema.get(name, TEXT) for name in names}
+    reader = spark.read.options(multiLine=multiline, **_DIALECT).schema(ddl(columns))
     rows = reader.csv([verbatim(file) for file in files]).withColumn("landed_at", _landed_at())
     absent = {name: F.lit(None).cast(schema[name]) for name in unplaced.values()}
     return rows.withColumns(absent).selectExpr(*(f"`{name}`" for name in schema), "landed_at")

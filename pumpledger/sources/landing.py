@@ -43,16 +43,21 @@ def with_plain_names(download: DataFrame) -> DataFrame:
     return download.toDF(*(names.get(header, header) for header in download.columns))
 
 
+def parse_prices(lines: DataFrame) -> DataFrame:
+    """From the lines of price files, their text under plain names, and ``landed_at``."""
+    return with_plain_names(read_by_header(lines, {field.header: TEXT for field in FEED_FIELDS}))
+
+
+def parse_postcodes(lines: DataFrame) -> DataFrame:
+    """From the lines of postcode files, their rows with declared types, and ``landed_at``."""
+    return read_by_header(lines, omit(POSTCODE_LOADS, "landed_at"))
+
+
 @dataclass(frozen=True)
 class Landing:
-    """A landing area. Files may lie in subfolders, and must appear whole, as by a rename.
-
-    ``multiline`` says whether values may hold line breaks. If they cannot, turning it off lets
-    many tasks share one large file.
-    """
+    """A landing area. Files may lie in subfolders, and must appear whole, as by a rename."""
 
     root: str
-    multiline: bool = True
 
     @property
     def prices(self) -> str:
@@ -67,21 +72,12 @@ class Landing:
         return f"{self.root}/fuel_types"
 
     def read_prices(self, spark: SparkSession) -> DataFrame:
-        """The text of all price files, under plain names and with ``landed_at``."""
-        return self.parse_prices(landed_lines(spark, self.prices))
-
-    def parse_prices(self, lines: DataFrame) -> DataFrame:
-        """As ``read_prices``, for the files of one batch of ``stream_landed_lines``."""
-        headers = {field.header: TEXT for field in FEED_FIELDS}
-        return with_plain_names(read_by_header(lines, headers, multiline=self.multiline))
+        """The text of all price files that have landed."""
+        return parse_prices(landed_lines(spark, self.prices))
 
     def read_postcodes(self, spark: SparkSession) -> DataFrame:
-        """The typed rows of all postcode files, with ``landed_at``."""
-        return self.parse_postcodes(landed_lines(spark, self.postcodes))
-
-    def parse_postcodes(self, lines: DataFrame) -> DataFrame:
-        """As ``read_postcodes``, for the files of one batch of ``stream_landed_lines``."""
-        return read_by_header(lines, omit(POSTCODE_LOADS, "landed_at"), multiline=self.multiline)
+        """The rows of all postcode files that have landed."""
+        return parse_postcodes(landed_lines(spark, self.postcodes))
 
     def read_fuel_types(self, spark: SparkSession) -> DataFrame:
         """The newest fuel lookup. Its two columns count by position, as their headers vary."""

@@ -50,10 +50,15 @@ class Table:
         self.schema = dict(schema)
         self._files = FileSystem(spark, path)
 
-    @property
-    def checkpoint(self) -> str:
-        """Where the stream that writes this table keeps its progress, and so its batch numbers."""
-        return f"{self.path}/checkpoint"
+    def checkpoint_folder(self) -> str:
+        """Where the stream that writes this table keeps its progress.
+
+        Without that, a stream would number new batches like stored ones, and they would be ignored.
+        """
+        folder = f"{self.path}/checkpoint"
+        if not self._files.exists(folder) and self.last_batch() >= 0:
+            raise FileNotFoundError(f"{self.path} holds batches, but its checkpoint is missing")
+        return folder
 
     def live_parts(self) -> list[Part]:
         """The newest snapshot and the appends made since, oldest first."""
@@ -76,10 +81,7 @@ class Table:
         last = self.last_batch()
         batch = last + 1 if batch is None else batch
         if batch < last:
-            raise ValueError(
-                f"{self.path} is at batch {last}, but batch {batch} arrived; "
-                "was its checkpoint lost or replaced?"
-            )
+            raise ValueError(f"{self.path} is at batch {last}, but the older batch {batch} arrived")
         if batch > last:
             self._publish(rows, self._append_folder(batch))
 
@@ -106,6 +108,7 @@ class Table:
         return self.read_parts([Part(batch, self._append_folder(batch))])
 
     def read_parts(self, parts: Sequence[Part]) -> DataFrame:
+        """The rows in some of the published folders."""
         if not parts:
             return empty_frame(self.spark, self.schema)
         folders = (verbatim(part.folder) for part in parts)
@@ -158,9 +161,8 @@ class KeyedTable:
         marks = {ACTION: "string", BEFORE: f"struct<{ddl(omit(schema, *key))}>", BATCH: "bigint"}
         self.log = Table(spark, path, self.schema | marks)
 
-    @property
-    def checkpoint(self) -> str:
-        return self.log.checkpoint
+    def checkpoint_folder(self) -> str:
+        return self.log.checkpoint_folder()
 
     def last_batch(self) -> int:
         return self.log.last_batch()

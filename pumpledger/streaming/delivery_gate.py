@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pumpledger.folders import materialize
 from pumpledger.operators.joins import join_on
 from pumpledger.plans.silver import NO_OUTRAGEOUS_PRICES
 from pumpledger.schemas import INSTANT, PRICE, PRICE_REPORTS, TEXT
@@ -36,7 +37,7 @@ class DeliveryGate:
 
         A published delivery is ignored if it comes again. A refused one may return corrected.
         """
-        done = self.published.read().select(*_DELIVERY).distinct()
+        done = materialize(self.published.read().select(*_DELIVERY).distinct(), "deliveries")
         pending = join_on(reports, done, _DELIVERY, "left_anti")
         judged = self._judged(pending)
         earlier = join_on(self.verdicts.read(), judged, _DELIVERY, "left_anti")

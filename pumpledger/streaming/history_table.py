@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pumpledger.operators.changes import ACTION, INSERT
-from pumpledger.operators.history import History
+from pumpledger.operators.history import History, Withdrawal
 from pumpledger.operators.joins import join_on
 from pumpledger.schemas import Schema
 from pumpledger.sources.tables import KeyedTable
@@ -22,8 +22,8 @@ class HistoryTable(KeyedTable):
         super().__init__(spark, path, schema, history.version_key, sort_by=["end_at"], **options)
         self.history = history
 
-    def merge(self, records: DataFrame, batch: int, withdrawn: DataFrame | None = None) -> None:
-        """Merge records as the given batch; see ``History.merge`` for ``withdrawn``."""
+    def merge(self, records: DataFrame, batch: int, withdrawal: Withdrawal | None = None) -> None:
+        """Merge records, and take back any withdrawn ones, as the given batch."""
         last = self.last_batch()
         if batch == last:
             return
@@ -32,14 +32,14 @@ class HistoryTable(KeyedTable):
             return
         keys, time = self.history.keys, self.history.time
         touched = records.select(*keys, time)
-        if withdrawn is not None:
-            touched = touched.union(withdrawn.select(*keys, time))
+        if withdrawal is not None:
+            touched = touched.union(withdrawal.slots.select(*keys, time))
         starts = touched.dropna(subset=[time]).groupBy(*keys).agg(F.min(time).alias("_since"))
         starts.persist()
         try:
             recent = self.read().where(_lasts_until(earliest(starts, "_since")))
             tails = join_on(recent, starts, keys, only_if=_lasts_until(F.col("_since")))
-            self.apply(self.history.merge(tails, records, withdrawn), batch)
+            self.apply(self.history.merge(tails, records, withdrawal), batch)
         finally:
             starts.unpersist()
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pumpledger.operators.joins import join_on
 from pumpledger.plans import bronze
 from pumpledger.sources.csv_files import stream_landed_lines
-from pumpledger.sources.landing import Landing
+from pumpledger.sources.landing import Landing, parse_postcodes, parse_prices
 from pumpledger.sources.tables import Table
 from pumpledger.streaming.runner import drain, earliest
 
@@ -38,19 +38,19 @@ def ingest_prices(landing: Landing, table: Table, *, strict: bool = False) -> No
     """Type the new price downloads and append the rows that were never seen before."""
 
     def append(lines: DataFrame, batch: int) -> None:
-        typed = bronze.typed_prices(landing.parse_prices(lines), strict=strict)
+        typed = bronze.typed_prices(parse_prices(lines), strict=strict)
         append_unseen_rows(table, typed, batch)
 
-    drain(stream_landed_lines(table.spark, landing.prices), table.checkpoint, append)
+    drain(stream_landed_lines(table.spark, landing.prices), table, append)
 
 
 def ingest_postcodes(landing: Landing, table: Table) -> None:
     """Append every row of the new postcode files, stamped with the time at which it came in."""
 
     def append(lines: DataFrame, batch: int) -> None:
-        table.append(bronze.stamped_postcodes(landing.parse_postcodes(lines)), batch)
+        table.append(bronze.stamped_postcodes(parse_postcodes(lines)), batch)
 
-    drain(stream_landed_lines(table.spark, landing.postcodes), table.checkpoint, append)
+    drain(stream_landed_lines(table.spark, landing.postcodes), table, append)
 
 
 def ingest_fuel_types(landing: Landing, table: Table) -> None:

@@ -14,14 +14,14 @@ from pumpledger.sources.tables import KeyedTable, Table
 BatchHandler = Callable[[DataFrame, int], None]
 
 
-def drain(stream: DataFrame, checkpoint: str, handle: BatchHandler) -> None:
+def drain(stream: DataFrame, target: Table | KeyedTable, handle: BatchHandler) -> None:
     """Give ``handle`` each batch that no earlier run finished, with its number, and then stop.
 
-    A batch that was interrupted comes again with the same rows and number. Stored tables ignore
-    a number that they already hold, so each row takes effect exactly once.
+    Progress is kept with the ``target`` table. A batch that was interrupted comes again with the
+    same rows and number. Tables ignore a number that they hold, so each row counts exactly once.
     """
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
-    query = writer.trigger(availableNow=True).start()
+    writer = stream.writeStream.foreachBatch(handle).trigger(availableNow=True)
+    query = writer.option("checkpointLocation", target.checkpoint_folder()).start()
     try:
         query.awaitTermination()
     finally:
@@ -49,7 +49,7 @@ class StreamJob(ABC):
 
     def run(self, stream: DataFrame) -> None:
         """Apply everything that has arrived since the last run."""
-        drain(stream, self.result.checkpoint, self.handle)
+        drain(stream, self.result, self.handle)
 
     def read(self) -> DataFrame:
         """The stored result."""

@@ -40,7 +40,13 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, in its final form once the rows have been fetched."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
+    """All rows as plain tuples."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
     return list(zip(*(column.to_pylist() for column in table.columns)))
 

@@ -4,8 +4,10 @@ import gzip
 import os
 from datetime import datetime
 from decimal import Decimal
+from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from pumpledger import schemas
 from pumpledger.sources.archive import in_waves
@@ -17,9 +19,12 @@ from tests.comparing import assert_rows, frame, rows_of
 from tests.odd_rows import NAMES, TEXTS
 
 
-def test_awkward_text_survives_writing_and_reading(spark, tmp_path):
+@pytest.mark.parametrize("absent", ["", "\r\n", "\r\n\0"], ids=["any", "one line", "splittable"])
+def test_awkward_text_survives_writing_and_reading(spark, tmp_path, absent):
     landed = datetime(2025, 3, 9, 2, 30, 0, 1)
-    texts = [*TEXTS, *NAMES, "\r", "\n\n", '""', '","', '\\"', "nul\0", "\ufeffmark", "y" * 100_000]
+    characters = ["", *'a ,"\\#\t\r\n\0\x1a\x85\ufeff\u2028']
+    texts = {*TEXTS, *NAMES, "y" * 100_000, *map("".join, product(characters, repeat=3))}
+    texts = [text for text in texts if not set(text or "") & set(absent)]
     sent = [(text, text, landed) for text in texts]
     rows = frame(spark, "a string, b string, landed_at timestamp_ntz", sent)
     write_deliveries(rows, str(tmp_path))
@@ -27,21 +32,29 @@ def test_awkward_text_survives_writing_and_reading(spark, tmp_path):
     assert_rows(found, [(text or None, text or None, landed) for text in texts])
 
 
-@pytest.mark.parametrize("multiline", [True, False])
-def test_each_file_is_read_by_its_own_header(spark, tmp_path, multiline):
+def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     files = {
         "plain.csv": b"price.a,price.b\n1,2\n",
         "reordered [copy] 100%.csv": b'"extra, quoted",price.b,price.a\r\nx,4,3\r\n',
         "marked.csv": "\ufeffPRICE.A\n5\n".encode(),
         "packed.csv.gz": gzip.compress(b"price.b,price.a,price.a\n8,7,0\n"),
+        "wrapped.csv": '\ufeff"note",price.a\r\n"two\r\nlines",9\r\n'.encode(),
         "header only.csv": b"price.a,price.b\n",
         "empty.csv": b"",
     }
     for name, content in files.items():
         (tmp_path / name).write_bytes(content)
     schema = {"price.a": "int", "price.b": "int"}
-    found = read_by_header(landed_lines(spark, str(tmp_path)), schema, multiline=multiline)
-    assert_rows(found.drop("landed_at"), [(1, 2), (3, 4), (5, None), (7, 8)])
+    found = read_by_header(landed_lines(spark, str(tmp_path)), schema)
+    assert_rows(found.drop("landed_at"), [(1, 2), (3, 4), (5, None), (7, 8), (9, None)])
+
+
+def test_a_large_file_is_shared_among_tasks(spark, tmp_path):
+    lines = (f'{number},"{"x" * 1000}"' for number in range(20_000))
+    (tmp_path / "large.csv").write_text("\n".join(["number,filler", *lines]))
+    found = read_by_header(landed_lines(spark, str(tmp_path)), {"number": "int"})
+    assert_rows(found.select("number"), [(number,) for number in range(20_000)])
+    assert found.select(F.spark_partition_id()).distinct().count() > 1
 
 
 def test_each_run_takes_just_the_new_postcode_files_however_old_they_look(spark, tmp_path):

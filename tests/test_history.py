@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as some
 
 from pumpledger.folders import scratch_folder
-from pumpledger.operators.history import History
+from pumpledger.operators.history import History, Withdrawal
 from pumpledger.schemas import VALIDITY
 from pumpledger.streaming.history_table import HistoryTable
 from tests.comparing import assert_rows, frame
@@ -76,7 +76,8 @@ def test_withdrawn_versions_give_way_or_vanish(spark):
     stored += [(2, at(0), 1), (2, at(9), 1), (3, at(0), 1)]
     withdrawn = [(1, at(10)), (1, at(20)), (2, at(9)), (3, at(0)), (4, at(0))]
     table.merge(frame(spark, RECORD, stored), 0)
-    table.merge(frame(spark, RECORD, [(1, at(20), 2)]), 1, frame(spark, RECORD, withdrawn))
+    withdrawal = Withdrawal(frame(spark, RECORD, withdrawn), frame(spark, RECORD, [(1, at(20), 2)]))
+    table.merge(frame(spark, RECORD, []), 1, withdrawal)
     remaining = [(1, at(0), at(20), 1), (1, at(20), None, 2), (2, at(0), None, 1)]
     assert_rows(table.read(), remaining)
 

@@ -3,7 +3,6 @@
 from contextlib import contextmanager
 
 import pytest
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pumpledger.cli import available_queries
@@ -11,11 +10,7 @@ from pumpledger.operators.joins import join_on
 from pumpledger.plans import records
 from pumpledger.sources.archive import Archive
 from pumpledger.sources.tables import KeyedTable
-from tests.comparing import frame, write_archive
-
-
-def plan_of(rows: DataFrame) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
+from tests.comparing import frame, plan_of, write_archive
 
 
 @contextmanager

@@ -1,11 +1,13 @@
 """Every query that SQL can state returns what its statement does, odd rows included."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 import xxhash
 
 from pumpledger.cli import available_queries
 from pumpledger.queries import layers, plain_sql, steps
-from tests.comparing import assert_matches_sql, assert_rows, rows_of, run_sql
+from tests.comparing import assert_matches_sql, assert_rows, plan_of, rows_of, run_sql
 
 QUERIES = available_queries()
 STATED = sorted(set(QUERIES) & set(plain_sql.names()))
@@ -13,11 +15,25 @@ STATED = sorted(set(QUERIES) & set(plain_sql.names()))
 UNSCALABLE_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 
 
+@pytest.fixture(scope="module")
+def answers(request, spark, odd_archive):
+    """The rows and plan of each selected query. Several run at once, as each uses few cores."""
+
+    def answer(name: str):
+        result = QUERIES[name](spark, odd_archive)
+        return result.toArrow(), plan_of(result)
+
+    own_tests = [item for item in request.session.items if "answers" in item.fixturenames]
+    names = [item.callspec.params["name"] for item in own_tests]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(answer, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_statement(spark, odd_archive, name):
-    result = QUERIES[name](spark, odd_archive)
-    assert_matches_sql(result, odd_archive, plain_sql.statement(name))
-    plan = result._jdf.queryExecution().executedPlan().toString()
+def test_query_matches_its_statement(answers, odd_archive, name):
+    rows, plan = answers[name].result()
+    assert_matches_sql(rows, odd_archive, plain_sql.statement(name))
     assert not [node for node in UNSCALABLE_NODES if node in plan]
 
 

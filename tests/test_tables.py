@@ -37,10 +37,16 @@ def test_a_repeated_batch_is_ignored_and_an_older_one_is_refused(table, rows):
     table.append(rows((2, "b")), 1)
     table.append(rows((2, "b")), 1)
     assert_rows(table.read(), [(1, "a"), (2, "b")])
-    with pytest.raises(ValueError, match="checkpoint"):
+    with pytest.raises(ValueError, match="older batch"):
         table.append(rows((3, "c")), 0)
 
 
+def test_a_stream_refuses_a_table_whose_checkpoint_is_missing(spark, tmp_path, table, rows):
+    table.append(rows((1, "a")))
+    with pytest.raises(FileNotFoundError, match="checkpoint is missing"):
+        Follower(table).run(Table(spark, str(tmp_path / "source"), SCHEMA).follow())
+
+
 def test_rows_without_a_declared_column_are_refused(table, rows):
     with pytest.raises(ValueError, match="lack value"):
         table.append(rows((1, "a")).drop("value"))
