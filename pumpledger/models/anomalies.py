@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pumpledger.folders import materialize
 from pumpledger.functions.prices import clamped
-from pumpledger.functions.times import day
+from pumpledger.functions.times import day, week_start
 from pumpledger.models.fair_price import station_traits
 from pumpledger.operators.joins import join_on
 from pumpledger.operators.median_polish import fit_effects, with_fitted
@@ -13,9 +13,10 @@ from pumpledger.operators.medians import WEIGHT
 from pumpledger.plans.price_trends import daily_closes
 from pumpledger.schemas import SERIES
 
-_FUEL, _DATE, _AREA, _BRAND = ("fuel_type_code",), ("price_date",), ("area",), ("brand",)
-_SCHEDULE = (_FUEL, _DATE, _AREA, _BRAND, SERIES, _DATE)
-_SHRINKAGE = {_AREA: 5.0, _BRAND: 5.0, SERIES: 1.0}
+_FUEL, _AREA, _BRAND = ("fuel_type_code",), ("area",), ("brand",)
+_WEEK, _DAY = (*_FUEL, "week_start"), (*_FUEL, "price_date")
+_SCHEDULE = (_FUEL, _WEEK, _AREA, _BRAND, SERIES, _DAY)
+_SHRINKAGE = {_AREA: 5.0, _BRAND: 5.0, SERIES: 1.0, _DAY: 10.0}
 
 # Turns a median absolute deviation into the standard deviation of a normal distribution.
 _NORMAL_CONSISTENCY = 1.4826
@@ -30,7 +31,7 @@ _SCATTER_EVIDENCE = 10
 def anomaly_scores(reports: DataFrame, updates: DataFrame, review_above: float = 5.0) -> DataFrame:
     """Every report with its ``expected_price``, its ``score`` and whether it ``needs_review``.
 
-    The expected price adds up the fuel, the day's market, the area, the brand and the station's
+    The expected price adds up the fuel's market that day, the area, the brand and the station's
     own habit, so a station with little history is judged by its brand and area. The score is the
     distance from it in units of the station's usual scatter, and null for a withdrawn price.
 
@@ -39,11 +40,12 @@ def anomaly_scores(reports: DataFrame, updates: DataFrame, review_above: float =
     """
     traits = materialize(station_traits(updates).drop("forecourt_type"), "station-traits")
     closes = join_on(daily_closes(reports), traits, ["forecourt_id"], "left")
-    closes = materialize(closes.withColumn(WEIGHT, F.lit(1)), "daily-closes")
+    week = {"week_start": week_start(F.col("price_date"))}
+    closes = materialize(closes.withColumns(week | {WEIGHT: F.lit(1)}), "daily-closes")
     effects = fit_effects(closes, "price", _SCHEDULE, _SHRINKAGE)
 
     # All that is known of a series is gathered first, so that the reports need one large join.
-    market = {_DATE: effects.pop(_DATE)}
+    market = {factor: effects.pop(factor) for factor in (_WEEK, _DAY)}
     series = reports.select(*SERIES).distinct().join(traits, "forecourt_id", "left")
     levels = with_fitted(series, effects).select(*SERIES, F.col("fitted").alias("level"))
     levels = materialize(levels, "series-levels")
@@ -61,7 +63,7 @@ def anomaly_scores(reports: DataFrame, updates: DataFrame, review_above: float =
     habits = levels.join(scatters, "forecourt_id", "left").fillna(_LEAST_SCATTER, ["scatter"])
     dated = reports.withColumn("price_date", day(F.coalesce("price_timestamp", "landed_at")))
     score = miss / F.col("scatter")
-    return with_fitted(join_on(dated, habits, SERIES), market).select(
+    return with_fitted(join_on(dated.withColumns(week), habits, SERIES), market).select(
         *SERIES,
         "price_timestamp",
         "landed_at",

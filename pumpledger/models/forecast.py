@@ -1,6 +1,6 @@
 """Each station's price a week ahead.
 
-A price is modelled as the series' own level plus a market that moves from day to day. The forecast
+A price is modelled as the series' own level plus its fuel's market on that day. The forecast
 has two parts, both learned from the weeks before the cutoff: whether the station will report at
 all, and how far its price will move if it does.
 """
@@ -20,7 +20,8 @@ from pumpledger.plans.price_trends import daily_closes
 from pumpledger.schemas import SERIES
 
 _WEEK = 7
-_DATE = ("price_date",)
+_FUEL = "fuel_type_code"
+_MARKET = (_FUEL, "price_date")
 
 # A new price this many pence from where the series belongs is a typing error, not a move to learn.
 _MISTYPED_BEYOND = 10
@@ -36,12 +37,11 @@ def forecast_prices(reports: DataFrame, cutoff: date, training_weeks: int = 4) -
     origins = F.lit([cutoff - timedelta(weeks=weeks) for weeks in range(training_weeks + 1)])
 
     known = closes.where(F.col("price_date") < cutoff).withColumn(WEIGHT, F.lit(1))
-    effects = fit_effects(known, "price", [SERIES, _DATE, SERIES])
+    effects = fit_effects(known, "price", [SERIES, _MARKET, SERIES])
     levels = effects[SERIES].select(*SERIES, F.col("effect").alias("level"))
     cases = _cases(closes, origins).join(levels, list(SERIES))
-    cases = join_on(cases, _market_at(effects[_DATE], origins), ["origin"], "left").withColumn(
-        "gap", F.col("level") + F.col("market") - F.col("last_price")
-    )
+    cases = join_on(cases, _market_at(effects[_MARKET], origins), [_FUEL, "origin"], "left")
+    cases = cases.withColumn("gap", F.col("level") + F.col("market") - F.col("last_price"))
     cases = materialize(cases.fillna(0.0, ["gap", "trend"]), "forecast-cases")
 
     is_past = F.col("origin") < cutoff
@@ -93,12 +93,12 @@ def _cases(closes: DataFrame, origins: Column) -> DataFrame:
 
 
 def _market_at(daily_effects: DataFrame, origins: Column) -> DataFrame:
-    """Per origin, the ``market`` in the week before it, and its ``trend`` from week to week."""
+    """Per fuel and origin, the ``market`` in the week before, and its weekly ``trend``."""
     age = F.datediff("origin", "price_date")
 
     def mean(weeks_ago: int) -> Column:
         in_week = age.between((weeks_ago - 1) * _WEEK + 1, weeks_ago * _WEEK)
         return F.avg(F.when(in_week, F.col("effect")))
 
-    per_origin = daily_effects.withColumn("origin", F.explode(origins)).groupBy("origin")
+    per_origin = daily_effects.withColumn("origin", F.explode(origins)).groupBy(_FUEL, "origin")
     return per_origin.agg(mean(1).alias("market"), (mean(1) - mean(2)).alias("trend"))

@@ -98,6 +98,12 @@ def test_forecasts_beat_the_last_price_without_seeing_the_future(archive):
     assert np.allclose(fetched(altered).forecast_price, rows.forecast_price, rtol=0, atol=1e-6)
 
 
+def test_forecasts_beat_the_last_price_even_when_the_market_turns(archive):
+    rows = fetched(forecast.forecast_prices(archive.price_reports, date(2025, 1, 10)))
+    errors = rows[["forecast_price", "last_price"]].sub(rows.actual_price, axis=0).abs().mean()
+    assert errors.forecast_price < errors.last_price
+
+
 def test_supermarkets_are_recognised_without_seeing_held_out_flags(spark, data_root):
     archive = Archive(spark, str(data_root / "sf0.1"))
     updates, reports = archive.station_updates, archive.price_reports
