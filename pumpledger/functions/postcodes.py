@@ -10,6 +10,9 @@ DISTRICT_PATTERN = "^[A-Z]{1,2}[0-9][0-9A-Z]?"
 _INWARD_LENGTH = 3
 _SHORTEST_WHOLE_POSTCODE = 5
 
+# Most postcodes arrive like this, and are passed through without being taken apart.
+_ALREADY_NORMAL = r"^[A-Z0-9]{2,} [A-Z0-9]{3}\z"
+
 
 def normalise_postcode(text: Column) -> Column:
     """Upper case, with one space before the last three characters and no other white space.
@@ -17,9 +20,12 @@ def normalise_postcode(text: Column) -> Column:
     Text too short to be a whole postcode gets no space, and blank text becomes null.
     """
     packed = F.upper(F.regexp_replace(text, r"\s+", ""))
-    outward = _SHORTEST_WHOLE_POSTCODE - _INWARD_LENGTH
-    spaced = F.regexp_replace(packed, rf"(?s)^(.{{{outward},}})(.{{{_INWARD_LENGTH}}})\z", "$1 $2")
-    return F.when(text.rlike(r"\S"), spaced)
+    spaced = F.overlay(packed, F.lit(" "), F.length(packed) - _INWARD_LENGTH + 1, 0)
+    return (
+        F.when(text.rlike(_ALREADY_NORMAL), text)
+        .when(F.length(packed) >= _SHORTEST_WHOLE_POSTCODE, spaced)
+        .when(packed != "", packed)
+    )
 
 
 def literal_postcode(text: Column) -> Column:

@@ -31,6 +31,9 @@ def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows spread by key over all shuffle partitions, ahead of a join that multiplies them.
 
     Adaptive execution sizes tasks by the bytes that go in, and would give such rows to too few.
+
+    They are spread by a hash of the keys, so that later aggregations keep their own shuffle. Spark
+    4.1 would drop it after a union of such rows, even if re-planning then repartitions an input.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, *keys)
+    return rows.repartition(partitions, F.xxhash64(*keys))

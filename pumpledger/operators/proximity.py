@@ -9,6 +9,7 @@ So a probe near a cluster of any size meets the blocks along its rim rather than
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,14 +18,14 @@ from pumpledger.folders import materialize
 from pumpledger.functions.geo import AXES, chord_of, surface_km, vector_length
 from pumpledger.operators.joins import join_on, spread
 
-Summaries = Mapping[str, Callable[[str], Column]]
-
+# The most distinct positions that a cube lists one by one.
 CUBE_CAPACITY = 128
 
 _SPLIT = 4
 _SMALLEST_SIDE_KM = 1e-9
-_CUBE = [f"_cube_{axis}" for axis in AXES]
-_SUBCUBE = [f"_subcube_{axis}" for axis in AXES]
+
+# Cubes go by a hash of their numbers. Two that share one only offer more points to be measured.
+_CUBE, _SUBCUBE = "_cube", "_subcube"
 _LOW = [f"_low_{axis}" for axis in AXES]
 _HIGH = [f"_high_{axis}" for axis in AXES]
 
@@ -34,94 +35,131 @@ def cube_numbers(side_km: float) -> list[Column]:
     return [F.floor(F.col(axis) / side_km) for axis in AXES]
 
 
-def within_radius(
-    probes: DataFrame,
-    points: DataFrame,
-    radius_km: float,
-    summaries: Summaries,
-    *,
-    probe_key: Sequence[str],
-    same: Sequence[str] = (),
-    apart: Sequence[str] = (),
-    find_nearest: bool = False,
-    capacity: int = CUBE_CAPACITY,
-) -> DataFrame:
-    """Each probe with groups of points that together are exactly the points within the radius.
-
-    Both sides have the columns of ``geo.to_point``, and match only if equal in ``same``.
-    ``probe_key`` tells probes apart. A result row has the probe's columns, the group's
-    ``summaries`` (columns of ``points`` and an aggregate that can be applied to its own results),
-    and the ``apart`` columns, in which the group's points agree.
-
-    ``reach_km`` is a distance within which all of a group lies, exact for a single position. With
-    ``find_nearest``, points at the probe's own position have a reach of 0, and the least positive
-    reach is the distance to the nearest other position.
+class _Level(NamedTuple):
+    """Cubes of one size: the points of the sparse ones, and the sub-cubes of the crowded ones."""
+
+    points: DataFrame
+    boxes: DataFrame | None = None
+    blocks: DataFrame | None = None
+
+
+class RadiusSearch:
+    """Finds the points within ``radius_km`` of probes. Both have the columns of ``geo.to_point``.
+
+    A probe matches only points that equal it in ``same``. It meets them in groups that agree in
+    ``apart``, each described by ``summaries``: columns of the points, and for each an aggregate
+    that can be applied to its own results. ``probe_key`` tells probes apart.
     """
-    radius = chord_of(radius_km)
-    side = 2 * radius
-    sites = points.groupBy(*same, *apart, *AXES).agg(*_summarised(summaries))
-    levels = list(_levels(materialize(sites, "sites"), side, same, apart, summaries, capacity))
-
-    nearest, farthest = _distances_to_box()
-    frontier = spread(probes, probe_key)
-    for cube, axis in zip(_CUBE, AXES):
-        first, last = (F.floor((F.col(axis) + shift) / side) for shift in (-radius, radius))
-        frontier = frontier.withColumn(cube, F.explode(F.sequence(first, last)))
-
-    settled, carried = [], [*probes.columns, *apart]
-    for depth, (lookup, entries) in enumerate(levels, start=1):
-        met = join_on(frontier, entries, lookup).where(nearest <= radius)
-        is_settled = farthest <= radius
-        if find_nearest and depth < len(levels):
-            of_probe = Window.partitionBy(*probe_key)
-            surely_within = F.min(F.when(farthest > 0, farthest)).over(of_probe)
-            is_settled &= (nearest == farthest) | (nearest >= surely_within)
-        met = met.withColumns({"_settled": is_settled, "reach_km": surface_km(farthest)})
-        if depth < len(levels):
-            met = materialize(met, "near-blocks")
-        settled.append(met.where("_settled").select(*carried, *summaries, "reach_km"))
-        opened = (F.col(subcube).alias(cube) for subcube, cube in zip(_SUBCUBE, _CUBE))
-        frontier = met.where(~F.col("_settled")).select(*carried, *opened)
-    return reduce(DataFrame.union, settled)
-
-
-def _summarised(summaries: Summaries) -> list[Column]:
-    return [combine(name).alias(name) for name, combine in summaries.items()]
-
-
-def _distances_to_box() -> tuple[Column, Column]:
-    """The chords from a probe to the nearest and to the farthest corner or face of an entry."""
+
+    def __init__(
+        self,
+        points: DataFrame,
+        radius_km: float,
+        summaries: Mapping[str, Callable[[str], Column]],
+        *,
+        same: Sequence[str] = (),
+        apart: Sequence[str] = (),
+    ):
+        self._radius = chord_of(radius_km)
+        self._top_side = 2 * self._radius
+        self._cube = [*same, _CUBE]
+        self._apart = list(apart)
+        self._described_by = [*apart, *summaries]
+        self._summaries = [combine(name).alias(name) for name, combine in summaries.items()]
+        self._nearest, self._farthest = _chords_to_box()
+        sites = points.groupBy(*same, *apart, *AXES).agg(*self._summaries)
+        self._levels = list(self._subdivided(materialize(sites, "sites")))
+
+    def within(self, probes: DataFrame, probe_key: Sequence[str]) -> DataFrame:
+        """Each probe with groups that together are exactly the points within the radius.
+
+        ``at_probe`` marks the groups that any point at the probe's own position belongs to.
+        """
+        frontier, found = self._first_cubes(probes, probe_key), []
+        is_inside = self._farthest <= self._radius
+        for points, boxes, blocks in self._levels:
+            found.append(self._touched(frontier, points))
+            if boxes is not None:
+                met = self._touched(frontier, boxes)
+                found.append(join_on(met.where(is_inside), blocks, [*self._cube, _SUBCUBE]))
+                frontier = _opened(met.where(~is_inside), probes, probe_key)
+        at_probe = (F.col("_gap") == 0).alias("at_probe")
+        return _stacked(found).select(*probes.columns, *self._described_by, at_probe)
+
+    def closest(self, probes: DataFrame, probe_key: Sequence[str]) -> DataFrame:
+        """Each probe with a few single positions within the radius, and their ``distance_km``.
+
+        They include the probe's own position and the nearest other, as far as those have points.
+        """
+        frontier, found = self._first_cubes(probes, probe_key), []
+        elsewhere = F.when(self._farthest > 0, self._farthest)
+        surely_within = F.min(elsewhere).over(Window.partitionBy(*probe_key))
+        for points, boxes, _ in self._levels:
+            found.append(self._touched(frontier, points))
+            if boxes is not None:
+                bounded = self._touched(frontier, boxes).withColumn("_bound", surely_within)
+                promising = bounded.where(F.col("_gap") <= F.coalesce("_bound", F.lit(0.0)))
+                frontier = _opened(promising, probes, probe_key)
+        distance = surface_km(F.col("_gap")).alias("distance_km")
+        return _stacked(found).select(*probes.columns, *self._described_by, distance)
+
+    def _first_cubes(self, probes: DataFrame, probe_key: Sequence[str]) -> DataFrame:
+        """Each probe with the at most eight cubes of the top level that its radius reaches."""
+        rows = spread(probes, probe_key)
+        for axis in AXES:
+            first = F.floor((F.col(axis) - self._radius) / self._top_side)
+            last = F.floor((F.col(axis) + self._radius) / self._top_side)
+            rows = rows.withColumn(f"_number_{axis}", F.explode(F.sequence(first, last)))
+        cube = F.xxhash64(*(f"_number_{axis}" for axis in AXES))
+        return rows.select(*probes.columns, cube.alias(_CUBE))
+
+    def _touched(self, frontier: DataFrame, boxed: DataFrame) -> DataFrame:
+        """Probes with the boxes in their cubes that the radius reaches, and the gap to each."""
+        met = join_on(frontier, boxed, self._cube).where(self._nearest <= self._radius)
+        return met.withColumn("_gap", self._nearest)
+
+    def _subdivided(self, sites: DataFrame) -> Iterator[_Level]:
+        cube, subcube, side = self._cube, [*self._cube, _SUBCUBE], self._top_side
+        extent = [F.min(axis).alias(low) for low, axis in zip(_LOW, AXES)]
+        extent += [F.max(axis).alias(high) for high, axis in zip(_HIGH, AXES)]
+        while True:
+            sites = sites.withColumn(_CUBE, F.xxhash64(*cube_numbers(side)))
+            sites = sites.withColumn(_SUBCUBE, F.xxhash64(*cube_numbers(side / _SPLIT)))
+            sizes = sites.groupBy(*cube).agg(F.count_distinct(*AXES).alias("positions"))
+            crowded = sizes.where(F.col("positions") > CUBE_CAPACITY)
+            if side < _SMALLEST_SIDE_KM or crowded.isEmpty():
+                yield _Level(_as_boxes(sites))
+                return
+            crowded = materialize(crowded, "crowded-cubes")
+            sparse = join_on(sites, crowded, cube, "left_anti")
+            sites = materialize(join_on(sites, crowded, cube, "left_semi"), "crowded-sites")
+            boxes = materialize(sites.groupBy(*subcube).agg(*extent), "boxes")
+            blocks = sites.groupBy(*subcube, *self._apart).agg(*self._summaries)
+            yield _Level(_as_boxes(sparse), boxes, blocks)
+            side /= _SPLIT
+
+
+def _stacked(parts: Sequence[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _as_boxes(sites: DataFrame) -> DataFrame:
+    """A single position is a box of no size."""
+    corners = {corner: F.col(axis) for corner, axis in zip(_LOW + _HIGH, AXES * 2)}
+    return sites.withColumns(corners).drop(*AXES)
+
+
+def _opened(met: DataFrame, probes: DataFrame, probe_key: Sequence[str]) -> DataFrame:
+    """The sub-cubes that probes have met, as the cubes to look into at the next level."""
+    frontier = met.select(*probes.columns, F.col(_SUBCUBE).alias(_CUBE))
+    return spread(materialize(frontier, "frontier"), probe_key)
+
+
+def _chords_to_box() -> tuple[Column, Column]:
+    """The chords from a probe to the nearest and to the farthest point of a box."""
     gaps, spans = [], []
     for axis, low, high in zip(AXES, _LOW, _HIGH):
         below, above = F.col(low) - F.col(axis), F.col(axis) - F.col(high)
         gaps.append(F.greatest(below, above, F.lit(0.0)))
         spans.append(F.least(below, above))
     return vector_length(gaps), vector_length(spans)
-
-
-def _levels(
-    sites: DataFrame,
-    side: float,
-    same: Sequence[str],
-    apart: Sequence[str],
-    summaries: Summaries,
-    capacity: int,
-) -> Iterator[tuple[list[str], DataFrame]]:
-    """For ever smaller cubes, the columns to look a cube up by and the entries that it lists."""
-    lookup = [*same, *_CUBE]
-    as_box = {corner: F.col(axis) for corner, axis in zip(_LOW + _HIGH, AXES * 2)}
-    box = [F.min(axis).alias(low) for low, axis in zip(_LOW, AXES)]
-    box += [F.max(axis).alias(high) for high, axis in zip(_HIGH, AXES)]
-    while True:
-        numbers = cube_numbers(side) + cube_numbers(side / _SPLIT)
-        sites = sites.withColumns(dict(zip(_CUBE + _SUBCUBE, numbers)))
-        crowded = sites.groupBy(*lookup).count().where(F.col("count") > capacity).drop("count")
-        if side < _SMALLEST_SIDE_KM or crowded.isEmpty():
-            yield lookup, sites.withColumns(as_box).drop(*AXES)
-            return
-        listed = join_on(sites, crowded, lookup, "left_anti").withColumns(as_box).drop(*AXES)
-        sites = materialize(join_on(sites, crowded, lookup, "left_semi"), "crowded-sites")
-        blocks = sites.groupBy(*same, *apart, *_CUBE, *_SUBCUBE).agg(*box, *_summarised(summaries))
-        yield lookup, listed.unionByName(blocks)
-        lookup = [*same, *apart, *_CUBE]
-        side /= _SPLIT

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pumpledger.folders import materialize
@@ -11,7 +11,7 @@ from pumpledger.functions.stations import plain_brand
 from pumpledger.operators.components import connected_components, with_component
 from pumpledger.operators.joins import join_on
 from pumpledger.operators.medians import WEIGHT, weighted_count
-from pumpledger.operators.proximity import cube_numbers, within_radius
+from pumpledger.operators.proximity import RadiusSearch, cube_numbers
 from pumpledger.plans import records
 from pumpledger.plans.price_trends import PETROL
 from pumpledger.schemas import SERIES
@@ -25,28 +25,31 @@ def local_competition(reports: DataFrame, updates: DataFrame, radius_km: float =
     """Each current price against those of the other open stations within the radius."""
     offers = materialize(_in_space(records.located_prices(reports, updates)), "located-prices")
     rivals = offers.withColumnRenamed("price", "rival_price").withColumn(WEIGHT, F.lit(1))
-    near = within_radius(
-        offers,
-        rivals,
-        radius_km,
-        {WEIGHT: F.sum},
-        probe_key=SERIES,
-        same=["fuel_type_code"],
-        apart=["rival_price"],
-        find_nearest=True,
+    search = RadiusSearch(
+        rivals, radius_km, {WEIGHT: F.sum}, same=["fuel_type_code"], apart=["rival_price"]
     )
+    price, rival_price = F.col("price"), F.col("rival_price")
+
+    def without_itself(groups: DataFrame, at_own_position: Column) -> DataFrame:
+        itself = (at_own_position & (rival_price == price)).cast("int")
+        return groups.withColumn(WEIGHT, F.col(WEIGHT) - itself)
 
-    # Every station meets itself, in the group at its own position and price.
-    price, rival_price, reach = F.col("price"), F.col("rival_price"), F.col("reach_km")
-    holds_itself = (reach == 0) & (rival_price == price)
-    others = near.withColumn(WEIGHT, F.col(WEIGHT) - holds_itself.cast("int"))
     is_rival = F.col(WEIGHT) > 0
-    return others.groupBy(*SERIES, "price").agg(
-        weighted_count().alias("rivals"),
-        weighted_count(rival_price < price).alias("cheaper_rivals"),
-        F.min(F.when(is_rival, rival_price)).alias("lowest_rival_price"),
-        F.min(F.when(is_rival, reach)).alias("nearest_km"),
+    compared = (
+        without_itself(search.within(offers, SERIES), F.col("at_probe"))
+        .groupBy(*SERIES, "price")
+        .agg(
+            weighted_count().alias("rivals"),
+            weighted_count(rival_price < price).alias("cheaper_rivals"),
+            F.min(F.when(is_rival, rival_price)).alias("lowest_rival_price"),
+        )
+    )
+    nearest = (
+        without_itself(search.closest(offers, SERIES), F.col("distance_km") == 0)
+        .groupBy(*SERIES)
+        .agg(F.min(F.when(is_rival, F.col("distance_km"))).alias("nearest_km"))
     )
+    return compared.join(nearest, list(SERIES))
 
 
 def cheapest_near_postcode(
@@ -63,9 +66,9 @@ def cheapest_near_postcode(
     )
     centres = _in_space(records.located(postcodes.select("postcode", *records.POSITION)))
     centres = materialize(centres, "postcode-centres")
-    summaries = {"stations": F.sum, "best": F.min}
     found = (
-        within_radius(centres, stations, radius_km, summaries, probe_key=["postcode"])
+        RadiusSearch(stations, radius_km, {"stations": F.sum, "best": F.min})
+        .within(centres, ["postcode"])
         .groupBy("postcode")
         .agg(F.sum("stations").alias("stations"), F.min("best").alias("best"))
     )
@@ -90,14 +93,9 @@ def local_markets(updates: DataFrame, link_km: float = 2.0) -> DataFrame:
     states = records.open_stations(updates, "brand_name", *records.POSITION)
     stations = _in_space(records.located(states)).withColumn("cube", cube)
     stations = materialize(stations, "located-stations")
-    links = within_radius(
-        stations.select("cube", *AXES).distinct(),
-        stations.select(F.col("cube").alias("near_cube"), *AXES, F.lit(1).alias(WEIGHT)),
-        link_km,
-        {WEIGHT: F.sum},
-        probe_key=AXES,
-        apart=["near_cube"],
-    )
+    neighbours = stations.select(F.col("cube").alias("near_cube"), *AXES, F.lit(1).alias(WEIGHT))
+    search = RadiusSearch(neighbours, link_km, {WEIGHT: F.sum}, apart=["near_cube"])
+    links = search.within(stations.select("cube", *AXES).distinct(), AXES)
     components = connected_components(links.select("cube", "near_cube"))
     members = with_component(stations, "cube", components).select(
         "forecourt_id", "component", plain_brand(F.col("brand_name")).alias("brand")

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pumpledger.functions.geo import to_point
-from pumpledger.operators.proximity import CUBE_CAPACITY, within_radius
+from pumpledger.operators.proximity import CUBE_CAPACITY, RadiusSearch
 from pumpledger.queries import market, plain_sql
 from tests.comparing import assert_matches_sql, write_archive
 
@@ -61,7 +61,7 @@ def test_a_cluster_inside_the_radius_is_met_as_a_few_blocks(spark):
     position = to_point(51 + F.col("id") % 60 / 6000, F.floor(F.col("id") / 60) / 4000)
     cluster = spark.range(size).withColumns(position)
     counted = cluster.withColumn("points", F.lit(1))
-    met = within_radius(cluster, counted, 5.0, {"points": F.sum}, probe_key=["id"])
+    met = RadiusSearch(counted, 5.0, {"points": F.sum}).within(cluster, ["id"])
     rows, points = met.agg(F.count("*"), F.sum("points")).first()
     assert points == size * size
     assert rows <= 8 * size
