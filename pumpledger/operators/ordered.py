@@ -7,8 +7,8 @@ single task. These operators cut every timeline into hours and work in two steps
 2. across those edge rows of each key, of which there are only a few per hour of the calendar.
 
 Inner rows pass through the second step in a lane of their own hour, so the plan is a straight line
-with no join, no sampling and no second read of the input. Times must not be null, and callers
-reduce copies to one row per instant first.
+with no join, no sampling and no second read of the input. Times must not be null and, unless
+stated otherwise, are unique within a key.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -79,8 +79,10 @@ def accumulate(
     """Replace columns by their running value along each key's timeline, this row included.
 
     Columns in ``add_up`` become running sums, and those in ``carry`` the last non-null value.
-    ``then_by`` orders rows of the same instant. A third step hands what earlier hours brought
-    from the first row of each hour to the others.
+    A third step hands what earlier hours brought from the first row of each hour to the others.
+
+    Rows may share an instant. They are then ordered by ``then_by`` and by all other columns, so
+    that every step, and every retry of a lost task, agrees on which of them comes first.
     """
 
     def running(name: str, value: Column) -> Column:
@@ -91,15 +93,17 @@ def accumulate(
             return F.coalesce(name, F.lit(0)) + F.coalesce(earlier, F.lit(0))
         return F.coalesce(name, earlier)
 
-    in_hour = Window.partitionBy(*keys, _HOUR).orderBy(time, *then_by)
-    in_lane = Window.partitionBy(*keys, _LANE).orderBy(time, *then_by)
-    this_hour, earlier_hours, totals = {}, {}, {}
+    others = [name for name in rows.columns if name not in (*keys, time, *then_by)]
+    in_hour = Window.partitionBy(*keys, _HOUR).orderBy(time, *then_by, *others)
+    in_lane = Window.partitionBy(*keys, _LANE).orderBy(_HOUR, "_place")
+    by_place = Window.partitionBy(*keys, _HOUR).orderBy("_place")
+    this_hour, earlier_hours, totals = {"_place": F.row_number().over(in_hour)}, {}, {}
     for name in (*add_up, *carry):
         brought = f"_earlier_{name}"
         hour_result = F.when(F.col(_TAIL), F.col(name))
         this_hour[name] = running(name, F.col(name)).over(_so_far(in_hour))
         earlier_hours[brought] = running(name, hour_result).over(_so_far(in_lane, -1))
-        totals[name] = combined(name, F.first(brought).over(_so_far(in_hour)))
+        totals[name] = combined(name, F.first(brought).over(_so_far(by_place)))
     within_hours = _with_hour(rows, time).withColumns(this_hour | _edge_marks(time, in_hour))
     across_hours = _with_lane(within_hours).withColumns(earlier_hours)
     return across_hours.withColumns(totals).select(*rows.columns)

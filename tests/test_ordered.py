@@ -62,6 +62,15 @@ def test_accumulated_columns_equal_running_aggregates(rows):
     )
 
 
+def test_rows_of_the_same_instant_accumulate_in_the_order_of_their_columns(rows):
+    tied = rows.withColumn("value", F.explode(F.lit([3, 1, 2, 2, 5]))).repartition(5)
+    whole = Window.partitionBy("key").orderBy("time", "value")
+    running = F.sum("value").over(whole.rowsBetween(Window.unboundedPreceding, 0))
+    assert_rows(
+        accumulate(tied, ["key"], "time", add_up=["value"]), tied.withColumn("value", running)
+    )
+
+
 def test_runs_are_joined_across_any_number_of_hours(rows):
     expected = []
     for key, line in timelines(1).items():
@@ -91,6 +100,8 @@ def test_as_of_join_takes_the_version_at_or_before_each_fact(spark, rows):
     ]
     known = frame(spark, "key int, since timestamp_ntz, state int", flattened(versions))
     assert_rows(as_of_join(rows, known, ["key"], "time", "since"), expected)
+    tripled = rows.union(rows).union(rows)
+    assert_rows(as_of_join(tripled, known, ["key"], "time", "since"), expected * 3)
 
 
 def test_totals_between_include_the_start_and_exclude_the_end(spark, rows):
