@@ -20,9 +20,11 @@ class FileSystem:
         self._files = self._path(root).getFileSystem(settings)
 
     def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at the path."""
         return self._files.exists(self._path(path))
 
     def make_folder(self, path: str) -> None:
+        """Make a folder and its parents, unless they exist."""
         self._files.mkdirs(self._path(path))
 
     def names_in(self, folder: str) -> list[str]:

@@ -2,7 +2,7 @@
 
 Space is cut into cubes, and a probe looks into the few that its radius touches. A cube with few
 points lists them. A crowded cube lists its sub-cubes instead, each as one block with a bounding
-box and a summary of its points. A block wholly inside the radius counts as one row, a block wholly
+box and a summary of its points. A block wholly inside the radius is taken whole, a block wholly
 outside is dropped, and only a block that the radius cuts through is opened at the next level.
 So a probe near a cluster of any size meets the blocks along its rim rather than every point.
 """

@@ -82,6 +82,8 @@ def snapshots(
     )
     entrants = rows.where(F.col(time) <= ordered[-1]).withColumn("_first", first_reached)
     winners = greatest_per_key(entrants, [*keys, "_first"], [time])
+
+    # The window sees at most one row per moment.
     replaced = F.lead("_first", 1, len(ordered)).over(Window.partitionBy(*keys).orderBy("_first"))
     standing = F.slice(F.array(*ordered), F.col("_first") + 1, F.col("_replaced") - F.col("_first"))
     return winners.withColumn("_replaced", replaced).select(

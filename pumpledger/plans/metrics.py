@@ -15,7 +15,7 @@ from pumpledger.operators.medians import (
     weighted_median,
 )
 from pumpledger.operators.metric_view import Dimension, Lookup, Measure, MetricView
-from pumpledger.schemas import EXACT_PENCE, STATION
+from pumpledger.schemas import EXACT_PENCE, POSTCODES, STATION, omit
 
 _FUEL = "fuel_type_description"
 
@@ -84,9 +84,22 @@ class StarSchema:
 
         ``price_postcode`` is the fact's own postcode; ``postcode`` is the active station's.
         """
-        joined = self.cleaned_view(price_facts).star()
-        return joined.withColumnsRenamed(
-            {"postcode": "price_postcode", "station_postcode": "postcode"}
+        return self.cleaned_view(price_facts).star().select(
+            "forecourt_id",
+            F.col("postcode").alias("price_postcode"),
+            "reported_name",
+            "fuel_type_code",
+            "last_update",
+            "price",
+            "original_price",
+            _FUEL,
+            *omit(POSTCODES, "postcode"),
+            "trading_name",
+            "brand_name",
+            "forecourt_type",
+            F.col("station_postcode").alias("postcode"),
+            "reported_latitude",
+            "reported_longitude",
         )
 
     def _view(self, facts: DataFrame, dimensions: dict[str, Dimension]) -> MetricView:

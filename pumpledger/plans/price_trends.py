@@ -88,6 +88,8 @@ def daily_price_index(reports: DataFrame, carry_days: int = 30) -> DataFrame:
     price per day. Running totals of those counts are each day's tally of prices.
     """
     date = F.col("price_date")
+
+    # The window sees one row per date, however many reports the series has.
     next_close = F.lead(date).over(Window.partitionBy(*SERIES).orderBy(date))
     given_up = F.least(next_close, F.date_add(date, carry_days + 1))
     moves = unpivot_groups(

@@ -71,7 +71,8 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float = 0.01
     """The non-empty texts that fill at least ``share`` of a column, without shuffling the others.
 
     A first pass with ``2 / share`` counters per column finds candidates, among them every frequent
-    value. A second pass counts only those.
+    value. A second pass counts only those. They can be broadcast, as there are never more of them
+    than counters.
     """
     counters = rows.freqItems(list(columns), share / 2).toDF(*columns)
     each_column = {name: {"column_value": F.col(name)} for name in columns}

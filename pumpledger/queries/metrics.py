@@ -13,13 +13,7 @@ _OFF_MOTORWAY = {"forecourt_type": ["Supermarket", "Other"]}
 
 def price_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest prices joined to the postcode, fuel and station dimensions."""
-    return Layers.of_archive(spark, data_dir).price_star.select(
-        *("price_postcode", "reported_name", "fuel_type_code"),
-        *("last_update", "price", "original_price", "fuel_type_description"),
-        *("geographic_postcode", "outward_postcode", "latitude", "longitude"),
-        *("trading_name", "brand_name", "forecourt_type", "postcode"),
-        *("reported_latitude", "reported_longitude"),
-    )
+    return Layers.of_archive(spark, data_dir).price_star.drop("forecourt_id")
 
 
 def prices_by_area(spark: SparkSession, data_dir: str) -> DataFrame:

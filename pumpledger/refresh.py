@@ -32,8 +32,8 @@ BatchStep = Callable[[Warehouse, int], None]
 def refresh(landing: Landing, warehouse: Warehouse, *, strict: bool = False) -> None:
     """Bring every table up to date with the landed files.
 
-    An impossible price fails the run under the rule ``no_outrageous_prices``, and so does
-    unreadable text if ``strict``. Gold is written last, so it then stays as it was.
+    An impossible price fails the run under the rule ``no_outrageous_prices``. With ``strict``,
+    unreadable text fails it too. Gold is written last, so it then stays as it was.
     """
 
     def prices() -> None:

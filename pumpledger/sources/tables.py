@@ -162,9 +162,11 @@ class KeyedTable:
         self.log = Table(spark, path, self.schema | marks)
 
     def checkpoint_folder(self) -> str:
+        """As for ``Table``."""
         return self.log.checkpoint_folder()
 
     def last_batch(self) -> int:
+        """As for ``Table``."""
         return self.log.last_batch()
 
     def superseded_folders(self) -> list[str]:
