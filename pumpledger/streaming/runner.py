@@ -14,14 +14,16 @@ from pumpledger.sources.tables import KeyedTable, Table
 BatchHandler = Callable[[DataFrame, int], None]
 
 
-def drain(stream: DataFrame, target: Table | KeyedTable, handle: BatchHandler) -> None:
+def drain(
+    stream: DataFrame, target: Table | KeyedTable, handle: BatchHandler, output_mode: str = "append"
+) -> None:
     """Give ``handle`` each batch that no earlier run finished, with its number, and then stop.
 
     Progress is kept with the ``target`` table. A batch that was interrupted comes again with the
     same rows and number. Tables ignore a number that they hold, so each row counts exactly once.
     """
     writer = stream.writeStream.foreachBatch(handle).trigger(availableNow=True)
-    query = writer.option("checkpointLocation", target.checkpoint_folder()).start()
+    query = writer.start(outputMode=output_mode, checkpointLocation=target.checkpoint_folder())
     try:
         query.awaitTermination()
     finally:
