@@ -6,8 +6,8 @@ dimensions, so some v has an even overlap with all of them and its mask hides th
 fingerprints within distance r are certain to share a bucket.
 
 Equal fingerprints are searched once. A bucket too large for one task is covered again, on the bits
-that its mask left open. That halves them each time, so the search ends, and loses no link. A bucket
-reports a spanning forest of its links, never all pairs.
+that its mask left open. That about halves them each time, so the search ends, and loses no link. A
+bucket reports a spanning forest of its links, never all pairs.
 """
 
 from collections.abc import Iterator
@@ -55,8 +55,12 @@ def simhash(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
 
 
 def covering_masks(radius: int, agreed: int = 0) -> list[int]:
-    """Signed masks that contain ``agreed``, one of which hides any ``radius`` other bits."""
-    vectors = range(1, 2 << radius)
+    """Signed masks that contain ``agreed``, one of which hides any ``radius`` other bits.
+
+    Vectors of odd weight are dealt first, the unit ones foremost. Every mask then gains some bit as
+    long as more than ``radius`` are open, and half of them if ``2 ** radius`` are.
+    """
+    vectors = sorted(range(1, 2 << radius), key=lambda v: (v.bit_count() % 2 == 0, v.bit_count()))
     open_bits = [bit for bit in range(64) if not agreed >> bit & 1]
     masks = set()
     for table in vectors:
