@@ -78,7 +78,7 @@ class DedupIndex:
 
         states = _keepers(self._arrivals.follow(), "digest")
         with _settings(self._spark, _DISK_BACKED_STATE):
-            drain(states, self._states, self._states.append, output_mode="update")
+            drain(states, self._states, self._log_states, output_mode="update")
 
     def decisions(self) -> DataFrame:
         """For each row taken in: ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``digest``."""
@@ -99,6 +99,13 @@ class DedupIndex:
         cleared = rows.join(spots, _on_spot(), "left_semi").join(copies, "locator", "left_anti")
         return clear.unionByName(cleared).drop("locator").toDF(*self._schema.names)
 
+    def _log_states(self, states: DataFrame, batch: int) -> None:
+        """A replayed batch may be logged already, but still has to run for its state to commit."""
+        if batch > self._states.last_batch():
+            self._states.append(states, batch)
+        else:
+            states.write.format("noop").mode("append").save()
+
     def _located(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         rows = reader.schema(self._schema).parquet(self._pattern)
         origin = rows.metadataColumn("_metadata")
