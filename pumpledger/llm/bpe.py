@@ -8,7 +8,7 @@ number at a time, and tokens stream back through an incremental UTF-8 decoder.
 import codecs
 import json
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,8 @@ from tokenizers import Tokenizer
 from pumpledger.llm.batches import map_texts, slices
 from pumpledger.llm.transducer import Transducer
 
-_WORDS_AT_ONCE = 500_000
+_BYTES_AT_ONCE = 2_000_000
+_WORDS_AT_ONCE = 400_000
 _TOKENS_AT_ONCE = 8_192
 
 # The word pattern of byte-level files that name none of their own.
@@ -77,7 +78,7 @@ class BytePairCodec:
 
     def encode(self, text: Column) -> Column:
         """The ids of a whole text, as an array. Null and empty texts have none."""
-        return map_texts(text, self._encode_all, "array<int>", slice_bytes=3_000_000)
+        return map_texts(text, self._encode_all, "array<int>", _BYTES_AT_ONCE)
 
     def encode_documents(self, docs: DataFrame) -> DataFrame:
         """``doc_id`` and ``ids`` of every row, repeated ones included, with no shuffle."""
@@ -89,25 +90,27 @@ class BytePairCodec:
         A file without a decoder prescribes the tokens' own spellings with spaces between them.
         ``readable`` gives the bytes they stand for instead, with a space after each word's end.
         """
-        as_bytes = readable or self._has_decoder
-        decoder = self.decoder(as_bytes)
-
-        def decoded(row: np.ndarray) -> str:
-            starts = range(0, len(row), _TOKENS_AT_ONCE)
-            text = "".join(decoder.stream(row[at : at + _TOKENS_AT_ONCE] for at in starts))
-            return text if as_bytes else text.removeprefix(" ")
+        decode_all = self._list_decoder(readable)
 
         @F.arrow_udf("string")
         def decode_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for batch in batches:
-                lengths = pc.list_value_length(batch).fill_null(0)
-                for part in slices(lengths, limit=250_000):
-                    flat = batch[part].flatten().fill_null(-1).to_numpy()
-                    rows = np.split(flat, lengths[part].to_numpy().cumsum()[:-1])
-                    yield pa.array(map(decoded, rows), pa.string())
+                for rows in slices(pc.list_value_length(batch), limit=_WORDS_AT_ONCE):
+                    yield decode_all(batch[rows])
 
         return decode_ids(ids)
 
+    def round_trip(self, text: Column) -> Column:
+        """A struct of the text's ``ids`` and their ``decoded`` text, made by one Python worker."""
+        decode_all = self._list_decoder(readable=False)
+
+        def there_and_back(texts: list[bytes]) -> pa.Array:
+            ids = self._encode_all(texts)
+            return pa.StructArray.from_arrays([ids, decode_all(ids)], ["ids", "decoded"])
+
+        fields = "struct<ids:array<int>,decoded:string>"
+        return map_texts(text, there_and_back, fields, _BYTES_AT_ONCE)
+
     def decoder(self, as_bytes: bool = True) -> Decoder:
         """A decoder of the bytes that tokens stand for, or else of their spellings after a space."""
         tokens = self._vocabulary | self._special
@@ -123,6 +126,22 @@ class BytePairCodec:
 
         return Decoder({number: spelling(token) for token, number in tokens.items()})
 
+    def _list_decoder(self, readable: bool) -> Callable[[pa.ListArray], pa.Array]:
+        as_bytes = readable or self._has_decoder
+        decoder = self.decoder(as_bytes)
+
+        def decoded(ids: np.ndarray) -> str:
+            starts = range(0, len(ids), _TOKENS_AT_ONCE)
+            text = "".join(decoder.stream(ids[at : at + _TOKENS_AT_ONCE] for at in starts))
+            return text if as_bytes else text.removeprefix(" ")
+
+        def decode_all(rows: pa.ListArray) -> pa.Array:
+            ends = pc.list_value_length(rows).fill_null(0).to_numpy().cumsum()
+            flat = rows.flatten().fill_null(-1).to_numpy()
+            return pa.array(map(decoded, np.split(flat, ends)[:-1]), pa.string())
+
+        return decode_all
+
     def _encode_all(self, texts: list[bytes]) -> pa.Array:
         words, encoded, word_counts = [], [], np.zeros(len(texts) + 1, np.int64)
         for number, text in enumerate(texts, start=1):

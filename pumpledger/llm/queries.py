@@ -53,12 +53,12 @@ def standard_codec(tokenizer_dir: str | None = None) -> BytePairCodec:
 
 def round_trip(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
     """Each row's token ``ids``, with their number and digests of them and of their decoding."""
-    ids = F.col("ids")
-    return codec.encode_documents(docs).select(
+    ids = F.col("trip.ids")
+    return docs.select("doc_id", codec.round_trip(F.col("text")).alias("trip")).select(
         "doc_id",
         F.size(ids).cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", ids.cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(codec.decode(ids), 256).alias("decoded_sha256"),
+        F.sha2("trip.decoded", 256).alias("decoded_sha256"),
         ids,
     )
 
