@@ -11,8 +11,10 @@ _TIME_SHAPE = r"^[A-Za-z]{3} [A-Za-z]{3} \d\d (?!0000)\d{4} \d\d:\d\d:\d\d GMT\+
 _TIME_FORMAT = "MMM dd yyyy HH:mm:ss 'GMT'Z"
 _TIME_POSITION, _TIME_LENGTH = 5, 29
 
-# Exponents stop at four digits, because rounding 1e-999999999 would stall a task.
-_NUMBER_SHAPE = r"^ *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?0*\d{1,4})? *\z"
+_MANTISSA = r"^ *+[+-]?(?:\d++(?:\.\d*+)?|\.\d++)"
+_PLAIN_NUMBER = rf"{_MANTISSA} *\z"
+_WITH_EXPONENT = rf"{_MANTISSA}[eE]([+-]?\d++) *\z"
+_MOST_DECIMAL_DIGITS = 38
 
 
 def blank_to_null(text: Column) -> Column:
@@ -32,8 +34,20 @@ def parse_instant(text: Column) -> Column:
 
 
 def parse_decimal(text: Column, kind: str) -> Column:
-    """A decimal number rounded half away from zero, or null if it does not fit the type."""
-    return F.when(text.rlike(_NUMBER_SHAPE), text).try_cast(kind)
+    """A decimal number rounded half away from zero, or null if it does not fit the type.
+
+    An exponent that no digits of the text could offset decides alone between zero and oversized,
+    as building 1e-999999999 in order to round it would stall a task.
+    """
+    exponent = F.regexp_extract(text, _WITH_EXPONENT, 1).try_cast("double")
+    reach = F.length(text) + _MOST_DECIMAL_DIGITS
+    return (
+        F.when(text.rlike(_PLAIN_NUMBER), text)
+        .when(exponent.isNull(), F.lit(None))
+        .when((exponent < -reach) | ~text.rlike("^[^eE1-9]*+[1-9]"), "0")
+        .when(exponent <= reach, text)
+        .try_cast(kind)
+    )
 
 
 def parse(text: Column, kind: str) -> Column:
