@@ -3,25 +3,41 @@
 One edit spoils at most one of a text's non-overlapping chunks. Of any k + 1 chunks, one therefore
 occurs unchanged, and at most k places away, in every text within k edits (Qin and others,
 "Efficient exact edit similarity query processing with the asymmetric signature scheme", SIGMOD
-2011). Each text searches by its rarest chunks, so wording that many share brings no candidates.
+2011). Each text searches by its rarest chunks.
+
+Short texts, and those that are mostly shared wording, have too few rare chunks. Where a chunk is
+crowded, its texts meet by their deletion neighbourhoods instead: two texts within k edits become
+equal if up to k characters are deleted from each, none of them in a beginning or ending that they
+share. Both ways are exact. Each chunk takes the cheaper, so a text's cost is bounded by its length.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pumpledger.folders import materialize
 from pumpledger.operators.joins import join_on, spread
 
 _CHUNK = 3
 
+# So few searchers are cheaper to pair up directly, however short their texts are.
+_HANDFUL = 32
+
 
 def similar_pairs(rows: DataFrame, keys: Sequence[str], text: str, max_edits: int) -> DataFrame:
     """Every pair of different texts with equal keys that lie at most ``max_edits`` edits apart.
 
     The result has the keys, the texts as ``first`` and ``second`` (the greater), and ``edits``.
     """
-    needed = max_edits + 1
+    edits = F.levenshtein("first", "second", max_edits)
+    measured = candidate_pairs(rows, keys, text, max_edits).withColumn("edits", edits)
+    return measured.where(F.col("edits") >= 0).distinct()
+
+
+def candidate_pairs(rows: DataFrame, keys: Sequence[str], text: str, max_edits: int) -> DataFrame:
+    """The pairs that ``similar_pairs`` has to measure, some of them more than once."""
+    needed, gram_key = max_edits + 1, [*keys, "_gram"]
     texts = rows.select(*keys, F.col(text).alias("_text")).distinct()
 
     # The same ending on all texts changes no distance, and gives the shortest enough chunks.
@@ -29,23 +45,68 @@ def similar_pairs(rows: DataFrame, keys: Sequence[str], text: str, max_edits: in
     last_chunk = F.greatest(F.length("_text") - 1, F.lit(max_edits * _CHUNK))
     grams = texts.withColumn("_at", F.explode(F.sequence(F.lit(0), last_chunk + max_edits)))
     grams = grams.withColumn("_gram", F.substr(padded, F.col("_at") + 1, F.lit(_CHUNK)))
-    gram_key = [*keys, "_gram"]
 
     chunks = grams.where((F.col("_at") % _CHUNK == 0) & (F.col("_at") <= last_chunk))
     by_rarity = Window.partitionBy(*keys, "_text").orderBy("count", "_at")
-    searches = (
-        join_on(chunks, grams.groupBy(*gram_key).count(), gram_key)
-        .withColumn("_rarity", F.row_number().over(by_rarity))
-        .where(F.col("_rarity") <= needed)
-        .select(*gram_key, F.col("_text").alias("first"), F.col("_at").alias("_expected_at"))
-    )
+    ranked = join_on(chunks, grams.groupBy(*gram_key).count(), gram_key)
+    ranked = ranked.withColumn("_rarity", F.row_number().over(by_rarity))
+    searches = materialize(ranked.where(F.col("_rarity") <= needed).select(grams.columns), "chunks")
+
+    busy = searches.groupBy(*gram_key).count().where(F.col("count") > _HANDFUL)
+    if busy.isEmpty():
+        return _by_chunk(searches, grams, keys, max_edits)
+    crowded = materialize(_crowded(join_on(grams, busy, gram_key), gram_key, max_edits), "crowded")
+    sparse = join_on(searches, crowded, gram_key, "left_anti")
+    crowds = join_on(grams, crowded, gram_key).select(*keys, "_text", "_head", "_tail").distinct()
+    return _by_chunk(sparse, grams, keys, max_edits).union(_by_deletions(crowds, keys, max_edits))
 
-    searches = spread(searches, [*keys, "first"])
-    found = join_on(searches, grams.withColumnRenamed("_text", "second"), gram_key)
+
+def _by_chunk(
+    searches: DataFrame, grams: DataFrame, keys: Sequence[str], max_edits: int
+) -> DataFrame:
+    searches = searches.withColumnsRenamed({"_text": "first", "_at": "_expected_at"})
+    holders = grams.withColumnRenamed("_text", "second")
+    found = join_on(spread(searches, [*keys, "first"]), holders, [*keys, "_gram"])
     shift = F.col("_at") - F.col("_expected_at")
     growth = F.length("second") - F.length("first")
-    candidates = found.where(
-        (F.col("first") < F.col("second")) & (F.abs(shift) + F.abs(growth - shift) <= max_edits)
+    is_near = F.abs(shift) + F.abs(growth - shift) <= max_edits
+    return found.where((F.col("first") < F.col("second")) & is_near).select(*keys, "first", "second")
+
+
+def _crowded(holders: DataFrame, gram_key: Sequence[str], max_edits: int) -> DataFrame:
+    """The chunks with more searchers than deletions, and what all their texts begin and end with.
+
+    ``_head`` and ``_tail`` count those characters. The least and greatest text tell them.
+    """
+    text, shortest = F.col("_text"), F.min(F.length("_text"))
+
+    def shared(spelling: Column) -> Column:
+        least, greatest = F.min(spelling), F.max(spelling)
+        lengths = F.sequence(F.lit(0), shortest)
+        return F.array_max(F.filter(lengths, lambda n: F.left(least, n) == F.left(greatest, n)))
+
+    described = holders.groupBy(*gram_key, "count").agg(
+        shared(text).alias("_head"),
+        F.least(shared(F.reverse(text)), shortest - shared(text)).alias("_tail"),
+        F.max(F.length(text)).alias("_longest"),
+    )
+    middle = F.col("_longest") - F.col("_head") - F.col("_tail")
+    deletions = F.pow(middle, max_edits) / F.factorial(F.lit(max_edits))
+    return described.where(F.col("count") > deletions).select(*gram_key, "_head", "_tail")
+
+
+def _by_deletions(texts: DataFrame, keys: Sequence[str], max_edits: int) -> DataFrame:
+    """Deletions go from right to left, so that each set of places comes up once."""
+    place, head = F.col("_place"), F.col("_head")
+    variants = spread(texts, [*keys, "_text"]).withColumns(
+        {"_rest": F.col("_text"), "_place": F.length("_text") - F.col("_tail") + 1}
     )
-    edits = F.levenshtein("first", "second", max_edits).alias("edits")
-    return candidates.select(*keys, "first", "second", edits).where(F.col("edits") >= 0).distinct()
+    for _ in range(max_edits):
+        choices = F.sequence(head, F.greatest(place - 1, head))
+        shorter = F.when(place > head, F.overlay("_rest", F.lit(""), place, 1))
+        variants = variants.withColumn("_place", F.explode(choices))
+        variants = variants.withColumn("_rest", F.coalesce(shorter, "_rest"))
+    signed = variants.select(*keys, F.xxhash64("_rest").alias("_sign"), "_text").distinct()
+    sides = (signed.withColumnRenamed("_text", side) for side in ("first", "second"))
+    met = join_on(*sides, [*keys, "_sign"], only_if=F.col("first") < F.col("second"))
+    return met.select(*keys, "first", "second")

@@ -1,13 +1,15 @@
 """Connected components and similar texts, against brute force."""
 
 import random
+import string
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from pumpledger.operators.components import connected_components
-from pumpledger.operators.similarity import similar_pairs
-from tests.comparing import assert_rows, frame
+from pumpledger.operators.similarity import candidate_pairs, similar_pairs
+from tests.comparing import assert_rows, frame, rows_of
 
 
 def test_components_span_long_chains_stars_and_cycles(spark):
@@ -61,3 +63,23 @@ def test_no_similar_pair_is_missed(spark, max_edits):
     ]
     given = frame(spark, "key int, text string", texts)
     assert_rows(similar_pairs(given, ["key"], "text", max_edits), expected)
+
+
+@pytest.mark.parametrize("shape, letters", [("{}", 9), ("servicestation{}", 7), ("the{}garage", 7)])
+def test_a_crowded_key_costs_in_proportion_to_its_texts(spark, shape, letters):
+    def crowd(size: int):
+        dice = random.Random(size)
+        stems = ["".join(dice.choices(string.ascii_lowercase, k=letters)) for _ in range(size // 2)]
+        texts = {shape.format(stem) for stem in stems + [respelt(dice, stem) for stem in stems]}
+        return frame(spark, "key int, text string", [(1, text) for text in texts])
+
+    few, many = crowd(1000), crowd(4000)
+    measured = [candidate_pairs(texts, ["key"], "text", 3).count() for texts in (few, many)]
+    assert measured[1] < 8 * measured[0] and measured[1] < 30 * 4000
+
+    every_pair = """
+        SELECT a.key, a.text, b.text, levenshtein(a.text, b.text) AS edits
+        FROM texts a, texts b WHERE a.text < b.text AND edits <= 3
+    """
+    expected = duckdb.from_arrow(few.toArrow()).query("texts", every_pair).to_arrow_table()
+    assert_rows(similar_pairs(few, ["key"], "text", 3), rows_of(expected))
