@@ -49,6 +49,9 @@ class RadiusSearch:
     A probe matches only points that equal it in ``same``. It meets them in groups that agree in
     ``apart``, each described by ``summaries``: columns of the points, and for each an aggregate
     that can be applied to its own results. ``probe_key`` tells probes apart.
+
+    ``pack`` may fold all groups of one position or block into a single row. It is given them and
+    the columns to keep them apart by, and a probe then meets one row however many groups there are.
     """
 
     def __init__(
@@ -59,16 +62,19 @@ class RadiusSearch:
         *,
         same: Sequence[str] = (),
         apart: Sequence[str] = (),
+        pack: Callable[[DataFrame, list[str]], DataFrame] = lambda groups, _: groups,
     ):
         self._radius = chord_of(radius_km)
         self._top_side = 2 * self._radius
         self._cube = [*same, _CUBE]
         self._apart = list(apart)
-        self._described_by = [*apart, *summaries]
+        self._pack = pack
         self._summaries = [combine(name).alias(name) for name, combine in summaries.items()]
         self._nearest, self._farthest = _chords_to_box()
         sites = points.groupBy(*same, *apart, *AXES).agg(*self._summaries)
         self._levels = list(self._subdivided(materialize(sites, "sites")))
+        placing = {*self._cube, _SUBCUBE, *_LOW, *_HIGH}
+        self._described_by = [name for name in self._levels[0].points.columns if name not in placing]
 
     def within(self, probes: DataFrame, probe_key: Sequence[str]) -> DataFrame:
         """Each probe with groups that together are exactly the points within the radius.
@@ -128,14 +134,15 @@ class RadiusSearch:
             sizes = sites.groupBy(*cube).agg(F.count_distinct(*AXES).alias("positions"))
             crowded = sizes.where(F.col("positions") > CUBE_CAPACITY)
             if side < _SMALLEST_SIDE_KM or crowded.isEmpty():
-                yield _Level(_as_boxes(sites))
+                yield _Level(_as_boxes(self._pack(sites, [*cube, *AXES])))
                 return
             crowded = materialize(crowded, "crowded-cubes")
             sparse = join_on(sites, crowded, cube, "left_anti")
             sites = materialize(join_on(sites, crowded, cube, "left_semi"), "crowded-sites")
             boxes = materialize(sites.groupBy(*subcube).agg(*extent), "boxes")
             blocks = sites.groupBy(*subcube, *self._apart).agg(*self._summaries)
-            yield _Level(_as_boxes(sparse), boxes, blocks)
+            points = _as_boxes(self._pack(sparse, [*cube, *AXES]))
+            yield _Level(points, boxes, self._pack(blocks, subcube))
             side /= _SPLIT
 
 

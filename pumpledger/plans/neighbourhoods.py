@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pumpledger.folders import materialize
@@ -10,7 +10,7 @@ from pumpledger.functions.geo import AXES, chord_of, distance_km, to_point
 from pumpledger.functions.stations import plain_brand
 from pumpledger.operators.components import connected_components, with_component
 from pumpledger.operators.joins import join_on
-from pumpledger.operators.medians import WEIGHT, weighted_count
+from pumpledger.operators.medians import WEIGHT
 from pumpledger.operators.proximity import RadiusSearch, cube_numbers
 from pumpledger.plans import records
 from pumpledger.plans.price_trends import PETROL
@@ -21,33 +21,58 @@ def _in_space(rows: DataFrame) -> DataFrame:
     return rows.withColumns(to_point(F.col("latitude"), F.col("longitude"))).drop(*records.POSITION)
 
 
-def local_competition(reports: DataFrame, updates: DataFrame, radius_km: float = 5.0) -> DataFrame:
-    """Each current price against those of the other open stations within the radius."""
-    offers = materialize(_in_space(records.located_prices(reports, updates)), "located-prices")
-    rivals = offers.withColumnRenamed("price", "rival_price").withColumn(WEIGHT, F.lit(1))
-    search = RadiusSearch(
-        rivals, radius_km, {WEIGHT: F.sum}, same=["fuel_type_code"], apart=["rival_price"]
+def _as_ladder(tallies: DataFrame, place: list[str]) -> DataFrame:
+    """One row per place: its prices in rising order, each with the stations ``up_to`` it."""
+    up_to = F.sum(WEIGHT).over(Window.partitionBy(*place).orderBy("price"))
+    rungs = tallies.withColumn("up_to", up_to).groupBy(*place)
+    return rungs.agg(F.sort_array(F.collect_list(F.struct("price", "up_to"))).alias("ladder"))
+
+
+def _stations_below(ladder: Column, price: Column) -> Column:
+    """How many stations of a ladder are cheaper than the price, by binary search."""
+
+    def climb(passed: Column, stride: Column) -> Column:
+        further = passed + F.pow(2, stride).cast("int")
+        return F.when(F.get(ladder, further - 1)["price"] < price, further).otherwise(passed)
+
+    top = F.element_at(ladder, -1)
+    passed = F.aggregate(F.sequence(F.ceil(F.log2(F.size(ladder))), F.lit(0)), F.lit(0), climb)
+    return (
+        F.when(ladder[0]["price"] >= price, 0)
+        .when(top["price"] < price, top["up_to"])
+        .otherwise(F.get(ladder, passed - 1)["up_to"])
     )
-    price, rival_price = F.col("price"), F.col("rival_price")
 
-    def without_itself(groups: DataFrame, at_own_position: Column) -> DataFrame:
-        itself = (at_own_position & (rival_price == price)).cast("int")
-        return groups.withColumn(WEIGHT, F.col(WEIGHT) - itself)
 
-    is_rival = F.col(WEIGHT) > 0
+def rival_search(offers: DataFrame, radius_km: float) -> RadiusSearch:
+    """A search in which a probe meets one ``ladder`` per position or block, whatever its prices."""
+    rivals = offers.withColumn(WEIGHT, F.lit(1))
+    return RadiusSearch(
+        rivals, radius_km, {WEIGHT: F.sum}, same=["fuel_type_code"], apart=["price"], pack=_as_ladder
+    )
+
+
+def local_competition(reports: DataFrame, updates: DataFrame, radius_km: float = 5.0) -> DataFrame:
+    """Each current price against those of the other open stations within the radius."""
+    offers = materialize(_in_space(records.located_prices(reports, updates)), "located-prices")
+    search = rival_search(offers, radius_km)
+    price, ladder, holds_itself = F.col("price"), F.col("ladder"), F.col("at_probe")
+    stations = F.element_at(ladder, -1)["up_to"]
+    alone_at_bottom = holds_itself & (ladder[0]["price"] == price) & (ladder[0]["up_to"] == 1)
     compared = (
-        without_itself(search.within(offers, SERIES), F.col("at_probe"))
+        search.within(offers, SERIES)
         .groupBy(*SERIES, "price")
         .agg(
-            weighted_count().alias("rivals"),
-            weighted_count(rival_price < price).alias("cheaper_rivals"),
-            F.min(F.when(is_rival, rival_price)).alias("lowest_rival_price"),
+            (F.sum(stations) - 1).alias("rivals"),
+            F.sum(_stations_below(ladder, price)).alias("cheaper_rivals"),
+            F.min(F.get(ladder, alone_at_bottom.cast("int"))["price"]).alias("lowest_rival_price"),
         )
     )
+    has_rival = (F.col("distance_km") > 0) | (stations > 1)
     nearest = (
-        without_itself(search.closest(offers, SERIES), F.col("distance_km") == 0)
+        search.closest(offers, SERIES)
         .groupBy(*SERIES)
-        .agg(F.min(F.when(is_rival, F.col("distance_km"))).alias("nearest_km"))
+        .agg(F.min(F.when(has_rival, F.col("distance_km"))).alias("nearest_km"))
     )
     return compared.join(nearest, list(SERIES))
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pumpledger.functions.geo import to_point
 from pumpledger.operators.proximity import CUBE_CAPACITY, RadiusSearch
+from pumpledger.plans.neighbourhoods import rival_search
 from pumpledger.queries import market, plain_sql
 from tests.comparing import assert_matches_sql, write_archive
 
@@ -65,3 +66,14 @@ def test_a_cluster_inside_the_radius_is_met_as_a_few_blocks(spark):
     rows, points = met.agg(F.count("*"), F.sum("points")).first()
     assert points == size * size
     assert rows <= 8 * size
+
+
+def test_a_probe_meets_no_more_rows_when_every_rival_has_its_own_price(spark):
+    position = to_point(51 + F.col("id") % 30 / 6000, F.floor(F.col("id") / 60) / 4000)
+    cluster = spark.range(1200).withColumns(position | {"fuel_type_code": F.lit("E10")})
+
+    def rows_met(prices: int) -> int:
+        offers = cluster.withColumn("price", F.col("id") % prices)
+        return rival_search(offers, 5.0).within(offers, ["id"]).count()
+
+    assert rows_met(prices=1200) == rows_met(prices=1)
