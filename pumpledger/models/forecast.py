@@ -1,13 +1,13 @@
 """Each station's price a week ahead.
 
 A price is modelled as the series' own level plus its fuel's market on that day. The forecast
-has two parts, both learned from the weeks before the cutoff: whether the station will report at
+has two parts, both learned from all weeks before the cutoff: whether the station will report at
 all, and how far its price will move if it does.
 """
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pumpledger.folders import materialize
@@ -27,20 +27,21 @@ _MARKET = (_FUEL, "price_date")
 _MISTYPED_BEYOND = 10
 
 
-def forecast_prices(reports: DataFrame, cutoff: date, training_weeks: int = 4) -> DataFrame:
+def forecast_prices(reports: DataFrame, cutoff: date) -> DataFrame:
     """Per series, its last price before the cutoff, and the real and forecast ones a week later.
 
     Nothing timed on or after the cutoff reaches the forecast.
     """
     closes = daily_closes(reports).where(F.col("price_date") < cutoff + timedelta(days=_WEEK))
     closes = materialize(closes, "daily-closes")
-    origins = F.lit([cutoff - timedelta(weeks=weeks) for weeks in range(training_weeks + 1)])
+    day = F.col("price_date")
+    week = F.date_sub(day, F.pmod(F.datediff(day, F.lit(cutoff)), _WEEK)).alias("week")
 
-    known = closes.where(F.col("price_date") < cutoff).withColumn(WEIGHT, F.lit(1))
+    known = closes.where(day < cutoff).withColumn(WEIGHT, F.lit(1))
     effects = fit_effects(known, "price", [SERIES, _MARKET, SERIES])
     levels = effects[SERIES].select(*SERIES, F.col("effect").alias("level"))
-    cases = _cases(closes, origins).join(levels, list(SERIES))
-    cases = join_on(cases, _market_at(effects[_MARKET], origins), [_FUEL, "origin"], "left")
+    cases = _cases(closes, week, cutoff).join(levels, list(SERIES))
+    cases = join_on(cases, _market_at(effects[_MARKET], week), [_FUEL, "origin"], "left")
     cases = cases.withColumn("gap", F.col("level") + F.col("market") - F.col("last_price"))
     cases = materialize(cases.fillna(0.0, ["gap", "trend"]), "forecast-cases")
 
@@ -72,33 +73,48 @@ def forecast_prices(reports: DataFrame, cutoff: date, training_weeks: int = 4) -
     )
 
 
-def _cases(closes: DataFrame, origins: Column) -> DataFrame:
-    """Per series and origin, what was known before it and what the week from it on brought."""
-    day, origin = F.col("price_date"), F.col("origin")
-    known_day = F.when(day < origin, day)
-    observed_days = F.datediff(F.max(known_day), F.min(day)) + _WEEK
-    return (
-        closes.withColumn("origin", F.explode(origins))
-        .where(day < F.date_add(origin, _WEEK))
-        .groupBy(*SERIES, "origin")
-        .agg(
-            F.max_by("price", known_day).alias("last_price"),
-            (F.count(known_day) / observed_days).alias("reports_per_day"),
-            F.datediff(origin, F.max(known_day)).alias("silent_days"),
-            F.max_by("price", day).alias("actual_price"),
-            F.bool_or(day >= origin).alias("reported"),
-        )
-        .where(F.col("last_price").isNotNull())
+def _cases(closes: DataFrame, week: Column, cutoff: date) -> DataFrame:
+    """Per series and origin, what was known before it and what the week from it on brought.
+
+    Every week up to the cutoff is an origin. The window sees one row per week with a report, and
+    that row is what is known at each origin until the next such week.
+    """
+    origin, in_order = F.col("origin"), Window.partitionBy(*SERIES).orderBy("week")
+    weeks = closes.groupBy(*SERIES, week).agg(
+        F.max_by("price", "price_date").alias("last_price"),
+        F.min("price_date").alias("first_day"),
+        F.max("price_date").alias("last_day"),
+        F.count("*").alias("days"),
+    )
+    observed_days = F.datediff("last_day", F.min("first_day").over(in_order)) + _WEEK
+    known = weeks.withColumns(
+        {
+            "reports_per_day": F.sum("days").over(in_order) / observed_days,
+            "next_week": F.lead("week").over(in_order),
+            "next_price": F.lead("last_price").over(in_order),
+        }
+    ).where(F.col("week") < cutoff)
+    last_origin, step = F.coalesce("next_week", F.lit(cutoff)), F.make_interval(weeks=F.lit(1))
+    origins = F.explode(F.sequence(F.date_add("week", _WEEK), last_origin, step))
+    reported = origin.eqNullSafe(F.col("next_week"))
+    return known.withColumn("origin", origins).select(
+        *SERIES,
+        origin,
+        "last_price",
+        "reports_per_day",
+        F.datediff(origin, "last_day").alias("silent_days"),
+        F.when(reported, F.col("next_price")).otherwise(F.col("last_price")).alias("actual_price"),
+        reported.alias("reported"),
     )
 
 
-def _market_at(daily_effects: DataFrame, origins: Column) -> DataFrame:
+def _market_at(daily_effects: DataFrame, week: Column) -> DataFrame:
     """Per fuel and origin, the ``market`` in the week before, and its weekly ``trend``."""
-    age = F.datediff("origin", "price_date")
 
     def mean(weeks_ago: int) -> Column:
-        in_week = age.between((weeks_ago - 1) * _WEEK + 1, weeks_ago * _WEEK)
-        return F.avg(F.when(in_week, F.col("effect")))
+        return F.avg(F.when(F.col("weeks_ago") == weeks_ago, F.col("effect")))
 
-    per_origin = daily_effects.withColumn("origin", F.explode(origins)).groupBy(_FUEL, "origin")
+    seen_from = daily_effects.withColumn("weeks_ago", F.explode(F.lit([1, 2])))
+    origin = F.date_add(week, F.col("weeks_ago") * _WEEK).alias("origin")
+    per_origin = seen_from.groupBy(_FUEL, origin)
     return per_origin.agg(mean(1).alias("market"), (mean(1) - mean(2)).alias("trend"))
