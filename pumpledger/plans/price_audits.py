@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pumpledger.folders import materialize
 from pumpledger.operators.joins import join_on
 from pumpledger.operators.ordered import with_neighbours
 from pumpledger.plans import records
@@ -14,10 +15,13 @@ from pumpledger.schemas import SERIES
 def late_arrival_profile(reports: DataFrame) -> DataFrame:
     """Per delivery, how many price versions are new, and how many came after a newer one."""
     time = F.col("price_timestamp")
-    versions = records.dated_reports(reports).groupBy(*SERIES, time)
-    versions = versions.agg(F.min("landed_at").alias("landed_at"))
+    sent = reports.groupBy(*SERIES, time, "landed_at").count()
+    first_landed = F.min("landed_at").over(Window.partitionBy(*SERIES, time))
+    is_new = time.isNotNull() & (F.col("landed_at") == first_landed)
+    sent = materialize(sent.withColumn("is_new", is_new), "sent-versions")
+    versions = sent.where("is_new")
 
-    # The window sees one row per delivery, however many reports the series has.
+    # Both windows see one row per delivery, however many reports the series has.
     arrivals = Window.partitionBy(*SERIES).orderBy("landed_at")
     known_before = F.max("newest").over(arrivals.rowsBetween(Window.unboundedPreceding, -1))
     frontiers = (
@@ -26,21 +30,18 @@ def late_arrival_profile(reports: DataFrame) -> DataFrame:
         .withColumn("frontier", known_before)
         .where(F.col("oldest") < F.col("frontier"))
     )
-    is_late = time < F.col("frontier")
-    arrived = (
-        join_on(versions, frontiers, [*SERIES, "landed_at"], "left")
+    is_late = F.col("is_new") & (time < F.col("frontier"))
+    return (
+        join_on(sent, frontiers, [*SERIES, "landed_at"], "left")
         .groupBy("landed_at")
         .agg(
-            F.count("*").alias("new_versions"),
+            F.sum("count").alias("row_count"),
+            F.sum(F.when(time.isNull(), F.col("count")).otherwise(0)).alias("undated"),
+            F.count_if("is_new").alias("new_versions"),
             F.count_if(is_late).alias("late_versions"),
             F.min(F.when(is_late, time)).alias("oldest_late"),
         )
     )
-    deliveries = reports.groupBy("landed_at").agg(
-        F.count("*").alias("row_count"), F.count_if(time.isNull()).alias("undated")
-    )
-    profile = deliveries.join(arrived, "landed_at", "left")
-    return profile.fillna(0, ["new_versions", "late_versions"])
 
 
 def sequence_conflicts(reports: DataFrame) -> DataFrame:
