@@ -8,9 +8,21 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pumpledger.queries import audits, layers, market, metrics, models, steps, streams, trends
+from pumpledger.plans.exports import price_list
+from pumpledger.queries import (
+    audits,
+    layers,
+    market,
+    metrics,
+    models,
+    operations,
+    steps,
+    streams,
+    trends,
+)
 from pumpledger.refresh import refresh
 from pumpledger.session import build_session
+from pumpledger.sources.csv_files import write_csv
 from pumpledger.sources.landing import Landing, standard_fuel_types
 from pumpledger.warehouse import Warehouse
 
@@ -21,7 +33,7 @@ def available_queries() -> dict[str, Query]:
     """The public functions of ``pumpledger.queries`` by name."""
     return {
         name: function
-        for module in (layers, metrics, audits, trends, market, streams, models, steps)
+        for module in (layers, operations, metrics, audits, trends, market, streams, models, steps)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
@@ -59,6 +71,20 @@ def _metrics(options: argparse.Namespace) -> None:
     _deliver(answer.orderBy(*options.by) if options.by else answer, options)
 
 
+def _sql(options: argparse.Namespace) -> None:
+    """Answer a SQL request to the tables and metric views of a warehouse."""
+    warehouse = _warehouse(options)
+    warehouse.register_views()
+    _deliver(warehouse.spark.sql(options.request), options)
+
+
+def _export(options: argparse.Namespace) -> None:
+    """Publish the price list of open stations as CSV, in place of its earlier edition."""
+    warehouse = _warehouse(options)
+    listed = price_list(warehouse.active_forecourts.read(), warehouse.latest_prices.read())
+    write_csv(listed, options.path)
+
+
 def _superseded(options: argparse.Namespace) -> None:
     """Print the folders of a warehouse that no table reads any more."""
     for table in _warehouse(options).tables().values():
@@ -103,10 +129,12 @@ def _parser() -> argparse.ArgumentParser:
     asking.add_argument(
         "--where", nargs=2, action="append", default=[], metavar=("DIMENSION", "VALUE")
     )
+    command(_sql, stored, result).add_argument("request", help="a SELECT statement")
+    command(_export, stored).add_argument("path", help="folder that readers find the list in")
     command(_superseded, stored)
     querying = command(_query, result)
     querying.add_argument("name", choices=available_queries(), metavar="name")
-    querying.add_argument("archive", help="folder with the five archived tables")
+    querying.add_argument("archive", help="folder with the archived tables")
     command(_list)
     return parser
 

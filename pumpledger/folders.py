@@ -34,15 +34,6 @@ class FileSystem:
         entries = self._files.listStatus(self._path(folder))
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def newest_in(self, folder: str) -> str:
-        """The name of the folder's most recently changed entry, hidden ones left out."""
-        entries = self._files.listStatus(self._path(folder)) if self.exists(folder) else []
-        dated = [(entry.getModificationTime(), entry.getPath().getName()) for entry in entries]
-        visible = [(changed, name) for changed, name in dated if not name.startswith(("_", "."))]
-        if not visible:
-            raise FileNotFoundError(f"there is nothing to read in {folder}")
-        return max(visible)[1]
-
     def publish(self, finished: str, target: str) -> None:
         """Give a finished folder its final name in one step, so nobody sees half of it."""
         destination = self._path(target)

@@ -77,6 +77,11 @@ def literal_repair_price(reported: Column) -> Column:
     return F.when(reported > HUGE_ABOVE, huge).otherwise(repair_price(reported))
 
 
+def is_unrepairable(reported: Column) -> Column:
+    """Whether the legacy repair leaves the price impossible; null for no price or a placeholder."""
+    return ~is_believable(literal_repair_price(reported))
+
+
 def clamped(price: Column) -> Column:
     """An estimate of a price, pulled into the believable range."""
     return F.least(F.greatest(price, F.lit(LOWEST_PRICE)), F.lit(HIGHEST_PRICE))

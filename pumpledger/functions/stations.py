@@ -16,9 +16,9 @@ def is_set(flag: str) -> Column:
     return F.coalesce(flag, F.lit(False))
 
 
-def station_key() -> Column:
+def station_key(postcode: Column | str = "postcode") -> Column:
     """A stable key from the cleaned postcode and the name as sent, as provider ids drift."""
-    return F.xxhash64("postcode", "trading_name")
+    return F.xxhash64(postcode, "trading_name")
 
 
 def display_name() -> Column:

@@ -50,4 +50,4 @@ def rows_before(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
 def deleting_unless(changes: DataFrame, belongs: Column) -> DataFrame:
     """The changes for a filtered copy of the table: a row that does not belong there is deleted."""
     action = F.when(belongs, F.col(ACTION)).when(F.col(ACTION) != INSERT, DELETE)
-    return changes.drop(BEFORE).withColumn(ACTION, action).dropna(subset=[ACTION])
+    return changes.withColumn(ACTION, action).dropna(subset=[ACTION])

@@ -72,15 +72,13 @@ class History:
     ) -> DataFrame:
         """The change set by which more records alter a history.
 
-        ``stored`` needs only the versions that end at or after their key's earliest new or
-        withdrawn time. A version in a withdrawn slot gives way to the best heir, or is deleted if
-        there is none.
+        ``stored`` needs only the versions that cover, or end at, a new or withdrawn time: they
+        say enough about their successors. A version in a withdrawn slot gives way to the best heir,
+        or is deleted if there is none.
         """
-        image = [*self.values, *self._from_next_version]
         offer = struct_of(self.values).alias("_offer")
         entries = self._dated(records, offer).unionByName(
-            stored.select(*self.version_key, struct_of(image).alias(BEFORE)),
-            allowMissingColumns=True,
+            self._with_successors(stored), allowMissingColumns=True
         )
         entries = entries.withColumn("_stands", F.lit(True))
         if withdrawal is not None:
@@ -90,30 +88,47 @@ class History:
         contests = entries.groupBy(*self.version_key).agg(
             F.max("_offer").alias("_offer"),
             F.first(BEFORE, ignorenulls=True).alias(BEFORE),
+            F.first("_unread", ignorenulls=True).alias("_unread"),
             F.bool_and("_stands").alias("_stands"),
         )
 
         stored_values = F.when(F.isnotnull(BEFORE), struct_of(self.values, within=BEFORE))
         winner = F.greatest("_offer", F.when(F.col("_stands"), stored_values))
+        is_unread = F.isnull(BEFORE) & F.isnotnull("_unread")
         settled = contests.withColumn("_winner", winner).select(
             *self.version_key,
             "_winner.*",
             BEFORE,
-            F.isnull("_winner").alias("_gone"),
+            F.when(is_unread, F.col("_unread")).alias("_unread"),
+            (F.isnull("_winner") & ~is_unread).alias("_gone"),
             (~F.col("_winner").eqNullSafe(stored_values)).alias("_differs"),
         )
+        known = {name: F.coalesce(f"_unread.next_{name}", name) for name in self.lookahead}
+        settled = settled.withColumns(known).drop("_unread")
 
         # Deleted versions get a timeline of their own, so that they end no other version.
         links = self._from_next_version
         linked = with_neighbours(settled, [*self.keys, "_gone"], "start_at", links)
         action = (
             F.when(F.col("_gone"), F.when(F.col("_differs"), DELETE))
-            .when(F.isnull(BEFORE), INSERT)
+            .when(F.isnull(BEFORE), F.when(F.col("_differs"), INSERT))
             .when(F.col("_differs"), UPDATE)
             .when(struct_of(links) != struct_of(links, within=BEFORE), CLOSE)
         )
         return linked.withColumn(ACTION, action).dropna(subset=[ACTION]).drop("_gone", "_differs")
 
+    def _with_successors(self, stored: DataFrame) -> DataFrame:
+        """Each version as ``before`` and, at its end, what it knows of the next as ``_unread``."""
+        is_next = F.col("_is_next")
+        image = struct_of([*self.values, *self._from_next_version])
+        both = stored.withColumn("_is_next", F.explode(F.lit([False, True]))).select(
+            *self.keys,
+            F.when(is_next, F.col("end_at")).otherwise(F.col("start_at")).alias("start_at"),
+            F.when(~is_next, image).alias(BEFORE),
+            F.when(is_next, struct_of(self._from_next_version)).alias("_unread"),
+        )
+        return both.dropna(subset=["start_at"])
+
     def _dated(self, records: DataFrame, *columns: Column | str) -> DataFrame:
         time = F.col(self.time)
         return records.where(time.isNotNull()).select(*self.keys, time.alias("start_at"), *columns)

@@ -68,6 +68,11 @@ class MetricView:
                 rows = join_on(rows, lookup.rows, lookup.keys, "left")
         return rows
 
+    def rows(self, *more: Column | str) -> DataFrame:
+        """Every fact with all dimensions under their own names, and any further columns."""
+        named = (dimension.value().alias(name) for name, dimension in self.dimensions.items())
+        return self.star().select(*named, *more)
+
     def query(
         self,
         by: Sequence[str] = (),

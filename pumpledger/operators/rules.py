@@ -3,10 +3,15 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 
+class BrokenRule(PySparkException):
+    """A row was found that a rule does not let through."""
+
+
 @dataclass(frozen=True)
 class Rule:
     """A data-quality rule. A row for which the condition is null breaks it."""
@@ -50,6 +55,11 @@ class Rule:
         )
         return rows.where(F.assert_true(self.holds(), message).isNull())
 
+    def check(self, rows: DataFrame) -> None:
+        """Fail now, with the rule's name and a row that breaks it, if there is one."""
+        if offender := self.violations(rows).select(F.to_json(F.struct("*"))).first():
+            raise BrokenRule(f"rule {self.name} is broken by {offender[0]}")
+
     def _counters(self) -> tuple[Column, Column]:
         holds = self.holds()
         return F.count_if(holds).alias("passed"), F.count_if(~holds).alias("dropped")

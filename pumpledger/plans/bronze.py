@@ -40,12 +40,12 @@ def typed_prices(feed: DataFrame, *, strict: bool = False) -> DataFrame:
     )
 
 
-def typed_downloads(feed: DataFrame) -> DataFrame:
+def typed_downloads(feed: DataFrame, *, strict: bool = False) -> DataFrame:
     """As ``typed_prices`` for many downloads at once, which mostly repeat each other.
 
     Typing costs more than a shuffle, so each distinct row of text is typed only once.
     """
-    return typed_prices(feed.drop("landed_at").distinct())
+    return typed_prices(feed.drop("landed_at").distinct(), strict=strict)
 
 
 def stamped_postcodes(loads: DataFrame) -> DataFrame:

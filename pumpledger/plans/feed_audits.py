@@ -39,6 +39,23 @@ def delivery_price_totals(feed: DataFrame) -> DataFrame:
     )
 
 
+def intake_totals(feed: DataFrame, damaged_lines: DataFrame) -> DataFrame:
+    """Per delivery, the rows loaded and lines set aside, with control totals of the loaded rows."""
+    loaded = feed.select(
+        "landed_at",
+        F.lit(True).alias("is_sound"),
+        F.zeroifnull(F.length("trading_name")).alias("characters"),
+        sum(F.zeroifnull(typed_value(field)) for field in _PRICE_FIELDS.values()).alias("prices"),
+    )
+    lines = loaded.union(damaged_lines.select("landed_at", F.lit(False), F.lit(0), F.lit(0)))
+    return lines.groupBy("landed_at").agg(
+        F.count_if("is_sound").alias("loaded"),
+        F.count_if(~F.col("is_sound")).alias("set_aside"),
+        F.sum("characters").alias("name_characters"),
+        F.sum("prices").cast("decimal(24,4)").alias("price_sum"),
+    )
+
+
 def typing_rejects(feed: DataFrame) -> DataFrame:
     """Per delivery and typed column, how many values are missing, unreadable and accepted."""
 

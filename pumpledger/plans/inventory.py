@@ -1,4 +1,4 @@
-"""What the layers hold, counted per dataset and per station."""
+"""What the layers hold, counted per dataset, per station and per fuel."""
 
 from collections.abc import Mapping
 from functools import reduce
@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pumpledger.operators.joins import join_on
+from pumpledger.schemas import EXACT_PENCE, FUELS
 
 
 def reconcile(datasets: Mapping[str, DataFrame]) -> DataFrame:
@@ -45,8 +46,7 @@ def station_inventory(
         entries(price_history, price_start=F.col("start_at")),
         entries(latest_prices, price=F.col("price"), last_update=F.col("last_update")),
     )
-    stacked = reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), layers)
-    counted = stacked.groupBy(*station).agg(
+    counted = _stacked(*layers).groupBy(*station).agg(
         F.count("entry").alias("station_versions"),
         F.max("entry").alias("last_entry"),
         F.count("clean_entry").alias("clean_versions"),
@@ -56,3 +56,32 @@ def station_inventory(
     )
     typed = join_on(counted, active_forecourts.select(*station, "forecourt_type"), station, "left")
     return join_on(typed, postcodes.select("postcode", "outward_postcode"), ["postcode"], "left")
+
+
+def fuel_inventory(
+    violations: DataFrame,
+    price_history: DataFrame,
+    latest_prices: DataFrame,
+    active_forecourts: DataFrame,
+) -> DataFrame:
+    """For each fuel of the feed, sold or not, its impossible prices and what is published."""
+    fuel = "fuel_type_code"
+    stations = active_forecourts.agg(F.count("*").alias("stations"))
+    layers = _stacked(
+        stations.withColumn(fuel, F.explode(F.lit(list(FUELS)))),
+        violations.select(fuel, F.lit(True).alias("violation")),
+        price_history.select(fuel, "start_at"),
+        latest_prices.select(fuel, "price", "last_update"),
+    )
+    return layers.groupBy(fuel).agg(
+        F.count("violation").alias("violations"),
+        F.count("start_at").alias("price_versions"),
+        F.count("last_update").alias("latest_prices"),
+        F.sum(F.col("price").cast(EXACT_PENCE)).cast("double").alias("price_sum"),
+        F.max("last_update").alias("last_update"),
+        F.sum("stations").alias("active_stations"),
+    )
+
+
+def _stacked(*layers: DataFrame) -> DataFrame:
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), layers)

@@ -27,7 +27,6 @@ class Layers:
     price_feed: DataFrame
     postcode_loads: DataFrame
     fuel_types: DataFrame
-    literal: bool = False
     share_steps: bool = False
 
     @classmethod
@@ -52,11 +51,11 @@ class Layers:
 
     @cached_property
     def station_changes(self) -> DataFrame:
-        return silver.station_changes(self.bronze_prices, literal=self.literal)
+        return silver.station_changes(self.bronze_prices)
 
     @cached_property
     def station_versions(self) -> DataFrame:
-        changes = silver.station_changes(self.typed_prices, literal=self.literal)
+        changes = silver.station_changes(self.typed_prices)
         return self._shared(silver.STATION_HISTORY.versions(changes), "station-versions")
 
     @cached_property
@@ -69,7 +68,7 @@ class Layers:
 
     @cached_property
     def long_prices(self) -> DataFrame:
-        return silver.long_prices(self.station_versions, literal=self.literal)
+        return silver.long_prices(self.station_versions)
 
     @cached_property
     def price_history(self) -> DataFrame:
@@ -77,7 +76,7 @@ class Layers:
 
     @cached_property
     def gold_postcodes(self) -> DataFrame:
-        return gold.postcodes(self.bronze_postcodes, literal=self.literal)
+        return gold.postcodes(self.bronze_postcodes)
 
     @cached_property
     def gold_fuel_types(self) -> DataFrame:
@@ -87,7 +86,7 @@ class Layers:
     @cached_property
     def current_stations(self) -> DataFrame:
         """One row per station, from which both the facts and the station dimension are read."""
-        newest = silver.current_stations(self.station_versions, literal=self.literal)
+        newest = silver.current_stations(self.station_versions)
         return materialize(newest, "current-stations")
 
     @cached_property
@@ -100,7 +99,7 @@ class Layers:
 
     @cached_property
     def price_facts(self) -> DataFrame:
-        return gold.price_facts(silver.long_prices(self.current_stations, literal=self.literal))
+        return gold.price_facts(silver.long_prices(self.current_stations))
 
     @cached_property
     def latest_prices(self) -> DataFrame:
@@ -112,12 +111,7 @@ class Layers:
 
     @cached_property
     def star_schema(self) -> StarSchema:
-        return StarSchema(
-            self.gold_postcodes,
-            self.gold_fuel_types,
-            self.active_forecourts,
-            unique_postcodes=not self.literal,
-        )
+        return StarSchema(self.gold_postcodes, self.gold_fuel_types, self.active_forecourts)
 
     @cached_property
     def price_star(self) -> DataFrame:

@@ -5,7 +5,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pumpledger.functions.prices import is_believable
+from pumpledger.folders import materialize
+from pumpledger.functions.prices import is_believable, is_unrepairable
 from pumpledger.operators.joins import join_on
 from pumpledger.operators.medians import (
     WEIGHT,
@@ -33,6 +34,7 @@ DRILL_LEVELS = {
     "district": (_FUEL, "geographic_postcode", "outward_postcode"),
 }
 AREA_AND_FUEL = ("geographic_postcode", _FUEL)
+MIGRATION_GRAINS = {"station": ("forecourt_id", "forecourt_type"), "area": AREA_AND_FUEL}
 
 # The dimensions of the cleaned view, with the titles under which dashboards show them.
 _DIMENSIONS = {
@@ -59,13 +61,14 @@ _AS_REPORTED = {
 class StarSchema:
     """The gold dimensions, to be joined to a table of latest prices.
 
-    Prices of closed and test stations stay, and keep their area, with null station columns.
+    Prices of closed and test stations stay, and keep their area, with null station columns. Under
+    the ``literal``, legacy rules a station is its key alone, and a postcode can have many rows.
     """
 
     postcodes: DataFrame
     fuel_types: DataFrame
     active_forecourts: DataFrame
-    unique_postcodes: bool = True
+    literal: bool = False
 
     def cleaned_view(self, latest_prices: DataFrame) -> MetricView:
         """Count and median of repaired prices, placed at their postcode's position."""
@@ -103,8 +106,9 @@ class StarSchema:
         )
 
     def _view(self, facts: DataFrame, dimensions: dict[str, Dimension]) -> MetricView:
+        station = ["forecourt_id"] if self.literal else STATION
         stations = self.active_forecourts.select(
-            *STATION,
+            *station,
             "trading_name",
             "brand_name",
             "forecourt_type",
@@ -114,8 +118,8 @@ class StarSchema:
         )
         lookups = (
             Lookup(self.fuel_types, ["fuel_type_code"]),
-            Lookup(self.postcodes, ["postcode"], unique=self.unique_postcodes),
-            Lookup(stations, STATION),
+            Lookup(self.postcodes, ["postcode"], unique=not self.literal),
+            Lookup(stations, station),
         )
         measures = {
             "count": Measure(weighted_count, "Count"),
@@ -132,6 +136,18 @@ def drilldown(view: MetricView) -> DataFrame:
     return levels.select("drill_level", *DRILL_LEVELS["district"], *view.measures)
 
 
+def migration_figures(cleaned: MetricView, original: MetricView) -> DataFrame:
+    """Both views side by side per station and per area, and the prices beyond the legacy repair."""
+    group = ["grain", *(name for by in MIGRATION_GRAINS.values() for name in by)]
+    as_sent = original.query_grains(MIGRATION_GRAINS, ["median_price"])
+    beyond_repair = original.query_grains(MIGRATION_GRAINS, ["count"], {"price": is_unrepairable})
+    figures = cleaned.query_grains(MIGRATION_GRAINS)
+    figures = join_on(figures, as_sent.withColumnRenamed("median_price", "median_original"), group)
+    figures = join_on(figures, beyond_repair.withColumnRenamed("count", "beyond"), group, "left")
+    unrepairable = F.zeroifnull("beyond").alias("unrepairable")
+    return figures.select(*group, "count", unrepairable, "median_price", "median_original")
+
+
 def repair_impact(star: DataFrame) -> DataFrame:
     """Per brand and fuel, how many prices repair changed, and the figures before and after."""
     original, cleaned = F.col("original_price"), F.col("price").cast(EXACT_PENCE)
@@ -156,7 +172,9 @@ def cheapest_by_area(star: DataFrame, places: int = 5) -> DataFrame:
     Ranks are worked out on the distinct prices, so the rows of a large area are never sorted.
     """
     market = ["geographic_postcode", "fuel_type_code"]
+    described = ["postcode", "reported_name", "trading_name", "brand_name", "price", "last_update"]
     offers = star.dropna(subset=["price", "forecourt_type", "geographic_postcode"])
+    offers = materialize(offers.select(*market, _FUEL, *described), "offers")
     of_market = Window.partitionBy(*market)
     cheaper = F.sum(WEIGHT).over(of_market.orderBy("price")) - F.col(WEIGHT)
     ranks = tally(offers, *market, "price").select(
@@ -166,14 +184,5 @@ def cheapest_by_area(star: DataFrame, places: int = 5) -> DataFrame:
         F.sum(WEIGHT).over(of_market).alias("competitors"),
     )
     return join_on(offers, ranks.where(F.col("price_rank") <= places), [*market, "price"]).select(
-        *market,
-        _FUEL,
-        F.col("price_rank").cast("int"),
-        "postcode",
-        "reported_name",
-        "trading_name",
-        "brand_name",
-        "price",
-        "last_update",
-        "competitors",
+        *market, _FUEL, F.col("price_rank").cast("int"), *described, "competitors"
     )

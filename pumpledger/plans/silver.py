@@ -1,7 +1,8 @@
 """The silver layer: cleaned and keyed records, the two histories, and the quality rules.
 
 ``literal=True`` selects the legacy cleaning rules, flaws included. They give other station keys,
-so one history must never mix both.
+so one history must never mix both. A price that they cannot repair becomes null, so that old
+figures can be reproduced from any feed.
 """
 
 from dataclasses import replace
@@ -11,7 +12,12 @@ from pyspark.sql import functions as F
 
 from pumpledger import schemas
 from pumpledger.functions.postcodes import literal_postcode, normalise_postcode
-from pumpledger.functions.prices import is_believable, literal_repair_price, repair_price
+from pumpledger.functions.prices import (
+    believable_or_null,
+    is_believable,
+    literal_repair_price,
+    repair_price,
+)
 from pumpledger.functions.stations import PASSED, display_name, is_set, qa_outcome, station_key
 from pumpledger.functions.structs import struct_of
 from pumpledger.operators.history import History
@@ -34,13 +40,34 @@ PRICE_HISTORY = History(
     values=("original_price", "price", "price_timestamp"),
 )
 
+# Under the legacy rules a station is its key alone, so its postcode and name can change.
+LITERAL_STATION_HISTORY = replace(
+    STATION_HISTORY,
+    keys=("forecourt_id",),
+    values=tuple(schemas.omit(schemas.STATION_CHANGES, "forecourt_id")),
+)
+LITERAL_PRICE_HISTORY = replace(
+    PRICE_HISTORY, keys=schemas.SERIES, values=(*PRICE_HISTORY.values, "postcode", "reported_name")
+)
+
+
+def histories(*, literal: bool = False) -> tuple[History, History]:
+    """How station records, and how prices, become versions."""
+    if literal:
+        return LITERAL_STATION_HISTORY, LITERAL_PRICE_HISTORY
+    return STATION_HISTORY, PRICE_HISTORY
+
 
 def station_changes(bronze_prices: DataFrame, *, literal: bool = False) -> DataFrame:
-    """One change record per bronze row, with a clean postcode and a stable station key."""
+    """One change record per bronze row, with a clean postcode and a stable station key.
+
+    The legacy key spaces the postcode a second time, which alters very short and padded ones.
+    """
+    postcode = F.col("postcode")
     clean = literal_postcode if literal else normalise_postcode
     return (
-        bronze_prices.withColumn("postcode", clean(F.col("postcode")))
-        .withColumn("forecourt_id", station_key())
+        bronze_prices.withColumn("postcode", clean(postcode))
+        .withColumn("forecourt_id", station_key(clean(postcode) if literal else postcode))
         .select(*schemas.STATION_CHANGES)
     )
 
@@ -82,29 +109,28 @@ def reported_prices(versions: DataFrame) -> DataFrame:
     )
 
 
-def repaired_prices(reported: DataFrame, *, literal: bool = False) -> DataFrame:
-    """Reported prices, also in pence. The job fails on one that repair left impossible."""
-    repair = literal_repair_price if literal else repair_price
-    repaired = reported.withColumn("price", repair(F.col("original_price")))
-    return NO_OUTRAGEOUS_PRICES.enforce(repaired.select(*schemas.LONG_PRICES))
+def repaired_prices(versions: DataFrame, *, literal: bool = False) -> DataFrame:
+    """The six prices of each station version, also in pence, but not yet checked."""
+    sent = F.col("original_price")
+    price = believable_or_null(literal_repair_price(sent)) if literal else repair_price(sent)
+    return reported_prices(versions).withColumn("price", price).select(*schemas.LONG_PRICES)
 
 
 def long_prices(versions: DataFrame, *, literal: bool = False) -> DataFrame:
-    """The six repaired and checked prices of each station version."""
-    return repaired_prices(reported_prices(versions), literal=literal)
+    """As ``repaired_prices``, but the job fails on one that repair left impossible."""
+    return NO_OUTRAGEOUS_PRICES.enforce(repaired_prices(versions, literal=literal))
 
 
-def current_stations(versions: DataFrame, *, literal: bool = False) -> DataFrame:
+def current_stations(versions: DataFrame) -> DataFrame:
     """The open end of both histories in one aggregation, for readers that need no past.
 
     A row is a station's newest version, but with each fuel's newest price, whichever version
     brought it. The prices of all versions are checked, as they would be for the history.
     """
-    repair = literal_repair_price if literal else repair_price
 
     def all_believable() -> Column:
         sent = F.array(*map(schemas.price_column, schemas.FUELS))
-        return F.coalesce(F.forall(F.transform(sent, repair), is_believable), F.lit(True))
+        return F.coalesce(F.forall(F.transform(sent, repair_price), is_believable), F.lit(True))
 
     checked = replace(NO_OUTRAGEOUS_PRICES, condition=all_believable).enforce(versions)
     described = [name for name in STATION_HISTORY.values if name not in schemas.FUEL_COLUMNS]

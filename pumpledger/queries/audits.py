@@ -11,10 +11,10 @@ from pumpledger.functions.times import instant
 from pumpledger.operators.changes import ACTION, BEFORE, UPDATE
 from pumpledger.operators.history import History
 from pumpledger.operators.latest import rows_at_maximum
-from pumpledger.plans import feed_audits, identity, price_audits, silver, station_audits
+from pumpledger.plans import feed_audits, gold, identity, price_audits, silver, station_audits
 from pumpledger.plans.layers import Layers
 from pumpledger.sources.archive import Archive
-from pumpledger.sources.tables import store
+from pumpledger.sources.tables import Table
 from pumpledger.streaming.delivery_gate import DeliveryGate
 from pumpledger.streaming.history_table import HistoryTable
 
@@ -42,8 +42,8 @@ def postcode_spacing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def postcode_all_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The legacy postcode dimension, with how often each postcode would multiply a price."""
-    legacy = Layers.of_archive(spark, data_dir, literal=True)
-    return feed_audits.with_position_counts(legacy.gold_postcodes)
+    loaded = Layers.of_archive(spark, data_dir).bronze_postcodes
+    return feed_audits.with_position_counts(gold.postcodes(loaded, literal=True))
 
 
 def node_id_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,10 +61,11 @@ def station_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.station_identity_clusters(Archive(spark, data_dir).price_feed)
 
 
-def qa_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per delivery, why records were dropped as test entries. Those that pass are stored."""
+def qa_rule_report(spark: SparkSession, data_dir: str, passed: Table | None = None) -> DataFrame:
+    """Per delivery, why records were dropped as test entries. The others are stored in ``passed``."""
     updates = Archive(spark, data_dir).station_updates
-    store(silver.NO_QA_ENTRIES.drop(updates), "passed-updates")
+    passed = passed or Table(spark, scratch_folder(spark, "passed"), schemas.STATION_UPDATES)
+    passed.replace(silver.NO_QA_ENTRIES.drop(updates))
     return station_audits.qa_outcomes(updates)
 
 

@@ -1,19 +1,17 @@
-"""The bronze, silver and gold tables, and the refresh that builds them all."""
+"""The bronze, silver and gold tables, each on its own."""
 
 import logging
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
-from functools import partial
+from contextlib import contextmanager, suppress
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from pumpledger import refresh, schemas
 from pumpledger.folders import passing_folder, scratch_folder
+from pumpledger.operators.rules import BrokenRule
 from pumpledger.plans import bronze, gold, inventory, silver
 from pumpledger.plans.layers import Layers
-from pumpledger.plans.metrics import AREA_AND_FUEL
-from pumpledger.session import run_together
-from pumpledger.sources.archive import WAVES, Archive, in_waves
+from pumpledger.sources.archive import Archive, in_waves
 from pumpledger.sources.landing import Landing
 from pumpledger.sources.tables import Table, store
 from pumpledger.streaming.ingest import (
@@ -51,22 +49,22 @@ def _replay_bronze(
 
 def bronze_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed, distinct feed rows, after landing the feed as CSV and ingesting it in waves."""
-    table = _new_warehouse(spark).bronze_prices
+    warehouse = _new_warehouse(spark)
     with _new_landing(spark) as landing:
         for wave in in_waves(Archive(spark, data_dir).price_feed):
             landing.land_prices(wave)
-            ingest_prices(landing, table)
-    return table.read().select(*schemas.BRONZE_PRICES)
+            ingest_prices(landing, warehouse.bronze_prices, warehouse.damaged_price_lines)
+    return warehouse.bronze_prices.read().select(*schemas.BRONZE_PRICES)
 
 
 def bronze_postcodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every loaded postcode row, after landing the loads as CSV and ingesting them in waves."""
-    table = _new_warehouse(spark).bronze_postcodes
+    warehouse = _new_warehouse(spark)
     with _new_landing(spark) as landing:
         for wave in in_waves(Archive(spark, data_dir).postcode_loads):
             landing.land_postcodes(wave)
-            ingest_postcodes(landing, table)
-    return table.read()
+            ingest_postcodes(landing, warehouse.bronze_postcodes, warehouse.damaged_postcode_lines)
+    return warehouse.bronze_postcodes.read()
 
 
 def silver_station_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,9 +83,19 @@ def silver_station_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored type-2 history of each station's price per fuel, merged batch by batch."""
-    follow = partial(refresh.update_station_history, then=[refresh.merge_prices])
-    return _replay_bronze(spark, data_dir, follow).price_history.read().drop("forecourt_id")
+    """The stored type-2 history of each station's price per fuel, merged batch by batch.
+
+    An impossible price holds merging back until a later row beats it. Only at the end is it fatal.
+    """
+
+    def follow(warehouse: Warehouse) -> None:
+        refresh.update_station_history(warehouse, then=[refresh.post_prices])
+        with suppress(BrokenRule):
+            refresh.update_price_history(warehouse)
+
+    warehouse = _replay_bronze(spark, data_dir, follow)
+    refresh.update_price_history(warehouse)
+    return warehouse.price_history.read().drop("forecourt_id")
 
 
 def silver_forecourts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,38 +146,6 @@ def gold_fuel_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.gold_fuel_types.read()
 
 
-def _refreshed(spark: SparkSession, data_dir: str, waves: int) -> Warehouse:
-    """A new warehouse, refreshed after each wave of the archive has landed as CSV."""
-    archive, warehouse = Archive(spark, data_dir), _new_warehouse(spark)
-    arrivals = zip(in_waves(archive.price_feed, waves), in_waves(archive.postcode_loads, waves))
-    with _new_landing(spark) as landing:
-        landing.seed_fuel_types(archive.fuel_types)
-        for feed, loads in arrivals:
-            run_together(
-                spark, partial(landing.land_prices, feed), partial(landing.land_postcodes, loads)
-            )
-            refresh.refresh(landing, warehouse)
-    return warehouse
-
-
-def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count and median price by area and fuel, after building every table in one refresh."""
-    return _refreshed(spark, data_dir, waves=1).cleaned_view().query(AREA_AND_FUEL)
-
-
-def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is stored for each station, after a refresh for each of several waves of files."""
-    warehouse = _refreshed(spark, data_dir, WAVES)
-    return inventory.station_inventory(
-        warehouse.station_history.read(),
-        warehouse.forecourts.read(),
-        warehouse.price_history.read(),
-        warehouse.latest_prices.read(),
-        warehouse.active_forecourts.read(),
-        warehouse.gold_postcodes.read(),
-    )
-
-
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts from the archive through every layer, to show where rows merge or multiply."""
     layers = Layers.of_archive(spark, data_dir, share_steps=True)

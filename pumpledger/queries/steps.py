@@ -17,33 +17,32 @@ from pumpledger.operators.joins import join_on
 from pumpledger.operators.latest import greatest_per_key
 from pumpledger.plans import bronze, gold, silver
 from pumpledger.plans.layers import Layers
-from pumpledger.sources.archive import Archive
-from pumpledger.sources.csv_files import read_by_position, stream_landed_lines, write_csv
-from pumpledger.sources.landing import Landing, parse_prices
+from pumpledger.sources.archive import Archive, in_waves
+from pumpledger.sources.csv_files import read_export, write_csv
+from pumpledger.sources.landing import Landing
+from pumpledger.sources.periods import PeriodTable
 from pumpledger.sources.tables import Table
-from pumpledger.streaming.ingest import DIGEST, append_unseen_rows
+from pumpledger.streaming.ingest import DIGEST, append_unseen_rows, ingest_raw_prices
 from pumpledger.streaming.runner import Follower, drain, replay
 
 
 def csv_stream_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's text as it is read from landed files by their dotted headers, before typing."""
     table = Table(spark, scratch_folder(spark, "raw-feed"), schemas.PRICE_FEED)
+    damaged = Table(spark, scratch_folder(spark, "damaged-lines"), schemas.DAMAGED_LINES)
     with passing_folder(spark, "landing") as folder:
         landing = Landing(folder)
         landing.land_prices(Archive(spark, data_dir).price_feed)
-        drain(
-            stream_landed_lines(spark, landing.prices),
-            table,
-            lambda lines, batch: table.append(parse_prices(lines), batch),
-        )
+        ingest_raw_prices(landing, table, damaged)
     return table.read()
 
 
 def csv_overwrite_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The postcode dimension exported as CSV, as a reader with declared types gets it back."""
-    export = scratch_folder(spark, "export")
-    write_csv(Layers.of_archive(spark, data_dir).gold_postcodes, export)
-    return read_by_position(spark, export, schemas.POSTCODES)
+    """The postcode dimension as a plain CSV reader finds it, exported early on and then in full."""
+    loads, path = Archive(spark, data_dir).postcode_loads, f"{scratch_folder(spark, 'export')}/csv"
+    for known in (next(in_waves(loads)), loads):
+        write_csv(gold.postcodes(bronze.stamped_postcodes(known)), path)
+    return read_export(spark, path, schemas.POSTCODES)
 
 
 def stream_append_sink(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,8 +54,8 @@ def stream_append_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The station records of a stream, each once however often and however late it is resent."""
-    record = schemas.omit(schemas.STATION_UPDATES, "landed_at")
-    table = Table(spark, scratch_folder(spark, "distinct"), record | {DIGEST: "binary"})
+    record = schemas.omit(schemas.STATION_UPDATES, "landed_at") | {DIGEST: "binary"}
+    table = PeriodTable.by_time(spark, scratch_folder(spark, "distinct"), record, "entry_timestamp")
 
     def append(rows: DataFrame, batch: int) -> None:
         append_unseen_rows(table, rows.drop("landed_at"), batch)

@@ -13,14 +13,21 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pumpledger import schemas
-from pumpledger.operators.changes import ACTION, UPDATE, deleting_unless, rows_before
-from pumpledger.operators.history import CLOSE, Withdrawal
-from pumpledger.operators.joins import join_on
+from pumpledger.operators.changes import (
+    ACTION,
+    BEFORE,
+    DELETE,
+    INSERT,
+    UPDATE,
+    deleting_unless,
+    rows_before,
+)
+from pumpledger.operators.history import CLOSE
 from pumpledger.plans import gold, silver
 from pumpledger.session import run_together
 from pumpledger.sources.landing import Landing
 from pumpledger.streaming.ingest import ingest_fuel_types, ingest_postcodes, ingest_prices
+from pumpledger.streaming.price_ledger import VERSIONS
 from pumpledger.streaming.runner import drain
 from pumpledger.warehouse import Warehouse
 
@@ -32,22 +39,28 @@ BatchStep = Callable[[Warehouse, int], None]
 def refresh(landing: Landing, warehouse: Warehouse, *, strict: bool = False) -> None:
     """Bring every table up to date with the landed files.
 
-    An impossible price fails the run under the rule ``no_outrageous_prices``. With ``strict``,
-    unreadable text fails it too. Gold is written last, so it then stays as it was.
+    An impossible price fails the run under the rule ``no_outrageous_prices``, and the price history
+    and gold stay as they were. Later files are still taken in, and the first run after a row has
+    beaten the offender publishes all that was held back. With ``strict``, unreadable text fails the
+    run too. Damaged lines never do: they are set aside with the names of their files.
     """
 
     def prices() -> None:
-        ingest_prices(landing, warehouse.bronze_prices, strict=strict)
-        update_histories(warehouse)
-
-    run_together(
-        warehouse.spark,
-        prices,
-        partial(ingest_postcodes, landing, warehouse.bronze_postcodes),
-        partial(ingest_fuel_types, landing, warehouse.bronze_fuel_types),
-    )
+        damaged = warehouse.damaged_price_lines
+        ingest_prices(landing, warehouse.bronze_prices, damaged, strict=strict)
+        update_station_history(warehouse, then=[clean_stations, post_prices])
+        update_price_history(warehouse)
+
+    def postcodes() -> None:
+        ingest_postcodes(landing, warehouse.bronze_postcodes, warehouse.damaged_postcode_lines)
+
+    fuel_types = partial(ingest_fuel_types, landing, warehouse.bronze_fuel_types)
     publishers = (publish_prices, publish_stations, publish_postcodes, publish_fuel_types)
-    run_together(warehouse.spark, *(partial(publish, warehouse) for publish in publishers))
+    try:
+        run_together(warehouse.spark, prices, postcodes, fuel_types)
+        run_together(warehouse.spark, *(partial(publish, warehouse) for publish in publishers))
+    finally:
+        warehouse.renew_views()
 
 
 def follow_station_changes(warehouse: Warehouse) -> DataFrame:
@@ -55,11 +68,6 @@ def follow_station_changes(warehouse: Warehouse) -> DataFrame:
     return silver.station_changes(warehouse.bronze_prices.follow(), literal=warehouse.literal)
 
 
-def update_histories(warehouse: Warehouse) -> None:
-    """Merge the new bronze rows into the station history, and what that changes into the rest."""
-    update_station_history(warehouse, then=[clean_stations, merge_prices])
-
-
 def update_station_history(warehouse: Warehouse, then: Sequence[BatchStep] = ()) -> None:
     """Merge each new batch of change records, set those without a time aside, and run ``then``."""
     history, undated = warehouse.station_history, warehouse.undated_stations
@@ -68,7 +76,7 @@ def update_station_history(warehouse: Warehouse, then: Sequence[BatchStep] = ())
         history.merge(changes, batch)
         run_together(
             warehouse.spark,
-            partial(undated.append, silver.STATION_HISTORY.undated(changes), batch),
+            partial(undated.append, history.history.undated(changes), batch),
             *(partial(step, warehouse, batch) for step in then),
         )
         logger.info("merged batch %d of the station changes", batch)
@@ -82,44 +90,49 @@ def clean_stations(warehouse: Warehouse, batch: int) -> None:
     A version that breaks the rule becomes a delete, as it may replace one that passed.
     """
     rule, changes = silver.NO_QA_ENTRIES, warehouse.station_history.changes(batch)
-    cleaned = deleting_unless(silver.filled_stations(changes), rule.holds())
-    warehouse.forecourts.apply(cleaned, batch)
+    filled = silver.filled_stations(changes).withColumn(BEFORE, F.struct(f"{BEFORE}.end_at"))
+    warehouse.forecourts.apply(deleting_unless(filled, rule.holds()), batch)
     counts = rule.counts(changes.where(F.col(ACTION) != CLOSE))
     warehouse.rule_counts.append(counts.withColumn("batch", F.lit(batch)), batch)
 
 
-def merge_prices(warehouse: Warehouse, batch: int) -> None:
-    """Merge the prices of a batch's station versions, and withdraw those of versions it replaced.
+def post_prices(warehouse: Warehouse, batch: int) -> None:
+    """Enter the prices of a batch's station versions in the ledger, less those it replaced."""
+    changes, action = warehouse.station_history.changes(batch), F.col(ACTION)
+    winners = changes.where(action != CLOSE)
+    losers = rows_before(changes.where(action == UPDATE), warehouse.station_history.key)
+    prices = partial(silver.repaired_prices, literal=warehouse.literal)
+    warehouse.price_ledger.post(prices(winners), prices(losers), batch)
+
 
-    Prices without a time are set aside. A fuel with neither is just not sold.
+def update_price_history(warehouse: Warehouse) -> None:
+    """Merge all that the ledger has gained or lost since the last merge, undated prices apart.
+
+    Fails, and writes nothing, as long as a station version that won its tie has an impossible price.
     """
-    changes, action = warehouse.station_history.changes(batch), F.col(ACTION)
-    prices = silver.long_prices(changes.where(action != CLOSE), literal=warehouse.literal)
-    undated = silver.PRICE_HISTORY.undated(prices).where(F.col("original_price").isNotNull())
-    losers = rows_before(changes.where(action == UPDATE), silver.STATION_HISTORY.version_key)
-    withdrawal = None if losers.isEmpty() else _withdrawal(warehouse, losers)
-    run_together(
-        warehouse.spark,
-        partial(warehouse.price_history.merge, prices, batch, withdrawal),
-        partial(warehouse.undated_prices.append, undated, batch),
-    )
-
-
-def _withdrawal(warehouse: Warehouse, losers: DataFrame) -> Withdrawal:
-    """The prices of versions that lost a tie, and what other versions say in their place."""
-    station, history = schemas.VERSION_STATION, silver.PRICE_HISTORY
-    slots = silver.reported_prices(losers).select(*history.keys, history.time)
-    slots = slots.dropna(subset=[history.time]).distinct()
-    affected = losers.select(*station).distinct()
-    remaining = join_on(warehouse.station_history.read(), affected, station, "left_semi")
-    heirs = join_on(silver.reported_prices(remaining), slots, slots.columns, "left_semi")
-    return Withdrawal(slots, silver.repaired_prices(heirs, literal=warehouse.literal))
+    ledger, history = warehouse.price_ledger, warehouse.price_history
+    batch, is_gain = ledger.last_batch(), F.col(VERSIONS) > 0
+    silver.NO_OUTRAGEOUS_PRICES.check(ledger.violations())
+
+    def merge() -> None:
+        if (mark := history.last_batch()) < batch:
+            news = ledger.since(mark)
+            withdrawal = ledger.withdrawal(news.where(~is_gain), history.history)
+            history.merge(news.where(is_gain), batch, withdrawal)
+
+    def set_aside() -> None:
+        if (mark := warehouse.undated_prices.last_batch()) < batch:
+            undated = history.history.undated(ledger.since(mark))
+            action = F.when(is_gain, INSERT).otherwise(DELETE)
+            warehouse.undated_prices.apply(undated.withColumn(ACTION, action), batch)
+
+    run_together(warehouse.spark, merge, set_aside)
 
 
 def publish_prices(warehouse: Warehouse) -> None:
     """Refresh both fact tables from the open versions of the price history."""
     history = warehouse.price_history
-    facts = gold.price_facts(history.read().where(F.col("end_at").isNull()))
+    facts = gold.price_facts(history.read_open())
     batch = history.last_batch()
     tables = (warehouse.latest_prices, warehouse.latest_original_prices)
     run_together(warehouse.spark, *(partial(table.replace, facts, batch) for table in tables))
@@ -127,7 +140,7 @@ def publish_prices(warehouse: Warehouse) -> None:
 
 def publish_stations(warehouse: Warehouse) -> None:
     """Refresh the station dimension from the open versions of the cleaned stations."""
-    active = gold.active_forecourts(warehouse.forecourts.read())
+    active = gold.active_forecourts(warehouse.forecourts.read_open())
     warehouse.active_forecourts.replace(active, warehouse.forecourts.last_batch())
 
 

@@ -143,6 +143,7 @@ LATEST_PRICES = {"last_update": INSTANT} | _STATION_FUEL | {"price": "double"}
 LATEST_ORIGINAL_PRICES = {"last_update": INSTANT} | _STATION_FUEL | {"original_price": PRICE}
 
 _LANDED = {"landed_at": INSTANT}
+DAMAGED_LINES = {"file": TEXT} | _LANDED | {"reason": TEXT, "line": TEXT}
 PRICE_FEED = {field.raw_column: TEXT for field in FEED_FIELDS} | _LANDED
 POSTCODE_LOADS = {"id": "bigint", "postcode": TEXT} | _POSITION | _LANDED
 STATION_UPDATES = (
@@ -153,6 +154,7 @@ PRICE_REPORTS = (
 )
 ARCHIVE = {
     "price_feed": PRICE_FEED,
+    "price_feed_sequel": PRICE_FEED,
     "postcode_loads": POSTCODE_LOADS,
     "fuel_types": FUEL_TYPES,
     "station_updates": STATION_UPDATES,

@@ -29,6 +29,11 @@ class Archive:
         """The downloads of the price feed, as text."""
         return self._read("price_feed")
 
+    @property
+    def price_feed_sequel(self) -> DataFrame:
+        """Later downloads, some with impossible prices and their corrections."""
+        return self._read("price_feed_sequel")
+
     @property
     def postcode_loads(self) -> DataFrame:
         """Every load of the postcode lookup."""
@@ -50,6 +55,13 @@ class Archive:
         return self._read("price_reports")
 
 
+def by_delivery(rows: DataFrame) -> Iterator[DataFrame]:
+    """The rows of each delivery, oldest first."""
+    times = rows.select("landed_at").distinct().orderBy("landed_at")
+    for (landed,) in times.select(F.col("landed_at").cast("string")).collect():
+        yield rows.where(F.col("landed_at") == instant(landed))
+
+
 def in_waves(rows: DataFrame, waves: int = WAVES) -> Iterator[DataFrame]:
     """Split rows into consecutive waves of whole deliveries, about equally many in each.
 

@@ -1,15 +1,16 @@
 """CSV files that keep every character of their text, read by the names in their own headers.
 
 Spark binds one schema to all files by position, so a reordered download would put prices under
-the wrong fuel. Here a quick pass over the lines finds each file's header, and whether any of its
-values holds a line break. Files are then scanned in groups of equal layout. A large file is shared
-among many tasks unless it has such line breaks.
+the wrong fuel, and it lets one unclosed quote swallow the rest of a file. Here a quick pass over
+the lines finds each file's header and its condition. Files are then scanned in groups of equal
+layout, and no line is lost in silence: it is a row, is set aside, or fails the job by file name. A
+large file is shared among many tasks unless a quote is still open at the end of one of its lines.
 """
 
 import csv
 import time
 import uuid
-from collections import defaultdict
+from collections.abc import Callable, Iterable
 from functools import reduce
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -18,9 +19,11 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from pumpledger.folders import FileSystem, verbatim
+from pumpledger.folders import FileSystem, materialize, verbatim
+from pumpledger.functions.parsing import parse_decimal
 from pumpledger.functions.times import epoch_micros, from_epoch_micros, to_utc
-from pumpledger.schemas import INSTANT, TEXT, Schema, ddl
+from pumpledger.schemas import DAMAGED_LINES, INSTANT, TEXT, Schema, ddl
+from pumpledger.sources import csv_lines
 from pumpledger.sources.tables import ANY_FILE_AGE, empty_frame
 
 # RFC 4180: a quote is escaped by doubling it, and backslashes and outer spaces are plain text.
@@ -35,26 +38,51 @@ _DIALECT = {
 # A file whose values span lines is read by one task, so written files are kept small.
 _WRITE_OPTIONS = _DIALECT | {"quoteAll": True, "maxRecordsPerFile": 200_000}
 
-# The most file names and headers that one batch has to hold in memory. The rest wait their turn.
+# The most file names that one batch has to hold in memory. The rest wait their turn.
 FILES_PER_BATCH = 20_000
 
+UNREADABLE_HEADER = "unreadable_header"
+
 _DELIVERY = "landed_micros"
 
+# Is given the lines that are no rows, with the columns of ``DAMAGED_LINES``.
+SetAside = Callable[[DataFrame], None]
+
 
 class _Layout(NamedTuple):
-    header: tuple[str, ...]
-    multiline: bool
+    """Files with one header, in one condition. In regular ones, every line is a sound record."""
+
+    header: str
+    is_regular: bool
+    has_open_quote: bool
+    files: list[str]
+
+    @property
+    def titles(self) -> list[str]:
+        """The names of the columns; none if the header could not be read."""
+        return next(csv.reader([self.header]))
 
 
-def write_csv(rows: DataFrame, folder: str) -> str:
-    """Write rows with a header as the folder's newest edition, and return that edition's path.
+def write_csv(rows: DataFrame, path: str) -> None:
+    """Publish rows with a header as the CSV files in ``path``, in place of the earlier edition.
 
-    It takes the place of earlier ones for ``read_by_position`` in one step, and deletes nothing.
+    The new edition is finished beside it first, so a failure leaves the published one alone. The
+    two then swap by renames, and the earlier one is kept in ``_<name>.editions`` next to the path.
     """
-    edition = f"edition-{time.time_ns()}"
-    rows.write.options(**_WRITE_OPTIONS).csv(f"{folder}/_{edition}")
-    FileSystem(rows.sparkSession, folder).publish(f"{folder}/_{edition}", f"{folder}/{edition}")
-    return f"{folder}/{edition}"
+    files, path = FileSystem(rows.sparkSession, path), path.rstrip("/")
+    if not all(name.endswith(".csv") or name[0] in "_." for name in files.names_in(path)):
+        raise FileExistsError(f"{path} holds something other than an earlier export")
+    parent, slash, name = path.rpartition("/")
+    edition = f"{parent}{slash}_{name}.editions/{time.time_ns()}"
+    rows.write.options(**_WRITE_OPTIONS).csv(f"{edition}-new")
+    if files.exists(path):
+        files.publish(path, f"{edition}-replaced")
+    files.publish(f"{edition}-new", path)
+
+
+def read_export(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
+    """What ``write_csv`` published, as Spark's own reader gets it with standard quoting."""
+    return spark.read.schema(ddl(schema)).csv(verbatim(path), header=True, escape='"', multiLine=True)
 
 
 def write_deliveries(rows: DataFrame, folder: str) -> None:
@@ -67,13 +95,6 @@ def write_deliveries(rows: DataFrame, folder: str) -> None:
     writer.csv(f"{folder}/{uuid.uuid4().hex}")
 
 
-def read_by_position(spark: SparkSession, folder: str, schema: Schema) -> DataFrame:
-    """A folder's newest file or edition with declared names and types, whatever its header says."""
-    newest = FileSystem(spark, folder).newest_in(folder)
-    reader = spark.read.options(multiLine=True, **_DIALECT).schema(ddl(schema))
-    return reader.csv(verbatim(f"{folder}/{newest}"))
-
-
 def landed_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of all files under a folder, for ``read_by_header``."""
     return _lines(spark, spark.read, folder)
@@ -87,56 +108,133 @@ def stream_landed_lines(
     return _lines(spark, reader, folder)
 
 
-def read_by_header(lines: DataFrame, schema: Schema) -> DataFrame:
+def refuse_damage(damaged: DataFrame) -> None:
+    """Fail with the name of a file that has a damaged line, if there is one."""
+    if found := damaged.select("file", "reason", F.left("line", F.lit(200))).first():
+        raise ValueError("{} has a damaged line ({}): {}".format(*found))
+
+
+def read_by_header(
+    lines: DataFrame, schema: Schema, set_aside: SetAside = refuse_damage
+) -> DataFrame:
     """The columns of ``schema``, and ``landed_at``, from the files that the lines belong to.
 
-    A column that a file lacks is null, and one that the schema lacks is ignored. ``landed_at``
-    comes from the subfolder that ``write_deliveries`` made or, for other files, from the clock.
+    A column that a file lacks is null, and one that the schema lacks is ignored, as are blank
+    lines. ``landed_at`` comes from the subfolder that ``write_deliveries`` made or else from the
+    file's modification time, so it does not depend on when the file is read.
     """
-    spark = lines.sparkSession
-    scans = [_scan(spark, files, layout, schema) for layout, files in _by_layout(lines).items()]
-    if not scans:
-        return empty_frame(spark, {**schema, "landed_at": INSTANT})
-    return reduce(DataFrame.union, scans)
+
+    def places(header: list[str]) -> Iterable[int | None]:
+        first = {title.lower(): place for place, title in reversed(list(enumerate(header)))}
+        return (first.get(name.lower()) for name in schema)
+
+    return _read(lines, schema, places, set_aside)
+
+
+def read_by_position(spark: SparkSession, folder: str, schema: Schema) -> DataFrame:
+    """All files of a folder under declared names and types, whatever their headers say."""
+    lines = landed_lines(spark, folder)
+    if not lines.inputFiles():
+        raise FileNotFoundError(f"there is nothing to read in {folder}")
+
+    def places(header: list[str]) -> Iterable[int | None]:
+        return (place if place < len(header) else None for place in range(len(schema)))
+
+    return _read(lines, schema, places, refuse_damage).drop("landed_at")
 
 
 def _lines(
     spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str
 ) -> DataFrame:
     FileSystem(spark, folder).make_folder(folder)
-    lines = reader.option("recursiveFileLookup", True).text(verbatim(folder))
+    lines = reader.option("recursiveFileLookup", True).text(verbatim(folder), lineSep="\n")
     return lines.select("_metadata.file_path", "_metadata.file_block_start", "value")
 
 
-def _by_layout(lines: DataFrame) -> dict[_Layout, list[str]]:
-    """The executors inspect the files. One row per file comes back, as for a file listing."""
-    text = F.col("value")
-    may_be_header = (F.col("file_block_start") == 0) & (F.trim(text) != "")
-    quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
-
-    # Parsing line by line would cut a value whose quote is still open, and drop a final NUL.
-    needs_whole_file = (quotes % 2 == 1) | text.contains("\0")
-    inspected = lines.select(
+def _read(
+    lines: DataFrame,
+    schema: Schema,
+    places: Callable[[list[str]], Iterable[int | None]],
+    set_aside: SetAside,
+) -> DataFrame:
+    spark = lines.sparkSession
+    scans, damage = [], []
+    for layout in _layouts(lines):
+        if layout.is_regular:
+            fields = _regular_fields(spark, layout)
+        else:
+            records = _judged_records(spark, layout)
+            damage.append(records.dropna(subset=["reason"]).select(*DAMAGED_LINES))
+            fields = _sound_fields(records, layout)
+        columns = zip(places(layout.titles), schema.items())
+        typed = (_typed(place, kind).alias(name) for place, (name, kind) in columns)
+        scans.append(fields.select(*typed, "landed_at"))
+    if damage:
+        set_aside(reduce(DataFrame.union, damage))
+    return reduce(DataFrame.union, scans or [empty_frame(spark, {**schema, "landed_at": INSTANT})])
+
+
+def _layouts(lines: DataFrame) -> list[_Layout]:
+    """The executors inspect the files. Each header comes back once, with the names of its files."""
+    text, bones = F.col("value"), F.col("bones")
+    # Spark's reader would end a line at a lone carriage return, and drop a final NUL.
+    is_plain = ~text.contains("\0") & ~F.rtrim(text, F.lit("\r")).contains("\r")
+    opening = F.when(F.col("file_block_start") == 0, F.struct(F.monotonically_increasing_id(), text))
+    inspected = lines.where(~csv_lines.is_blank(text)).withColumn("bones", csv_lines.skeleton(text))
+    inspected = inspected.select(
         "file_path",
-        F.when(may_be_header, F.struct(F.monotonically_increasing_id(), text)).alias("line"),
-        needs_whole_file.alias("multiline"),
+        opening.alias("opening"),
+        F.when(csv_lines.is_well_formed(bones) & is_plain, F.length(bones)).otherwise(-1).alias("gaps"),
+        csv_lines.ends_open(bones).alias("is_open"),
+    )
+    per_file = inspected.groupBy("file_path").agg(
+        F.min("opening")["value"].alias("header"),
+        (F.min("gaps") == F.greatest(F.max("gaps"), F.lit(0))).alias("is_regular"),
+        F.bool_or("is_open").alias("has_open_quote"),
     )
-    per_file = inspected.groupBy("file_path").agg(F.min("line")["value"], F.bool_or("multiline"))
-    files = defaultdict(list)
-    for address, header, multiline in per_file.collect():
-        files[_Layout(tuple(next(csv.reader([header]))), multiline)].append(unquote(address))
-    return files
+    is_readable = csv_lines.is_well_formed(csv_lines.skeleton("header"))
+    header = F.when(is_readable, F.col("header")).otherwise("")
+    groups = per_file.groupBy(header, "is_regular", "has_open_quote")
+    return [
+        _Layout(*condition, [verbatim(unquote(file)) for file in files])
+        for *condition, files in groups.agg(F.collect_list("file_path")).collect()
+    ]
+
+
+def _regular_fields(spark: SparkSession, layout: _Layout) -> DataFrame:
+    columns = {f"field_{place}": TEXT for place in range(len(layout.titles))}
+    rows = spark.read.options(**_DIALECT).schema(ddl(columns)).csv(layout.files)
+    return rows.withColumn("landed_at", _landed_at())
+
+
+def _judged_records(spark: SparkSession, layout: _Layout) -> DataFrame:
+    """The files' records with the columns of ``DAMAGED_LINES``; sound ones have no reason."""
+    records = spark.read.text(layout.files, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"),
+        _landed_at().alias("landed_at"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+        F.col("value").alias("record"),
+    )
+    record, width = F.col("record"), len(layout.titles)
+    if width and layout.has_open_quote:
+        records = materialize(csv_lines.joined_records(records, width), "records")
+    reason = csv_lines.flaw(record, width) if width else F.lit(UNREADABLE_HEADER)
+    filled = records.where(~csv_lines.is_blank(record))
+    return filled.select("file", "landed_at", reason.alias("reason"), record.alias("line"))
+
+
+def _sound_fields(records: DataFrame, layout: _Layout) -> DataFrame:
+    rows = records.where(F.isnull("reason") & (F.col("line") != layout.header))
+    raw = {f"field_{place}": F.get("raw", place) for place in range(len(layout.titles))}
+    split = rows.withColumn("raw", csv_lines.raw_fields(F.col("line"))).withColumns(raw)
+    return split.withColumns({name: csv_lines.unquoted(F.col(name)) for name in raw})
 
 
-def _scan(spark: SparkSession, files: list[str], layout: _Layout, schema: Schema) -> DataFrame:
-    header, multiline = layout
-    unplaced = {name.lower(): name for name in schema}
-    names = [unplaced.pop(title.lower(), f"ignored_{at}") for at, title in enumerate(header)]
-    columns = {name: schema.get(name, TEXT) for name in names}
-    reader = spark.read.options(multiLine=multiline, **_DIALECT).schema(ddl(columns))
-    rows = reader.csv([verbatim(file) for file in files]).withColumn("landed_at", _landed_at())
-    absent = {name: F.lit(None).cast(schema[name]) for name in unplaced.values()}
-    return rows.withColumns(absent).selectExpr(*(f"`{name}`" for name in schema), "landed_at")
+def _typed(place: int | None, kind: str) -> Column:
+    if place is None:
+        return F.lit(None).cast(kind)
+    text = F.col(f"field_{place}")
+    return parse_decimal(text, kind) if kind.startswith("decimal") else text.try_cast(kind)
 
 
 def _landed_at() -> Column:
@@ -144,4 +242,4 @@ def _landed_at() -> Column:
     micros = F.substring_index(after_label, "/", 1)
     labelled = F.col("_metadata.file_path").contains(f"/{_DELIVERY}=")
     delivered = from_epoch_micros(F.when(labelled, micros).try_cast("bigint"))
-    return F.coalesce(delivered, to_utc(F.current_timestamp()))
+    return F.coalesce(delivered, to_utc(F.col("_metadata.file_modification_time")))

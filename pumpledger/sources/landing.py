@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from pumpledger.operators.joins import join_on
 from pumpledger.schemas import FEED_FIELDS, FUEL_TYPES, POSTCODE_LOADS, TEXT, ddl, omit
 from pumpledger.sources.csv_files import (
+    SetAside,
     landed_lines,
     read_by_header,
     read_by_position,
+    refuse_damage,
     write_csv,
     write_deliveries,
 )
@@ -43,14 +45,15 @@ def with_plain_names(download: DataFrame) -> DataFrame:
     return download.toDF(*(names.get(header, header) for header in download.columns))
 
 
-def parse_prices(lines: DataFrame) -> DataFrame:
+def parse_prices(lines: DataFrame, set_aside: SetAside = refuse_damage) -> DataFrame:
     """From the lines of price files, their text under plain names, and ``landed_at``."""
-    return with_plain_names(read_by_header(lines, {field.header: TEXT for field in FEED_FIELDS}))
+    headers = {field.header: TEXT for field in FEED_FIELDS}
+    return with_plain_names(read_by_header(lines, headers, set_aside))
 
 
-def parse_postcodes(lines: DataFrame) -> DataFrame:
+def parse_postcodes(lines: DataFrame, set_aside: SetAside = refuse_damage) -> DataFrame:
     """From the lines of postcode files, their rows with declared types, and ``landed_at``."""
-    return read_by_header(lines, omit(POSTCODE_LOADS, "landed_at"))
+    return read_by_header(lines, omit(POSTCODE_LOADS, "landed_at"), set_aside)
 
 
 @dataclass(frozen=True)
@@ -80,7 +83,7 @@ class Landing:
         return parse_postcodes(landed_lines(spark, self.postcodes))
 
     def read_fuel_types(self, spark: SparkSession) -> DataFrame:
-        """The newest fuel lookup. Its two columns count by position, as their headers vary."""
+        """The fuel lookup. Its two columns count by position, as their headers vary."""
         return read_by_position(spark, self.fuel_types, FUEL_TYPES)
 
     def land_prices(self, feed: DataFrame) -> None:

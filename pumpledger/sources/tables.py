@@ -25,6 +25,9 @@ from pumpledger.schemas import Schema, ddl, omit
 
 BATCH = "batch"
 
+# The action of a mark which says that a row is now stored in another folder.
+MOVED = "moved"
+
 # Spark's file streams skip files a week older than the newest one unless they are told otherwise.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
@@ -41,6 +44,13 @@ def empty_frame(spark: SparkSession, schema: Schema) -> DataFrame:
     return spark.createDataFrame([], ddl(schema)).limit(0)
 
 
+def conformed(rows: DataFrame, schema: Schema) -> DataFrame:
+    """Rows with exactly the declared columns and types. None of them may be missing."""
+    if missing := omit(schema, *rows.columns):
+        raise ValueError(f"the rows lack {', '.join(missing)}")
+    return rows.to(StructType.fromDDL(ddl(schema)))
+
+
 class Table:
     """A table that can be appended to, replaced, read whole, and followed as a stream."""
 
@@ -62,9 +72,12 @@ class Table:
 
     def live_parts(self) -> list[Part]:
         """The newest snapshot and the appends made since, oldest first."""
-        snapshot = self._parts("snapshots")[-1:]
-        covered = snapshot[0].batch if snapshot else -1
-        return snapshot + [part for part in self._parts("appends") if part.batch > covered]
+        return self._parts("snapshots")[-1:] + self.recent_appends()
+
+    def recent_appends(self) -> list[Part]:
+        """The appends that no snapshot covers yet, oldest first."""
+        covered = max((part.batch for part in self._parts("snapshots")), default=-1)
+        return [part for part in self._parts("appends") if part.batch > covered]
 
     def superseded_folders(self) -> list[str]:
         """Folders that ``read`` no longer needs. Removing them is left to a retention policy."""
@@ -74,7 +87,8 @@ class Table:
 
     def last_batch(self) -> int:
         """The number of the newest batch, or -1 if nothing was ever written."""
-        return max((part.batch for part in self.live_parts()), default=-1)
+        parts = self._parts("snapshots") + self._parts("appends")
+        return max((part.batch for part in parts), default=-1)
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
         """Add rows as the given batch, by default the next one. A stored batch stays as it is."""
@@ -83,7 +97,7 @@ class Table:
         if batch < last:
             raise ValueError(f"{self.path} is at batch {last}, but the older batch {batch} arrived")
         if batch > last:
-            self._publish(rows, self._append_folder(batch))
+            self._files.publish(self._stage(rows), self._append_folder(batch))
 
     def replace(self, rows: DataFrame, batch: int | None = None) -> None:
         """Make ``rows`` the whole table. They may be computed from the table itself.
@@ -91,13 +105,8 @@ class Table:
         Readers see the earlier rows until the new ones are complete, and followers see nothing.
         If a ``batch`` is given and the table has reached it already, nothing is written.
         """
-        last = self.last_batch()
-        if batch is not None and batch <= last:
-            return
-        batch = max(last, batch or 0)
-        snapshots = self._parts("snapshots")
-        revision = int(snapshots[-1].folder.rpartition("-")[2]) + 1 if snapshots else 0
-        self._publish(rows, f"{self.path}/snapshots/{batch:010d}-{revision:06d}")
+        if folder := self._snapshot_folder(batch):
+            self._files.publish(self._stage(rows), folder)
 
     def read(self) -> DataFrame:
         """All rows, as they are at the time of this call."""
@@ -112,7 +121,7 @@ class Table:
         if not parts:
             return empty_frame(self.spark, self.schema)
         folders = (verbatim(part.folder) for part in parts)
-        return self.spark.read.schema(ddl(self.schema)).parquet(*folders)
+        return self.spark.read.schema(ddl(self.schema)).parquet(*folders, recursiveFileLookup=True)
 
     def follow(self) -> DataFrame:
         """A stream of the appended rows as they were first written, whatever replaced them."""
@@ -124,17 +133,27 @@ class Table:
     def _append_folder(self, batch: int) -> str:
         return f"{self.path}/appends/{batch:010d}"
 
+    def _snapshot_folder(self, batch: int | None) -> str | None:
+        """Where the next snapshot goes, unless the table has reached the given batch."""
+        last = self.last_batch()
+        if batch is not None and batch <= last:
+            return None
+        snapshots = self._parts("snapshots")
+        revision = int(snapshots[-1].folder.rpartition("-")[2]) + 1 if snapshots else 0
+        return f"{self.path}/snapshots/{max(last, batch or 0):010d}-{revision:06d}"
+
     def _parts(self, kind: str) -> list[Part]:
         folder = f"{self.path}/{kind}"
         names = self._files.names_in(folder)
         return [Part(int(name.partition("-")[0]), f"{folder}/{name}") for name in names]
 
-    def _publish(self, rows: DataFrame, folder: str) -> None:
+    def _stage(self, rows: DataFrame) -> str:
         staging = f"{self.path}/staging/{uuid.uuid4().hex}"
-        if missing := omit(self.schema, *rows.columns):
-            raise ValueError(f"the rows for {self.path} lack {', '.join(missing)}")
-        rows.to(StructType.fromDDL(ddl(self.schema))).write.parquet(staging)
-        self._files.publish(staging, folder)
+        self._write(rows, staging)
+        return staging
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        conformed(rows, self.schema).write.parquet(folder)
 
 
 class KeyedTable:
@@ -151,15 +170,13 @@ class KeyedTable:
         schema: Schema,
         key: Sequence[str],
         *,
-        sort_by: Sequence[str] = (),
         max_parts: int = 16,
     ):
         self.schema = dict(schema)
         self.key = list(key)
-        self._sort_by = list(sort_by)
         self._max_parts = max_parts
         marks = {ACTION: "string", BEFORE: f"struct<{ddl(omit(schema, *key))}>", BATCH: "bigint"}
-        self.log = Table(spark, path, self.schema | marks)
+        self.log = self._open_log(spark, path, self.schema | marks)
 
     def checkpoint_folder(self) -> str:
         """As for ``Table``."""
@@ -177,13 +194,12 @@ class KeyedTable:
     def apply(self, changes: DataFrame, batch: int) -> None:
         """Store a batch of changes, at most one per key. Plain rows count as upserts."""
         self.log.append(self._marked(changes, batch), batch)
-        if len(self.log.live_parts()) >= self._max_parts:
+        if len(self.log.recent_appends()) + 1 >= self._max_parts:
             self.compact()
 
     def compact(self) -> None:
-        """Fold all changes into one snapshot, sorted so that filters can skip whole files."""
-        rows = self.read().orderBy(*self._sort_by, *self.key)
-        self.log.replace(self._marked(rows, self.last_batch()))
+        """Fold all changes into one snapshot."""
+        self.log.replace(self._settled(self.read()))
 
     def changes(self, batch: int) -> DataFrame:
         """What one batch changed."""
@@ -194,9 +210,14 @@ class KeyedTable:
 
         Filters and column choices on the result reach the files, as they would for a plain table.
         """
-        parts = self.log.live_parts()
-        rows = self.log.read_parts(parts).where(F.col(ACTION) != DELETE)
-        revisions = self.log.read_parts(parts[1:]).where(F.col(ACTION) != INSERT)
+        return self.current(self.log.live_parts())
+
+    def current(self, parts: Sequence[Part]) -> DataFrame:
+        """The current rows in some of the log's folders, which must hold all their revisions."""
+        oldest = min((part.batch for part in parts), default=0)
+        rows = self.log.read_parts(parts).where(~F.col(ACTION).isin(DELETE, MOVED))
+        revisions = self.log.read_parts([part for part in parts if part.batch > oldest])
+        revisions = revisions.where(F.col(ACTION) != INSERT)
         later = revisions.select(*self.key, F.col(BATCH).alias("_revised_in"))
         is_outdated = F.col(BATCH) < F.col("_revised_in")
         current = join_on(rows, later, self.key, "left_anti", only_if=is_outdated)
@@ -207,11 +228,17 @@ class KeyedTable:
         shared = [name for name in self.key if name in others.columns]
         return join_on(self.read(), others.select(*shared).distinct(), shared, "left_semi")
 
-    @staticmethod
-    def _marked(changes: DataFrame, batch: int) -> DataFrame:
-        marks = {ACTION: F.lit(UPDATE), BEFORE: F.lit(None), BATCH: F.lit(batch)}
+    def _open_log(self, spark: SparkSession, path: str, schema: Schema) -> Table:
+        return Table(spark, path, schema)
+
+    def _marked(self, changes: DataFrame, batch: int) -> DataFrame:
+        unknown = F.lit(None).cast(self.log.schema[BEFORE])
+        marks = {ACTION: F.lit(UPDATE), BEFORE: unknown, BATCH: F.lit(batch)}
         return changes.withColumns(omit(marks, *changes.columns))
 
+    def _settled(self, rows: DataFrame) -> DataFrame:
+        return self._marked(rows.withColumn(ACTION, F.lit(INSERT)), self.last_batch())
+
 
 def store(rows: DataFrame, label: str) -> DataFrame:
     """Publish rows as a table in scratch space, and read them back."""

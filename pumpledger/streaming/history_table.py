@@ -1,25 +1,78 @@
-"""A stored type-2 history into which batches of change records are merged."""
+"""Stored type-2 histories, laid out so that a merge costs what its batch touches.
+
+A closed version lies in the period in which it ends, on the finest of three calendars whose periods
+are at least as long as it is. Whatever covers a given instant is therefore in that instant's period
+or the next, on each calendar. The rest are the ``ends``, which every merge reads: a few rows per
+key, for the open version, those of several years, and the time before the key's first version.
+"""
+
+from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pumpledger.operators.changes import ACTION, INSERT
+from pumpledger.functions.times import day, instant
+from pumpledger.operators.changes import ACTION, BEFORE, DELETE, INSERT
 from pumpledger.operators.history import History, Withdrawal
 from pumpledger.operators.joins import join_on
 from pumpledger.schemas import Schema
-from pumpledger.sources.tables import KeyedTable
-from pumpledger.streaming.runner import earliest
+from pumpledger.sources.periods import PERIOD, PeriodTable, period_of, periods_in
+from pumpledger.sources.tables import MOVED, KeyedTable
+
+PERIOD_DAYS = (16, 128, 1024)
+ENDS = "ends"
+
+# Each key has a hidden version from this instant on, whose end tells when its history begins.
+_DAWN = "-10000-01-01"
+
+
+class VersionTable(KeyedTable):
+    """A ``KeyedTable`` of rows that hold in ``[start_at, end_at)``, divided by period.
+
+    A change's ``before`` must have the earlier ``end_at``. If the row then lay in another period, a
+    mark is left there, so each period can be read and compacted on its own.
+    """
+
+    log: PeriodTable
+
+    def read_open(self) -> DataFrame:
+        """The versions without an end. Only a few rows per key are read."""
+        return self.current(self.log.live_parts([ENDS])).where(F.isnull("end_at") & _is_visible())
+
+    def read(self) -> DataFrame:
+        return super().read().where(_is_visible())
+
+    def changes(self, batch: int) -> DataFrame:
+        return super().changes(batch).where((F.col(ACTION) != MOVED) & _is_visible())
+
+    def apply(self, changes: DataFrame, batch: int) -> None:
+        changes, action = self._marked(changes, batch), F.col(ACTION)
+        now, before = _period(F.col("end_at")), _period(F.col(f"{BEFORE}.end_at"))
+        homes = F.array(F.when(action != DELETE, now), F.when(action != INSERT, before))
+        placed = changes.withColumn("_homes", F.array_distinct(homes))
+        placed = placed.select("*", F.posexplode("_homes").alias("_left", PERIOD))
+        has_moved = (F.col("_left") == 1) & (action != DELETE)
+        placed = placed.withColumn(ACTION, F.when(has_moved, MOVED).otherwise(action))
+        super().apply(placed.dropna(subset=[PERIOD]), batch)
+
+    def compact(self) -> None:
+        """Fold the changes into the periods that they concern. The others are not even read."""
+        rows = self.current(self.log.live_parts(self.log.changed_periods()))
+        self.log.replace(self._settled(rows.withColumn(PERIOD, _period(F.col("end_at")))))
 
+    def _open_log(self, spark: SparkSession, path: str, schema: Schema) -> PeriodTable:
+        return PeriodTable(spark, path, schema, lambda: F.col(PERIOD))
 
-class HistoryTable(KeyedTable):
+
+class HistoryTable(VersionTable):
     """The versions of a ``History``. No record is too late to be merged.
 
-    A merge works on the tail of each key that it touches, from that key's earliest new time on,
-    and writes only the versions that change.
+    A merge fetches only the versions around its new times, and writes only those that change.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: Schema, history: History, **options):
-        super().__init__(spark, path, schema, history.version_key, sort_by=["end_at"], **options)
+        super().__init__(spark, path, schema, history.version_key, **options)
         self.history = history
 
     def merge(self, records: DataFrame, batch: int, withdrawal: Withdrawal | None = None) -> None:
@@ -27,22 +80,43 @@ class HistoryTable(KeyedTable):
         last = self.last_batch()
         if batch == last:
             return
-        if last < 0:
-            self.apply(self.history.build(records).withColumn(ACTION, F.lit(INSERT)), batch)
-            return
         keys, time = self.history.keys, self.history.time
         touched = records.select(*keys, time)
         if withdrawal is not None:
             touched = touched.union(withdrawal.slots.select(*keys, time))
-        starts = touched.dropna(subset=[time]).groupBy(*keys).agg(F.min(time).alias("_since"))
-        starts.persist()
-        try:
-            recent = self.read().where(_lasts_until(earliest(starts, "_since")))
-            tails = join_on(recent, starts, keys, only_if=_lasts_until(F.col("_since")))
-            self.apply(self.history.merge(tails, records, withdrawal), batch)
-        finally:
-            starts.unpersist()
-
-
-def _lasts_until(time: Column) -> Column:
-    return F.col("end_at").isNull() | (F.col("end_at") >= time)
+        touched = touched.dropna(subset=[time])
+        dawns = touched.select(*keys).distinct().withColumn(time, instant(_DAWN))
+        records = records.unionByName(dawns, allowMissingColumns=True)
+        if last < 0:
+            self.apply(self.history.build(records).withColumn(ACTION, F.lit(INSERT)), batch)
+        else:
+            stored = self.versions_around(touched)
+            self.apply(self.history.merge(stored, records, withdrawal), batch)
+
+    def versions_around(self, touched: DataFrame) -> DataFrame:
+        """The stored versions that cover, or end at, the given keys and times, and the hidden ones.
+
+        A key's times are gathered by day first, so a busy key is not compared row with row.
+        """
+        keys, time = self.history.keys, F.col(self.history.time)
+        nearby = self.current(self.log.live_parts({ENDS, *periods_in(touched, *_reach(time))}))
+        days = touched.groupBy(*keys, day(time))
+        spans = days.agg(F.min(time).alias("_first"), F.max(time).alias("_last"))
+        lasts = F.isnull("end_at") | (F.col("end_at") >= F.col("_first"))
+        overlaps = (F.col("start_at") <= F.col("_last")) & lasts
+        return join_on(nearby, spans, keys, "left_semi", only_if=overlaps | ~_is_visible())
+
+
+def _is_visible() -> Column:
+    return F.col("start_at") > instant(_DAWN)
+
+
+def _period(end: Column) -> Column:
+    length = end - F.col("start_at")
+    fitting = (F.when(length <= timedelta(days), period_of(end, days)) for days in PERIOD_DAYS)
+    return F.coalesce(*fitting, F.lit(ENDS))
+
+
+def _reach(time: Column) -> Sequence[Column]:
+    """The periods in which a closed version that covers the time can lie."""
+    return [period_of(time + timedelta(ahead), days) for days in PERIOD_DAYS for ahead in (0, days)]

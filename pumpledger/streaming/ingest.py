@@ -1,5 +1,7 @@
 """Landed CSV files into the bronze tables. Each run reads only the files that are new."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,54 +9,64 @@ from pumpledger.operators.joins import join_on
 from pumpledger.plans import bronze
 from pumpledger.sources.csv_files import stream_landed_lines
 from pumpledger.sources.landing import Landing, parse_postcodes, parse_prices
+from pumpledger.sources.periods import PeriodTable
 from pumpledger.sources.tables import Table
-from pumpledger.streaming.runner import drain, earliest
+from pumpledger.streaming.runner import drain
 
 DIGEST = "row_digest"
 
 
-def append_unseen_rows(table: Table, rows: DataFrame, batch: int) -> None:
+def append_unseen_rows(table: PeriodTable, rows: DataFrame, batch: int) -> None:
     """Append each distinct row that the table never held, however long ago its copy came.
 
-    The table has a binary ``row_digest`` column. Only those 32 bytes of each stored row are read
-    back, and there is no streaming state that could outgrow the executors.
+    A copy has its original's time, so only the stored periods that the batch contains are read, and
+    of those only the 32 bytes of ``row_digest``. No streaming state could outgrow the executors.
     """
     as_text = F.to_json(F.struct("*"), {"timestampNTZFormat": "yyyyMMddHHmmssSSSSSS"})
     distinct = rows.distinct().withColumn(DIGEST, F.unhex(F.sha2(as_text, 256)))
-    table.append(distinct.join(table.read().select(DIGEST), DIGEST, "left_anti"), batch)
-
+    table.append(distinct.join(table.read_like(rows).select(DIGEST), DIGEST, "left_anti"), batch)
 
-def append_unseen_events(table: Table, events: DataFrame, time: str, batch: int) -> DataFrame:
-    """Append the distinct narrow, dated rows that the table does not hold, and return them.
 
-    A copy has its original's time, so stored rows older than the whole batch are not read.
-    """
-    recent = table.read().where(F.col(time) >= earliest(events, time))
-    table.append(join_on(events.distinct(), recent, events.columns, "left_anti"), batch)
+def append_unseen_events(table: PeriodTable, events: DataFrame, batch: int) -> DataFrame:
+    """As ``append_unseen_rows``, for rows too narrow to need a digest. Returns those appended."""
+    stored = table.read_like(events)
+    table.append(join_on(events.distinct(), stored, events.columns, "left_anti"), batch)
     return table.read_batch(batch)
 
 
-def ingest_prices(landing: Landing, table: Table, *, strict: bool = False) -> None:
-    """Type the new price downloads and append the rows that were never seen before."""
+def ingest_prices(
+    landing: Landing, table: PeriodTable, damaged: Table, *, strict: bool = False
+) -> None:
+    """Type the new price downloads, append the rows never seen before, and set damage aside."""
+
+    def append(lines: DataFrame, batch: int) -> None:
+        feed = parse_prices(lines, partial(damaged.append, batch=batch))
+        append_unseen_rows(table, bronze.typed_downloads(feed, strict=strict), batch)
+
+    drain(stream_landed_lines(table.spark, landing.prices), table, append)
+
+
+def ingest_raw_prices(landing: Landing, table: Table, damaged: Table) -> None:
+    """Append the text of every sound row of the new price downloads, and set damage aside."""
 
     def append(lines: DataFrame, batch: int) -> None:
-        typed = bronze.typed_prices(parse_prices(lines), strict=strict)
-        append_unseen_rows(table, typed, batch)
+        table.append(parse_prices(lines, partial(damaged.append, batch=batch)), batch)
 
     drain(stream_landed_lines(table.spark, landing.prices), table, append)
 
 
-def ingest_postcodes(landing: Landing, table: Table) -> None:
-    """Append every row of the new postcode files, stamped with the time at which it came in."""
+def ingest_postcodes(landing: Landing, table: Table, damaged: Table) -> None:
+    """Append the sound rows of the new postcode files with their time, and set damage aside."""
 
     def append(lines: DataFrame, batch: int) -> None:
-        table.append(bronze.stamped_postcodes(parse_postcodes(lines)), batch)
+        loads = parse_postcodes(lines, partial(damaged.append, batch=batch))
+        table.append(bronze.stamped_postcodes(loads), batch)
 
     drain(stream_landed_lines(table.spark, landing.postcodes), table, append)
 
 
 def ingest_fuel_types(landing: Landing, table: Table) -> None:
-    """Make the table a copy of the fuel lookup file, as a new batch only if they differ."""
+    """Make the table a copy of the fuel lookup files, as a new batch only if they differ."""
     landed = landing.read_fuel_types(table.spark)
     if table.last_batch() < 0 or not _same_rows(landed, table.read()):
         table.replace(landed, table.last_batch() + 1)

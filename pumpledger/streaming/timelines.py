@@ -15,18 +15,23 @@ from pumpledger.operators.joins import join_on
 from pumpledger.operators.ordered import accumulate
 from pumpledger.operators.reshape import unpivot_groups
 from pumpledger.plans import records
-from pumpledger.schemas import INSTANT, PRICE, SERIES, TEXT, VALIDITY
+from pumpledger.schemas import INSTANT, PRICE, SERIES, TEXT, VALIDITY, Schema
 from pumpledger.session import run_together
+from pumpledger.sources.periods import PeriodTable
 from pumpledger.sources.tables import KeyedTable, Table
 from pumpledger.streaming.history_table import HistoryTable
 from pumpledger.streaming.ingest import append_unseen_events
-from pumpledger.streaming.runner import StreamJob, earliest
+from pumpledger.streaming.runner import StreamJob
 
 _TIME = "price_timestamp"
 _SERIES = schemas.pick(schemas.PRICE_REPORTS, *SERIES)
 _REPORT = _SERIES | {_TIME: INSTANT, "price": PRICE}
 
 
+def _by_week(spark: SparkSession, path: str, schema: Schema, time: str = _TIME) -> PeriodTable:
+    return PeriodTable.by_time(spark, path, schema, time, days=7)
+
+
 class PriceHistory(StreamJob):
     """The type-2 history of each series. Reports without a time are set aside in ``undated``."""
 
@@ -92,12 +97,12 @@ class HourlyActivity(StreamJob):
     SCHEMA = _HOUR | _COUNTS | _PRICES
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.reports = Table(spark, f"{folder}/distinct_reports", _REPORT)
+        self.reports = _by_week(spark, f"{folder}/distinct_reports", _REPORT)
         self.result = KeyedTable(spark, f"{folder}/hourly_activity", self.SCHEMA, list(self._HOUR))
 
     def handle(self, rows: DataFrame, batch: int) -> None:
         dated = records.dated_reports(rows).select(*_REPORT)
-        unseen = append_unseen_events(self.reports, dated, _TIME, batch)
+        unseen = append_unseen_events(self.reports, dated, batch)
         price = F.col("price")
         sound = believable_or_null(price)
         by_hour = unseen.withColumn("hour_start", times.hour_start(F.col(_TIME)))
@@ -138,14 +143,14 @@ class ReportingSpells(StreamJob):
         if max_gap_days < 1:
             raise ValueError("the gap that ends a spell must be at least one day")
         self._max_gap = timedelta(days=max_gap_days)
-        self.messages = Table(spark, f"{folder}/distinct_messages", self._MESSAGE)
+        self.messages = _by_week(spark, f"{folder}/distinct_messages", self._MESSAGE)
         self.result = KeyedTable(
             spark, f"{folder}/reporting_spells", self.SCHEMA, ["forecourt_id", "first_report"]
         )
 
     def handle(self, rows: DataFrame, batch: int) -> None:
         dated = records.dated_reports(rows).select(*self._MESSAGE)
-        unseen = append_unseen_events(self.messages, dated, _TIME, batch)
+        unseen = append_unseen_events(self.messages, dated, batch)
 
         # A day's messages always share a spell, so a station has at most one new piece per day.
         days = unseen.groupBy("forecourt_id", times.day(F.col(_TIME))).agg(
@@ -185,8 +190,8 @@ class PricesAfterClosure(StreamJob):
     SCHEMA = _REPORT | {"notices": "bigint", "notice_at": INSTANT}
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.notices = Table(spark, f"{folder}/closure_notices", self._NOTICE)
-        self.reports = Table(spark, f"{folder}/priced_reports", _REPORT)
+        self.notices = _by_week(spark, f"{folder}/closure_notices", self._NOTICE, "notice_at")
+        self.reports = _by_week(spark, f"{folder}/priced_reports", _REPORT)
         self.result = KeyedTable(spark, f"{folder}/matched_reports", self.SCHEMA, list(_REPORT))
 
     @staticmethod
@@ -199,9 +204,9 @@ class PricesAfterClosure(StreamJob):
         return priced.unionByName(notices, allowMissingColumns=True)
 
     def handle(self, rows: DataFrame, batch: int) -> None:
-        def keep_unseen(table: Table, time: str) -> None:
+        def keep_unseen(table: PeriodTable, time: str) -> None:
             events = rows.where(F.col(time).isNotNull()).select(*table.schema)
-            append_unseen_events(table, events, time, batch)
+            append_unseen_events(table, events, batch)
 
         run_together(
             rows.sparkSession,
@@ -210,11 +215,12 @@ class PricesAfterClosure(StreamJob):
         )
         news = self.reports.read_batch(batch).select("forecourt_id", _TIME)
         news = news.union(self._bounds(self.notices.read_batch(batch)).select(*news.columns))
-        since = times.day(earliest(news, _TIME)).cast(INSTANT)
+        reach = F.array(F.col(_TIME), F.col(_TIME) - self._WINDOW)
 
-        bounds = self._bounds(self.notices.read().where(F.col("notice_at") >= since - self._WINDOW))
+        notices = self.notices.read_like(news.select(F.explode(reach).alias("notice_at")))
+        bounds = self._bounds(notices)
         affected = self._station_days(bounds).intersect(self._station_days(news))
-        recent = self.reports.read().where(F.col(_TIME) >= since)
+        recent = self.reports.read_like(news)
         candidates = join_on(
             recent.withColumn("date", times.day(F.col(_TIME))), affected, affected.columns
         )

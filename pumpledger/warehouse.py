@@ -1,14 +1,20 @@
 """Where each bronze, silver and gold table is stored."""
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from pumpledger import schemas
 from pumpledger.operators.metric_view import MetricView
 from pumpledger.plans import silver
 from pumpledger.plans.metrics import StarSchema
+from pumpledger.sources.periods import PeriodTable
 from pumpledger.sources.tables import KeyedTable, Table
-from pumpledger.streaming.history_table import HistoryTable
+from pumpledger.streaming.history_table import HistoryTable, VersionTable
 from pumpledger.streaming.ingest import DIGEST
+from pumpledger.streaming.price_ledger import PriceLedger
+
+# The session setting that says whose tables the SQL names stand for.
+_VIEWS_OF = "pumpledger.viewsOf"
 
 
 class Warehouse:
@@ -27,25 +33,34 @@ class Warehouse:
         def table(layer: str, name: str, schema: schemas.Schema) -> Table:
             return Table(spark, f"{layer}/{name}", schema)
 
-        self.bronze_prices = table(raw, "prices", schemas.BRONZE_PRICES | {DIGEST: "binary"})
+        self._published = published
+        self.bronze_prices = PeriodTable.by_time(
+            spark, f"{raw}/prices", schemas.BRONZE_PRICES | {DIGEST: "binary"}, "entry_timestamp"
+        )
         self.bronze_postcodes = table(raw, "postcodes", schemas.LOADED_POSTCODES)
         self.bronze_fuel_types = table(raw, "fuel_types", schemas.FUEL_TYPES)
+        self.damaged_price_lines = table(raw, "damaged_price_lines", schemas.DAMAGED_LINES)
+        self.damaged_postcode_lines = table(raw, "damaged_postcode_lines", schemas.DAMAGED_LINES)
 
+        stations, prices = silver.histories(literal=literal)
+        station = [key for key in prices.keys if key != "fuel_type_code"]
         self.station_history = HistoryTable(
-            spark, f"{cleaned}/station_history", schemas.STATION_HISTORY, silver.STATION_HISTORY
+            spark, f"{cleaned}/station_history", schemas.STATION_HISTORY, stations
         )
+        self.forecourts = VersionTable(
+            spark, f"{cleaned}/forecourts", schemas.FORECOURTS, [*station, "start_at"]
+        )
+        self.price_ledger = PriceLedger(spark, f"{cleaned}/price_ledger")
         self.price_history = HistoryTable(
-            spark, f"{cleaned}/price_history", schemas.PRICE_HISTORY, silver.PRICE_HISTORY
+            spark, f"{cleaned}/price_history", schemas.PRICE_HISTORY, prices
         )
-        self.forecourts = KeyedTable(
+        self.undated_stations = table(cleaned, "undated_stations", schemas.STATION_CHANGES)
+        self.undated_prices = KeyedTable(
             spark,
-            f"{cleaned}/forecourts",
-            schemas.FORECOURTS,
-            [*schemas.STATION, "start_at"],
-            sort_by=["end_at"],
+            f"{cleaned}/undated_prices",
+            schemas.LONG_PRICES,
+            list(schemas.omit(schemas.LONG_PRICES, "price", "price_timestamp")),
         )
-        self.undated_stations = table(cleaned, "undated_stations", schemas.STATION_CHANGES)
-        self.undated_prices = table(cleaned, "undated_prices", schemas.LONG_PRICES)
         self.rule_counts = table(cleaned, "rule_counts", schemas.RULE_COUNTS)
         self.silver_postcodes = table(cleaned, "postcodes", schemas.LOADED_POSTCODES)
         self.silver_fuel_types = table(cleaned, "fuel_types", schemas.FUEL_TYPES)
@@ -64,9 +79,23 @@ class Warehouse:
         return {name: table for name, table in members if isinstance(table, (Table, KeyedTable))}
 
     def register_views(self) -> None:
-        """Make the tables' present rows available to ``spark.sql`` under their attribute names."""
+        """Give ``spark.sql`` the tables under their attribute names, and both metric views.
+
+        ``cleaned_prices`` and ``original_prices`` have a row per price with the eleven dimensions,
+        and ``price_postcode``, ``reported_name`` and ``fuel_type_code`` to join the histories by.
+        Every later refresh in this session renews the names; after one elsewhere, call this again.
+        """
         for name, table in self.tables().items():
             table.read().createOrReplaceTempView(name)
+        series = (F.col("postcode").alias("price_postcode"), "reported_name", "fuel_type_code")
+        self.cleaned_view().rows(*series).createOrReplaceTempView("cleaned_prices")
+        self.original_view().rows(*series).createOrReplaceTempView("original_prices")
+        self.spark.conf.set(_VIEWS_OF, self._published)
+
+    def renew_views(self) -> None:
+        """Bring the session's SQL names up to date, if they stand for this warehouse."""
+        if self.spark.conf.get(_VIEWS_OF, None) == self._published:
+            self.register_views()
 
     def cleaned_view(self) -> MetricView:
         """The metric view of repaired prices."""
@@ -81,5 +110,5 @@ class Warehouse:
             self.gold_postcodes.read(),
             self.gold_fuel_types.read(),
             self.active_forecourts.read(),
-            unique_postcodes=not self.literal,
+            literal=self.literal,
         )

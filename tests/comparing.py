@@ -7,6 +7,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -32,6 +33,24 @@ def write_archive(folder: Path, **tables: Iterable[dict]) -> None:
         pq.write_table(table, folder / f"{name}.parquet")
 
 
+def station_key_of(postcode: str | None, name: str | None) -> int:
+    """The chained XXH64 hash of a station's texts, which DuckDB cannot compute."""
+    key = 42
+    for text in (postcode, name):
+        if text is not None:
+            key = xxhash.xxh64_intdigest(text.encode(), seed=key)
+    return int.from_bytes(key.to_bytes(8, "big"), "big", signed=True)
+
+
+def altered_archive(data_dir: str, folder: Path, **statements: str) -> str:
+    """A copy of an archive in which the named tables are the results of statements over it."""
+    folder.mkdir(exist_ok=True)
+    for name in ARCHIVE:
+        rows = run_sql(data_dir, statements.get(name, f"FROM {name}"))
+        pq.write_table(rows, folder / f"{name}.parquet")
+    return str(folder)
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """The result of DuckDB SQL over an archive folder."""
     with duckdb.connect() as database:

@@ -1,8 +1,12 @@
-"""Stopping a job at each of its writes, as the loss of its process would."""
+"""Watching a job's reads, and stopping it at each write as the loss of its process would."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrameReader
+
 from pumpledger.folders import FileSystem
 
 _STOP = "stopped by the test"
@@ -28,3 +32,17 @@ def run_with_a_stop_after_every_write(run: Callable[[], None]) -> int:
                 if _STOP not in str(error):
                     raise
     raise AssertionError("the job makes no progress")
+
+
+@contextmanager
+def rows_in_opened_files() -> Iterator[dict[str, int]]:
+    """The number of rows in each Parquet file that any plan of the block names."""
+    read, sizes = DataFrameReader.parquet, {}
+
+    def read_and_note(reader: DataFrameReader, *paths: str, **options):
+        rows = read(reader, *paths, **options)
+        sizes.update({file: pq.read_metadata(file).num_rows for file in rows.inputFiles()})
+        return rows
+
+    with patch.object(DataFrameReader, "parquet", read_and_note):
+        yield sizes

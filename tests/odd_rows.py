@@ -102,6 +102,10 @@ def _feed_row(dice: random.Random) -> list:
     ]
 
 
+def _sequel_row(dice: random.Random) -> list:
+    return [*_feed_row(dice)[:-1], datetime(2025, 5, 2)]
+
+
 def _postcode_row(dice: random.Random) -> list:
     landed = dice.choice(DELIVERIES)
     number = None if landed == DELIVERIES[0] else dice.choice([None, 7, 2**40])
@@ -141,6 +145,7 @@ def write_archive(folder: Path, sample: Path, seed: int = 7) -> None:
     dice = random.Random(seed)
     recipes = {
         "price_feed": (_feed_row, 500),
+        "price_feed_sequel": (_sequel_row, 100),
         "postcode_loads": (_postcode_row, 60),
         "fuel_types": (_fuel_row, 10),
         "station_updates": (_update_row, 700),

@@ -1,17 +1,30 @@
-"""CSV files are read by their own headers and keep every character. All contents are made up."""
+"""CSV files are read by their own headers and keep every character.
 
+All contents are made up, the damaged ones included.
+"""
+
+import csv
 import gzip
 import os
+import random
+import re
 from datetime import datetime
 from decimal import Decimal
 from itertools import product
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from pumpledger import schemas
 from pumpledger.sources.archive import in_waves
-from pumpledger.sources.csv_files import landed_lines, read_by_header, write_deliveries
+from pumpledger.sources.csv_files import (
+    landed_lines,
+    read_by_header,
+    read_export,
+    write_csv,
+    write_deliveries,
+)
 from pumpledger.sources.landing import STANDARD_FUEL_TYPES, Landing, standard_fuel_types
 from pumpledger.sources.tables import Table
 from pumpledger.streaming.ingest import ingest_postcodes
@@ -41,6 +54,8 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
         "wrapped.csv": '\ufeff"note",price.a\r\n"two\r\nlines",9\r\n'.encode(),
         "header only.csv": b"price.a,price.b\n",
         "empty.csv": b"",
+        "blank.csv": b"\n  \n\r\n",
+        "spaced out.csv": b"\nprice.a,price.b\n\n",
     }
     for name, content in files.items():
         (tmp_path / name).write_bytes(content)
@@ -49,27 +64,101 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     assert_rows(found.drop("landed_at"), [(1, 2), (3, 4), (5, None), (7, 8), (9, None)])
 
 
-def test_a_large_file_is_shared_among_tasks(spark, tmp_path):
-    lines = (f'{number},"{"x" * 1000}"' for number in range(20_000))
-    (tmp_path / "large.csv").write_text("\n".join(["number,filler", *lines]))
-    found = read_by_header(landed_lines(spark, str(tmp_path)), {"number": "int"})
+@pytest.mark.parametrize("first", ["0,plain", '0,5" pipe', "0,plain\ntoo short"])
+def test_a_large_file_is_shared_among_tasks(spark, tmp_path, first):
+    lines = (f'{number},"{"x" * 1000}"' for number in range(1, 20_000))
+    (tmp_path / "large.csv").write_text("\n".join(["number,filler", first, *lines]))
+    found = read_by_header(landed_lines(spark, str(tmp_path)), {"number": "int"}, lambda _: None)
     assert_rows(found.select("number"), [(number,) for number in range(20_000)])
     assert found.select(F.spark_partition_id()).distinct().count() > 1
 
 
+def sorted_out(spark, folder, *names):
+    """The rows of a folder's files, and the lines that were set aside."""
+    damage = []
+    rows = read_by_header(landed_lines(spark, str(folder)), dict.fromkeys(names, "string"), damage.append)
+    return rows.drop("landed_at"), damage[0]
+
+
+def test_a_damaged_line_is_set_aside_and_costs_no_other_row(spark, tmp_path):
+    sound = [(str(number), "plain") for number in range(1000)]
+    lines = ['"open', *map(",".join, sound), 'a,5" pipe', "x", "x,x,x", '"a"b,c', 'b,"two\n\nlines"']
+    (tmp_path / "damaged.csv").write_text("\n".join(["a,b", *lines, 'c,"never closed']))
+    (tmp_path / "headless.csv").write_text('"a,b\n1,2\n')
+    rows, damaged = sorted_out(spark, tmp_path, "a", "b")
+    assert_rows(rows, [*sound, ("a", '5" pipe'), ("b", "two\n\nlines")])
+    assert_rows(
+        damaged.select(F.substring_index("file", "/", -1), "reason", "line"),
+        [
+            ("damaged.csv", "unclosed_quote", '"open'),
+            ("damaged.csv", "unclosed_quote", 'c,"never closed'),
+            ("damaged.csv", "wrong_field_count", "x"),
+            ("damaged.csv", "wrong_field_count", "x,x,x"),
+            ("damaged.csv", "malformed_field", '"a"b,c'),
+            ("headless.csv", "unreadable_header", '"a,b'),
+            ("headless.csv", "unreadable_header", "1,2"),
+        ],
+    )
+
+
+def test_damage_that_nobody_sets_aside_fails_by_file_name(spark, tmp_path):
+    (tmp_path / "cut.csv").write_text('a,b\n"open\n1,2\n')
+    with pytest.raises(ValueError, match="cut.csv has a damaged line"):
+        read_by_header(landed_lines(spark, str(tmp_path)), {"a": "string"})
+
+
+def test_random_text_is_sorted_out_as_by_reading_one_record_after_another(spark, tmp_path):
+    text = "".join(random.Random(3).choices(['"', ",", "\n", "x", '"\n', '","'], k=6000)) + "\n"
+    (tmp_path / "noise.csv").write_text(f"a,b\n{text}")
+    field = r'(?:"(?:[^"]|"")*+"|(?!")[^,\n]*)'
+    pieces = re.findall(rf"({field},{field})\n|(.*)\n", text)
+    records = [next(csv.reader([record])) for record, _ in pieces if record]
+    rows, damaged = sorted_out(spark, tmp_path, "a", "b")
+    assert_rows(rows, [(a or None, b or None) for a, b in records])
+    assert_rows(damaged.select("line"), [(line,) for _, line in pieces if line])
+
+
+def test_an_export_is_replaced_whole_or_not_at_all(spark, tmp_path):
+    path, schema = tmp_path / "list", {"number": "int", "text": "string"}
+    second = list(enumerate(filter(None, TEXTS)))
+    write_csv(frame(spark, schemas.ddl(schema), [(-1, "first edition")]), str(path))
+    write_csv(frame(spark, schemas.ddl(schema), second), str(path))
+    with pytest.raises(PySparkException, match="refused"):
+        write_csv(spark.range(1).select(F.raise_error("refused").cast("int")), str(path))
+
+    assert_rows(read_export(spark, str(path), schema), second)
+    found = []
+    for file in path.rglob("*.csv"):
+        with open(file, newline="", encoding="utf-8") as lines:
+            found += [(int(row["number"]), row["text"]) for row in csv.DictReader(lines)]
+    assert sorted(found) == second
+
+
+def test_an_export_never_displaces_other_data(spark, tmp_path):
+    (tmp_path / "thesis.txt").write_text("precious")
+    with pytest.raises(FileExistsError):
+        write_csv(spark.range(1), str(tmp_path))
+
+
+def test_a_lookup_in_several_files_is_read_whole(spark, tmp_path):
+    standard_fuel_types(spark).repartition(3).write.csv(str(tmp_path / "fuel_types"), header=True)
+    assert_rows(Landing(str(tmp_path)).read_fuel_types(spark), STANDARD_FUEL_TYPES)
+
+
 def test_each_run_takes_just_the_new_postcode_files_however_old_they_look(spark, tmp_path):
     landing = Landing(str(tmp_path))
     table = Table(spark, str(tmp_path / "bronze"), schemas.LOADED_POSTCODES)
-    ingest_postcodes(landing, table)
+    damaged = Table(spark, str(tmp_path / "damaged"), schemas.DAMAGED_LINES)
+    ingest_postcodes(landing, table, damaged)
     assert table.read().isEmpty()
 
     first, second = tmp_path / "postcode" / "first [1] 5%.csv", tmp_path / "postcode" / "second.csv"
     first.write_text("id,postcode,latitude,longitude\n1,XQ1 1AA,51.5,unknown\n")
-    ingest_postcodes(landing, table)
+    ingest_postcodes(landing, table, damaged)
     second.write_text("longitude,latitude,postcode\n-1,52, xq22bb\n")
     os.utime(second, (1e9, 1e9))
-    ingest_postcodes(landing, table)
-    ingest_postcodes(landing, table)
+    ingest_postcodes(landing, table, damaged)
+    ingest_postcodes(landing, table, damaged)
 
     stamped = table.read().where("ingestion_time IS NOT NULL").drop("ingestion_time")
     assert_rows(stamped, [("XQ1 1AA", Decimal("51.5"), None), (" xq22bb", 52, -1)])

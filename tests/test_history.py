@@ -5,12 +5,14 @@ from datetime import datetime, timedelta
 
 from hypothesis import given, settings
 from hypothesis import strategies as some
+from pyspark.sql import functions as F
 
 from pumpledger.folders import scratch_folder
 from pumpledger.operators.history import History, Withdrawal
 from pumpledger.schemas import VALIDITY
 from pumpledger.streaming.history_table import HistoryTable
 from tests.comparing import assert_rows, frame
+from tests.interruptions import rows_in_opened_files
 
 HISTORY = History(keys=["key"], time="time", values=["value"])
 RECORD = "key int, time timestamp_ntz, value int"
@@ -41,6 +43,7 @@ def versions_by_hand(records: list[tuple]) -> list[tuple]:
 @given(dice=some.randoms(use_true_random=True))
 def test_any_batches_give_the_history_of_all_records(spark, dice):
     times = [None, *(at(20 * step) for step in range(12))]
+    times += [at(days * 24 * 60) for days in (-20_000, -900, -100, -17, -16, 10, 11, 27, 200)]
     keys, values = [None, *range(50)], [None, 1, 2, 3]
     table, everything = new_table(spark, max_parts=3), []
     for batch in range(4):
@@ -83,3 +86,20 @@ def test_withdrawn_versions_give_way_or_vanish(spark):
 
     table.merge(frame(spark, RECORD, [(3, at(0), None)]), 2)
     assert_rows(table.read(), [*remaining, (3, at(0), None, None)])
+
+
+def test_a_delivery_with_an_ancient_row_touches_little_of_a_long_history(spark):
+    def daily(days):
+        return [(key, at(number * 24 * 60), 1) for key in range(20) for number in days]
+
+    table = new_table(spark)
+    past, delivery = daily(range(1000)), daily([990, 1000]) + [(7, datetime(1970, 1, 1), 1)]
+    table.merge(frame(spark, RECORD, past), 0)
+    table.compact()
+    with rows_in_opened_files() as opened:
+        table.merge(frame(spark, RECORD, delivery), 1)
+        table.compact()
+        assert table.read_open().count() == 20
+    assert sum(opened.values()) < 0.04 * len(past)
+    assert_rows(table.read(), versions_by_hand(past + delivery))
+    assert table.changes(1).where(F.col("action") == "insert").count() == 21

@@ -66,11 +66,19 @@ def test_filters_on_a_keyed_table_reach_its_files(spark, tmp_path):
     assert outdated.isEmpty()
 
 
+@pytest.mark.parametrize("name", ["late_arrival_profile", "cheapest_by_area"])
+def test_a_shared_step_is_worked_out_once(spark, odd_archive, name):
+    result = available_queries()[name](spark, odd_archive)
+    assert plan_of(result).count("FileScan") == 2
+    assert len({file.rpartition("/")[0] for file in result.inputFiles()} - {odd_archive}) == 1
+
+
 @pytest.mark.parametrize(
     "name",
     [
         *("full_refresh", "stream_price_jump_alerts", "local_markets", "frequent_feed_values"),
         *("fair_price_model", "price_forecast", "supermarket_flag_model", "pricing_segments"),
+        *("legacy_refresh", "live_sql_views", "price_list_export"),
     ],
 )
 def test_an_empty_archive_gives_an_empty_result(spark, tmp_path, name):

@@ -3,11 +3,17 @@
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
-import xxhash
 
 from pumpledger.cli import available_queries
 from pumpledger.queries import layers, plain_sql, steps
-from tests.comparing import assert_matches_sql, assert_rows, plan_of, rows_of, run_sql
+from tests.comparing import (
+    assert_matches_sql,
+    assert_rows,
+    plan_of,
+    rows_of,
+    run_sql,
+    station_key_of,
+)
 
 QUERIES = available_queries()
 STATED = sorted(set(QUERIES) & set(plain_sql.names()))
@@ -37,21 +43,13 @@ def test_query_matches_its_statement(answers, odd_archive, name):
     assert not [node for node in UNSCALABLE_NODES if node in plan]
 
 
-def expected_key(postcode: str | None, name: str | None) -> int:
-    key = 42
-    for text in (postcode, name):
-        if text is not None:
-            key = xxhash.xxh64_intdigest(text.encode(), seed=key)
-    return int.from_bytes(key.to_bytes(8, "big"), "big", signed=True)
-
-
 def test_change_records_match_their_statement_and_carry_the_station_key(spark, odd_archive):
     changes = layers.silver_station_changes(spark, odd_archive).toArrow()
     unkeyed = plain_sql.statement("unkeyed_station_changes")
     assert_matches_sql(changes.drop_columns("forecourt_id"), odd_archive, unkeyed)
     stations = changes.select(["forecourt_id", "postcode", "trading_name"])
     for key, postcode, name in rows_of(stations):
-        assert key == expected_key(postcode, name)
+        assert key == station_key_of(postcode, name)
 
 
 def test_each_station_has_one_key(spark, odd_archive):
@@ -59,5 +57,5 @@ def test_each_station_has_one_key(spark, odd_archive):
     stations = rows_of(run_sql(odd_archive, sql))
     assert_rows(
         steps.surrogate_key(spark, odd_archive),
-        [(expected_key(*station), *station) for station in stations],
+        [(station_key_of(*station), *station) for station in stations],
     )

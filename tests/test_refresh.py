@@ -1,6 +1,7 @@
 """The refresh from files to metrics, on a made-up feed small enough to work out by hand."""
 
 import csv
+import os
 from datetime import datetime
 from pathlib import Path
 
@@ -14,7 +15,7 @@ from pumpledger.refresh import refresh
 from pumpledger.schemas import FEED_FIELDS
 from pumpledger.sources.landing import Landing
 from pumpledger.warehouse import Warehouse
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, rows_of, station_key_of
 from tests.interruptions import run_with_a_stop_after_every_write
 
 
@@ -138,14 +139,19 @@ def test_the_command_line_asks_a_metric_view(spark, built, tmp_path):
     assert_rows(spark.read.parquet(output), [("XQ1", 2, 139.9)])
 
 
+def assert_same_tables(site: Site, whole: Site) -> None:
+    """The counts and the ledger say what each batch did. All else is free of how runs were cut."""
+    for name, table in site.warehouse.tables().items():
+        if name not in ("rule_counts", "price_ledger"):
+            expected = whole.warehouse.tables()[name].read()
+            assert_rows(table.read().drop("ingestion_time"), expected.drop("ingestion_time"))
+
+
 def test_runs_that_are_stopped_after_every_write_end_like_one_whole_run(built, site):
     site.refresh(FIRST_FILE)
     site.land(REPEAT_AND_LATE_ROW)
     assert run_with_a_stop_after_every_write(site.refresh) >= 4
-    for name, table in site.warehouse.tables().items():
-        if name != "rule_counts":
-            whole = built.warehouse.tables()[name].read()
-            assert_rows(table.read().drop("ingestion_time"), whole.drop("ingestion_time"))
+    assert_same_tables(site, built)
     assert_rows(site.warehouse.rule_counts.read().drop("rule"), [(0, 4, 1), (1, 1, 0)])
 
 
@@ -202,6 +208,62 @@ def test_an_impossible_price_fails_the_run_and_leaves_gold_alone(spark, site):
             getattr(layers, dataset).where("reported_name = 'Beta'").count()
 
 
+def test_a_correction_publishes_all_that_was_held_back(spark, site, tmp_path):
+    def stopped_refresh(rows: list[dict]) -> None:
+        site.land(rows)
+        run_with_a_stop_after_every_write(site.refresh)
+
+    faulty = [sent(4, "Alpha", "XQ1 2CD", "3", **UNDATED), sent(4, "Beta", "XQ1 3EF", "139")]
+    merely_newer = [sent(5, "Alpha", "XQ1 2CD", "145")]
+    correction = [sent(4, "Alpha", "XQ1 2CD", "144")]
+    site.refresh(FIRST_FILE)
+    published = set(site.tables.glob("gold/**/*")) | set(site.tables.glob("*/price_history/**/*"))
+    for rows in (faulty, merely_newer):
+        with pytest.raises(PySparkException, match="no_outrageous_prices"):
+            stopped_refresh(rows)
+        assert set(site.tables.glob("gold/**/*")) <= published
+        assert set(site.tables.glob("*/price_history/**/*")) <= published
+    stopped_refresh(correction)
+
+    whole = Site(spark, tmp_path / "whole")
+    whole.refresh(FIRST_FILE + faulty + merely_newer + correction)
+    assert_same_tables(site, whole)
+
+
+def test_sql_names_follow_refreshes_and_damaged_files_stop_nothing(spark, site):
+    request = "SELECT forecourt_type, count(*), median(double(price)) FROM {} GROUP BY ALL"
+    site.warehouse.register_views()
+    assert spark.table("cleaned_prices").isEmpty()
+    (site.files / "prices/blank.csv").write_text("\n\n")
+    (site.files / "prices/cut.csv").write_text('forecourts.node_id,forecourts.brand_name\n"cut off')
+    site.refresh(FIRST_FILE)
+
+    views = {"cleaned": site.warehouse.cleaned_view(), "original": site.warehouse.original_view()}
+    for name, view in views.items():
+        assert spark.table(f"{name}_prices").columns[:11] == list(view.dimensions)
+        answer = spark.sql(request.format(f"{name}_prices"))
+        assert_rows(answer, rows_of(view.query(["forecourt_type"])))
+    assert spark.table("price_history").count() == 5
+    assert_rows(spark.sql("SELECT reason, line FROM damaged_price_lines"), [("unclosed_quote", '"cut off')])
+
+
+def test_the_command_line_exports_the_price_list(spark, built, tmp_path):
+    main(["export", str(built.tables), str(tmp_path / "list")])
+    listed = spark.read.csv(str(tmp_path / "list"), header=True).select("trading_name", "e10", "e5")
+    assert_rows(listed, [("Alpha", "143.9000000", None), ("Beta", "135.9000000", None)])
+
+
+@pytest.mark.parametrize("runs", [1, 2])
+def test_a_postcode_has_the_position_of_its_newest_file_however_runs_are_cut(site, runs):
+    os.utime(site.files / "postcode/first.csv", (1e9, 1e9))
+    if runs == 2:
+        site.refresh()
+    site.load_postcodes("second", "XQ1 2CD,50,0")
+    site.refresh()
+    moved = site.warehouse.gold_postcodes.read().where("postcode = 'XQ1 2CD'")
+    assert_rows(moved.select("latitude"), [(50,)])
+
+
 def test_a_strict_run_fails_on_unreadable_text(site):
     with pytest.raises(PySparkException, match="all_text_readable"):
         site.refresh([sent(1, "Alpha", "XQ1 2CD", "140,9")], strict=True)
@@ -218,3 +280,11 @@ def test_the_legacy_rules_miss_unspaced_postcodes_and_count_moved_ones_twice(spa
         view.query(["postcode", "outward_postcode"], ["count"]),
         [("XQ1 2CD", "XQ1", 2), ("XQ1 13E", None, 1)],
     )
+
+
+def test_the_legacy_key_spaces_twice_and_unrepairable_prices_become_null(spark, tmp_path):
+    site = Site(spark, tmp_path, literal=True)
+    site.refresh([sent(1, "Alpha", "XI1", "1387"), sent(2, "Alpha", "XI1", "3")])
+    latest = site.warehouse.latest_prices.read().select("forecourt_id", "postcode", "price")
+    assert_rows(latest, [(station_key_of("   XI", "Alpha"), " XI1", None)])
+    assert site.warehouse.price_ledger.count_unrepairable() == 2

@@ -1,5 +1,6 @@
 """Stored tables take each batch once, and show a write only when it is whole."""
 
+from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,9 +10,12 @@ from pyspark.sql import functions as F
 
 from pumpledger.folders import materialize, passing_folder, shared_folder
 from pumpledger.operators.changes import differences
+from pumpledger.sources.periods import PeriodTable
 from pumpledger.sources.tables import KeyedTable, Table
+from pumpledger.streaming.ingest import DIGEST, append_unseen_rows
 from pumpledger.streaming.runner import Follower
 from tests.comparing import assert_rows, frame
+from tests.interruptions import rows_in_opened_files
 
 SCHEMA = {"key": "int", "value": "string"}
 
@@ -87,6 +91,18 @@ def test_a_keyed_table_follows_inserts_updates_and_deletes(spark, tmp_path, rows
     assert_rows(table.changes(2).select("key", "action"), [(1, "delete"), (2, "insert")])
 
 
+def test_deduplication_reads_only_the_days_of_its_batch(spark, tmp_path):
+    schema, columns = {"time": "timestamp_ntz", DIGEST: "binary"}, "time timestamp_ntz"
+    table = PeriodTable.by_time(spark, str(tmp_path), schema, "time")
+    stored = [(None,), (datetime(1970, 1, 1),), *((datetime(2025, 1, day),) for day in range(1, 31))]
+    new = [(datetime(2025, 1, 30, 12),), (datetime(2025, 1, 31),)]
+    append_unseen_rows(table, frame(spark, columns, stored), 0)
+    with rows_in_opened_files() as opened:
+        append_unseen_rows(table, frame(spark, columns, stored[:2] + new + new), 1)
+    assert len(opened) == 3
+    assert_rows(table.read().select("time"), stored + new)
+
+
 def test_intermediate_data_goes_to_the_shared_folder(spark, rows):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert all(shared in file for file in materialize(rows((1, "a")), "kept").inputFiles())
