@@ -112,7 +112,7 @@ class BytePairCodec:
         return map_texts(text, there_and_back, fields, _BYTES_AT_ONCE)
 
     def decoder(self, as_bytes: bool = True) -> Decoder:
-        """A decoder of the bytes that tokens stand for, or else of their spellings after a space."""
+        """A decoder of the bytes that tokens stand for, or of their spellings after a space."""
         tokens = self._vocabulary | self._special
         if not as_bytes:
             return Decoder({number: f" {token}".encode() for token, number in tokens.items()})
@@ -203,7 +203,8 @@ class _Splitter:
 
     def _any_words(self, text: str) -> list[str]:
         normal = self._normalizer.normalize_str(text) if self._normalizer else text
-        return [normal[start:end] for _, (start, end) in self._pre_tokenizer.pre_tokenize_str(normal)]
+        words = self._pre_tokenizer.pre_tokenize_str(normal)
+        return [normal[start:end] for _, (start, end) in words]
 
 
 def _marked(special_token: str) -> bytes:

@@ -14,7 +14,9 @@ class Posterior(NamedTuple):
     pairs: np.ndarray
 
 
-def forward_backward(scores: np.ndarray, transitions: np.ndarray, is_first: np.ndarray) -> Posterior:
+def forward_backward(
+    scores: np.ndarray, transitions: np.ndarray, is_first: np.ndarray
+) -> Posterior:
     """The posterior of chains laid end to end, each beginning where ``is_first`` is true.
 
     ``scores`` has a row per label and a column per position; ``transitions[a, b]`` scores label

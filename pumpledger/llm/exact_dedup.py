@@ -19,6 +19,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pumpledger.folders import materialize, scratch_folder, verbatim
 from pumpledger.llm.frames import ascii_lower, broadcast_if_small, with_neutral_names
 from pumpledger.operators.joins import join_on
+from pumpledger.schemas import ddl
 from pumpledger.sources.tables import ANY_FILE_AGE, Table
 from pumpledger.streaming.runner import drain
 
@@ -54,20 +55,16 @@ class DedupIndex:
         folder: str,
         digest: Callable[[Column], Column] = sha256,
     ):
-        parent, _, name = source.rstrip("/").rpartition("/")
+        parent, slash, name = source.rstrip("/").rpartition("/")
         # A stream accepts a single file only as a pattern.
-        self._pattern = f"{verbatim(parent)}/{{{verbatim(name)}}}"
+        self._pattern = f"{verbatim(parent)}{slash}{{{verbatim(name)}}}"
         self._schema = spark.read.parquet(self._pattern).schema
         self._spark = spark
         self._digest = digest
-        id_type = self._schema["doc_id"].dataType.simpleString()
-        self._arrivals = Table(
-            spark, f"{folder}/arrivals", {"doc_id": id_type, "locator": _LOCATOR, "digest": "string"}
-        )
-        keeper = f"struct<doc_id:{id_type},locator:{_LOCATOR}>"
-        self._states = Table(
-            spark, f"{folder}/states", {"digest": "string", "keeper": keeper, "group_size": "bigint"}
-        )
+        row = {"doc_id": self._schema["doc_id"].dataType.simpleString(), "locator": _LOCATOR}
+        state = {"digest": "string", "keeper": f"struct<{ddl(row)}>", "group_size": "bigint"}
+        self._arrivals = Table(spark, f"{folder}/arrivals", row | {"digest": "string"})
+        self._states = Table(spark, f"{folder}/states", state)
 
     def update(self) -> None:
         """Take in the files that are new. A run that was stopped is finished by the next."""

@@ -82,7 +82,7 @@ class MinHasher:
             empty = empty[~found]
 
     def _pack(self, minima: np.ndarray) -> list[bytes]:
-        """Values are scrambled per bin, or bins with one donor would agree by chance all at once."""
+        """Values are scrambled per bin, or bins with one donor would all agree by one chance."""
         lowest = mix(minima ^ self._bin_seeds()).astype(np.uint8)
         bits = np.unpackbits(lowest[:, :, None], axis=2)[:, :, -self.bits :]
         packed = np.packbits(bits.reshape(-1, self.bins * self.bits), axis=1)

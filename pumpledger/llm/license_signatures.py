@@ -25,6 +25,7 @@ _LGPL = f"(?:gnu )?(?:lesser|library) general public {_LICENSE}(?: lgpl)?"
 _AGPL = f"(?:gnu )?affero general public {_LICENSE}(?: agpl)?"
 _GFDL = f"(?:gnu )?free documentation {_LICENSE}"
 _BY_FSF = "as published by the free software foundation (?:either )?version"
+_FREE_GRANT = "hereby granted free of charge to any person"
 _CC_BY = "creative commons attribution"
 _NC = "non ?commercial"
 _SA = "share ?alike"
@@ -67,17 +68,17 @@ _TAGS = (
 
 # Sentences from the licenses themselves, and from their standard notices.
 _WORDINGS = (
-    ("boost-1", "hereby", "permission is hereby granted free of charge to any person or organization"),
-    ("ofl", "hereby", "hereby granted free of charge to any person obtaining a copy of the font"),
-    ("unicode", "hereby", "hereby granted free of charge to any person obtaining a copy of the unicode"),
-    ("mit", "hereby", "hereby granted free of charge to any person obtaining a copy"),
+    ("boost-1", "hereby", f"{_FREE_GRANT} or organization"),
+    ("ofl", "hereby", f"{_FREE_GRANT} obtaining a copy of the font"),
+    ("unicode", "hereby", f"{_FREE_GRANT} obtaining a copy of the unicode"),
+    ("mit", "hereby", f"{_FREE_GRANT} obtaining a copy"),
     ("ncsa", "deal", "to deal with the software without restriction"),
     ("x11", "consortium", "name of the x consortium shall not be used in advertising"),
-    ("isc", "fee", "distribute this software for any purpose with or without fee is hereby granted"),
+    ("isc", "fee", "this software for any purpose with or without fee is hereby granted"),
     ("postgresql", "fee", "for any purpose without fee and without a written agreement"),
     ("hpnd", "fee", "and its documentation for any purpose and without fee is hereby granted"),
     ("bsd-4-clause", "advertising", "all advertising materials mentioning features or use of this"),
-    ("bsd-3-clause", "endorse", "be used to endorse or promote products derived from this software"),
+    ("bsd-3-clause", "endorse", "to endorse or promote products derived from this software"),
     ("bsd", "redistribution", "redistribution and use in source and binary forms"),
     ("zlib", "misrepresented", "the origin of this software must not be misrepresented"),
     ("apache-2", "apache", "licensed to the apache software foundation asf under one or more"),
@@ -92,7 +93,7 @@ _WORDINGS = (
     ("gpl-1", "foundation", f"{_GPL} {_BY_FSF} 1"),
     ("gpl-3", "copyleft", "is a free copyleft license for software and other kinds of works"),
     ("gfdl", "invariant", "with no invariant sections(?: with)? no front cover texts"),
-    ("fsfap", "royalty", "are permitted in any medium without royalty provided the copyright notice"),
+    ("fsfap", "royalty", "permitted in any medium without royalty provided the copyright notice"),
     ("mpl-2", "mpl", "if a copy of the mpl was not distributed with this file"),
     ("epl", "eclipse", f"program is provided under the terms of this eclipse public {_LICENSE}"),
     ("cddl", "cddl", "include this cddl header in each file"),
@@ -105,7 +106,7 @@ _WORDINGS = (
     ("json", "evil", "the software shall be used for good not evil"),
     ("commons-clause", "sell", "does not grant to you the right to sell the software"),
     ("ogl-uk", "sector", "contains public sector information licensed under the open government"),
-    ("proprietary", "reproduced", "no part of this (?:publication|book|work|document) may be reproduced"),
+    ("proprietary", "reproduced", "no part of this (?:publication|book|work) may be reproduced"),
     ("proprietary", "copying", "unauthori[sz]ed copying of this file via any medium"),
     ("proprietary", "rewritten", "may not be published broadcast rewritten or redistributed"),
     ("proprietary", "licensed", "(?:software|product|application) is licensed not sold"),
@@ -239,7 +240,7 @@ _NAMES = (
     ("cc-by-nc", "commons", f"{_CC_BY} pas d(?: |’)utilisation commerciale"),
     ("cc-by-sa", "commons", f"{_CC_BY} partage dans les mêmes conditions"),
     ("cc-by", "commons", _CC_BY),
-    ("cc-by-nc", "namensnennung", "commons namensnennung (?:nicht|keine) kommerziell(?:e nutzung)?"),
+    ("cc-by-nc", "namensnennung", "commons namensnennung (?:nicht|keine) kommerzielle?"),
     ("cc-by-sa", "namensnennung", "commons namensnennung weitergabe unter gleichen bedingungen"),
     ("cc-by", "namensnennung", "commons namensnennung"),
     ("cc-by-nc", "commons", "commons (?:atribución|reconocimiento) no ?comercial"),

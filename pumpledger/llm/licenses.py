@@ -1,8 +1,8 @@
 """License scanning with ordered signature rules.
 
 A text is reduced to its words, so that punctuation, comment markers and line breaks do not matter:
-runs of ASCII letters, digits and non-ASCII characters, with A-Z in lower case. A signature's regular
-expression runs only on texts that hold one of its keywords, so most texts meet none.
+runs of ASCII letters, digits and non-ASCII characters, with A-Z in lower case. A signature's
+regular expression runs only on texts that hold one of its keywords, so most texts meet none.
 
 Detections that overlap are settled in two steps. One that lies within a longer one is suppressed:
 "GNU Lesser General Public License" is no mention of the General Public License. Of those that still

@@ -5,6 +5,7 @@ The folder holds the Parquet tables ``documents`` (doc_id, text, lang, source) a
 """
 
 import os
+from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +37,11 @@ BASE_PHRASES = (
 )
 
 
+def statement(name: str) -> str:
+    """One of the plain DuckDB statements in ``sql/``, which tests compare the reports with."""
+    return (files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language and its spans, by a model that never saw the held-out fifth."""
     docs = read_table(spark, data_dir, "documents")

@@ -86,7 +86,7 @@ def spanning_links(
     pending = fingerprints.select("fingerprint", F.lit(0).cast("long").alias("agreed"))
     agreed_masks, forests = [0], []
     while agreed_masks:
-        pairs = [(agreed, mask) for agreed in agreed_masks for mask in covering_masks(radius, agreed)]
+        pairs = [(old, new) for old in agreed_masks for new in covering_masks(radius, old)]
         masks = spark.createDataFrame(pa.table(list(zip(*pairs)), names=["agreed", "mask"]))
         pending = spread(materialize(pending.distinct(), "pending"), ["fingerprint"])
         entries = pending.join(broadcast_if_small(masks), "agreed").select(

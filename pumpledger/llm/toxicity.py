@@ -98,9 +98,9 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Fit to a ``labelled_sample``. Only its counts of ``max_features`` features leave Spark.
 
-    Where labels only say yes or no, ``split_at`` derives finer grades: a first fit ranks the flagged
-    examples, and they rise a grade at each of these quantiles. Without both harmless and flagged
-    examples nothing is learned, and every text has severity 0.
+    Where labels only say yes or no, ``split_at`` derives finer grades: a first fit ranks the
+    flagged examples, and they rise a grade at each of these quantiles. Without both harmless and
+    flagged examples nothing is learned, and every text has severity 0.
     """
     features = _telling_features(examples, max_features)
     if not len(features):

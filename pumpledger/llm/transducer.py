@@ -60,7 +60,8 @@ class Transducer:
             found.append((tokens, np.full(len(tokens), word)))
         tokens, words = np.hstack([np.zeros((2, 0), np.int64), *found])
         offsets = np.append(0, np.bincount(words, minlength=len(lengths)).cumsum())
-        return pa.ListArray.from_arrays(offsets, tokens[words.argsort(stable=True)].astype(np.int32))
+        in_order = tokens[words.argsort(stable=True)]
+        return pa.ListArray.from_arrays(offsets, in_order.astype(np.int32))
 
     def _length(self, token: int) -> int:
         return self._lengths.get(token, 1)

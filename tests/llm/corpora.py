@@ -1,7 +1,6 @@
 """Small corpora for the tests. Every text in them is made up, the insults included."""
 
 import random
-from importlib.resources import files
 from pathlib import Path
 
 import duckdb
@@ -9,6 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from pumpledger.llm.queries import statement
 from tests.comparing import frame
 
 DOCUMENT = "doc_id bigint, text string, lang string, source string"
@@ -53,7 +53,6 @@ def read_documents(data_dir: str | Path) -> list[dict]:
 
 def run_statement(data_dir: str, name: str) -> pa.Table:
     """The result of one of the package's DuckDB statements."""
-    sql = (files("pumpledger.llm") / "sql" / f"{name}.sql").read_text(encoding="utf-8")
     with duckdb.connect() as database:
         database.read_parquet(f"{data_dir}/documents.parquet").create_view("documents")
-        return database.sql(sql).to_arrow_table()
+        return database.sql(statement(name)).to_arrow_table()

@@ -1,4 +1,4 @@
-"""Encoding and decoding against the ``tokenizers`` package, and the transducer against its definition."""
+"""The codec against the ``tokenizers`` package, and the transducer against its definition."""
 
 import hashlib
 import os
@@ -91,7 +91,8 @@ def test_random_unicode_is_encoded_and_decoded_like_the_package(spark, name):
         for codes in alphabets
         for length in (*range(60), 150_000)
     ]
-    codec, tokenizer = BytePairCodec(tokenizer_file(name)), Tokenizer.from_file(tokenizer_file(name))
+    path = tokenizer_file(name)
+    codec, tokenizer = BytePairCodec(path), Tokenizer.from_file(path)
     encoded = codec.encode_documents(documents(spark, texts))
     ids = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
     decoded = tokenizer.decode_batch(ids, skip_special_tokens=False)

@@ -31,7 +31,7 @@ def test_state_on_disk_outlives_runs_that_are_stopped_after_every_write(spark, t
 
     source = land(tmp_path / "in [1]", "first.parquet", [(5, "Old"), (6, "other"), (7, None)])
     index().update()
-    land(tmp_path / "in [1]", "second.parquet", [(1, "OLD"), (9, "Other"), (9, "Other"), (None, "")])
+    land(tmp_path / "in [1]", "late.parquet", [(1, "OLD"), (9, "Other"), (9, "Other"), (None, "")])
     assert run_with_a_stop_after_every_write(lambda: index().update()) == 2
 
     assert_rows(

@@ -62,9 +62,8 @@ def test_containment_comes_first_then_priority_then_order(spark):
         Signature("echo", "o", "o o", 5),
     ]
     scan = scan_licenses(documents(spark, ["a b c, p q r, x y z, o o o"]), signatures).first()
-    assert [(found.label, found.start, found.end) for found in scan.detections if not found.suppressed] == [
-        *(("outer", 0, 3), ("strong", 4, 6), ("earlier", 7, 9), ("echo", 9, 11))
-    ]
+    standing = [(hit.label, hit.start, hit.end) for hit in scan.detections if not hit.suppressed]
+    assert standing == [("outer", 0, 3), ("strong", 4, 6), ("earlier", 7, 9), ("echo", 9, 11)]
     assert len(scan.detections) == 8 and scan.score == 0.5
 
 

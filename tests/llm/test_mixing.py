@@ -30,12 +30,12 @@ def targets_by_hand(sizes: dict) -> dict:
 
 def test_each_source_comes_within_one_document_of_its_target(spark, odd_corpus):
     plan, by_source = queries.source_mix(spark, odd_corpus).collect(), defaultdict(list)
-    words = {row["doc_id"]: (row["text"] or "").encode().split() for row in read_documents(odd_corpus)}
+    texts = {row["doc_id"]: (row["text"] or "").encode() for row in read_documents(odd_corpus)}
     for row in plan:
-        assert row.size == len(words.pop(row.doc_id))
+        assert row.size == len(texts.pop(row.doc_id).split())
         by_source[row.source].append(row)
     sizes = {source: sum(row.size for row in rows) for source, rows in by_source.items()}
-    assert not words
+    assert not texts
 
     for source, target in targets_by_hand(sizes).items():
         rows, rate = by_source[source], Fraction(target) / sizes[source]
@@ -51,7 +51,7 @@ def test_each_source_comes_within_one_document_of_its_target(spark, odd_corpus):
 
 def test_named_weights_thin_a_hot_source_and_leave_out_unnamed_ones(spark):
     source = F.when(F.col("id") < 6000, "web").when(F.col("id") < 7000, "books").otherwise("spam")
-    docs = spark.range(8000).select("id", F.lit("two words"), source).toDF("doc_id", "text", "source")
+    docs = spark.range(8000).select("id", F.lit("a b"), source).toDF("doc_id", "text", "source")
     plan = plan_mix(docs, named_weights({"web": 3, "books": 1}), share=0.75)
     assert_rows(plan.groupBy("source").sum("copies"), [("web", 4500), ("books", 1500), ("spam", 0)])
 

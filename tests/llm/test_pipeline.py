@@ -52,7 +52,8 @@ def test_a_stage_takes_awkward_and_empty_tables(spark, odd_corpus, awkward, name
 
 @pytest.mark.parametrize("name", REPORTS)
 def test_a_report_has_a_row_for_each_awkward_row(awkward, name):
-    assert_rows(REPORTS[name](awkward).toArrow().select(["doc_id"]), rows_of(awkward.select("doc_id")))
+    report = REPORTS[name](awkward).toArrow()
+    assert_rows(report.select(["doc_id"]), rows_of(awkward.select("doc_id")))
     assert REPORTS[name](awkward.limit(0)).isEmpty()
 
 

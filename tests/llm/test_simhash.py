@@ -65,7 +65,7 @@ def test_no_link_is_lost_in_crowds_or_along_chains(spark, capacity):
     prints = [flipped(-12345, dice.randint(0, 9), range(0, 63, 3)) for _ in range(400)] + [0]
     for _ in range(200):
         prints.append(flipped(prints[-1], dice.choice([4, 4, 4, 5])))
-    near = {(a, b) for a, b in combinations(sorted({*prints}), 2) if ((a ^ b) % 2**64).bit_count() <= 4}
+    near = [(a, b) for a, b in combinations(prints, 2) if ((a ^ b) % 2**64).bit_count() <= 4]
 
     given = frame(spark, "fingerprint bigint", [(value,) for value in prints])
     links = rows_of(spanning_links(given, 4, capacity).distinct())

@@ -11,6 +11,7 @@ from pumpledger.llm.toxicity import fit_toxicity_model, labelled_sample
 from tests.comparing import assert_rows, frame, plan_of
 from tests.llm.corpora import documents, made_up_words
 
+LABEL = "doc_id bigint, grade int"
 INSULTS_BY_GRADE = ([], ["twyt"] * 2, ["zqurx"] * 2, ["vryxx"] * 2)
 
 
@@ -21,8 +22,9 @@ def graded_texts(seed: int, count: int) -> list[str]:
 
 
 def test_held_out_documents_are_caught_and_clean_ones_left_alone(spark, data_root):
-    docs = read_table(spark, str(data_root / "sf0.1"), "documents")
-    labels = read_table(spark, str(data_root / "sf0.1"), "labels").withColumnRenamed("toxic", "grade")
+    corpus = str(data_root / "sf0.1")
+    docs = read_table(spark, corpus, "documents")
+    labels = read_table(spark, corpus, "labels").withColumnRenamed("toxic", "grade")
     held_out = F.col("doc_id") % 5 == 0
     examples = labelled_sample(docs, labels.where(~held_out))
     model = fit_toxicity_model(examples, split_at=SEVERITY_QUANTILES)
@@ -33,7 +35,7 @@ def test_held_out_documents_are_caught_and_clean_ones_left_alone(spark, data_roo
 
 
 def test_shared_weights_and_rising_thresholds_recover_the_grades(spark):
-    labels = frame(spark, "doc_id bigint, grade int", [(number, number % 4) for number in range(400)])
+    labels = frame(spark, LABEL, [(number, number % 4) for number in range(400)])
     model = fit_toxicity_model(labelled_sample(documents(spark, graded_texts(1, 400)), labels))
     assert (np.diff(model.thresholds) > 0).all()
 
@@ -56,5 +58,5 @@ def test_the_sample_is_bounded_per_grade(spark):
 def test_without_flagged_examples_nothing_is_toxic(spark):
     docs = documents(spark, ["vryxx", None])
     for rows in ([], [(0, 0), (1, None)]):
-        model = fit_toxicity_model(labelled_sample(docs, frame(spark, "doc_id int, grade int", rows)))
+        model = fit_toxicity_model(labelled_sample(docs, frame(spark, LABEL, rows)))
         assert_rows(model.score_documents(docs).drop("doc_id"), [(False, 0.0, 0.0, 0)] * 2)

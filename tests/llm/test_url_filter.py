@@ -50,13 +50,13 @@ def test_the_longest_rule_that_fits_decides(spark, model):
         "example.net/en/": ("", "", None, ALLOW),
         None: ("", "", None, ALLOW),
     }
-    pages = frame(spark, "page_id string, url string, host int", [(url, url, 7) for url in cases] * 2)
-    judged = judge_urls(pages, model, rules).drop("score")
+    pages = frame(spark, "page_id string, url string, host int", [(url, url, 7) for url in cases])
+    judged = judge_urls(pages.union(pages), model, rules).drop("score")
     assert_rows(judged, [(url, *expected) for url, expected in cases.items()] * 2)
 
 
 def test_a_model_without_examples_blocks_nothing(spark):
     model = fit_url_model(frame(spark, LABELLED, []))
-    pages = frame(spark, "page_id int, url string", [(1, "http://casino.example.com/" + "x" * 10**6)])
+    pages = frame(spark, "page_id int, url string", [(1, "http://casino.example/" + "x" * 10**6)])
     assert_rows(judge_urls(pages, model).select("verdict", "score"), [(ALLOW, 0.5)])
     assert judge_urls(pages.limit(0), model).isEmpty()
