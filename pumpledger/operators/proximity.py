@@ -73,8 +73,8 @@ class RadiusSearch:
         self._nearest, self._farthest = _chords_to_box()
         sites = points.groupBy(*same, *apart, *AXES).agg(*self._summaries)
         self._levels = list(self._subdivided(materialize(sites, "sites")))
-        placing = {*self._cube, _SUBCUBE, *_LOW, *_HIGH}
-        self._described_by = [name for name in self._levels[0].points.columns if name not in placing]
+        columns, placing = self._levels[0].points.columns, {*self._cube, _SUBCUBE, *_LOW, *_HIGH}
+        self._described_by = [name for name in columns if name not in placing]
 
     def within(self, probes: DataFrame, probe_key: Sequence[str]) -> DataFrame:
         """Each probe with groups that together are exactly the points within the radius.
@@ -147,7 +147,7 @@ class RadiusSearch:
 
 
 def _stacked(parts: Sequence[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, parts)
+    return reduce(DataFrame.unionByName, (part.drop(_SUBCUBE) for part in parts))
 
 
 def _as_boxes(sites: DataFrame) -> DataFrame:

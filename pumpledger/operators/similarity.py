@@ -70,15 +70,17 @@ def _by_chunk(
     shift = F.col("_at") - F.col("_expected_at")
     growth = F.length("second") - F.length("first")
     is_near = F.abs(shift) + F.abs(growth - shift) <= max_edits
-    return found.where((F.col("first") < F.col("second")) & is_near).select(*keys, "first", "second")
+    candidates = found.where((F.col("first") < F.col("second")) & is_near)
+    return candidates.select(*keys, "first", "second")
 
 
 def _crowded(holders: DataFrame, gram_key: Sequence[str], max_edits: int) -> DataFrame:
     """The chunks with more searchers than deletions, and what all their texts begin and end with.
 
-    ``_head`` and ``_tail`` count those characters. The least and greatest text tell them.
+    ``_head`` and ``_tail`` count those characters. The least and greatest text tell them. The
+    deletions per text are estimated from a mean of the lengths that weighs each by its cost.
     """
-    text, shortest = F.col("_text"), F.min(F.length("_text"))
+    text, shortest, order = F.col("_text"), F.min(F.length("_text")), max(max_edits, 1)
 
     def shared(spelling: Column) -> Column:
         least, greatest = F.min(spelling), F.max(spelling)
@@ -88,9 +90,9 @@ def _crowded(holders: DataFrame, gram_key: Sequence[str], max_edits: int) -> Dat
     described = holders.groupBy(*gram_key, "count").agg(
         shared(text).alias("_head"),
         F.least(shared(F.reverse(text)), shortest - shared(text)).alias("_tail"),
-        F.max(F.length(text)).alias("_longest"),
+        F.pow(F.avg(F.pow(F.length(text), order)), 1 / order).alias("_length"),
     )
-    middle = F.col("_longest") - F.col("_head") - F.col("_tail")
+    middle = F.col("_length") - F.col("_head") - F.col("_tail")
     deletions = F.pow(middle, max_edits) / F.factorial(F.lit(max_edits))
     return described.where(F.col("count") > deletions).select(*gram_key, "_head", "_tail")
 

@@ -46,9 +46,9 @@ def _stations_below(ladder: Column, price: Column) -> Column:
 
 def rival_search(offers: DataFrame, radius_km: float) -> RadiusSearch:
     """A search in which a probe meets one ``ladder`` per position or block, whatever its prices."""
-    rivals = offers.withColumn(WEIGHT, F.lit(1))
+    rivals, fuel = offers.withColumn(WEIGHT, F.lit(1)), ["fuel_type_code"]
     return RadiusSearch(
-        rivals, radius_km, {WEIGHT: F.sum}, same=["fuel_type_code"], apart=["price"], pack=_as_ladder
+        rivals, radius_km, {WEIGHT: F.sum}, same=fuel, apart=["price"], pack=_as_ladder
     )
 
 

@@ -62,7 +62,7 @@ def station_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def qa_rule_report(spark: SparkSession, data_dir: str, passed: Table | None = None) -> DataFrame:
-    """Per delivery, why records were dropped as test entries. The others are stored in ``passed``."""
+    """Per delivery, why records were dropped as test entries. The rest go to ``passed``."""
     updates = Archive(spark, data_dir).station_updates
     passed = passed or Table(spark, scratch_folder(spark, "passed"), schemas.STATION_UPDATES)
     passed.replace(silver.NO_QA_ENTRIES.drop(updates))

@@ -1,4 +1,4 @@
-"""Running a warehouse: refreshes, recovery from refused prices, migration checks, SQL and exports."""
+"""Running a warehouse: refreshes, refused prices, migration checks, SQL and exports."""
 
 import logging
 from collections.abc import Callable, Iterator

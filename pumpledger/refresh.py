@@ -108,7 +108,7 @@ def post_prices(warehouse: Warehouse, batch: int) -> None:
 def update_price_history(warehouse: Warehouse) -> None:
     """Merge all that the ledger has gained or lost since the last merge, undated prices apart.
 
-    Fails, and writes nothing, as long as a station version that won its tie has an impossible price.
+    Fails, and writes nothing, while a station version that won its tie has an impossible price.
     """
     ledger, history = warehouse.price_ledger, warehouse.price_history
     batch, is_gain = ledger.last_batch(), F.col(VERSIONS) > 0

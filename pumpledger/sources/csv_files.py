@@ -82,7 +82,7 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 def read_export(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     """What ``write_csv`` published, as Spark's own reader gets it with standard quoting."""
-    return spark.read.schema(ddl(schema)).csv(verbatim(path), header=True, escape='"', multiLine=True)
+    return spark.read.csv(verbatim(path), ddl(schema), header=True, escape='"', multiLine=True)
 
 
 def write_deliveries(rows: DataFrame, folder: str) -> None:
@@ -179,12 +179,13 @@ def _layouts(lines: DataFrame) -> list[_Layout]:
     text, bones = F.col("value"), F.col("bones")
     # Spark's reader would end a line at a lone carriage return, and drop a final NUL.
     is_plain = ~text.contains("\0") & ~F.rtrim(text, F.lit("\r")).contains("\r")
-    opening = F.when(F.col("file_block_start") == 0, F.struct(F.monotonically_increasing_id(), text))
+    gaps = F.when(csv_lines.is_well_formed(bones) & is_plain, F.length(bones)).otherwise(-1)
+    in_order = F.struct(F.monotonically_increasing_id(), text)
     inspected = lines.where(~csv_lines.is_blank(text)).withColumn("bones", csv_lines.skeleton(text))
     inspected = inspected.select(
         "file_path",
-        opening.alias("opening"),
-        F.when(csv_lines.is_well_formed(bones) & is_plain, F.length(bones)).otherwise(-1).alias("gaps"),
+        F.when(F.col("file_block_start") == 0, in_order).alias("opening"),
+        gaps.alias("gaps"),
         csv_lines.ends_open(bones).alias("is_open"),
     )
     per_file = inspected.groupBy("file_path").agg(

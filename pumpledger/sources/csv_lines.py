@@ -5,7 +5,7 @@ are joined only if together they make one well-formed record of the right width.
 never closed therefore costs its own line, and no other.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 UNCLOSED_QUOTE = "unclosed_quote"
@@ -21,7 +21,7 @@ def is_blank(line: Column) -> Column:
     return F.btrim(line, F.lit(" \t\r")) == ""
 
 
-def skeleton(record: Column) -> Column:
+def skeleton(record: Column | str) -> Column:
     """A comma for each well-formed field that is followed by one, then whatever cannot be read."""
     return F.regexp_replace(record, rf"\G(?:{_FIELD})(?:(,)|\r?\z)", "$1")
 
@@ -63,39 +63,59 @@ def joined_records(lines: DataFrame, width: int) -> DataFrame:
 
     Each file is put in order by one task, so this is for the files that have an open quote only.
     """
-    in_file = Window.partitionBy("file").orderBy("place")
-    so_far = in_file.rowsBetween(Window.unboundedPreceding, 0)
-    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
-    number, alone, inside, span = map(F.col, ("number", "alone", "inside", "span"))
+    number, span = F.col("number"), F.col("span")
+    numbered = lines.withColumn("number", F.row_number().over(_in_file()))
+    rows = _with_settled_span(_with_possible_span(numbered, width))
+    first_line = F.when(span["last"] >= number, span["first"]).otherwise(number).alias("first")
+    pieces = F.sort_array(F.collect_list(F.struct(number, "record")))["record"]
+    records = rows.groupBy("file", "landed_at", first_line)
+    return records.agg(F.array_join(pieces, "\n").alias("record")).drop("first")
+
+
+def _in_file(up_to: int | None = None) -> WindowSpec:
+    ordered = Window.partitionBy("file").orderBy("place")
+    return ordered if up_to is None else ordered.rowsBetween(Window.unboundedPreceding, up_to)
 
-    def commas(bones: Column) -> Column:
-        return F.length(bones) - F.length(F.ltrim(bones, F.lit(",")))
 
-    # Each line is read twice: as the start of a record, and as the rest of an open value.
+def _commas(bones: Column) -> Column:
+    return F.length(bones) - F.length(F.ltrim(bones, F.lit(",")))
+
+
+def _with_possible_span(lines: DataFrame, width: int) -> DataFrame:
+    """Add the ``span`` of lines of the sound record that would begin at a line with an open quote.
+
+    Each line is read twice for that: as the start of a record, and as the rest of an open value.
+    """
+    alone, inside = F.col("alone"), F.col("inside")
     readings = {"alone": skeleton("record"), "inside": skeleton(F.concat(F.lit('"'), "record"))}
-    rows = lines.withColumns(readings).withColumns(
-        {"number": F.row_number().over(in_file), "passed": F.sum(commas(inside)).over(so_far)}
+    stop = F.struct("number", "passed", is_well_formed(inside).alias("closes"))
+    fits = _commas(alone) + F.col("stop.passed") - F.col("passed") == width - 1
+    span = F.struct(F.col("number").alias("first"), F.col("stop.number").alias("last"))
+    return (
+        lines.withColumns(readings)
+        .withColumn("passed", F.sum(_commas(inside)).over(_in_file(up_to=0)))
+        .withColumn("stop", F.when(~ends_open(inside), stop))
+        .withColumn("stop", F.expr("lead(stop) IGNORE NULLS").over(_in_file()))
+        .withColumn("span", F.when(ends_open(alone) & F.col("stop.closes") & fits, span))
     )
-    stop = F.struct(number, "passed", is_well_formed(inside).alias("closes"))
-    rows = rows.withColumn("stop", F.when(~ends_open(inside), stop))
-    rows = rows.withColumn("stop", F.expr("lead(stop) IGNORE NULLS").over(in_file))
-    fits = commas(alone) + F.col("stop.passed") - F.col("passed") == width - 1
-    ends = F.struct(number.alias("first"), F.col("stop.number").alias("last"))
-    rows = rows.withColumn("span", F.when(ends_open(alone) & F.col("stop.closes") & fits, ends))
-
-    # A line that closes one record may look like the start of another. The earlier one has it.
-    rows = rows.withColumn("is_clear", span["first"] > F.zeroifnull(F.max(span["last"]).over(earlier)))
-    rows = rows.withColumn("chain", F.count_if("is_clear").over(so_far))
-    rivals = F.sort_array(F.collect_list(span).over(Window.partitionBy("file", "chain")))
-    taken = F.aggregate(
-        "rivals",
-        F.struct(F.lit(0).alias("first"), F.lit(0).alias("last")),
-        lambda held, rival: F.when(rival["first"].between(held["last"] + 1, number), rival).otherwise(
-            held
-        ),
+
+
+def _with_settled_span(lines: DataFrame) -> DataFrame:
+    """Make ``span`` the last real one to begin at or before each line.
+
+    A line that closes one record may look like the start of another; the earlier record has it.
+    Spans that overlap form a chain, nearly always of one, and each chain is settled on its own.
+    """
+
+    def take_if_free(held: Column, rival: Column) -> Column:
+        is_free = rival["first"].between(held["last"] + 1, F.col("number"))
+        return F.when(is_free, rival).otherwise(held)
+
+    reached = F.zeroifnull(F.max("span.last").over(_in_file(up_to=-1)))
+    nothing = F.struct(F.lit(0).alias("first"), F.lit(0).alias("last"))
+    return (
+        lines.withColumn("is_clear", F.col("span.first") > reached)
+        .withColumn("chain", F.count_if("is_clear").over(_in_file(up_to=0)))
+        .withColumn("rivals", F.collect_list("span").over(Window.partitionBy("file", "chain")))
+        .withColumn("span", F.aggregate(F.sort_array("rivals"), nothing, take_if_free))
     )
-    rows = rows.withColumn("rivals", rivals).withColumn("span", taken)
-    first_line = F.when(span["last"] >= number, span["first"]).otherwise(number).alias("first")
-    pieces = F.sort_array(F.collect_list(F.struct(number, "record")))["record"]
-    records = rows.groupBy("file", "landed_at", first_line)
-    return records.agg(F.array_join(pieces, "\n").alias("record")).drop("first")

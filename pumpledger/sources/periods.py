@@ -25,7 +25,7 @@ def period_of(time: Column, days: int = 1) -> Column:
 
 def periods_in(rows: DataFrame, *names: Column) -> set[str]:
     """The periods that the columns name for any row. The calendar bounds their number."""
-    return {name for (name,) in rows.select(F.explode(F.array(*names))).distinct().collect()}
+    return {name for row in rows.select(*names).distinct().collect() for name in row}
 
 
 class PeriodTable(Table):
@@ -35,7 +35,9 @@ class PeriodTable(Table):
     for. Other periods stay in force where they are, so settled ones are never written again.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: Schema, period: Callable[[], Column]):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: Schema, period: Callable[[], Column]
+    ):
         super().__init__(spark, path, schema)
         self.period = period
 

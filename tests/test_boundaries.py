@@ -98,12 +98,13 @@ def test_only_the_records_that_pass_the_rule_are_stored(spark, answer, tmp_path)
 
 def test_control_totals_add_up_readable_prices_as_they_were_sent(spark):
     rows = [
-        {"fuel_price_e5": "1.5", "fuel_price_hvo": "140", "trading_name": "Café", "landed_at": START},
-        {"fuel_price_e5": "n/a", "fuel_price_hvo": "1e1", "landed_at": START},
+        {"fuel_price_e5": "1.5", "fuel_price_hvo": "140", "trading_name": "Café"},
+        {"fuel_price_e5": "n/a", "fuel_price_hvo": "1e1"},
     ]
-    feed = frame(spark, schemas.ddl(schemas.PRICE_FEED), rows)
+    feed = frame(spark, schemas.ddl(schemas.PRICE_FEED), [r | {"landed_at": START} for r in rows])
     totals = delivery_price_totals(feed).where("fuel_type_code IN ('E5', 'E10', 'HVO')")
-    assert_rows(totals.drop("landed_at"), [("E5", 2, 1, 1.5), ("E10", 2, 0, None), ("HVO", 2, 2, 150)])
+    expected = [("E5", 2, 1, 1.5), ("E10", 2, 0, None), ("HVO", 2, 2, 150)]
+    assert_rows(totals.drop("landed_at"), expected)
 
     damaged = frame(spark, schemas.ddl(schemas.DAMAGED_LINES), [{"landed_at": START + DAY}])
     assert_rows(intake_totals(feed, damaged), [(START, 2, 0, 4, 151.5), (START + DAY, 0, 1, 0, 0)])

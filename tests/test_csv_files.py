@@ -75,15 +75,16 @@ def test_a_large_file_is_shared_among_tasks(spark, tmp_path, first):
 
 def sorted_out(spark, folder, *names):
     """The rows of a folder's files, and the lines that were set aside."""
-    damage = []
-    rows = read_by_header(landed_lines(spark, str(folder)), dict.fromkeys(names, "string"), damage.append)
+    damage, schema = [], dict.fromkeys(names, "string")
+    rows = read_by_header(landed_lines(spark, str(folder)), schema, damage.append)
     return rows.drop("landed_at"), damage[0]
 
 
 def test_a_damaged_line_is_set_aside_and_costs_no_other_row(spark, tmp_path):
     sound = [(str(number), "plain") for number in range(1000)]
-    lines = ['"open', *map(",".join, sound), 'a,5" pipe', "x", "x,x,x", '"a"b,c', 'b,"two\n\nlines"']
-    (tmp_path / "damaged.csv").write_text("\n".join(["a,b", *lines, 'c,"never closed']))
+    lines = ['"open', *map(",".join, sound), 'a,5" pipe', "x", "x,x,x", '"a"b,c']
+    lines += ['b,"two', "", 'lines"', 'c,"never closed']
+    (tmp_path / "damaged.csv").write_text("\n".join(["a,b", *lines]))
     (tmp_path / "headless.csv").write_text('"a,b\n1,2\n')
     rows, damaged = sorted_out(spark, tmp_path, "a", "b")
     assert_rows(rows, [*sound, ("a", '5" pipe'), ("b", "two\n\nlines")])

@@ -62,7 +62,8 @@ def test_numbers_are_rounded_half_away_from_zero_or_refused(spark):
 
 def test_an_exponent_of_any_size_gives_zero_a_number_or_null(spark):
     zeros = ["1e-9999", "1e-10000", "-7e-99999999999999999999", "0e50", "0.0E+999999999", "9e-6"]
-    numbers = {f"0.{'0' * 12_000}15e12003": "150", f"15{'0' * 12_000}e-12001": "1.5", "5e-5": ".0001"}
+    numbers = {f"0.{'0' * 12_000}15e12003": "150", f"15{'0' * 12_000}e-12001": "1.5"}
+    numbers["5e-5"] = "0.0001"
     cases = dict.fromkeys(zeros, Decimal(0)) | {text: Decimal(n) for text, n in numbers.items()}
     cases |= dict.fromkeys(["1e50", "1e10000", "1e" + "9" * 400, "1e", "e5"])
     assert_maps(spark, "string", lambda text: parsing.parse_decimal(text, PRICE), cases)

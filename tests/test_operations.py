@@ -1,4 +1,4 @@
-"""Queries of several runs or other rules, each run against plain SQL over what had landed by then."""
+"""Queries of several runs or other rules, against plain SQL over what had landed by each run."""
 
 from datetime import datetime
 
@@ -20,7 +20,7 @@ from tests.comparing import (
 from tests.test_refresh import sent
 
 
-def test_a_warehouse_holds_back_while_a_price_is_refused_and_catches_up(spark, odd_archive, tmp_path):
+def test_a_warehouse_holds_back_a_refused_price_and_catches_up(spark, odd_archive, tmp_path):
     deliveries = run_sql(odd_archive, "SELECT DISTINCT landed_at FROM price_feed_sequel ORDER BY 1")
     expected, published = [], None
     for run, (until,) in enumerate([(datetime(2000, 1, 1),), *rows_of(deliveries)], start=1):
@@ -47,9 +47,8 @@ def test_the_price_history_forgives_an_impossible_price_only_if_it_is_beaten(spa
 
 
 def test_the_same_request_sees_each_refresh(spark, odd_archive, tmp_path):
-    early = {
-        name: f"FROM {name} WHERE landed_at < '2025-03-20'" for name in ("price_feed", "postcode_loads")
-    }
+    growing = ("price_feed", "postcode_loads")
+    early = {name: f"FROM {name} WHERE landed_at < '2025-03-20'" for name in growing}
     stages = {1: altered_archive(odd_archive, tmp_path, **early), 2: odd_archive}
     assert_rows(
         operations.live_sql_views(spark, odd_archive),
@@ -69,9 +68,10 @@ def spaced_the_old_way(postcode: str | None) -> str | None:
 
 
 def test_the_legacy_figures_follow_the_legacy_keys(spark, odd_archive, tmp_path):
-    stations = run_sql(odd_archive, self_contained("SELECT DISTINCT postcode, trading_name FROM typed_feed"))
+    as_sent = self_contained("SELECT DISTINCT postcode, trading_name AS name FROM typed_feed")
+    stations = run_sql(odd_archive, as_sent)
     spaced = [spaced_the_old_way(postcode) for postcode, _ in rows_of(stations)]
-    keys = map(station_key_of, map(spaced_the_old_way, spaced), stations["trading_name"].to_pylist())
+    keys = map(station_key_of, map(spaced_the_old_way, spaced), stations["name"].to_pylist())
     keyed = pa.table([*stations.columns, spaced, list(keys)], ["sent", "name", "spaced", "key"])
     pq.write_table(keyed, tmp_path / "keys.parquet")
     sql = statement("migration_figures").replace("legacy_keys", f"'{tmp_path}/keys.parquet'")

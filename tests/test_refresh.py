@@ -244,7 +244,8 @@ def test_sql_names_follow_refreshes_and_damaged_files_stop_nothing(spark, site):
         answer = spark.sql(request.format(f"{name}_prices"))
         assert_rows(answer, rows_of(view.query(["forecourt_type"])))
     assert spark.table("price_history").count() == 5
-    assert_rows(spark.sql("SELECT reason, line FROM damaged_price_lines"), [("unclosed_quote", '"cut off')])
+    damaged = spark.sql("SELECT reason, line FROM damaged_price_lines")
+    assert_rows(damaged, [("unclosed_quote", '"cut off')])
 
 
 def test_the_command_line_exports_the_price_list(spark, built, tmp_path):

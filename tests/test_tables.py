@@ -94,7 +94,7 @@ def test_a_keyed_table_follows_inserts_updates_and_deletes(spark, tmp_path, rows
 def test_deduplication_reads_only_the_days_of_its_batch(spark, tmp_path):
     schema, columns = {"time": "timestamp_ntz", DIGEST: "binary"}, "time timestamp_ntz"
     table = PeriodTable.by_time(spark, str(tmp_path), schema, "time")
-    stored = [(None,), (datetime(1970, 1, 1),), *((datetime(2025, 1, day),) for day in range(1, 31))]
+    stored = [(None,), (datetime(1970, 1, 1),), *((datetime(2025, 1, n),) for n in range(1, 31))]
     new = [(datetime(2025, 1, 30, 12),), (datetime(2025, 1, 31),)]
     append_unseen_rows(table, frame(spark, columns, stored), 0)
     with rows_in_opened_files() as opened:
