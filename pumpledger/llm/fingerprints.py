@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pumpledger.llm.batches import map_texts
-from pumpledger.llm.words import SpanHashes, Words, mix, unfold
+from pumpledger.llm.words import SpanHashes, mix, unfold, words_in_passages
 
 
 @dataclass(frozen=True)
@@ -53,13 +53,19 @@ class MinHasher:
         corrected = (agreement(first, second) - by_chance) / (1 - by_chance)
         return F.when(first.isNotNull() & second.isNotNull(), F.greatest(corrected, F.lit(0.0)))
 
-    def _fingerprints(self, texts: list[bytes]) -> list[bytes]:
-        words = Words(texts, lambda character: not character.isspace())
-        widths = np.minimum(words.counts, self.shingle_words)
-        rows, starts = unfold(words.counts - widths + 1)
-        starts += words.offsets[rows]
-        shingles = SpanHashes(words.hashes)(starts, starts + widths[rows])
+    def _shingles(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Every shingle's text and hash."""
+        counts, hashes = np.zeros(len(texts), np.int64), []
+        for owners, words in words_in_passages(texts, lambda character: not character.isspace()):
+            np.add.at(counts, owners, words.counts)
+            hashes.append(words.hashes)
+        widths = np.minimum(counts, self.shingle_words)
+        rows, starts = unfold(counts - widths + 1)
+        starts += (counts.cumsum() - counts)[rows]
+        return rows, SpanHashes(np.concatenate(hashes))(starts, starts + widths[rows])
 
+    def _fingerprints(self, texts: list[bytes]) -> list[bytes]:
+        rows, shingles = self._shingles(texts)
         cells = rows * self.bins + ((shingles >> 32) * self.bins >> 32).astype(np.int64)
         minima = np.full(len(texts) * self.bins, np.iinfo(np.uint64).max, np.uint64)
         np.minimum.at(minima, cells, shingles)

@@ -8,6 +8,7 @@ Labels are usually known only for whole documents, so the field is trained on co
 sequences that are spliced together from runs of words of documents in different languages.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -18,7 +19,7 @@ from pumpledger.llm.batches import map_texts, utf8_bytes
 from pumpledger.llm.chains import forward_backward
 from pumpledger.llm.frames import sample_per_label
 from pumpledger.llm.linear import SparseRows, minimise, stacked
-from pumpledger.llm.words import Words, is_letter_or_mark, unfold
+from pumpledger.llm.words import Words, is_letter_or_mark, unfold, words_in_passages
 
 UNDETERMINED = "und"
 
@@ -46,7 +47,8 @@ class LanguageModel:
 
         Spans are the runs of words of one language, as code points from 0 with the end excluded.
         A null text, one without a letter, and any text if nothing was learned, give ``und``, score
-        0 and no spans. Of tied languages, the first by code point wins.
+        0 and no spans. Of tied languages, the first by code point wins. In a text of many
+        megabytes, the chain starts afresh after each of them.
         """
         return map_texts(text, self._predict_all, _PREDICTION)
 
@@ -67,34 +69,33 @@ class LanguageModel:
         return SparseRows(len(chosen), *stacked(families))
 
     def _predict_all(self, texts: list[bytes]) -> list[tuple]:
-        unknown = (UNDETERMINED, 0.0, [])
-        words = Words(texts, is_letter_or_mark)
-        if not self.languages or not len(words.hashes):
-            return [unknown] * len(texts)
+        totals, has_letter = np.zeros((len(texts), len(self.languages))), [False] * len(texts)
+        spans, read = [[] for _ in texts], [0] * len(texts)
+        for owners, words in words_in_passages(texts if self.languages else [], is_letter_or_mark):
+            marginals = self._marginals(words)
+            for total, chances in zip(totals.T, marginals):
+                total += np.bincount(owners[words.text_of], chances, len(texts))
+            for owner, passage, runs in zip(owners, words.texts, _runs(words, marginals)):
+                for label, start, end in runs + [0, read[owner], read[owner]]:
+                    _add_span(spans[owner], self.languages[label], start, end)
+                has_letter[owner] |= any(map(str.isalpha, passage))
+                read[owner] += len(passage)
+        return [
+            (self.languages[total.argmax()], round(total.max() / total.sum(), 9), own)
+            if is_known
+            else (UNDETERMINED, 0.0, [])
+            for total, own, is_known in zip(totals, spans, has_letter)
+        ]
+
+    def _marginals(self, words: Words) -> np.ndarray:
+        """Each language's probability for each word. Equal words are scored once."""
+        if not len(words.hashes):
+            return np.zeros((len(self.languages), 0))
         examples, kinds = words.distinct()
         features = self.features(words, examples)
         scores = np.stack([features.times(weights)[kinds] for weights in self.weights])
         is_first = np.diff(words.text_of, prepend=-1) != 0
-        marginals = forward_backward(scores, self.transitions, is_first).marginals
-
-        totals = np.stack([np.bincount(words.text_of, row, len(texts)) for row in marginals])
-        shares = np.minimum(totals.max(axis=0) / np.maximum(words.counts, 1), 1).round(9)
-        spans = self._spans(words, marginals.argmax(axis=0), is_first)
-        return [
-            (self.languages[best], share, own) if any(map(str.isalpha, text)) else unknown
-            for text, best, share, own in zip(words.texts, totals.argmax(axis=0), shares, spans)
-        ]
-
-    def _spans(self, words: Words, labels: np.ndarray, is_first: np.ndarray) -> list[list[tuple]]:
-        firsts = np.flatnonzero(is_first | (np.diff(labels, prepend=-1) != 0))
-        lasts = np.append(firsts[1:], len(labels)) - 1
-        owners = words.text_of[firsts]
-        starts = words.starts[firsts] - words.text_starts[owners]
-        ends = words.ends[lasts] - words.text_starts[owners]
-        spans = [[] for _ in words.texts]
-        for owner, label, start, end in zip(owners, labels[firsts], starts, ends):
-            spans[owner].append((self.languages[label], start, end))
-        return spans
+        return forward_backward(scores, self.transitions, is_first).marginals
 
 
 def fit_language_model(
@@ -132,6 +133,24 @@ def fit_language_model(
     return _trained(blank, words, labels, steps, seed) if len(labels) else blank
 
 
+def _runs(words: Words, marginals: np.ndarray) -> Iterator[np.ndarray]:
+    """For each text, the label, start and end of its runs of words with one likeliest label."""
+    labels = marginals.argmax(axis=0)
+    states = words.text_of * len(marginals) + labels
+    firsts, lasts = np.diff(states, prepend=-1) != 0, np.diff(states, append=-1) != 0
+    owners = words.text_of[firsts]
+    bounds = np.stack([words.starts[firsts], words.ends[lasts]]) - words.text_starts[owners]
+    cuts = np.searchsorted(owners, np.arange(1, len(words.texts)))
+    yield from np.split(np.column_stack([labels[firsts], *bounds]), cuts)
+
+
+def _add_span(spans: list[tuple], language: str, start: int, end: int) -> None:
+    """A span that goes on from the passage before is joined to its beginning."""
+    if spans and spans[-1][0] == language:
+        start = spans.pop()[1]
+    spans.append((language, start, end))
+
+
 def _lexicon(hashes: np.ndarray) -> np.ndarray:
     known, counts = np.unique(hashes, return_counts=True)
     commonest = np.argsort(-counts, kind="stable")[:_LEXICON_WORDS]

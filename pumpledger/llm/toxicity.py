@@ -19,10 +19,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pumpledger.folders import materialize
-from pumpledger.llm.batches import map_texts, slices, utf8_bytes
+from pumpledger.llm.batches import map_texts, utf8_bytes
 from pumpledger.llm.frames import sample_per_label
 from pumpledger.llm.linear import SparseRows, minimise, sigmoid, stacked
-from pumpledger.llm.words import Words, is_letter_or_mark
+from pumpledger.llm.words import Words, is_letter_or_mark, words_in_passages
 
 EXAMPLES_PER_GRADE = 4_000
 MAX_FEATURES = 1_000
@@ -61,11 +61,13 @@ class ToxicityModel:
         return docs.where(self.assess(F.col("text"))["probability"] <= max_probability)
 
     def _assess_all(self, texts: list[bytes]) -> pa.Array:
-        words = Words(texts, is_letter_or_mark)
-        examples, kinds = words.distinct()
-        by_word = _known_features(words, examples, self.features).times(self.weights)[kinds]
-        scores = np.bincount(words.text_of, by_word, len(texts)) * _scales(words.counts)
-        above = sigmoid(scores[:, None] - self.thresholds)
+        totals, lengths = np.zeros((2, len(texts)))
+        for owners, words in words_in_passages(texts, is_letter_or_mark):
+            examples, kinds = words.distinct()
+            by_word = _known_features(words, examples, self.features).times(self.weights)[kinds]
+            totals += np.bincount(owners[words.text_of], by_word, len(texts))
+            lengths += np.bincount(owners, words.counts, len(texts))
+        above = sigmoid((totals * _scales(lengths))[:, None] - self.thresholds)
         fields = {
             "severity": above @ np.diff(self.grades),
             "probability": above.max(axis=1, initial=0),
@@ -132,13 +134,13 @@ def _known_features(words: Words, chosen: np.ndarray, features: np.ndarray) -> S
 
 
 def _count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Partial counts of the texts that hold each feature. A long text counts once per passage."""
     for batch in batches:
-        for part in slices(pc.binary_length(batch["text"])):
-            words = Words(batch["text"][part].to_pylist(), is_letter_or_mark)
+        for owners, words in words_in_passages(batch["text"].to_pylist(), is_letter_or_mark):
             rows, hashes = _all_features(words, np.arange(len(words.hashes)))
             uses = pa.table({"text": words.text_of[rows], "feature": hashes})
             uses = uses.group_by(["text", "feature"], use_threads=False).aggregate([])
-            uses = uses.append_column("flagged", batch["flagged"][part].take(uses["text"]))
+            uses = uses.append_column("flagged", batch["flagged"].take(owners).take(uses["text"]))
             totals = [("flagged", "sum"), ("flagged", "count")]
             counted = uses.group_by("feature", use_threads=False).aggregate(totals)
             yield from counted.rename_columns(["feature", "flagged", "texts"]).to_batches()
@@ -163,13 +165,15 @@ def _design(examples: DataFrame, features: np.ndarray) -> tuple[SparseRows, np.n
     """The examples' scaled counts of the features, and their grades."""
 
     def count(texts: list[bytes]) -> list[tuple]:
-        words = Words(texts, is_letter_or_mark)
-        found = _known_features(words, np.arange(len(words.hashes)), features)
-        cells = words.text_of[found.rows] * len(features) + found.columns
-        cells, counts = np.unique(cells, return_counts=True)
+        lengths, uses = np.zeros(len(texts), np.int64), []
+        for owners, words in words_in_passages(texts, is_letter_or_mark):
+            found = _known_features(words, np.arange(len(words.hashes)), features)
+            uses.append(owners[words.text_of[found.rows]] * len(features) + found.columns)
+            np.add.at(lengths, owners, words.counts)
+        cells, counts = np.unique(np.concatenate(uses), return_counts=True)
         cuts = np.searchsorted(cells, np.arange(1, len(texts)) * len(features))
         columns = np.split(cells % len(features), cuts)
-        return list(zip(words.counts, columns, np.split(counts, cuts)))
+        return list(zip(lengths, columns, np.split(counts, cuts)))
 
     fields = "struct<words:bigint,columns:array<bigint>,counts:array<bigint>>"
     counted = map_texts(F.col("text"), count, fields).alias("counted")

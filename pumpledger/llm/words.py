@@ -1,11 +1,15 @@
 """The words of many texts as flat arrays, with constant-time hashes of any stretch of them."""
 
+import re
 import unicodedata
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 
+from pumpledger.llm.batches import SLICE_BYTES, slices
+
+_PASSAGE = re.compile(rb".{1,%d}\S*" % SLICE_BYTES, re.DOTALL)
 _GAP = ord(" ")
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE_BASE = pow(_BASE, -1, 1 << 64)
@@ -96,3 +100,18 @@ class Words:
 
     def _at_least(self, chosen: np.ndarray, length: int) -> np.ndarray:
         return np.flatnonzero(self.ends[chosen] - self.starts[chosen] >= length)
+
+
+def words_in_passages(
+    texts: Sequence[bytes], belongs: Callable[[str], bool]
+) -> Iterator[tuple[np.ndarray, Words]]:
+    """All words of the texts, a megabyte or two at a time, so that no text is too long to work on.
+
+    A long text is cut at white space into passages, which ``Words`` takes for texts of their own.
+    The array says for each passage which text it is from.
+    """
+    pieces = [_PASSAGE.findall(text) if len(text) > SLICE_BYTES else [text] for text in texts]
+    owners = np.repeat(np.arange(len(texts)), list(map(len, pieces)))
+    passages = [passage for own in pieces for passage in own]
+    for part in slices(pa.array(map(len, passages), pa.int64()), 2 * SLICE_BYTES):
+        yield owners[part], Words(passages[part], belongs)

@@ -47,3 +47,8 @@ def test_a_fingerprint_does_not_depend_on_the_texts_around_it(spark):
     together = sorted(rows_of(hasher.fingerprint_documents(docs.coalesce(1))))
     assert together == sorted(rows_of(hasher.fingerprint_documents(docs.repartition(8))))
     assert {len(fingerprint) for _, fingerprint in together} == {128}
+
+
+def test_a_long_text_is_fingerprinted_alike_wherever_its_passages_end(spark):
+    words = made_up_words(random.Random(6), 40)
+    assert estimates(spark, MinHasher(), [(" ".join(words), (" " * 150_000).join(words))]) == 1

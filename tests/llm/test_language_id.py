@@ -65,6 +65,10 @@ def test_a_switch_of_language_is_found_within_a_few_words(spark, sample_archive)
     assert [span.start for span in found.spans] == pytest.approx(range(0, 1500, 300), abs=20)
     assert found.lang == "en" and 0.3 < found.score < 0.5
 
+    megabytes = model.identify(documents(spark, [piece["de"] * 8000 + piece["fr"] * 4000])).first()
+    assert [span.lang for span in megabytes.spans] == ["de", "fr"]
+    assert [span.end for span in megabytes.spans] == pytest.approx([2_400_000, 3_600_000], abs=20)
+
 
 def test_without_labelled_text_every_language_is_undetermined(spark):
     docs = documents(spark, ["words without a label", None])

@@ -39,7 +39,7 @@ def test_shared_weights_and_rising_thresholds_recover_the_grades(spark):
     model = fit_toxicity_model(labelled_sample(documents(spark, graded_texts(1, 400)), labels))
     assert (np.diff(model.thresholds) > 0).all()
 
-    buried = " ".join(made_up_words(random.Random(3), 400)) + " VRYXX, vryxxes!"
+    buried = " ".join(made_up_words(random.Random(3), 400)) + " " * 3_000_000 + "VRYXX, vryxxes!"
     scored = model.score_documents(documents(spark, [*graded_texts(2, 40), None, buried]))
     *graded, empty, late = sorted(scored.collect())
     assert [row.grade for row in graded] == [0, 1, 2, 3] * 10
