@@ -38,7 +38,8 @@ def forecast_prices(reports: DataFrame, cutoff: date) -> DataFrame:
     week = F.date_sub(day, F.pmod(F.datediff(day, F.lit(cutoff)), _WEEK)).alias("week")
 
     known = closes.where(day < cutoff).withColumn(WEIGHT, F.lit(1))
-    effects = fit_effects(known, "price", [SERIES, _MARKET, SERIES])
+    only_rounded = {SERIES: 0, _MARKET: 0}
+    effects = fit_effects(known, "price", [SERIES, _MARKET, SERIES], shrinkage=only_rounded)
     levels = effects[SERIES].select(*SERIES, F.col("effect").alias("level"))
     cases = _cases(closes, week, cutoff).join(levels, list(SERIES))
     cases = join_on(cases, _market_at(effects[_MARKET], week), [_FUEL, "origin"], "left")
