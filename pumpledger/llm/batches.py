@@ -6,13 +6,16 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 SLICE_BYTES = 1 << 20
 
+# Spark's default is 64 MB, and the JVM and the Python worker each hold a batch or two.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8_000_000
+
 
 def slices(sizes: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Runs of consecutive rows whose sizes add up to ``limit`` at most, plus one row."""
@@ -35,7 +38,11 @@ def map_texts(
     """One value of type ``returns`` per text, from a function of many whole texts.
 
     It is given about ``slice_bytes`` per call, so its memory depends on the longest text only.
+    Unless the session has chosen a size for its Arrow batches, they are limited to 8 MB.
     """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, _BATCH_BYTES)
     kind = DataType.fromDDL(returns)
     arrow_kind = to_arrow_type(kind)
 
