@@ -14,6 +14,7 @@ _TIME_POSITION, _TIME_LENGTH = 5, 29
 _MANTISSA = r"^ *+[+-]?(?:\d++(?:\.\d*+)?|\.\d++)"
 _PLAIN_NUMBER = rf"{_MANTISSA} *\z"
 _WITH_EXPONENT = rf"{_MANTISSA}[eE]([+-]?\d++) *\z"
+_ZERO_WITH_EXPONENT = r"^ *+[+-]?(?:0++(?:\.0*+)?|\.0++)[eE][+-]?\d++ *\z"
 _MOST_DECIMAL_DIGITS = 38
 
 
@@ -41,11 +42,11 @@ def parse_decimal(text: Column, kind: str) -> Column:
     """
     exponent = F.regexp_extract(text, _WITH_EXPONENT, 1).try_cast("double")
     reach = F.length(text) + _MOST_DECIMAL_DIGITS
+    below_within_or_above = F.width_bucket(exponent, -reach, reach, 1).cast("int")
     return (
-        F.when(text.rlike(_PLAIN_NUMBER), text)
-        .when(exponent.isNull(), F.lit(None))
-        .when((exponent < -reach) | ~text.rlike("^[^eE1-9]*+[1-9]"), "0")
-        .when(exponent <= reach, text)
+        F.when(text.rlike(_PLAIN_NUMBER) | text.isNull(), text)
+        .when(text.rlike(_ZERO_WITH_EXPONENT), "0")
+        .otherwise(F.get(F.array(F.lit("0"), text), below_within_or_above))
         .try_cast(kind)
     )
 
