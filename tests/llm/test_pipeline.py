@@ -13,8 +13,9 @@ from pumpledger.llm.fingerprints import MinHasher
 from pumpledger.llm.language_id import fit_language_model
 from pumpledger.llm.licenses import scan_licenses
 from pumpledger.llm.sharding import assign_shards
-from tests.comparing import assert_rows, frame, rows_of
+from tests.comparing import assert_rows, frame, plan_of, rows_of
 from tests.llm.corpora import DOCUMENT, ODD_TEXTS, made_up_words
+from tests.test_plans import settings
 
 # Names that the operators use for columns of their own.
 CLASHING = """
@@ -76,3 +77,15 @@ def test_each_stage_removes_or_repeats_what_was_planted_for_it(spark, tmp_path):
     decoded = queries.standard_codec().decode(F.col("ids"), readable=True)
     for doc_id, text in tokens.select("doc_id", decoded).collect():
         assert text.strip() == texts[doc_id].lower()
+
+
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES[1:4])
+def test_a_stage_keeps_the_same_rows_when_nothing_may_be_broadcast(
+    spark, odd_corpus, awkward, monkeypatch, name, stage
+):
+    expected = rows_of(stage(spark, awkward, odd_corpus))
+    monkeypatch.setattr("pumpledger.llm.frames.BROADCAST_ROWS", -1)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        shuffled = stage(spark, awkward, odd_corpus)
+        assert_rows(shuffled, expected)
+        assert "Broadcast" not in plan_of(shuffled)
