@@ -115,10 +115,7 @@ def near_duplicate_groups(
     Texts without words have fingerprint 0 and link like any other. Repeated rows are all reported.
     A null id is never a group's smallest, unless the group has no other.
     """
-    fingerprint = simhash(F.col("text"), shingle_words).alias("fingerprint")
-    prints = materialize(docs.select("doc_id", fingerprint), "fingerprints")
-    components = connected_components(spanning_links(prints, max_distance))
-    grouped = materialize(with_component(prints, "fingerprint", components), "groups")
+    grouped = _components(docs, shingle_words, max_distance)
     smallest = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return join_on(grouped, smallest, ["component"]).drop("component")
 
@@ -126,18 +123,47 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """The document with the smallest id of each group, with all its columns.
+    """Exactly one row of each group, with all its columns: that of the smallest id, null last.
 
-    Rows that share an id, null included, are one document: all stay if one of them leads a group.
+    Rows that tie in that are settled by their content, alike on every run. Texts are filtered by
+    id where they lie; only those whose id both stays and goes are fingerprinted a second time.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    leads = F.bool_or(F.col("doc_id").eqNullSafe(F.col("component_id"))).alias("leads")
-    dropped = groups.groupBy("doc_id").agg(leads).where(~F.col("leads")).select("doc_id")
-    dropped = broadcast_if_small(materialize(dropped, "dropped"))
-    kept = join_on(with_neutral_names(docs, "doc_id"), dropped, ["doc_id"], "left_anti")
+    grouped = _components(docs, shingle_words, max_distance)
+    first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "fingerprint")).alias("first")
+    leaders = grouped.groupBy("component").agg(first).select("first.doc_id", "first.fingerprint")
+    marks = grouped.select("doc_id", F.lit(False).alias("leads"))
+    marks = marks.union(leaders.select("doc_id", F.lit(True)))
+    by_id = marks.groupBy("doc_id").agg(
+        F.count_if("leads").alias("staying"), F.count_if(~F.col("leads")).alias("given")
+    )
+    losing = materialize(by_id.where(F.col("staying") < F.col("given")), "dropped")
+
+    rows = with_neutral_names(docs, "doc_id", "text")
+    kept = join_on(rows, broadcast_if_small(losing.select("doc_id")), ["doc_id"], "left_anti")
+    divided = losing.where(F.col("staying") > 0).select("doc_id")
+    if not divided.isEmpty():
+        rivals = join_on(rows, broadcast_if_small(divided), ["doc_id"], "left_semi")
+        kept = kept.unionByName(_leading_rows(rivals, leaders, shingle_words))
     return kept.toDF(*docs.columns)
 
 
+def _components(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+    """Every row's ``doc_id`` and ``fingerprint``, and a ``component`` that linked rows share."""
+    fingerprint = simhash(F.col("text"), shingle_words).alias("fingerprint")
+    prints = materialize(docs.select("doc_id", fingerprint), "fingerprints")
+    components = connected_components(spanning_links(prints, max_distance))
+    return materialize(with_component(prints, "fingerprint", components), "groups")
+
+
+def _leading_rows(rows: DataFrame, leaders: DataFrame, shingle_words: int) -> DataFrame:
+    """One row for each leader's id and fingerprint. Repeats are reduced before the shuffle."""
+    row = F.struct(*rows.columns)
+    chosen = F.min_by(row, F.xxhash64(row.cast("string"))).alias("row")
+    printed = rows.withColumn("fingerprint", simhash(F.col("text"), shingle_words))
+    singles = printed.groupBy(leaders.columns).agg(chosen)
+    return join_on(singles, leaders, leaders.columns, "left_semi").select("row.*")
+
+
 def _forests(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
     """Search each bucket breadth first, and link every member to the one its search began at."""
     for batch in batches:

@@ -6,11 +6,12 @@ from itertools import combinations
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from pumpledger.llm import queries
-from pumpledger.llm.simhash import covering_masks, spanning_links
+from pumpledger.llm.simhash import covering_masks, drop_near_duplicates, spanning_links
 from tests.comparing import assert_rows, frame, rows_of
-from tests.llm.corpora import read_documents
+from tests.llm.corpora import made_up_words, read_documents
 
 
 def fingerprint_by_hand(text: str | None) -> int:
@@ -70,3 +71,13 @@ def test_no_link_is_lost_in_crowds_or_along_chains(spark, capacity):
     given = frame(spark, "fingerprint bigint", [(value,) for value in prints])
     links = rows_of(spanning_links(given, 4, capacity).distinct())
     assert smallest_reachable(prints, links) == smallest_reachable(prints, near)
+
+
+def test_one_row_of_each_group_stays_even_where_ids_repeat_or_are_null(spark):
+    dice = random.Random(6)
+    first, second, third, fourth = (" ".join(made_up_words(dice, 200)) for _ in range(4))
+    staying = [(1, first), (2, second), (2, third), (None, fourth)]
+    going = [(1, first), (2, first.replace(" ", "\n")), (None, second), (None, fourth), (3, third)]
+    docs = frame(spark, "doc_id bigint, text string", going + staying)
+    unorderable = F.create_map(F.lit("id"), "doc_id")
+    assert_rows(drop_near_duplicates(docs.withColumn("row", unorderable)).drop("row"), staying)
