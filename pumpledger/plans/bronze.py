@@ -1,6 +1,6 @@
 """The bronze layer: what the provider sent, typed but not cleaned."""
 
-from functools import reduce
+from functools import cache, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
@@ -34,7 +34,13 @@ def typed_prices(feed: DataFrame, *, strict: bool = False) -> DataFrame:
     Unreadable text becomes null or, if ``strict``, stops the job.
     """
     rows = ALL_TEXT_READABLE.enforce(feed) if strict else feed
-    return rows.select(
+    return rows.select(*_typed_columns())
+
+
+@cache
+def _typed_columns() -> tuple[Column, ...]:
+    """Built once, as it takes some thousand calls to the JVM and every batch needs it."""
+    return (
         blank_to_null(F.col("forecourt_update_timestamp")).alias("last_update_string"),
         *(typed_value(field).alias(field.column) for field in FEED_FIELDS),
     )

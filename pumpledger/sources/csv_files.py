@@ -11,7 +11,7 @@ import csv
 import time
 import uuid
 from collections.abc import Callable, Iterable
-from functools import reduce
+from functools import cache, reduce
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -167,7 +167,7 @@ def _read(
             damage.append(records.dropna(subset=["reason"]).select(*DAMAGED_LINES))
             fields = _sound_fields(records, layout)
         columns = zip(places(layout.titles), schema.items())
-        typed = (_typed(place, kind).alias(name) for place, (name, kind) in columns)
+        typed = (_typed(place, name, kind) for place, (name, kind) in columns)
         scans.append(fields.select(*typed, "landed_at"))
     if damage:
         set_aside(reduce(DataFrame.union, damage))
@@ -231,11 +231,13 @@ def _sound_fields(records: DataFrame, layout: _Layout) -> DataFrame:
     return split.withColumns({name: csv_lines.unquoted(F.col(name)) for name in raw})
 
 
-def _typed(place: int | None, kind: str) -> Column:
+@cache
+def _typed(place: int | None, name: str, kind: str) -> Column:
     if place is None:
-        return F.lit(None).cast(kind)
+        return F.lit(None).cast(kind).alias(name)
     text = F.col(f"field_{place}")
-    return parse_decimal(text, kind) if kind.startswith("decimal") else text.try_cast(kind)
+    value = parse_decimal(text, kind) if kind.startswith("decimal") else text.try_cast(kind)
+    return value.alias(name)
 
 
 def _landed_at() -> Column:
