@@ -15,7 +15,7 @@ from pumpledger.sources.archive import Archive, in_waves
 from pumpledger.sources.landing import Landing
 from pumpledger.sources.tables import Table, store
 from pumpledger.streaming.ingest import (
-    append_unseen_rows,
+    append_unseen_downloads,
     ingest_fuel_types,
     ingest_postcodes,
     ingest_prices,
@@ -42,7 +42,7 @@ def _replay_bronze(
     """Fill bronze from the archive wave by wave, running ``follow`` anew after each."""
     warehouse = _new_warehouse(spark)
     for batch, wave in enumerate(in_waves(Archive(spark, data_dir).price_feed)):
-        append_unseen_rows(warehouse.bronze_prices, bronze.typed_downloads(wave), batch)
+        append_unseen_downloads(warehouse.bronze_prices, wave, batch)
         follow(warehouse)
     return warehouse
 

@@ -22,9 +22,28 @@ def append_unseen_rows(table: PeriodTable, rows: DataFrame, batch: int) -> None:
     A copy has its original's time, so only the stored periods that the batch contains are read, and
     of those only the 32 bytes of ``row_digest``. No streaming state could outgrow the executors.
     """
+    table.append(unseen_rows(rows, table.read_like(rows)), batch)
+
+
+def append_unseen_downloads(
+    table: PeriodTable, feed: DataFrame, batch: int, *, strict: bool = False
+) -> None:
+    """As ``append_unseen_rows``, for feed rows that are still text.
+
+    Their periods are found from the column of times alone, before whole rows are compared.
+    """
+    stored = table.read_like(bronze.typed_prices(feed))
+    table.append(unseen_rows(bronze.typed_downloads(feed, strict=strict), stored), batch)
+
+
+def unseen_rows(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each distinct row with its ``row_digest``, unless ``stored`` has that digest.
+
+    Repeats and stored copies are both found by digest, so the rows are shuffled once for the two.
+    """
     as_text = F.to_json(F.struct("*"), {"timestampNTZFormat": "yyyyMMddHHmmssSSSSSS"})
-    distinct = rows.distinct().withColumn(DIGEST, F.unhex(F.sha2(as_text, 256)))
-    table.append(distinct.join(table.read_like(rows).select(DIGEST), DIGEST, "left_anti"), batch)
+    digested = rows.withColumn(DIGEST, F.unhex(F.sha2(as_text, 256)))
+    return digested.dropDuplicates([DIGEST]).join(stored.select(DIGEST), DIGEST, "left_anti")
 
 
 def append_unseen_events(table: PeriodTable, events: DataFrame, batch: int) -> DataFrame:
@@ -41,7 +60,7 @@ def ingest_prices(
 
     def append(lines: DataFrame, batch: int) -> None:
         feed = parse_prices(lines, partial(damaged.append, batch=batch))
-        append_unseen_rows(table, bronze.typed_downloads(feed, strict=strict), batch)
+        append_unseen_downloads(table, feed, batch, strict=strict)
 
     drain(stream_landed_lines(table.spark, landing.prices), table, append)
 
