@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from pumpledger.cli import available_queries
 from pumpledger.operators.joins import join_on
-from pumpledger.plans import records
+from pumpledger.plans import bronze, records
 from pumpledger.sources.archive import Archive
 from pumpledger.sources.tables import KeyedTable
+from pumpledger.streaming.ingest import DIGEST, unseen_rows
 from tests.comparing import frame, plan_of, write_archive
 
 
@@ -54,6 +55,25 @@ def test_station_states_read_no_column_after_the_last_one_needed(spark, odd_arch
     assert "phone_number" not in plan_of(records.station_states(updates, "brand_name"))
 
 
+def test_the_times_of_downloads_are_read_without_their_other_columns(spark, odd_archive):
+    typed = bronze.typed_prices(Archive(spark, odd_archive).price_feed)
+    plan = plan_of(typed.select("entry_timestamp"))
+    assert "ReadSchema: struct<forecourt_update_timestamp:string>" in plan
+    assert "Exchange" not in plan
+
+
+def test_repeats_and_stored_copies_are_dropped_in_one_shuffle_of_each_side(spark):
+    rows = spark.range(1_000).select((F.col("id") % 10).cast("string").alias("name"))
+    digest = F.unhex(F.sha2(F.format_string('{"name":"%d"}', "id"), 256))
+    stored = spark.range(7).select(digest.alias(DIGEST))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        unseen = unseen_rows(rows, stored)
+        plan = plan_of(unseen)
+        assert sorted(row.name for row in unseen.collect()) == ["7", "8", "9"]
+    assert plan.count("Exchange") == 2
+    assert "partial_first" in plan
+
+
 def test_filters_on_a_keyed_table_reach_its_files(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), {"key": "int", "size": "int", "wide": "int"}, ["key"])
     for batch in range(2):
