@@ -21,6 +21,9 @@ from pumpledger.operators.joins import join_on, spread
 # The most distinct positions that a cube lists one by one.
 CUBE_CAPACITY = 128
 
+# The most points or boxes of one level that are sent to every executor.
+BROADCAST_ROWS = 50_000
+
 _SPLIT = 4
 _SMALLEST_SIDE_KM = 1e-9
 
@@ -133,19 +136,28 @@ class RadiusSearch:
             sites = sites.withColumn(_SUBCUBE, F.xxhash64(*cube_numbers(side / _SPLIT)))
             sizes = sites.groupBy(*cube).agg(F.count_distinct(*AXES).alias("positions"))
             crowded = sizes.where(F.col("positions") > CUBE_CAPACITY)
+            strategy = _join_strategy(sites)
             if side < _SMALLEST_SIDE_KM or crowded.isEmpty():
-                yield _Level(_as_boxes(self._pack(sites, [*cube, *AXES])))
+                yield _Level(_as_boxes(self._pack(sites, [*cube, *AXES])).hint(strategy))
                 return
             crowded = materialize(crowded, "crowded-cubes")
             sparse = join_on(sites, crowded, cube, "left_anti")
             sites = materialize(join_on(sites, crowded, cube, "left_semi"), "crowded-sites")
             boxes = materialize(sites.groupBy(*subcube).agg(*extent), "boxes")
             blocks = sites.groupBy(*subcube, *self._apart).agg(*self._summaries)
-            points = _as_boxes(self._pack(sparse, [*cube, *AXES]))
-            yield _Level(points, boxes, self._pack(blocks, subcube))
+            points = _as_boxes(self._pack(sparse, [*cube, *AXES])).hint(strategy)
+            yield _Level(points, boxes.hint(_join_strategy(boxes)), self._pack(blocks, subcube))
             side /= _SPLIT
 
 
+def _join_strategy(stored: DataFrame) -> str:
+    """How probes meet these rows. Either way, the probes themselves are never broadcast.
+
+    Spark sizes probes as if each looked into one cube, and would gather them all on one machine.
+    """
+    return "broadcast" if stored.count() <= BROADCAST_ROWS else "merge"
+
+
 def _stacked(parts: Sequence[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, (part.drop(_SUBCUBE) for part in parts))
 

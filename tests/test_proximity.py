@@ -7,11 +7,13 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from pumpledger.folders import materialize
 from pumpledger.functions.geo import to_point
+from pumpledger.operators import proximity
 from pumpledger.operators.proximity import CUBE_CAPACITY, RadiusSearch
 from pumpledger.plans.neighbourhoods import rival_search
 from pumpledger.queries import market, plain_sql
-from tests.comparing import assert_matches_sql, write_archive
+from tests.comparing import assert_matches_sql, plan_of, write_archive
 
 
 @pytest.fixture(scope="module")
@@ -57,6 +59,22 @@ def test_searches_stay_exact_in_crowded_places(spark, crowded_archive, name):
     assert_matches_sql(result, crowded_archive, plain_sql.statement(name))
 
 
+def test_a_search_among_too_many_points_to_broadcast_is_exact(spark, crowded_archive, monkeypatch):
+    monkeypatch.setattr(proximity, "BROADCAST_ROWS", 0)
+    result = market.local_competition(spark, crowded_archive)
+    assert_matches_sql(result, crowded_archive, plain_sql.statement("local_competition"))
+
+
+def test_probes_are_not_broadcast_even_if_their_file_is_the_smaller(spark):
+    position = to_point(51 + F.col("id") % 60 / 10, F.floor(F.col("id") / 60) / 10)
+    points = spark.range(6000).withColumns(position | {"points": F.lit(1)})
+    probes = materialize(points.where("id < 10").drop("points"), "probes")
+    search = RadiusSearch(points, 5.0, {"points": F.sum})
+    for met in (search.within(probes, ["id"]), search.closest(probes, ["id"])):
+        assert len(met.collect()) == 10
+        assert "BuildLeft" not in plan_of(met)
+
+
 def test_a_cluster_inside_the_radius_is_met_as_a_few_blocks(spark):
     size = 3000
     position = to_point(51 + F.col("id") % 60 / 6000, F.floor(F.col("id") / 60) / 4000)
