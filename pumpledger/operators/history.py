@@ -10,6 +10,7 @@ from pumpledger.functions.structs import struct_of
 from pumpledger.operators.changes import ACTION, BEFORE, DELETE, INSERT, UPDATE
 from pumpledger.operators.latest import greatest_per_key
 from pumpledger.operators.ordered import with_neighbours
+from pumpledger.operators.traffic import Traffic
 
 # The action of a change that keeps a version's values and only gives it another successor.
 CLOSE = "close"
@@ -68,13 +69,17 @@ class History:
         return self.linked(self.versions(records))
 
     def merge(
-        self, stored: DataFrame, records: DataFrame, withdrawal: Withdrawal | None = None
+        self,
+        stored: DataFrame,
+        records: DataFrame,
+        withdrawal: Withdrawal | None = None,
+        traffic: Traffic | None = None,
     ) -> DataFrame:
         """The change set by which more records alter a history.
 
         ``stored`` needs only the versions that cover, or end at, a new or withdrawn time: they
         say enough about their successors. A version in a withdrawn slot gives way to the best heir,
-        or is deleted if there is none.
+        or is deleted if there is none. Keys that ``traffic`` knows as quiet are shuffled only once.
         """
         offer = struct_of(self.values).alias("_offer")
         entries = self._dated(records, offer).unionByName(
@@ -85,6 +90,10 @@ class History:
             vacated = self._dated(withdrawal.slots, F.lit(False).alias("_stands"))
             for more in (vacated, self._dated(withdrawal.heirs, offer)):
                 entries = entries.unionByName(more, allowMissingColumns=True)
+        return traffic.route(entries, self._changes) if traffic else self._changes(entries)
+
+    def _changes(self, entries: DataFrame) -> DataFrame:
+        """Settle the entries of each key and time, link the winners, and keep those that differ."""
         contests = entries.groupBy(*self.version_key).agg(
             F.max("_offer").alias("_offer"),
             F.first(BEFORE, ignorenulls=True).alias(BEFORE),

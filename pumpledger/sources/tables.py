@@ -214,20 +214,28 @@ class KeyedTable:
 
     def current(self, parts: Sequence[Part]) -> DataFrame:
         """The current rows in some of the log's folders, which must hold all their revisions."""
-        oldest = min((part.batch for part in parts), default=0)
-        rows = self.log.read_parts(parts).where(~F.col(ACTION).isin(DELETE, MOVED))
-        revisions = self.log.read_parts([part for part in parts if part.batch > oldest])
-        revisions = revisions.where(F.col(ACTION) != INSERT)
-        later = revisions.select(*self.key, F.col(BATCH).alias("_revised_in"))
-        is_outdated = F.col(BATCH) < F.col("_revised_in")
-        current = join_on(rows, later, self.key, "left_anti", only_if=is_outdated)
-        return current.drop(ACTION, BEFORE, BATCH)
+        return self._unrevised(self._written(parts), self._revisions(parts))
 
     def read_matching(self, others: DataFrame) -> DataFrame:
         """The current rows that equal one of ``others`` in the key columns that those have."""
         shared = [name for name in self.key if name in others.columns]
         return join_on(self.read(), others.select(*shared).distinct(), shared, "left_semi")
 
+    def _written(self, parts: Sequence[Part]) -> DataFrame:
+        """Every row that the folders hold with its batch, whether or not it was revised later."""
+        rows = self.log.read_parts(parts).where(~F.col(ACTION).isin(DELETE, MOVED))
+        return rows.drop(ACTION, BEFORE)
+
+    def _revisions(self, parts: Sequence[Part]) -> DataFrame:
+        oldest = min((part.batch for part in parts), default=0)
+        changes = self.log.read_parts([part for part in parts if part.batch > oldest])
+        revisions = changes.where(F.col(ACTION) != INSERT)
+        return revisions.select(*self.key, F.col(BATCH).alias("_revised_in"))
+
+    def _unrevised(self, rows: DataFrame, revisions: DataFrame) -> DataFrame:
+        is_outdated = F.col(BATCH) < F.col("_revised_in")
+        return join_on(rows, revisions, self.key, "left_anti", only_if=is_outdated).drop(BATCH)
+
     def _open_log(self, spark: SparkSession, path: str, schema: Schema) -> Table:
         return Table(spark, path, schema)
 

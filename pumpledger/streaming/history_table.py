@@ -12,13 +12,14 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pumpledger.functions.times import day, instant
+from pumpledger.functions.times import instant
 from pumpledger.operators.changes import ACTION, BEFORE, DELETE, INSERT
 from pumpledger.operators.history import History, Withdrawal
-from pumpledger.operators.joins import join_on
-from pumpledger.schemas import Schema
+from pumpledger.operators.sieve import Sieve, day_marks
+from pumpledger.operators.traffic import Traffic
+from pumpledger.schemas import Schema, pick
 from pumpledger.sources.periods import PERIOD, PeriodTable, period_of, periods_in
-from pumpledger.sources.tables import MOVED, KeyedTable
+from pumpledger.sources.tables import MOVED, KeyedTable, Part, conformed
 
 PERIOD_DAYS = (16, 128, 1024)
 ENDS = "ends"
@@ -84,27 +85,29 @@ class HistoryTable(VersionTable):
         touched = records.select(*keys, time)
         if withdrawal is not None:
             touched = touched.union(withdrawal.slots.select(*keys, time))
-        touched = touched.dropna(subset=[time])
+        as_stored = pick(self.schema, *keys) | {time: self.schema["start_at"]}
+        touched = conformed(touched, as_stored).dropna(subset=[time])
         dawns = touched.select(*keys).distinct().withColumn(time, instant(_DAWN))
         records = records.unionByName(dawns, allowMissingColumns=True)
         if last < 0:
             self.apply(self.history.build(records).withColumn(ACTION, F.lit(INSERT)), batch)
         else:
-            stored = self.versions_around(touched)
-            self.apply(self.history.merge(stored, records, withdrawal), batch)
+            parts = self.log.live_parts({ENDS, *periods_in(touched, *_reach(F.col(time)))})
+            traffic = Traffic(touched.select(*keys).union(self._written(parts).select(*keys)), keys)
+            stored = self.versions_around(touched, parts)
+            self.apply(self.history.merge(stored, records, withdrawal, traffic), batch)
 
-    def versions_around(self, touched: DataFrame) -> DataFrame:
+    def versions_around(self, touched: DataFrame, parts: Sequence[Part]) -> DataFrame:
         """The stored versions that cover, or end at, the given keys and times, and the hidden ones.
 
-        A key's times are gathered by day first, so a busy key is not compared row with row.
+        They are sifted from the folders by key and day before anything is shuffled. Some other
+        current versions come with them, which a merge leaves as they are.
         """
-        keys, time = self.history.keys, F.col(self.history.time)
-        nearby = self.current(self.log.live_parts({ENDS, *periods_in(touched, *_reach(time))}))
-        days = touched.groupBy(*keys, day(time))
-        spans = days.agg(F.min(time).alias("_first"), F.max(time).alias("_last"))
-        lasts = F.isnull("end_at") | (F.col("end_at") >= F.col("_first"))
-        overlaps = (F.col("start_at") <= F.col("_last")) & lasts
-        return join_on(nearby, spans, keys, "left_semi", only_if=overlaps | ~_is_visible())
+        time = F.col(self.history.time)
+        sieve = Sieve(touched, self.history.keys, day_marks(time, time))
+        lifetime = day_marks(F.col("start_at"), F.when(_is_visible(), F.col("end_at")))
+        nearby = sieve.candidates(self._written(parts), lifetime)
+        return self._unrevised(nearby, self._revisions(parts))
 
 
 def _is_visible() -> Column:

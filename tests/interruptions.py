@@ -3,9 +3,10 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from unittest.mock import patch
+from uuid import uuid4
 
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrameReader
+from pyspark.sql import DataFrameReader, SparkSession
 
 from pumpledger.folders import FileSystem
 
@@ -46,3 +47,18 @@ def rows_in_opened_files() -> Iterator[dict[str, int]]:
 
     with patch.object(DataFrameReader, "parquet", read_and_note):
         yield sizes
+
+
+def rows_shuffled(spark: SparkSession, run: Callable[[], object]) -> int:
+    """How many rows the Spark jobs of a call write to shuffles."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        run()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    core, tracker = context._jsc.sc(), context.statusTracker()
+    core.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(core.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)

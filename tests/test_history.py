@@ -8,11 +8,12 @@ from hypothesis import strategies as some
 from pyspark.sql import functions as F
 
 from pumpledger.folders import scratch_folder
+from pumpledger.operators import sieve, traffic
 from pumpledger.operators.history import History, Withdrawal
 from pumpledger.schemas import VALIDITY
 from pumpledger.streaming.history_table import HistoryTable
 from tests.comparing import assert_rows, frame
-from tests.interruptions import rows_in_opened_files
+from tests.interruptions import rows_in_opened_files, rows_shuffled
 
 HISTORY = History(keys=["key"], time="time", values=["value"])
 RECORD = "key int, time timestamp_ntz, value int"
@@ -103,3 +104,47 @@ def test_a_delivery_with_an_ancient_row_touches_little_of_a_long_history(spark):
     assert sum(opened.values()) < 0.04 * len(past)
     assert_rows(table.read(), versions_by_hand(past + delivery))
     assert table.changes(1).where(F.col("action") == "insert").count() == 21
+
+
+def daily_records(spark, days):
+    return frame(spark, RECORD, [(key, at(day * 24 * 60), 1) for key in range(50) for day in days])
+
+
+def test_a_merge_shuffles_new_records_once_and_untouched_versions_never(spark, monkeypatch):
+    table = new_table(spark)
+    table.merge(daily_records(spark, range(40)), 0)
+    news = [(key, at(40 * 24 * 60 + minute), 2) for key in range(50) for minute in range(60)]
+    monkeypatch.setattr(table, "apply", lambda changes, _: changes.collect())
+    shuffled = rows_shuffled(spark, lambda: table.merge(frame(spark, RECORD, news), 1))
+    assert len(news) <= shuffled < 1.5 * len(news)
+
+
+def test_busy_keys_and_shared_sieve_slots_change_no_version(spark, monkeypatch):
+    monkeypatch.setattr(traffic, "QUIET_ROWS", 50)
+    monkeypatch.setattr(sieve, "SLOTS", 2)
+    records = [(None, at(17 * step), step % 3) for step in range(300)]
+    records += [(step % 7, at((step - 70) * 3001), step % 5) for step in range(140)]
+    records += [(key, time, 2) for key, time, _ in records[::4]]
+    table = new_table(spark)
+    for batch in range(3):
+        table.merge(frame(spark, RECORD, records[batch::3]), batch)
+    assert_rows(table.read(), versions_by_hand(records))
+
+
+def test_a_busy_key_is_not_brought_into_one_task(spark, monkeypatch):
+    monkeypatch.setattr(traffic, "QUIET_ROWS", 500)
+    records = frame(spark, RECORD, [(int(n % 10 == 0), at(n), 1) for n in range(3000)])
+    versions = traffic.Traffic(records, ["key"]).route(records, HISTORY.build)
+    placed = versions.select("key", F.spark_partition_id().alias("task"), "end_at").collect()
+    assert len({row.task for row in placed if row.key == 0}) > 4
+    assert len({row.task for row in placed if row.key == 1}) == 1
+
+
+def test_day_marks_wrap_around_their_wheel(spark):
+    spans = [(first, days) for first in (-70, -1, 0, 60, 63) for days in (1, 2, 10, 63, 64, 500)]
+    epoch = datetime(1970, 1, 1, 12)
+    rows = [(epoch + timedelta(first), epoch + timedelta(first + n - 1)) for first, n in spans]
+    marks = sieve.day_marks(F.col("first"), F.col("last"))
+    found = frame(spark, "first timestamp_ntz, last timestamp_ntz", rows).select(marks).collect()
+    wanted = [sum({1 << (first + day) % 64 for day in range(days)}) for first, days in spans]
+    assert [bits % 2**64 for (bits,) in found] == wanted
