@@ -33,13 +33,23 @@ class PeriodTable(Table):
 
     A snapshot takes the place of the appends before it and of the periods that it has a subfolder
     for. Other periods stay in force where they are, so settled ones are never written again.
+
+    Rows are shuffled by period before a write, to keep the files few. Where periods are long, a
+    batch has few of them anyway, and with ``gather=False`` each task writes the rows that it has.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: Schema, period: Callable[[], Column]
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: Schema,
+        period: Callable[[], Column],
+        *,
+        gather: bool = True,
     ):
         super().__init__(spark, path, schema)
         self.period = period
+        self._gather = gather
 
     @classmethod
     def by_time(
@@ -81,7 +91,8 @@ class PeriodTable(Table):
 
     def _write(self, rows: DataFrame, folder: str) -> None:
         labelled = conformed(rows.withColumn(PERIOD, self.period()), self.schema | {PERIOD: TEXT})
-        labelled.hint("rebalance", PERIOD).write.partitionBy(PERIOD).parquet(folder)
+        placed = labelled.hint("rebalance", PERIOD) if self._gather else labelled
+        placed.write.partitionBy(PERIOD).parquet(folder)
 
     def _subfolders(self, parts: list[Part]) -> list[tuple[str, Part]]:
         return [

@@ -60,10 +60,11 @@ class VersionTable(KeyedTable):
     def compact(self) -> None:
         """Fold the changes into the periods that they concern. The others are not even read."""
         rows = self.current(self.log.live_parts(self.log.changed_periods()))
-        self.log.replace(self._settled(rows.withColumn(PERIOD, _period(F.col("end_at")))))
+        placed = rows.withColumn(PERIOD, _period(F.col("end_at")))
+        self.log.replace(self._settled(placed.hint("rebalance", PERIOD)))
 
     def _open_log(self, spark: SparkSession, path: str, schema: Schema) -> PeriodTable:
-        return PeriodTable(spark, path, schema, lambda: F.col(PERIOD))
+        return PeriodTable(spark, path, schema, lambda: F.col(PERIOD), gather=False)
 
 
 class HistoryTable(VersionTable):

@@ -26,7 +26,8 @@ class PriceLedger(PeriodTable):
     """Long prices, each with the number of station ``versions`` that a batch added or took away."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, schemas.LONG_PRICES | {VERSIONS: "bigint"}, _period)
+        schema = schemas.LONG_PRICES | {VERSIONS: "bigint"}
+        super().__init__(spark, path, schema, _period, gather=False)
 
     def post(self, gained: DataFrame, lost: DataFrame, batch: int) -> None:
         """Enter the long prices of the versions that a batch brought, and of those it replaced.

@@ -148,3 +148,13 @@ def test_day_marks_wrap_around_their_wheel(spark):
     found = frame(spark, "first timestamp_ntz, last timestamp_ntz", rows).select(marks).collect()
     wanted = [sum({1 << (first + day) % 64 for day in range(days)}) for first, days in spans]
     assert [bits % 2**64 for (bits,) in found] == wanted
+
+
+def test_storing_versions_shuffles_nothing_and_compaction_gathers_their_files(spark):
+    table = new_table(spark)
+    versions = [(key, at(0), at(key + 1), 1, "insert") for key in range(200)]
+    columns = "key int, start_at timestamp_ntz, end_at timestamp_ntz, value int, action string"
+    assert rows_shuffled(spark, lambda: table.apply(frame(spark, columns, versions), 0)) == 0
+    table.compact()
+    assert len(table.read().inputFiles()) == 1
+    assert_rows(table.read(), [version[:-1] for version in versions])
