@@ -91,7 +91,8 @@ class HistoryTable(VersionTable):
         dawns = touched.select(*keys).distinct().withColumn(time, instant(_DAWN))
         records = records.unionByName(dawns, allowMissingColumns=True)
         if last < 0:
-            self.apply(self.history.build(records).withColumn(ACTION, F.lit(INSERT)), batch)
+            versions = Traffic(touched, keys).route(records, self.history.build)
+            self.apply(versions.withColumn(ACTION, F.lit(INSERT)), batch)
         else:
             parts = self.log.live_parts({ENDS, *periods_in(touched, *_reach(F.col(time)))})
             traffic = Traffic(touched.select(*keys).union(self._written(parts).select(*keys)), keys)

@@ -158,3 +158,9 @@ def test_storing_versions_shuffles_nothing_and_compaction_gathers_their_files(sp
     table.compact()
     assert len(table.read().inputFiles()) == 1
     assert_rows(table.read(), [version[:-1] for version in versions])
+
+
+def test_a_first_build_shuffles_its_records_once(spark):
+    table, records = new_table(spark), daily_records(spark, range(40))
+    assert rows_shuffled(spark, lambda: table.merge(records, 0)) < 1.5 * records.count()
+    assert_rows(table.read(), HISTORY.build(records))
