@@ -33,7 +33,7 @@ def _new_warehouse(spark: SparkSession) -> Warehouse:
 @contextmanager
 def _new_landing(spark: SparkSession) -> Iterator[Landing]:
     with passing_folder(spark, "landing") as folder:
-        yield Landing(folder)
+        yield Landing(folder, compress=True)
 
 
 def _replay_bronze(

@@ -55,7 +55,7 @@ GROUP BY ALL
 def _supplied(warehouse: Warehouse, archive: Archive) -> Iterator[Callable[..., None]]:
     """A function that lands feed rows, and perhaps postcode rows, as CSV and then refreshes."""
     with passing_folder(warehouse.spark, "landing") as folder:
-        landing = Landing(folder)
+        landing = Landing(folder, compress=True)
         steps = [partial(landing.seed_fuel_types, archive.fuel_types)]
 
         def run(feed: DataFrame, loads: DataFrame | None = None) -> None:

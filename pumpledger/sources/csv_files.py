@@ -4,7 +4,8 @@ Spark binds one schema to all files by position, so a reordered download would p
 the wrong fuel, and it lets one unclosed quote swallow the rest of a file. Here a quick pass over
 the lines finds each file's header and its condition. Files are then scanned in groups of equal
 layout, and no line is lost in silence: it is a row, is set aside, or fails the job by file name. A
-large file is shared among many tasks unless a quote is still open at the end of one of its lines.
+large file is shared among many tasks unless it is compressed, or a quote is still open at the end
+of one of its lines.
 """
 
 import csv
@@ -38,6 +39,9 @@ _DIALECT = {
 # A file whose values span lines is read by one task, so written files are kept small.
 _WRITE_OPTIONS = _DIALECT | {"quoteAll": True, "maxRecordsPerFile": 200_000}
 
+# Tasks get files by their size on disk. With small ones, none unpacks more rows than it can hold.
+_GZIP_OPTIONS = _WRITE_OPTIONS | {"compression": "gzip", "maxRecordsPerFile": 25_000}
+
 # The most file names that one batch has to hold in memory. The rest wait their turn.
 FILES_PER_BATCH = 20_000
 
@@ -85,13 +89,14 @@ def read_export(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     return spark.read.csv(verbatim(path), ddl(schema), header=True, escape='"', multiLine=True)
 
 
-def write_deliveries(rows: DataFrame, folder: str) -> None:
+def write_deliveries(rows: DataFrame, folder: str, *, compress: bool = False) -> None:
     """Add rows to a landing folder, each ``landed_at`` in a subfolder named after it.
 
     Every call writes below a new folder of its own, so several can run at once.
     """
     deliveries = rows.withColumn(_DELIVERY, epoch_micros(F.col("landed_at"))).drop("landed_at")
-    writer = deliveries.write.partitionBy(_DELIVERY).options(**_WRITE_OPTIONS)
+    options = _GZIP_OPTIONS if compress else _WRITE_OPTIONS
+    writer = deliveries.write.partitionBy(_DELIVERY).options(**options)
     writer.csv(f"{folder}/{uuid.uuid4().hex}")
 
 

@@ -58,9 +58,13 @@ def parse_postcodes(lines: DataFrame, set_aside: SetAside = refuse_damage) -> Da
 
 @dataclass(frozen=True)
 class Landing:
-    """A landing area. Files may lie in subfolders, and must appear whole, as by a rename."""
+    """A landing area. Files may lie in subfolders, and must appear whole, as by a rename.
+
+    With ``compress``, archived rows are landed as ``.csv.gz``. Both kinds are always read.
+    """
 
     root: str
+    compress: bool = False
 
     @property
     def prices(self) -> str:
@@ -88,14 +92,15 @@ class Landing:
 
     def land_prices(self, feed: DataFrame) -> None:
         """Write archived feed rows as the downloads in which they came."""
-        write_deliveries(with_feed_headers(feed), self.prices)
+        write_deliveries(with_feed_headers(feed), self.prices, compress=self.compress)
 
     def land_postcodes(self, loads: DataFrame) -> None:
         """Write archived postcode rows as their loads, without ``id`` where a load had none."""
         numbered = loads.where(F.col("id").isNotNull()).select("landed_at").distinct()
-        write_deliveries(join_on(loads, numbered, ["landed_at"], "left_semi"), self.postcodes)
-        unnumbered = join_on(loads, numbered, ["landed_at"], "left_anti")
-        write_deliveries(unnumbered.drop("id"), self.postcodes)
+        with_id = join_on(loads, numbered, ["landed_at"], "left_semi")
+        without_id = join_on(loads, numbered, ["landed_at"], "left_anti").drop("id")
+        for rows in (with_id, without_id):
+            write_deliveries(rows, self.postcodes, compress=self.compress)
 
     def seed_fuel_types(self, fuel_types: DataFrame) -> None:
         """Write the fuel lookup, in place of any earlier one."""

@@ -45,6 +45,20 @@ def test_awkward_text_survives_writing_and_reading(spark, tmp_path, absent):
     assert_rows(found, [(text or None, text or None, landed) for text in texts])
 
 
+def test_a_compressed_landing_holds_the_same_rows_in_a_fraction_of_the_bytes(spark, tmp_path):
+    landed = {"landed_at": datetime(2025, 3, 9)}
+    sent = [{"node_id": str(number), "city": "Xton"} | landed for number in range(2000)]
+    sent += [{"city": 'two "quoted",\nlines'} | landed]
+    feed, sizes = frame(spark, schemas.ddl(schemas.PRICE_FEED), sent), {}
+    for compress in (False, True):
+        folder = tmp_path / str(compress)
+        landing = Landing(str(folder), compress=compress)
+        landing.land_prices(feed)
+        assert_rows(landing.read_prices(spark), feed)
+        sizes[compress] = sum(file.stat().st_size for file in folder.rglob("part-*"))
+    assert sizes[True] < sizes[False] / 4
+
+
 def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     files = {
         "plain.csv": b"price.a,price.b\n1,2\n",
