@@ -23,6 +23,13 @@ def day_marks(first: Column, last: Column) -> Column:
     return F.when(days < _BITS, turned).otherwise(every)
 
 
+def minute_marks(first: Column, last: Column) -> Column:
+    """A bit for each minute from one instant to another of the same clock hour."""
+    every = F.lit(-1).cast("bigint")
+    since = F.call_function("shiftleft", every, F.minute(first))
+    return since.bitwiseXOR(F.call_function("shiftleft", every, F.minute(last) + 1))
+
+
 class Sieve:
     """The keys of a batch, hashed into slots that gather the bits of their rows' ``marks``.
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Keys are busy if they have more rows than this, and more than this share of all rows.
@@ -26,6 +26,10 @@ class Traffic:
         most = max(QUIET_ROWS, QUIET_SHARE * sum(sizes.values()))
         self._busy = sorted(group for group, size in sizes.items() if size > most)
 
+    def is_busy(self) -> Column:
+        """Whether a row's key is among the busy ones; never null."""
+        return self._group.isin(self._busy)
+
     def route(self, rows: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """The result of ``step``, which must treat each key on its own.
 
@@ -34,5 +38,5 @@ class Traffic:
         """
         if not self._busy:
             return step(rows.repartition(*self._keys))
-        is_busy = self._group.isin(self._busy)
+        is_busy = self.is_busy()
         return step(rows.where(~is_busy).repartition(*self._keys)).union(step(rows.where(is_busy)))

@@ -183,7 +183,8 @@ def _layouts(lines: DataFrame) -> list[_Layout]:
     """The executors inspect the files. Each header comes back once, with the names of its files."""
     text, bones = F.col("value"), F.col("bones")
     # Spark's reader would end a line at a lone carriage return, and drop a final NUL.
-    is_plain = ~text.contains("\0") & ~F.rtrim(text, F.lit("\r")).contains("\r")
+    has_lone_return = text.contains("\r") & F.rtrim(text, F.lit("\r")).contains("\r")
+    is_plain = ~text.contains("\0") & ~has_lone_return
     gaps = F.when(csv_lines.is_well_formed(bones) & is_plain, F.length(bones)).otherwise(-1)
     in_order = F.struct(F.monotonically_increasing_id(), text)
     inspected = lines.where(~csv_lines.is_blank(text)).withColumn("bones", csv_lines.skeleton(text))
@@ -193,9 +194,10 @@ def _layouts(lines: DataFrame) -> list[_Layout]:
         gaps.alias("gaps"),
         csv_lines.ends_open(bones).alias("is_open"),
     )
+    # With a set among the aggregates, Spark groups by hashing. It would else sort all the text.
     per_file = inspected.groupBy("file_path").agg(
         F.min("opening")["value"].alias("header"),
-        (F.min("gaps") == F.greatest(F.max("gaps"), F.lit(0))).alias("is_regular"),
+        ((F.size(F.collect_set("gaps")) == 1) & (F.min("gaps") >= 0)).alias("is_regular"),
         F.bool_or("is_open").alias("has_open_quote"),
     )
     is_readable = csv_lines.is_well_formed(csv_lines.skeleton("header"))

@@ -18,7 +18,7 @@ _FIELD = rf'{_OPEN_VALUE}"|(?!")[^,\r]*+'
 
 def is_blank(line: Column) -> Column:
     """Whether a line holds nothing but white space."""
-    return F.btrim(line, F.lit(" \t\r")) == ""
+    return F.ltrim(line, F.lit(" \t\r")) == ""
 
 
 def skeleton(record: Column | str) -> Column:

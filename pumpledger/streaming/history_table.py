@@ -12,14 +12,14 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pumpledger.functions.times import instant
+from pumpledger.functions.times import hour_start, instant
 from pumpledger.operators.changes import ACTION, BEFORE, DELETE, INSERT
 from pumpledger.operators.history import History, Withdrawal
-from pumpledger.operators.sieve import Sieve, day_marks
+from pumpledger.operators.sieve import Sieve, day_marks, minute_marks
 from pumpledger.operators.traffic import Traffic
 from pumpledger.schemas import Schema, pick
 from pumpledger.sources.periods import PERIOD, PeriodTable, period_of, periods_in
-from pumpledger.sources.tables import MOVED, KeyedTable, Part, conformed
+from pumpledger.sources.tables import BATCH, MOVED, KeyedTable, Part, conformed
 
 PERIOD_DAYS = (16, 128, 1024)
 ENDS = "ends"
@@ -42,7 +42,12 @@ class VersionTable(KeyedTable):
         return self.current(self.log.live_parts([ENDS])).where(F.isnull("end_at") & _is_visible())
 
     def read(self) -> DataFrame:
-        return super().read().where(_is_visible())
+        """All versions. Only those that a later batch may have revised are shuffled."""
+        parts = self.log.live_parts()
+        rows, revisions = self._written(parts).where(_is_visible()), self._revisions(parts)
+        sieve = Sieve(revisions, self.key)
+        settled = sieve.others(rows).drop(BATCH)
+        return settled.union(self._unrevised(sieve.candidates(rows), revisions))
 
     def changes(self, batch: int) -> DataFrame:
         return super().changes(batch).where((F.col(ACTION) != MOVED) & _is_visible())
@@ -96,19 +101,31 @@ class HistoryTable(VersionTable):
         else:
             parts = self.log.live_parts({ENDS, *periods_in(touched, *_reach(F.col(time)))})
             traffic = Traffic(touched.select(*keys).union(self._written(parts).select(*keys)), keys)
-            stored = self.versions_around(touched, parts)
+            stored = self.versions_around(touched, parts, traffic.is_busy())
             self.apply(self.history.merge(stored, records, withdrawal, traffic), batch)
 
-    def versions_around(self, touched: DataFrame, parts: Sequence[Part]) -> DataFrame:
+    def versions_around(
+        self, touched: DataFrame, parts: Sequence[Part], is_busy: Column
+    ) -> DataFrame:
         """The stored versions that cover, or end at, the given keys and times, and the hidden ones.
 
-        They are sifted from the folders by key and day before anything is shuffled. Some other
-        current versions come with them, which a merge leaves as they are.
+        They are sifted from the folders before anything is shuffled: by key and day, or by minute
+        for the short versions of a busy key. Some other current versions come with them, which a
+        merge leaves as they are.
         """
-        time = F.col(self.history.time)
-        sieve = Sieve(touched, self.history.keys, day_marks(time, time))
-        lifetime = day_marks(F.col("start_at"), F.when(_is_visible(), F.col("end_at")))
-        nearby = sieve.candidates(self._written(parts), lifetime)
+        time, start = F.col(self.history.time), F.col("start_at")
+        end = F.when(_is_visible(), F.col("end_at"))
+
+        def marks(first: Column, last: Column) -> Column:
+            by_day = F.when(F.isnull("_hour"), day_marks(first, last))
+            return by_day.otherwise(minute_marks(first, last))
+
+        hours = F.array_distinct(F.array(F.lit(None), F.when(is_busy, hour_start(time))))
+        wanted = touched.withColumn("_hour", F.explode(hours))
+        sieve = Sieve(wanted, [*self.history.keys, "_hour"], marks(time, time))
+        is_short = is_busy & (hour_start(start) == hour_start(end))
+        written = self._written(parts).withColumn("_hour", F.when(is_short, hour_start(start)))
+        nearby = sieve.candidates(written, marks(start, end)).drop("_hour")
         return self._unrevised(nearby, self._revisions(parts))
 
 

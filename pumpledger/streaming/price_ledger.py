@@ -13,6 +13,7 @@ from pumpledger import schemas
 from pumpledger.functions.prices import is_unrepairable
 from pumpledger.operators.history import History, Withdrawal
 from pumpledger.operators.joins import join_on
+from pumpledger.operators.sieve import Sieve
 from pumpledger.plans.silver import NO_OUTRAGEOUS_PRICES
 from pumpledger.sources.periods import PeriodTable, period_of, periods_in
 
@@ -62,7 +63,8 @@ class PriceLedger(PeriodTable):
         periods = periods_in(slots, _dated_period())
         if not periods:
             return None
-        entries = join_on(self.read_periods(periods), slots, slots.columns, "left_semi")
+        nearby = Sieve(slots, slots.columns).candidates(self.read_periods(periods))
+        entries = join_on(nearby, slots, slots.columns, "left_semi")
         return Withdrawal(slots, _balances(entries))
 
 

@@ -14,6 +14,7 @@ from pumpledger.schemas import VALIDITY
 from pumpledger.streaming.history_table import HistoryTable
 from tests.comparing import assert_rows, frame
 from tests.interruptions import rows_in_opened_files, rows_shuffled
+from tests.test_plans import settings as session_settings
 
 HISTORY = History(keys=["key"], time="time", values=["value"])
 RECORD = "key int, time timestamp_ntz, value int"
@@ -150,6 +151,16 @@ def test_day_marks_wrap_around_their_wheel(spark):
     assert [bits % 2**64 for (bits,) in found] == wanted
 
 
+def test_reading_a_history_shuffles_only_its_revised_versions(spark):
+    table, found = new_table(spark), []
+    table.merge(daily_records(spark, range(40)), 0)
+    table.merge(daily_records(spark, [40]), 1)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        shuffled = rows_shuffled(spark, lambda: found.extend(table.read().collect()))
+    assert len(found) == 50 * 41
+    assert shuffled < len(found) / 5
+
+
 def test_storing_versions_shuffles_nothing_and_compaction_gathers_their_files(spark):
     table = new_table(spark)
     versions = [(key, at(0), at(key + 1), 1, "insert") for key in range(200)]
@@ -164,3 +175,13 @@ def test_a_first_build_shuffles_its_records_once(spark):
     table, records = new_table(spark), daily_records(spark, range(40))
     assert rows_shuffled(spark, lambda: table.merge(records, 0)) < 1.5 * records.count()
     assert_rows(table.read(), HISTORY.build(records))
+
+
+def test_late_rows_of_a_busy_key_fetch_only_the_versions_around_them(spark, monkeypatch):
+    monkeypatch.setattr(traffic, "QUIET_ROWS", 500)
+    past = [(1, at(minute), 1) for minute in range(3 * 24 * 60)]
+    late = [(1, at(minute + shift), 2) for minute in range(0, 4000, 700) for shift in (0, 19.5)]
+    table = new_table(spark)
+    table.merge(frame(spark, RECORD, past), 0)
+    assert rows_shuffled(spark, lambda: table.merge(frame(spark, RECORD, late), 1)) < len(past) / 3
+    assert_rows(table.read(), versions_by_hand(past + late))
