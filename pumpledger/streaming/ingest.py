@@ -30,10 +30,12 @@ def append_unseen_downloads(
 ) -> None:
     """As ``append_unseen_rows``, for feed rows that are still text.
 
-    Their periods are found from the column of times alone, before whole rows are compared.
+    Their periods are found from the column of times alone, before whole rows are compared. Rows are
+    typed where they are read, so that their much longer text is never shuffled.
     """
     stored = table.read_like(bronze.typed_prices(feed))
-    table.append(unseen_rows(bronze.typed_downloads(feed, strict=strict), stored), batch)
+    typed = bronze.typed_prices(feed.drop("landed_at"), strict=strict)
+    table.append(unseen_rows(typed, stored), batch)
 
 
 def unseen_rows(rows: DataFrame, stored: DataFrame) -> DataFrame:

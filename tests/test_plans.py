@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from pumpledger.cli import available_queries
 from pumpledger.operators.joins import join_on
 from pumpledger.plans import bronze, records
+from pumpledger.schemas import PRICE_FEED, ddl
 from pumpledger.sources.archive import Archive
 from pumpledger.sources.tables import KeyedTable
-from pumpledger.streaming.ingest import DIGEST, unseen_rows
+from pumpledger.streaming.ingest import DIGEST, append_unseen_downloads, unseen_rows
+from pumpledger.warehouse import Warehouse
 from tests.comparing import frame, plan_of, write_archive
+from tests.interruptions import rows_shuffled
 
 
 @contextmanager
@@ -74,6 +77,14 @@ def test_repeats_and_stored_copies_are_dropped_in_one_shuffle_of_each_side(spark
     assert "partial_first" in plan
 
 
+def test_downloads_lose_their_repeats_in_one_shuffle(spark, tmp_path, monkeypatch):
+    feed = frame(spark, ddl(PRICE_FEED), [{"node_id": str(number % 300)} for number in range(400)])
+    table, kept = Warehouse(spark, str(tmp_path)).bronze_prices, []
+    monkeypatch.setattr(table, "append", lambda rows, _: kept.extend(rows.collect()))
+    assert rows_shuffled(spark, lambda: append_unseen_downloads(table, feed, 0)) <= 400
+    assert sorted(int(row.forecourt_id) for row in kept) == list(range(300))
+
+
 def test_filters_on_a_keyed_table_reach_its_files(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), {"key": "int", "size": "int", "wide": "int"}, ["key"])
     for batch in range(2):
